@@ -73,7 +73,9 @@ def segment_users(mart: DataFrame, segments: int = 5, seed: int = 42) -> DataFra
         .sortWithinPartitions(*SEGMENT_COUNTS)
         .withColumn("features", point)
     )
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3, solver="row")
+    model = kmeans.fit(points)
     activity = [center.sum() for center in model.clusterCenters()]
     numbers = [sorted(activity).index(level) for level in activity]
     assigned = model.transform(users.withColumn("features", point))

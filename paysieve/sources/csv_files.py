@@ -27,14 +27,15 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD = r'(?:(?:"[^"\r]*+")++|[^",\r]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
 class _Layout(NamedTuple):
     """What files must have in common to be read by one scan."""
 
     header: str
+    line_end: str
     spans_lines: bool
 
 
@@ -81,21 +82,23 @@ def _find_layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     collected, which is no more than Spark's own file listing holds.
     """
     line = F.col("value")
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         line,
         F.col("_metadata.file_path").alias("file"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
         (line.contains('"') & ~line.rlike(_WHOLE_RECORD)).alias("partial"),
     )
     files = (
-        lines.where(F.trim(line) != "")
+        lines.where(line.rlike(r"\S"))
         .groupBy("file")
         .agg(F.min_by(line, "position"), F.array_contains(F.collect_set("partial"), True))
     )
     layouts = defaultdict(list)
-    for url, header, spans_lines in files.collect():
+    for url, first_line, spans_lines in files.collect():
+        header, carriage_return, more = first_line.partition("\r")
+        line_end = carriage_return if more else f"{carriage_return}\n"
         literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
-        layouts[_Layout(header, spans_lines)].append(literal_path)
+        layouts[_Layout(header, line_end, spans_lines)].append(literal_path)
     return layouts
 
 
@@ -105,7 +108,10 @@ def _scan(
     header = [name.strip() for name in next(csv.reader([layout.header]))]
     places = {name: place for place, name in enumerate(header) if name in columns}
     fields = [name if places.get(name) == at else f"_unused_{at}" for at, name in enumerate(header)]
-    reader = spark.read.schema(struct_of(**dict.fromkeys(fields, TEXT)))
-    records = reader.options(**DIALECT, multiLine=layout.spans_lines).csv(paths)
+    reader = spark.read.schema(struct_of(**dict.fromkeys(fields, TEXT))).options(**DIALECT)
+    if layout.spans_lines:
+        # Naming the line end keeps the reader from normalizing line breaks inside fields.
+        reader = reader.options(multiLine=True, lineSep=layout.line_end)
+    records = reader.csv(paths)
     absent = {name: F.lit(None).cast(TEXT) for name in columns if name not in places}
     return records.withColumns(absent).select(*columns)

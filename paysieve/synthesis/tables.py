@@ -12,8 +12,10 @@ from paysieve.functions.categories import lookup_with_default
 from paysieve.functions.draws import Draws
 from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.sampling import flag_by_stratum, pair_within_group, sample_weighted
+from paysieve.quality.audit import reconcile_anomalies
 from paysieve.quality.flags import with_signups
 from paysieve.schemas import APP_EVENTS, EVENT_TYPES, TRANSACTIONS, USERS, Tables
+from paysieve.sources.csv_files import export_tables
 from paysieve.synthesis import faults
 from paysieve.synthesis import scenario as words
 from paysieve.synthesis.faults import apply_faults
@@ -131,16 +133,18 @@ def make_app_events(users: DataFrame, count: int, scenario: Scenario) -> DataFra
     return apply_faults(drifted).select(*APP_EVENTS.columns)
 
 
-def make_tables(
-    spark: SparkSession, users: int, transactions: int, app_events: int, scenario: Scenario
-) -> Tables:
-    """A whole dirty month with the given numbers of rows."""
+def generate_delivery(
+    spark: SparkSession, csv_dir: str, users: int, transactions: int, events: int, scenario: Scenario
+) -> DataFrame:
+    """Write a dirty month with so many rows as CSV; returns its intended and observed anomalies."""
     people = materialize(make_users(spark, users, scenario))
-    return Tables(
+    month = Tables(
         people,
-        make_transactions(people, transactions, scenario),
-        make_app_events(people, app_events, scenario),
+        materialize(make_transactions(people, transactions, scenario)),
+        make_app_events(people, events, scenario),
     )
+    export_tables(month, csv_dir)
+    return reconcile_anomalies(month, scenario.window, scenario.faults)
 
 
 def _sound_transactions(users: DataFrame, count: int, scenario: Scenario) -> DataFrame:

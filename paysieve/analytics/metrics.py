@@ -80,11 +80,6 @@ def active_dates(activity: DataFrame, window: MonthWindow) -> DataFrame:
     )
 
 
-def report_month(clean_transactions: DataFrame) -> MonthWindow:
-    """The month that daily figures cover: that of the earliest clean transaction."""
-    return MonthWindow.of_earliest(clean_transactions, "created_at")
-
-
 def daily_active_users(activity: DataFrame, window: MonthWindow, month: MonthWindow) -> DataFrame:
     """The `dau` on every `date` of `month`, from the activity within `window`.
 

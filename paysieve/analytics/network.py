@@ -17,8 +17,8 @@ _FULL_VOTE = 1_000_000
 
 def payment_components(payments: DataFrame) -> DataFrame:
     """Each paying or paid user's separate network, named by its lowest user id, and its size."""
-    components = graph.connected_components(_edges(payments)).toDF("user_id", "component_id")
-    return _with_group_size(materialize(components), "component_id", "component_size")
+    components = graph.connected_components(_edges(payments))
+    return components.toDF("user_id", "component_id", "component_size")
 
 
 def payment_pagerank(payments: DataFrame) -> DataFrame:
@@ -85,8 +85,8 @@ def linked_accounts(users: DataFrame, events: DataFrame) -> DataFrame:
     )
     links = lookup(holders, measured(lowest), ["kind", "token"], "inner")
     clusters = graph.connected_components(links.select(F.col("user_id").alias("src"), "dst"))
-    clusters = materialize(clusters.toDF("user_id", "cluster_id"))
-    return users.join(_with_group_size(clusters, "cluster_id", "size"), "user_id", "left").select(
+    clusters = clusters.toDF("user_id", "cluster_id", "size")
+    return users.join(clusters, "user_id", "left").select(
         "user_id",
         F.coalesce("cluster_id", "user_id").alias("cluster_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
@@ -101,15 +101,10 @@ def _shared_sessions(users: DataFrame, events: DataFrame) -> DataFrame:
         .agg((F.min("user_id") < F.max("user_id")).alias("is_shared"))
         .where(F.col("is_shared") & blank_to_null(F.col("token")).isNotNull())
     )
-    visitors = measured(matched_rows(visits, measured(shared), "token").distinct())
-    return matched_rows(visitors, users, "user_id")
+    visitors = lookup(visits, measured(shared), ["token"], "left_semi").distinct()
+    return matched_rows(measured(visitors), users, "user_id")
 
 
 def _edges(payments: DataFrame, *columns) -> DataFrame:
     ends = (F.col("sender_user_id").alias("src"), F.col("receiver_user_id").alias("dst"))
     return payments.select(*ends, *columns)
-
-
-def _with_group_size(members: DataFrame, group: str, name: str) -> DataFrame:
-    sizes = members.groupBy(group).agg(F.count("*").alias(name))
-    return lookup(members, measured(sizes), [group])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.analytics import countries, engagement, estimates, journeys, ledger, metrics, network
 from paysieve.analytics.inputs import CleanData
-from paysieve.quality.cleaning import usable_events
+from paysieve.quality.cleaning import clean_month, usable_events
 from paysieve.sources.parquet import replace_table
 from paysieve.workspace import new_folder
 
@@ -34,7 +34,7 @@ def avg_transaction_size_per_user(spark: SparkSession, data_dir: str) -> DataFra
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users on every day of the clean transactions' month."""
     data = CleanData(spark, data_dir)
-    month = metrics.report_month(data.clean_transactions())
+    month = clean_month(data.transactions, data.users, data.window)
     return metrics.daily_active_users(data.activity(), data.window, month)
 
 

@@ -72,6 +72,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return monthly.report_cells(monthly.run_month(spark, args.csv_dir, args.out_dir, args.month))
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    monthly.open_month(spark, args.out_dir)
+    return spark.sql(args.statement)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = named_queries()[args.name](spark, args.data_dir)
     return replace_table(result, f"{args.out_dir}/{args.name}") if args.out_dir else result
@@ -81,11 +86,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paysieve", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: Callable, summary: str, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str, *required: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=run)
-        for folder in folders:
-            subparser.add_argument(folder)
+        for argument in required:
+            subparser.add_argument(argument)
         return subparser
 
     generate = command("generate", _generate, "write a made-up, dirty CSV delivery", "csv_dir")
@@ -105,6 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, "load, audit, clean and measure", "csv_dir", "out_dir")
     report.add_argument("--month", type=MonthWindow.parse, help="as YYYY-MM; inferred by default")
 
+    command("sql", _sql, "query the raw and clean tables of a report", "out_dir", "statement")
+
     query = command("query", _query, "run a named query over a folder of Parquet extracts")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")

@@ -18,7 +18,7 @@ from paysieve.functions.draws import Draws
 from paysieve.operators.joins import attach_scalars, lookup
 from paysieve.operators.reshape import as_rows, union_all
 from paysieve.operators.skew import HotKeys
-from paysieve.workspace import materialize
+from paysieve.workspace import materialize, measured
 
 _STEPS_PER_STORE = 4
 
@@ -27,31 +27,25 @@ _SHARE_RELABELLED_PER_STEP = 0.75
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the edges with its `component`: the lowest node connected to it.
+    """Each `node` of the edges with its `component`, named by its lowest node, and that one's `size`.
 
-    The graph is contracted until no edge is left. Each time, every node joins whichever of itself
-    and its neighbours comes first in a fresh random order. The graph shrinks by a constant factor
-    in expectation, so even a long chain takes only a logarithmic number of steps.
+    The graph is contracted until no edge is left. Each time, every node joins whichever node
+    within two hops comes first in a fresh random order. A hub takes all its neighbours along at
+    once, and even a long chain shrinks to about a third each time.
     """
-    graph = materialize(_undirected(edges))
     levels = []
-    for level in itertools.count():
-        order = Draws("dst", seed=level).bits("contraction")
-        nearby = graph.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
-        nearby = nearby.select("node", F.explode(F.array("src", "dst")).alias("dst"))
-        parents = materialize(nearby.groupBy("node").agg(F.min_by("dst", order).alias("root")))
+    graph = materialize(both_ways(edges.select("src", "dst")).distinct())
+    while not levels or not graph.isEmpty():
+        parents = materialize(_first_within_two_hops(graph, seed=len(levels)))
         levels.append(parents)
         contracted = _follow(_follow(graph, "src", parents), "dst", parents, skew_like=graph)
-        remaining = _undirected(contracted.where(F.col("src") != F.col("dst")))
-        graph, edge_count = _store(remaining, F.count("*"))
-        if not edge_count:
-            break
+        graph = materialize(contracted.where(F.col("src") != F.col("dst")).distinct())
 
     roots = levels.pop()
     for parents in reversed(levels):
         roots = materialize(_follow(parents, "root", roots))
-    lowest = materialize(roots.groupBy("root").agg(F.min("node").alias("component")))
-    return lookup(roots, lowest, ["root"]).drop("root")
+    lowest = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(roots, measured(lowest), ["root"]).drop("root")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -193,9 +187,12 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    ends = (F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return edges.select(*ends).distinct()
+def _first_within_two_hops(graph: DataFrame, seed: int) -> DataFrame:
+    """Each `node` of a symmetric graph with its `root`: the nearby node with the lowest draw."""
+    first = F.min_by("root", Draws("root", seed=seed).bits("contraction")).alias("root")
+    offers = graph.select("src", F.explode(F.array("src", "dst")).alias("root"))
+    within_one_hop = offers.groupBy("src").agg(first)
+    return lookup(graph, within_one_hop, ["src"]).groupBy(F.col("dst").alias("node")).agg(first)
 
 
 def _follow(

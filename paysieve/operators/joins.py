@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.times import epoch_seconds
 from paysieve.operators.skew import SALT, HotKeys
-from paysieve.workspace import is_small
+from paysieve.workspace import is_small, measured
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
@@ -67,14 +67,27 @@ def lookup_roles(
     return fact
 
 
+def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of a foreign key that `parent` lacks.
+
+    They are normally few. Where `parent` is too large to broadcast they often are not, and then
+    joining to them instead spares a wide table its shuffle.
+    """
+    mentioned = child.select(key).where(F.col(key).isNotNull()).distinct()
+    return measured(mentioned.join(parent.select(key), key, "left_anti"))
+
+
 def matched_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows of `child` whose key occurs in `parent`."""
-    return lookup(child, parent.select(key), [key], "left_semi")
+    """The rows of `child` whose foreign key occurs in `parent`."""
+    if is_small(parent.select(key)):
+        return lookup(child, parent.select(key), [key], "left_semi")
+    keyed = child.where(F.col(key).isNotNull())
+    return lookup(keyed, missing_keys(child, parent, key), [key], "left_anti")
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows of `child` whose key is not null and does not occur in `parent`."""
-    return lookup(child.where(F.col(key).isNotNull()), parent.select(key), [key], "left_anti")
+    """The rows of `child` whose foreign key is not null and does not occur in `parent`."""
+    return lookup(child, missing_keys(child, parent, key), [key], "left_semi")
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

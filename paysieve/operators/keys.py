@@ -31,6 +31,11 @@ def duplicate_summary(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
+    """All rows, the first included, of the non-null keys that occur more than once."""
+    return lookup(df, measured(duplicate_keys(df, key).select(key)), [key], "left_semi")
+
+
 def flag_duplicates(df: DataFrame, key: str, flag: str) -> DataFrame:
     """Add `flag`: true in every row whose non-null key occurs more than once.
 

@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.categories import any_of, first_match
 from paysieve.functions.text import blank_to_null, is_unreadable, parse
-from paysieve.operators.joins import lookup, orphan_rows
+from paysieve.operators.joins import lookup, missing_keys, orphan_rows
 from paysieve.operators.keys import flag_duplicates, key_counts
 from paysieve.operators.reshape import as_rows, counts_where
-from paysieve.quality.flags import unlisted_users
 from paysieve.schemas import AMOUNT, INTEGER, ROLES, SPECS, TEXT, USERS, Tables, TableSpec
 from paysieve.session import run_together
 from paysieve.sources.csv_files import scan_csv, table_path
 from paysieve.sources.parquet import replace_tables
-from paysieve.workspace import materialize
+from paysieve.workspace import materialize, temporary_tables
 
 
 class DeliveryRejected(ValueError):
@@ -45,8 +44,15 @@ class CheckedTable:
     checks: dict[str, Column]
 
     def count_faults(self) -> dict[str, int]:
+        """The number of rows that fail each check; a row can fail several."""
         return self.rows.agg(*counts_where(self.checks)).first().asDict()
 
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        """The faultless rows, parsed; and the others as delivered, with their first `fault`."""
+        judged = self.rows.withColumn("fault", first_match(self.checks))
+        faultless = judged.where(F.col("fault").isNull()).select(*self.spec.columns)
+        return faultless, judged.where(F.col("fault").isNotNull()).select("original.*", "fault")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -84,7 +90,7 @@ def check_rows(text: DataFrame, spec: TableSpec, users: DataFrame | None = None)
         checks["repeated_key"] = F.col("repeated_key")
     if spec.foreign_keys:
         mentions = rows.select(F.explode(F.array(*spec.foreign_keys)).alias("user_id"))
-        unknown = unlisted_users(mentions, users).withColumn("unknown", F.lit(True))
+        unknown = missing_keys(mentions, _ids(users), "user_id").withColumn("unknown", F.lit(True))
         unjoined = rows
         for key in spec.foreign_keys:
             rows = lookup(rows, unknown.toDF(key, f"unknown_{key}"), [key], skew_like=unjoined)
@@ -110,14 +116,16 @@ def check_delivery(spark: SparkSession, csv_dir: str) -> Delivery:
 
 def load_delivery(spark: SparkSession, csv_dir: str, target_dir: str) -> Tables:
     """Replace the three stored tables from a delivery, or raise `DeliveryRejected`."""
-    return check_delivery(spark, csv_dir).store(target_dir)
+    with temporary_tables(spark):
+        return check_delivery(spark, csv_dir).store(target_dir)
 
 
 def load_if_valid(spark: SparkSession, csv_dir: str, target_dir: str) -> DataFrame:
     """Like `load_delivery`, but report each check's count instead of raising."""
-    delivery = check_delivery(spark, csv_dir)
-    if delivery.is_valid:
-        delivery.store(target_dir)
+    with temporary_tables(spark):
+        delivery = check_delivery(spark, csv_dir)
+        if delivery.is_valid:
+            delivery.store(target_dir)
     lines = (
         {"table_name": table, "check_name": check, "bad_rows": F.lit(bad_rows).cast(INTEGER)}
         for (table, check), bad_rows in delivery.faults.items()
@@ -134,14 +142,10 @@ def load_table(spark: SparkSession, spec: TableSpec, csv_dir: str, target_dir: s
     users = None
     if spec.foreign_keys:
         users = parse_rows(scan_csv(spark, table_path(csv_dir, USERS), USERS.columns), USERS)
-    checked = check_rows(_stage(spark, csv_dir, spec), spec, users)
-    judged = checked.rows.withColumn("fault", first_match(checked.checks))
-    faulty = F.col("fault").isNotNull()
-    outputs = {
-        spec.name: judged.where(~faulty).select(*spec.columns),
-        f"quarantine/{spec.name}": judged.where(faulty).select("original.*", "fault"),
-    }
-    loaded, quarantined = replace_tables(outputs, target_dir).values()
+    with temporary_tables(spark):
+        faultless, faulty = check_rows(_stage(spark, csv_dir, spec), spec, users).split()
+        outputs = {spec.name: faultless, f"quarantine/{spec.name}": faulty}
+        loaded, quarantined = replace_tables(outputs, target_dir).values()
     return loaded.withColumn("fault", F.lit(None).cast(TEXT)).union(parse_rows(quarantined, spec))
 
 
@@ -154,8 +158,12 @@ def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
 def foreign_key_violations(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """One row per transaction row and `role` whose non-null `user_id` is not among `users`."""
     parties = as_rows({"role": role, "user_id": F.col(f"{role}_user_id")} for role in ROLES)
-    listed = users.select("user_id").distinct()
-    return orphan_rows(transactions.select("transaction_id", parties), listed, "user_id")
+    return orphan_rows(transactions.select("transaction_id", parties), _ids(users), "user_id")
+
+
+def _ids(users: DataFrame) -> DataFrame:
+    """Each id once. Unchecked users can repeat one so often that it would skew a join."""
+    return users.select("user_id").distinct()
 
 
 def _stage(spark: SparkSession, csv_dir: str, spec: TableSpec) -> DataFrame:

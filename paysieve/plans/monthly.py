@@ -14,7 +14,7 @@ from paysieve.operators.reshape import stack_labelled
 from paysieve.plans.loading import load_delivery
 from paysieve.quality import audit, cleaning
 from paysieve.schemas import TEXT, Tables
-from paysieve.sources.parquet import register_views, replace_tables
+from paysieve.sources.parquet import read_tables, register_views, replace_tables
 
 CLEAN_VIEW_PREFIX = "clean_"
 
@@ -36,7 +36,7 @@ def run_month(
 
     payments = clean.transactions.where(cleaning.is_completed())
     activity = metrics.activity_by_user(clean.app_events, event_window)
-    report_month = window or metrics.report_month(clean.transactions)
+    report_month = window or MonthWindow.of_earliest(clean.transactions, "created_at")
     daily = metrics.daily_active_users(activity, event_window, report_month)
     reports = {
         "anomaly_report": audit.anomaly_report(raw, event_window),
@@ -48,6 +48,12 @@ def run_month(
     return replace_tables(reports, f"{out_dir}/reports")
 
 
+def open_month(spark: SparkSession, out_dir: str) -> None:
+    """Publish the raw and clean tables that `run_month` stored as views, for SQL in any session."""
+    register_views(read_tables(spark, f"{out_dir}/raw"))
+    register_views(read_tables(spark, f"{out_dir}/clean"), CLEAN_VIEW_PREFIX)
+
+
 def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
     """All reports as one long table of (`report`, `item`, `measure`, `value`).
 

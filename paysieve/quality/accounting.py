@@ -14,7 +14,7 @@ from paysieve.operators.reshape import as_rows, counts_where, stack_labelled
 from paysieve.quality import cleaning
 from paysieve.schemas import ROLES, TRANSACTIONS, Tables
 from paysieve.sources.parquet import replace_table
-from paysieve.workspace import materialize
+from paysieve.workspace import materialize, temporary_tables
 
 _INVALID_TRANSACTION = ("missing_field", "unknown_user", "unknown_signup", "before_signup")
 _EVENT_OUTCOMES = ("missing_field", "unknown_user", "unknown_signup", "out_of_window", "kept")
@@ -35,10 +35,11 @@ def judge_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
 
 def quarantine_transactions(transactions: DataFrame, users: DataFrame, out_dir: str) -> DataFrame:
     """Write the clean transactions, and the dropped rows divided by reason. Returns the latter."""
-    judged = materialize(judge_transactions(transactions, users))
     kept = F.col("reason").isNull()
-    replace_table(judged.where(kept).drop("reason"), f"{out_dir}/clean_transactions")
-    return replace_table(judged.where(~kept), f"{out_dir}/quarantine", partition_by=["reason"])
+    with temporary_tables(transactions.sparkSession):
+        judged = materialize(judge_transactions(transactions, users))
+        replace_table(judged.where(kept).drop("reason"), f"{out_dir}/clean_transactions")
+        return replace_table(judged.where(~kept), f"{out_dir}/quarantine", ["reason"])
 
 
 def cleaning_waterfall(raw: Tables, window: MonthWindow) -> DataFrame:

@@ -17,6 +17,7 @@ from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.joins import lookup_roles, matched_rows
 from paysieve.operators.keys import keep_best
 from paysieve.schemas import ROLES, STATUSES, TRANSACTIONS, Tables
+from paysieve.workspace import is_small, materialize
 
 REQUIRED_TRANSACTION_FIELDS = (
     "transaction_id",
@@ -27,6 +28,8 @@ REQUIRED_TRANSACTION_FIELDS = (
 )
 REQUIRED_EVENT_FIELDS = ("user_id", "event_type", "event_ts")
 
+_IDS_TRIED_FIRST = 200
+
 
 def clean_users(users: DataFrame) -> DataFrame:
     """Users whose signup time is known; without it their transactions cannot be verified."""
@@ -82,6 +85,7 @@ def valid_transactions(
     parties = clean_users(users).select(*dict.fromkeys(["user_id", "signup_at", *party_columns]))
     complete = transactions.where(~any_null(REQUIRED_TRANSACTION_FIELDS))
     copied = [f"{role}_{name}" for role in ROLES for name in party_columns]
+    skew_like = transactions if skew_like is None else skew_like
     joined = lookup_roles(complete, parties, "user_id", ROLES, "inner", skew_like=skew_like)
     return joined.where(after_both_signups()).select(*TRANSACTIONS.columns, *copied)
 
@@ -116,6 +120,21 @@ def event_window(transactions: DataFrame) -> MonthWindow:
     return MonthWindow.of_earliest(transactions, "created_at")
 
 
+def clean_month(transactions: DataFrame, users: DataFrame, window: MonthWindow) -> MonthWindow:
+    """The month of the earliest clean transaction, given the `event_window` of the raw ones.
+
+    No clean row can precede the raw month, so one clean row inside it settles the question. On
+    a large table, a few ids are cleaned first to look for one. All are cleaned only if that fails.
+    """
+    if not is_small(transactions):
+        ids = transactions.where(window.contains(F.col("created_at"))).select("transaction_id")
+        tried = F.col("transaction_id").isin([name for (name,) in ids.take(_IDS_TRIED_FIRST)])
+        few = clean_transactions(materialize(transactions.where(tried)), users)
+        if MonthWindow.of_earliest(few, "created_at") == window:
+            return window
+    return MonthWindow.of_earliest(clean_transactions(transactions, users), "created_at")
+
+
 def usable_events(events: DataFrame, window: MonthWindow) -> DataFrame:
     """The part of event cleaning that needs no join: complete rows inside the month."""
     return events.where(~any_null(REQUIRED_EVENT_FIELDS) & window.contains(F.col("event_ts")))

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.categories import any_of
 from paysieve.operators.calendar import MonthWindow
-from paysieve.operators.joins import lookup, lookup_roles, matched_rows
-from paysieve.operators.keys import duplicate_keys, flag_duplicates
+from paysieve.operators.joins import lookup, lookup_roles, missing_keys
+from paysieve.operators.keys import duplicate_rows, flag_duplicates
 from paysieve.quality.cleaning import after_both_signups
 from paysieve.schemas import ROLES, TRANSACTIONS
-from paysieve.workspace import measured
 
 
 def user_flags() -> dict[str, Column]:
@@ -53,15 +52,9 @@ def flagged_transactions(transactions: DataFrame) -> DataFrame:
     )
 
 
-def rows_with_repeated_id(transactions: DataFrame) -> DataFrame:
-    """All rows, the first included, of the transaction ids that occur more than once."""
-    repeated = measured(duplicate_keys(transactions, "transaction_id"))
-    return matched_rows(transactions, repeated, "transaction_id")
-
-
 def duplicate_transaction_ids(transactions: DataFrame) -> DataFrame:
     """Repeated ids by `kind`: an exact 'copy', a 'retry' between the same parties, or a 'clash'."""
-    versions = rows_with_repeated_id(transactions).groupBy(*TRANSACTIONS.columns).count()
+    versions = duplicate_rows(transactions, "transaction_id").groupBy(*TRANSACTIONS.columns).count()
     parties = F.struct("sender_user_id", "receiver_user_id")
     kind = (
         F.when(F.count("*") == 1, "copy")
@@ -73,18 +66,9 @@ def duplicate_transaction_ids(transactions: DataFrame) -> DataFrame:
     )
 
 
-def unlisted_users(mentions: DataFrame, users: DataFrame) -> DataFrame:
-    """The distinct non-null values of `mentions.user_id` that `users` lacks.
-
-    They are normally few, so joining to them spares a wide table the shuffle against all users.
-    """
-    mentioned = mentions.select("user_id").dropna().distinct()
-    return measured(mentioned.join(users.select("user_id"), "user_id", "left_anti"))
-
-
 def flagged_app_events(events: DataFrame, users: DataFrame, window: MonthWindow) -> DataFrame:
     """Events of an unlisted user, without a type, or dated outside the month."""
-    orphans = unlisted_users(events, users).withColumn("orphan_user", F.lit(True))
+    orphans = missing_keys(events, users, "user_id").withColumn("orphan_user", F.lit(True))
     flags = {
         "orphan_user": F.col("orphan_user").isNotNull(),
         "missing_event_type": F.col("event_type").isNull(),

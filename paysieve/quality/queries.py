@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.operators import profile
 from paysieve.operators.calendar import MonthWindow
-from paysieve.quality import accounting, audit, cleaning, flags, monitoring, repair
+from paysieve.quality import accounting, audit, causes, cleaning, flags, monitoring, repair
 from paysieve.settings import DEFAULT_MONTH, FaultRates
 from paysieve.sources.folder import DataFolder
 from paysieve.workspace import new_folder
@@ -101,15 +101,43 @@ def event_defects_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_windows(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """The configured month beside those inferred from raw and from clean transactions."""
     data = DataFolder(spark, data_dir)
-    clean = cleaning.clean_transactions(data.transactions, data.users)
+    inferred = cleaning.event_window(data.transactions)
     windows = {
         "configured": MonthWindow.parse(month),
-        "raw": cleaning.event_window(data.transactions),
-        "clean": MonthWindow.of_earliest(clean, "created_at"),
+        "raw": inferred,
+        "clean": cleaning.clean_month(data.transactions, data.users, inferred),
     }
     return monitoring.reporting_windows(data.app_events, windows)
 
 
+def early_transaction_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that precede a signup, counted by the cause that their lead suggests."""
+    data = DataFolder(spark, data_dir)
+    return causes.early_transaction_causes(data.transactions, data.users)
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated transaction ids, counted by their first and last status."""
+    return causes.retry_outcomes(DataFolder(spark, data_dir).transactions)
+
+
+def unlisted_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user ids that the users table lacks, and whether the late users explain them."""
+    data = DataFolder(spark, data_dir)
+    return causes.unlisted_user_ids(data.tables, data.late_users)
+
+
+def clock_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events outside the transactions' month, by device and by how many days they miss it."""
+    data = DataFolder(spark, data_dir)
+    return causes.clock_drift_profile(data.app_events, cleaning.event_window(data.transactions))
+
+
+def replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that were sent again under a new id."""
+    return causes.replayed_events(DataFolder(spark, data_dir).app_events)
+
+
 def quarantine_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

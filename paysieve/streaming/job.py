@@ -15,6 +15,7 @@ from paysieve.operators.reshape import sums, union_all
 from paysieve.schemas import TableSpec
 from paysieve.sources.csv_files import DIALECT
 from paysieve.sources.versioned import VersionedTable
+from paysieve.workspace import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,8 @@ class StreamingJob(ABC):
         if self.caches_batch:
             batch.persist()
         try:
-            self.write_batch(batch, batch_id)
+            with temporary_tables(self.spark):
+                self.write_batch(batch, batch_id)
         finally:
             batch.unpersist()
 

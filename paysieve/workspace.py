@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folder of intermediate tables that this process made for each Spark application.
-_intermediates: dict[str, str] = {}
+# The intermediate tables made so far within the innermost `temporary_tables` block.
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -23,12 +26,31 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared storage and return a scan of the result.
 
     The scan survives the loss of any executor, has no lineage, prunes columns and has a known
-    size. The files are removed when the application ends.
+    size. Its files last until the enclosing `temporary_tables` block or the application ends.
     """
     spark = df.sparkSession
-    path = f"{_intermediates_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = new_folder(spark, "intermediate")
+    df.write.parquet(folder)
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
+    else:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` makes within the block as soon as the block ends."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
 
 
 def is_small(df: DataFrame) -> bool:
@@ -40,8 +62,8 @@ def is_small(df: DataFrame) -> bool:
 def measured(df: DataFrame) -> DataFrame:
     """`df` with a size that `is_small` can judge.
 
-    Spark takes an aggregate or a join to be at least as large as its input. Storing a result that
-    is usually tiny, such as a list of bad keys, lets it be broadcast whenever it really is.
+    Spark takes an aggregate or a join to be about as large as its input. Storing a result that is
+    usually tiny, such as a list of bad keys, lets it be broadcast whenever it really is.
     """
     return df if is_small(df) else materialize(df)
 
@@ -62,17 +84,7 @@ def _shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def _intermediates_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _intermediates:
-        folder = new_folder(spark, "intermediates")
-        file_system, path = _locate(spark, folder)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        _intermediates[application] = folder
-    return _intermediates[application]
-
-
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.text import blank_to_null, lower_ascii
@@ -12,7 +12,7 @@ from paysieve.operators.reshape import stack_labelled
 from paysieve.workspace import materialize, measured
 
 # Votes are whole numbers, so that their sums are exact; this is the vote of one payment.
-_FULL_VOTE = 1_000_000
+_FULL_VOTE = 10_000
 
 
 def payment_components(payments: DataFrame) -> DataFrame:
@@ -32,30 +32,27 @@ def payment_communities(payments: DataFrame, circle_size: int = 30) -> DataFrame
     One row per user who dealt with somebody else. A community is named by its lowest user id, and
     `inside_share` is the share of the user's payments, sent or received, that stay within it.
 
-    A shop would pull all its customers into one community. So an account with more than
-    `circle_size` counterparties has that much influence to share out among all of them.
+    A tie weighs the square root of its payments, so that one busy pair does not split off from its
+    circle. A shop would pull all its customers together, so an account with more than
+    `circle_size` counterparties has only that much influence to share out among them.
     """
-    others = _edges(payments).where(F.col("src") != F.col("dst"))
-    ties = materialize(graph.both_ways(others).groupBy("src", "dst").count())
-    reach = ties.groupBy("src").agg(F.least(F.lit(1.0), circle_size / F.count("*")).alias("say"))
-    weight = F.ceil(F.col("count") * F.col("say") * _FULL_VOTE).alias("weight")
-    labels = graph.propagate_labels(lookup(ties, reach, ["src"]).select("src", "dst", weight))
-
+    dealings = graph.both_ways(graph.without_loops(_edges(payments)))
+    ties = materialize(dealings.groupBy("src", "dst").count())
+    say = ties.groupBy("src").agg(F.least(F.lit(1.0), circle_size / F.count("*")).alias("say"))
+    weight = F.ceil(F.sqrt("count") * F.col("say") * _FULL_VOTE).alias("weight")
+    labels = graph.communities(lookup(ties, say, ["src"]).select("src", "dst", weight))
+
+    inside = F.when(F.col("src_label") == F.col("dst_label"), F.col("count")).otherwise(0)
+    members = (
+        graph.label_ends(ties, labels)
+        .groupBy(F.col("src").alias("user_id"), F.col("src_label").alias("label"))
+        .agg((F.sum(inside) / F.sum("count")).alias("inside_share"))
+    )
     names = labels.groupBy("label").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
-    members = lookup(labels, names, ["label"])
-    dealings = (
-        lookup(ties, labels.toDF("dst", "their_label"), ["dst"])
-        .groupBy(F.col("src").alias("node"), "their_label")
-        .agg(F.sum("count").alias("count"))
-    )
-    inside = F.when(F.col("their_label") == F.col("label"), F.col("count")).otherwise(0)
-    return (
-        lookup(dealings, measured(members), ["node"], skew_like=ties.select(F.col("src").alias("node")))
-        .groupBy(F.col("node").alias("user_id"), "community_id", "community_size")
-        .agg((F.sum(inside) / F.sum("count")).alias("inside_share"))
-    )
+    named = lookup(members, names, ["label"], skew_like=labels)
+    return named.select("user_id", "community_id", "community_size", "inside_share")
 
 
 def trace_flagged_funds(transactions: DataFrame, payments: DataFrame, users: DataFrame) -> DataFrame:
@@ -105,6 +102,6 @@ def _shared_sessions(users: DataFrame, events: DataFrame) -> DataFrame:
     return matched_rows(measured(visitors), users, "user_id")
 
 
-def _edges(payments: DataFrame, *columns) -> DataFrame:
+def _edges(payments: DataFrame, *columns: Column) -> DataFrame:
     ends = (F.col("sender_user_id").alias("src"), F.col("receiver_user_id").alias("dst"))
     return payments.select(*ends, *columns)

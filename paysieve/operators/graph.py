@@ -15,19 +15,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import Draws
-from paysieve.operators.joins import attach_scalars, lookup
+from paysieve.operators.joins import lookup
 from paysieve.operators.reshape import as_rows, union_all
 from paysieve.operators.skew import HotKeys
-from paysieve.workspace import materialize, measured
+from paysieve.workspace import is_small, materialize, measured
+
+# Sends each `node`'s row along the node's links; in the result, `node` is the receiver.
+_Send = Callable[[DataFrame], DataFrame]
 
 _STEPS_PER_STORE = 4
 
 # If all nodes changed labels at once, neighbours could swap theirs for ever.
 _SHARE_RELABELLED_PER_STEP = 0.75
 
+# A block of PageRank steps shrinks the error at least this much. Extrapolation needs under 0.5.
+_FADE_PER_BLOCK = 0.3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the edges with its `component`, named by its lowest node, and that one's `size`.
+    """Each `node` with its `component`, named by the lowest node in it, and that one's `size`.
 
     The graph is contracted until no edge is left. Each time, every node joins whichever node
     within two hops comes first in a fresh random order. A hub takes all its neighbours along at
@@ -38,64 +44,58 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not levels or not graph.isEmpty():
         parents = materialize(_first_within_two_hops(graph, seed=len(levels)))
         levels.append(parents)
-        contracted = _follow(_follow(graph, "src", parents), "dst", parents, skew_like=graph)
-        graph = materialize(contracted.where(F.col("src") != F.col("dst")).distinct())
+        contracted = label_ends(graph, parents).select("src_label", "dst_label").toDF("src", "dst")
+        graph = materialize(without_loops(contracted).distinct())
 
     roots = levels.pop()
     for parents in reversed(levels):
-        roots = materialize(_follow(parents, "root", roots))
-    lowest = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(roots, measured(lowest), ["root"]).drop("root")
+        roots = materialize(_relabel(parents, roots))
+    names = roots.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(roots, measured(names), ["label"]).drop("label")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each `node`'s PageRank `score`, within a relative `tolerance`. Repeated edges weigh more.
 
-    Self-loops are ignored, and a walker on a node without outgoing edges jumps anywhere. Such
-    jumps only scale the solution, so x = 1 + damping * inflow(x) is solved and then normalized.
+    Loops are ignored, and a walker on a node without outgoing edges jumps anywhere. Such jumps
+    only scale the solution, so x = 1 + damping * inflow(x) is solved and then normalized.
+
+    Steps run in blocks. The limit is the first block's scores, passed on block after block and
+    added up; the error is the same series over the latest block's changes. So the largest ratio of
+    change to first score bounds every node's relative error, which normalizing can double.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    counts = materialize(edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").count())
+    counts = materialize(without_loops(edges).groupBy("src", "dst").count())
     sent = counts.groupBy("src").agg(F.sum("count").alias("sent"))
     share = (F.col("count") / F.col("sent")).alias("share")
     links = _with_self_links(lookup(counts, sent, ["src"]).select("src", "dst", share), counts)
 
-    # Error trapped in closed circles fades by exactly `fade` per block, so every other block
-    # extrapolates it away. That is stable only while `fade` is well under a half.
-    steps = math.ceil(math.log(0.3) / math.log(damping))
+    steps = math.ceil(math.log(_FADE_PER_BLOCK, damping))
     fade = damping**steps
-    score, before, scale = F.col("score"), F.col("before"), F.col("scale")
+    score, first, change = F.col("score"), F.col("first"), F.col("score") - F.col("before")
     inflow = F.coalesce(F.sum(score * F.col("share")), F.lit(0.0))
-
-    state = _nodes(counts).withColumns({"score": F.lit(0.0), "scale": F.lit(None).cast("double")})
+    state = _nodes(counts).withColumns({"score": F.lit(0.0), "first": F.lit(None).cast("double")})
     with _messenger(links) as send:
         for block in itertools.count(1):
             scores = state.select("node", "score")
             for _ in range(steps):
                 scores = send(scores).groupBy("node").agg((1 + damping * inflow).alias("score"))
-            compared = scores.join(state.select("node", score.alias("before"), scale), "node")
-            compared = compared.withColumn("scale", F.coalesce(scale, score))
-
-            # The limit is the sum of the first block's scores, carried on block after block, and
-            # the error is the same sum over this block's changes. So their largest ratio bounds
-            # every node's relative error. Normalizing can double it.
-            state, error_bound = _store(compared, F.max(F.abs(score - before) / scale))
-            if error_bound is None or error_bound < tolerance / 2:
-                break
+            compared = scores.join(state.select("node", score.alias("before"), first), "node")
+            state = materialize(compared.withColumn("first", F.coalesce(first, score)))
+            if state.where(F.abs(change) > first * tolerance / 2).isEmpty():
+                return state.select("node", (score / _total(state, "score")).alias("score"))
             if block % 2 == 0:
-                state = state.withColumn("score", score + (score - before) * fade / (1 - fade))
-
-    totalled = attach_scalars(state, state.agg(F.sum(score).alias("total")))
-    return totalled.select("node", (score / F.col("total")).alias("score"))
+                # Error trapped in closed circles fades by exactly `fade`; skip to where it ends.
+                state = state.withColumn("score", score + change * fade / (1 - fade))
 
 
 def earliest_arrival(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """When each `node` is first reached from the source nodes, along edges in order of `time`.
+    """Each `node`'s first `arrival` from the source nodes, along edges in order of their `time`.
 
     A path may go on at the same time as it arrived, and has no length limit. Sources are left out.
     """
-    timed = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst", "time"))
+    timed = materialize(without_loops(edges).select("src", "dst", "time"))
     arrival, time = F.col("arrival"), F.col("time")
 
     # A source has a null arrival. Only nodes that the last step improved pass anything on.
@@ -111,70 +111,119 @@ def earliest_arrival(edges: DataFrame, sources: DataFrame) -> DataFrame:
             for _ in range(_STEPS_PER_STORE):
                 messages = send(state).where(_is_self_link() | usable).groupBy("node")
                 state = messages.agg(best.alias("arrival"), improved.alias("improved"))
-            state, improvements = _store(state, F.count_if("improved"))
-            if not improvements:
+            state = materialize(state)
+            if state.where("improved").isEmpty():
                 return state.select("node", "arrival").dropna()
 
 
-def propagate_labels(edges: DataFrame, max_steps: int = 24, settled: float = 0.995) -> DataFrame:
-    """Each `node` with a `label` that it shares with the neighbours whose edges weigh most.
+def communities(edges: DataFrame, merge_share: float = 0.1, merges: int = 2) -> DataFrame:
+    """Each `node` with the `label` of its community. Edges run both ways, with integer `weight`.
 
-    Nodes start with their own label and adopt the one with the most integer `weight` on their
-    incoming edges, until the share `settled` of them would stay as they are.
+    Nodes repeatedly adopt the label with the most weight on their incoming edges. That alone
+    leaves communities in tight fragments. So in between, `merges` times, a community joins a
+    larger one that supplies `merge_share` more of its weight than chance would.
     """
-    state = _nodes(edges).withColumn("label", F.col("node"))
-    current = F.max(F.when(F.col("is_own"), F.col("label")))
-    wanted = F.max_by("label", F.struct("votes", "is_own", F.bitwise_not("label")))
-    with _messenger(_with_self_links(edges, edges)) as send:
-        for step in range(1, max_steps + 1):
-            may_move = Draws("node", seed=step).chance("move", _SHARE_RELABELLED_PER_STEP)
-            state = (
-                send(state.select("node", "label"))
-                .groupBy("node", "label")
-                .agg(F.sum("weight").alias("votes"), F.bool_or(_is_self_link()).alias("is_own"))
-                .groupBy("node")
-                .agg(
-                    F.when(may_move, wanted).otherwise(current).alias("label"),
-                    (wanted == current).cast("int").alias("is_settled"),
-                )
-            )
-            if step % _STEPS_PER_STORE == 0 or step == max_steps:
-                state, share_settled = _store(state, F.avg("is_settled"))
-                if share_settled is None or share_settled >= settled:
-                    break
-    return state.select("node", "label")
+    weighted = materialize(without_loops(edges))
+    labels = _nodes(weighted).withColumn("label", F.col("node"))
+    with _messenger(_with_self_links(weighted, weighted)) as send:
+        for phase in range(merges + 1):
+            if phase:
+                labels = _relabel(labels, _fragment_moves(weighted, labels, merge_share))
+            for step in range(_STEPS_PER_STORE):
+                labels = _adopt_heaviest_label(send(labels), seed=phase * _STEPS_PER_STORE + step)
+            labels = materialize(labels)
+    return labels
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
-    """Every edge as it is and reversed, with its other columns."""
+    """The `src` and `dst` of every edge, as they are and swapped."""
     src, dst = F.col("src"), F.col("dst")
-    others = (name for name in edges.columns if name not in ("src", "dst"))
-    return edges.select(as_rows([{"src": src, "dst": dst}, {"src": dst, "dst": src}]), *others)
+    return edges.select(as_rows([{"src": src, "dst": dst}, {"src": dst, "dst": src}]))
+
+
+def without_loops(edges: DataFrame) -> DataFrame:
+    """The edges between two different nodes."""
+    return edges.where(F.col("src") != F.col("dst"))
+
+
+def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add `src_label` and `dst_label` to stored edges, from a table of (`node`, `label`)."""
+    with_source = lookup(edges, labels.toDF("src", "src_label"), ["src"])
+    return lookup(with_source, labels.toDF("dst", "dst_label"), ["dst"], skew_like=edges)
+
+
+def _first_within_two_hops(graph: DataFrame, seed: int) -> DataFrame:
+    """Label each node of a symmetric graph with the nearby node that has the lowest draw."""
+    first = F.min_by("label", Draws("label", seed=seed).bits("contraction")).alias("label")
+    offers = graph.select("src", F.explode(F.array("src", "dst")).alias("label"))
+    within_one_hop = offers.groupBy("src").agg(first)
+    return lookup(graph, within_one_hop, ["src"]).groupBy(F.col("dst").alias("node")).agg(first)
+
+
+def _adopt_heaviest_label(messages: DataFrame, seed: int) -> DataFrame:
+    """Ties go to a node's own label, and then to the lowest."""
+    own = F.max(F.when(F.col("is_own"), F.col("label")))
+    heaviest = F.max_by("label", F.struct("votes", "is_own", F.bitwise_not("label")))
+    may_move = Draws("node", seed=seed).chance("move", _SHARE_RELABELLED_PER_STEP)
+    return (
+        messages.groupBy("node", "label")
+        .agg(F.sum("weight").alias("votes"), F.bool_or(_is_self_link()).alias("is_own"))
+        .groupBy("node")
+        .agg(F.when(may_move, heaviest).otherwise(own).alias("label"))
+    )
+
+
+def _fragment_moves(edges: DataFrame, labels: DataFrame, merge_share: float) -> DataFrame:
+    """Each community that should join its main supplier of weight, with that one's label."""
+    from_outside = F.col("src_label") != F.col("dst_label")
+    supplier = F.max(F.when(from_outside, F.struct("weight", F.col("src_label").alias("host"))))
+    groups = materialize(
+        label_ends(edges, labels)
+        .groupBy("dst_label", "src_label")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(F.col("dst_label").alias("label"))
+        .agg(F.sum("weight").alias("volume"), supplier.alias("supplier"))
+        .select("label", "volume", "supplier.*")
+    )
+    hosts = groups.select("label", "volume").toDF("host", "host_volume")
+    excess = F.col("weight") / F.col("volume") - F.col("host_volume") / _total(groups, "volume")
+    host_is_larger = F.array("host_volume", "host") > F.array("volume", "label")
+    moves = lookup(groups, hosts, ["host"], "inner").where(host_is_larger & (excess >= merge_share))
+    return moves.select("label", "host")
+
+
+def _relabel(labels: DataFrame, moves: DataFrame) -> DataFrame:
+    """Replace the labels that a table of (old label, new label) lists."""
+    joined = lookup(labels, moves.toDF("label", "new_label"), ["label"])
+    return joined.select("node", F.coalesce("new_label", "label").alias("label"))
 
 
 @contextmanager
-def _messenger(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that sends each `node`'s row along its links; the receiver is the new `node`.
+def _messenger(links: DataFrame) -> Iterator[_Send]:
+    """Prepare stored links for many steps, each of which then shuffles only node rows.
 
-    The links are salted, partitioned, sorted and cached once, so a step shuffles only node rows.
-    Their lineage ends at stored tables, from which Spark rebuilds whatever an executor loses.
+    Links too large to broadcast are salted, partitioned, sorted and cached once. Whatever part of
+    the cache an executor loses, Spark rebuilds from the stored table.
     """
     hot = HotKeys.of(links, ["src"])
     keys = ["src", *hot.salt_columns]
-    cached = hot.spread(links, ["src"]).repartition(*keys).sortWithinPartitions(*keys).persist()
+    if is_small(links):
+        links = F.broadcast(links)
+    else:
+        links = hot.spread(links, ["src"]).repartition(*keys).sortWithinPartitions(*keys).persist()
 
     def send(nodes: DataFrame) -> DataFrame:
         senders = hot.replicate(nodes.withColumnRenamed("node", "src"), ["src"])
-        return cached.join(senders, keys).withColumnRenamed("dst", "node")
+        return links.join(senders, keys).withColumnRenamed("dst", "node")
 
     try:
         yield send
     finally:
-        cached.unpersist()
+        links.unpersist()
 
 
 def _with_self_links(links: DataFrame, edges: DataFrame) -> DataFrame:
-    """Link each node of `edges` to itself, so that its state reaches the next step without a join."""
+    """Link each node of `edges` to itself, which carries its state on without another join."""
     loops = _nodes(edges).select(F.col("node").alias("src"), F.col("node").alias("dst"))
     return materialize(union_all([links, loops]))
 
@@ -187,23 +236,5 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def _first_within_two_hops(graph: DataFrame, seed: int) -> DataFrame:
-    """Each `node` of a symmetric graph with its `root`: the nearby node with the lowest draw."""
-    first = F.min_by("root", Draws("root", seed=seed).bits("contraction")).alias("root")
-    offers = graph.select("src", F.explode(F.array("src", "dst")).alias("root"))
-    within_one_hop = offers.groupBy("src").agg(first)
-    return lookup(graph, within_one_hop, ["src"]).groupBy(F.col("dst").alias("node")).agg(first)
-
-
-def _follow(
-    df: DataFrame, column: str, parents: DataFrame, skew_like: DataFrame | None = None
-) -> DataFrame:
-    """Replace the nodes in `column` by their `root`, where `parents` lists one."""
-    joined = lookup(df, parents.toDF(column, "_root"), [column], skew_like=skew_like)
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
-
-
-def _store(df: DataFrame, measure: Column) -> tuple[DataFrame, float | None]:
-    """Materialize `df`, and take the aggregate that tells whether to go on."""
-    stored = materialize(df)
-    return stored, stored.agg(measure).first()[0]
+def _total(df: DataFrame, column: str) -> Column:
+    return df.agg(F.sum(column)).scalar()

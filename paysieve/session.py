@@ -12,13 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these; they are about speed and memory.
+# No result depends on these; they only make jobs faster.
 SESSION_DEFAULTS = {
-    # Keep streaming state on disk instead of on the heap, and checkpoint only what changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Split an oversized join partition even when the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site per expression dominates the time it takes to build a plan.

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from paysieve.operators.reshape import sums, union_all
@@ -17,6 +18,14 @@ from paysieve.sources.csv_files import DIALECT
 from paysieve.sources.versioned import VersionedTable
 from paysieve.workspace import temporary_tables
 
+# Keep streaming state on disk instead of on the heap, and checkpoint only what changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -40,7 +49,7 @@ class Feed:
         """The Parquet files that have arrived by now, as a table."""
         return self.spark.read.schema(self.spec.schema).parquet(self.path)
 
-    def _reader(self):
+    def _reader(self) -> DataStreamReader:
         return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
 
@@ -75,7 +84,8 @@ class StreamingJob(ABC):
         """Start or resume the job. Arguments are those of `DataStreamWriter.trigger`."""
         writer = self.rows().writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", f"{self.out_dir}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _defaults(self.spark, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all files that have arrived, stop, and return the `result`."""
@@ -109,5 +119,18 @@ def add_to_totals(
 ) -> None:
     """Add signed increments to a small table of totals, dropping rows whose `size` falls to 0."""
     counters = [name for name in totals.schema.names if name not in keys]
-    updated = union_all([totals.read(before=version), increments]).groupBy(*keys).agg(*sums(counters))
-    totals.replace(version, updated.where(F.col(size) > 0))
+    terms = union_all([totals.read(before=version), increments])
+    totals.replace(version, terms.groupBy(*keys).agg(*sums(counters)).where(F.col(size) > 0))
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query started meanwhile keeps them."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

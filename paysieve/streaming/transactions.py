@@ -2,7 +2,7 @@
 
 A retry can come at any time and its id says nothing about where the first attempt was stored. So
 the best row of each id lives in Spark's state store, where a batch touches only its own ids. That
-state grows with the ids of the reporting month; `build_session` keeps it on disk, in RocksDB.
+state grows with the ids of the reporting month, and is kept on disk, in RocksDB.
 """
 
 from __future__ import annotations

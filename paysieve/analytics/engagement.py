@@ -39,8 +39,10 @@ def rolling_active_users(activity: DataFrame, window: MonthWindow) -> DataFrame:
     return daily.withColumn("stickiness", F.try_divide("dau", "wau"))
 
 
-def signup_cohort_retention(activity: DataFrame, users: DataFrame, window: MonthWindow) -> DataFrame:
-    """For the users who signed up on each day of the month, how many are active on each day since."""
+def signup_cohort_retention(
+    activity: DataFrame, users: DataFrame, window: MonthWindow
+) -> DataFrame:
+    """Of the users who signed up on each day of the month, how many are active on later days."""
     members = users.where(window.contains(F.col("signup_at"))).select(
         "user_id", F.to_date("signup_at").alias("signup_day")
     )

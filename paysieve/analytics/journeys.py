@@ -96,7 +96,7 @@ def payment_funnel(
 
 
 def _funnel_bounds(steps: DataFrame, payments: DataFrame, within_seconds: int) -> DataFrame:
-    """Per session with a login: its first login, last click, and last click that led to a payment."""
+    """Per session with a login: its first login, last click, and last click before a payment."""
     paid = payments.select(F.col("sender_user_id").alias("user_id"), "created_at")
     clicks = steps.where(_is("button_click"))
     clicks = asof_join(clicks, paid, "user_id", "event_ts", "created_at", within_seconds, "forward")

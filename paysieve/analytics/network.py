@@ -55,7 +55,9 @@ def payment_communities(payments: DataFrame, circle_size: int = 30) -> DataFrame
     return named.select("user_id", "community_id", "community_size", "inside_share")
 
 
-def trace_flagged_funds(transactions: DataFrame, payments: DataFrame, users: DataFrame) -> DataFrame:
+def trace_flagged_funds(
+    transactions: DataFrame, payments: DataFrame, users: DataFrame
+) -> DataFrame:
     """Whom money could have reached, and when, from accounts that sent before they signed up."""
     first_attempts = transactions.groupBy(F.col("sender_user_id").alias("user_id")).agg(
         F.min("created_at").alias("first_attempt_at")

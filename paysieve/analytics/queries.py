@@ -144,7 +144,9 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.linked_accounts(data.users, data.app_events)
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of each day's users, and estimate days, weeks and the month from those."""
     data = CleanData(spark, data_dir)
     user_days = metrics.active_dates(data.activity(), data.window)

@@ -24,17 +24,17 @@ from paysieve.settings import FaultRates
 from paysieve.sources.parquet import replace_table
 from paysieve.synthesis import queries as synthesis_queries
 from paysieve.synthesis.scenario import Scenario
-from paysieve.synthesis.tables import generate_delivery
+from paysieve.synthesis.tables import TableSizes, generate_delivery
 
-_QUERY_MODULES = (quality_queries, analytics_queries, plan_queries, synthesis_queries, model_queries)
 _SHOWN_ROWS = 100
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries over a folder of Parquet extracts, by name."""
+    modules = (quality_queries, analytics_queries, plan_queries, synthesis_queries, model_queries)
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -54,8 +54,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     rates = FaultRates(**{f.name: getattr(args, f"{f.name}_rate") for f in fields(FaultRates)})
     scenario = Scenario(month=args.month, seed=args.seed, faults=rates)
-    sizes = (args.users, args.transactions, args.events)
-    return generate_delivery(spark, args.csv_dir, *sizes, scenario)
+    sizes = TableSizes(args.users, args.transactions, args.events)
+    return generate_delivery(spark, args.csv_dir, sizes, scenario)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     generate = command("generate", _generate, "write a made-up, dirty CSV delivery", "csv_dir")
     generate.add_argument("--month", default=Scenario.month, help="as YYYY-MM")
     generate.add_argument("--seed", type=int, default=Scenario.seed)
-    for table, rows in {"users": 1_000, "transactions": 5_000, "events": 10_000}.items():
+    for table, rows in TableSizes()._asdict().items():
         generate.add_argument(f"--{table}", type=int, default=rows, metavar="ROWS")
     for fault in fields(FaultRates):
         option = f"--{fault.name.replace('_', '-')}-rate"

@@ -21,7 +21,7 @@ DRAW_BITS = 53
 
 
 class Draws:
-    """Random columns for the rows identified by `key`. Draws with different tags are independent."""
+    """Random columns for the rows identified by `key`. Different tags are independent."""
 
     def __init__(self, *key: str, seed: int = DEFAULT_SEED):
         self.key = key

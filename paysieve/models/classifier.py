@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from paysieve.workspace import materialize
 
-# Values are hashed, so unseen and null ones need no vocabulary.
-_HASHED_FEATURES = 2**14
+# Values are hashed into this many slots, so unseen and null ones need no vocabulary.
+_SLOTS = 2**14
+
+# Held-out accuracy stops improving at about half as many.
+_MAX_ITERATIONS = 40
 
 # Tasks finish in any order, which moves the last digits of a fit. Scores leave those digits out.
 _SCORE_DECIMALS = 6
@@ -53,11 +56,12 @@ class Classifier:
         `shrinkage` is the precision of a normal prior on each effect. It tames rare values, and
         fades as the examples grow.
         """
-        cells = materialize(examples.groupBy(*features, label.cast("int").alias("label")).count())
+        cells = examples.groupBy(*features, label.cast("int").alias("label")).count()
+        cells = materialize(cells.sortWithinPartitions(*features, "label"))
         counts = dict(cells.groupBy("label").agg(F.sum("count")).collect())
         rows = sum(counts.values())
         intercepts = np.log([(counts.get(k, 0) + 1) / (rows + classes) for k in range(classes)])
-        effects = np.zeros((classes, _HASHED_FEATURES))
+        effects = np.zeros((classes, _SLOTS))
 
         # With examples of fewer than two classes, those smoothed shares are all there is to learn.
         if len(counts) >= 2:
@@ -66,7 +70,7 @@ class Classifier:
                 weightCol="count",
                 regParam=shrinkage / rows,
                 standardization=False,
-                tol=1e-5,
+                maxIter=_MAX_ITERATIONS,
             ).fit(_encode(cells, features))
             intercepts, effects = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
         return cls(features, intercepts, effects)
@@ -82,7 +86,7 @@ class Classifier:
 
 def _encode(df: DataFrame, features: Sequence[str]) -> DataFrame:
     texts = {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("")) for name in features}
-    hasher = FeatureHasher(inputCols=list(texts), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(numFeatures=_SLOTS, inputCols=list(texts), outputCol="features")
     return hasher.transform(df.withColumns(texts))
 
 

@@ -40,7 +40,8 @@ def impute_event_type(events: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     label = F.array_position(types, F.col("event_type")) - 1
-    classifier = Classifier.fit(described.where("is_example"), list(features), label, len(EVENT_TYPES))
+    examples = described.where("is_example")
+    classifier = Classifier.fit(examples, list(features), label, len(EVENT_TYPES))
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
     return classifier.score(described.where(~F.col("is_example"))).select(
         "event_id", "event_type", F.element_at(types, likeliest).alias("predicted_type")

@@ -1,8 +1,8 @@
 """Scoring payments that pass every rule, yet don't look like their sender.
 
-Each trait of a payment gets a surprise, in nats, under a profile of the sender's other payments.
-Leaving the payment itself out keeps an outlier from explaining itself. Profiles start from the
-population's and move away as the sender's history grows, so new senders are scored too.
+A payment's amount, hour, receiver and device each get a surprise, in nats, under a profile of the
+sender's other payments. Leaving the payment out keeps an outlier from explaining itself. Profiles
+start from the population's and move away as a sender's history grows, so all senders are scored.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from paysieve.functions.times import MINUTE
 from paysieve.operators.joins import asof_join, lookup
 from paysieve.workspace import materialize, measured
 
-TRAITS = ("amount", "hour", "receiver", "device")
-
 # The population's profile weighs as much as this many of the sender's own payments.
 _PRIOR_PAYMENTS = 3
 
@@ -36,46 +34,25 @@ _SENDER = "sender_user_id"
 def unusual_payment_scores(payments: DataFrame, events: DataFrame) -> DataFrame:
     """Every payment with its surprise per trait, their sum as `score`, and the `main_reason`."""
     traits = materialize(_traits(payments, events))
-    size = F.col("size")
-    senders = traits.groupBy(_SENDER).agg(
-        F.count("*").alias("n"),
-        F.count("device").alias("n_with_device"),
-        F.sum(size).alias("size_sum"),
-        F.sum(size * size).alias("size_squares"),
-    )
-    profiled = lookup(traits, senders, [_SENDER])
-    for trait in ("day_part", "device", "receiver_user_id"):
-        own = traits.groupBy(_SENDER, trait).agg(F.count("*").alias(f"own_{trait}"))
-        profiled = lookup(profiled, own, [_SENDER, trait], skew_like=traits)
-    for trait in ("day_part", "device"):
-        known = traits.agg(F.count(trait)).scalar()
-        counts = traits.groupBy(trait).count()
-        shares = counts.select(trait, F.try_divide("count", known).alias(f"usual_{trait}"))
-        profiled = lookup(profiled, measured(shares), [trait], skew_like=traits)
-
-    mean, variance = traits.agg(F.avg(size), F.var_pop(size)).first()
+    mean, variance = traits.agg(F.avg("size"), F.var_pop("size")).first()
     surprises = {
         "amount": _amount_surprise(mean or 0.0, variance or 0.0),
-        "hour": _choice_surprise("day_part", F.col("n"), F.col("usual_day_part")),
+        "hour": _choice_surprise("day_part", F.col("n")),
         "receiver": _receiver_surprise(),
-        "device": _choice_surprise("device", F.col("n_with_device"), F.col("usual_device")),
+        "device": _choice_surprise("device", F.col("n_with_device")),
     }
-    scored = profiled.select(
+    parts = {trait: F.round(F.coalesce(nats, F.lit(0.0)), 6) for trait, nats in surprises.items()}
+    named = [F.struct(nats.alias("nats"), F.lit(t).alias("trait")) for t, nats in parts.items()]
+    return _with_profiles(traits).select(
         "transaction_id",
         _SENDER,
         "receiver_user_id",
         "amount",
         "created_at",
         "device",
-        *(
-            F.round(F.coalesce(surprises[trait], F.lit(0.0)), 6).alias(f"{trait}_surprise")
-            for trait in TRAITS
-        ),
-    )
-    parts = {trait: F.col(f"{trait}_surprise") for trait in TRAITS}
-    ranked = (F.struct(part.alias("nats"), F.lit(trait).alias("trait")) for trait, part in parts.items())
-    return scored.withColumns(
-        {"score": sum(parts.values()), "main_reason": F.greatest(*ranked)["trait"]}
+        *(nats.alias(f"{trait}_surprise") for trait, nats in parts.items()),
+        sum(parts.values()).alias("score"),
+        F.greatest(*named)["trait"].alias("main_reason"),
     )
 
 
@@ -92,6 +69,26 @@ def _traits(payments: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _with_profiles(traits: DataFrame) -> DataFrame:
+    """Add the sender's totals, their `own_` count of each trait's value, and its `usual_` share."""
+    size = F.col("size")
+    senders = traits.groupBy(_SENDER).agg(
+        F.count("*").alias("n"),
+        F.count("device").alias("n_with_device"),
+        F.sum(size).alias("size_sum"),
+        F.sum(size * size).alias("size_squares"),
+    )
+    profiled = lookup(traits, senders, [_SENDER])
+    for trait in ("day_part", "device", "receiver_user_id"):
+        own = traits.groupBy(_SENDER, trait).agg(F.count("*").alias(f"own_{trait}"))
+        profiled = lookup(profiled, own, [_SENDER, trait], skew_like=traits)
+    for trait in ("day_part", "device"):
+        share = F.try_divide("count", traits.agg(F.count(trait)).scalar())
+        usual = traits.groupBy(trait).count().select(trait, share.alias(f"usual_{trait}"))
+        profiled = lookup(profiled, measured(usual), [trait], skew_like=traits)
+    return profiled
+
+
 def _amount_surprise(usual_mean: float, usual_variance: float) -> Column:
     """How much less likely the log amount is than the sender's most typical one."""
     size = F.col("size")
@@ -103,13 +100,13 @@ def _amount_surprise(usual_mean: float, usual_variance: float) -> Column:
     return (_TAIL_FREEDOM + 1) / 2 * F.log1p((size - mean) ** 2 / (variance * _TAIL_FREEDOM))
 
 
-def _choice_surprise(trait: str, payments: Column, usual_share: Column) -> Column:
+def _choice_surprise(trait: str, payments: Column) -> Column:
     """The surprise of a value with few alternatives; null where the value is unknown."""
-    others_alike = F.col(f"own_{trait}") - 1 + _PRIOR_PAYMENTS * usual_share
+    others_alike = F.col(f"own_{trait}") - 1 + _PRIOR_PAYMENTS * F.col(f"usual_{trait}")
     return F.ln((payments - 1 + _PRIOR_PAYMENTS) / others_alike)
 
 
 def _receiver_surprise() -> Column:
-    """Nothing for a receiver whom the sender paid at other times; else more, the longer the record."""
+    """Null for a receiver paid at other times; for a stranger it grows with the sender's record."""
     is_stranger = F.col("own_receiver_user_id") == 1
     return F.when(is_stranger, F.ln((F.col("n") - 1 + _PRIOR_PAYMENTS) / _PRIOR_PAYMENTS))

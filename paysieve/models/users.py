@@ -6,12 +6,13 @@ from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import DAY, seconds_between, time_literal
 from paysieve.models.classifier import Classifier, log_band
-from paysieve.operators.reshape import union_all
+from paysieve.operators.reshape import as_rows, union_all
+from paysieve.schemas import ROLES
 from paysieve.workspace import materialize
 
 SEGMENT_COUNTS = ("sent_count", "received_count", "event_count")
@@ -82,14 +83,10 @@ def segment_users(mart: DataFrame, segments: int = 5, seed: int = 42) -> DataFra
     return assigned.select(*users.columns, F.get(F.lit(numbers), "prediction").alias("segment"))
 
 
-def _history(payments: DataFrame, events: DataFrame, moments) -> DataFrame:
+def _history(payments: DataFrame, events: DataFrame, moments: Column) -> DataFrame:
     """What each user had done before each moment, and when they first sent a payment at all."""
-    paid = payments.select(
-        F.col("created_at").alias("time"),
-        F.stack(
-            F.lit(2), F.lit("sent"), "sender_user_id", F.lit("received"), "receiver_user_id"
-        ).alias("kind", "user_id"),
-    )
+    parties = as_rows({"kind": role, "user_id": F.col(f"{role}_user_id")} for role in ROLES)
+    paid = payments.select(F.col("created_at").alias("time"), parties)
     seen = events.select(
         F.col("event_ts").alias("time"), F.lit("event").alias("kind"), "user_id", "page"
     )
@@ -99,8 +96,8 @@ def _history(payments: DataFrame, events: DataFrame, moments) -> DataFrame:
         .withColumn("as_of", moments)
         .groupBy("user_id", "as_of")
         .agg(
-            F.min(F.when(kind == "sent", F.col("time"))).alias("first_sent_at"),
-            F.count_if(earlier & (kind == "received")).alias("received"),
+            F.min(F.when(kind == "sender", F.col("time"))).alias("first_sent_at"),
+            F.count_if(earlier & (kind == "receiver")).alias("received"),
             F.count_if(earlier & (kind == "event")).alias("events"),
             F.count_if(earlier & F.col("page").startswith(_PAYMENT_PAGES)).alias("payment_pages"),
         )

@@ -5,12 +5,13 @@ from __future__ import annotations
 import calendar
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import time_literal
+from paysieve.schemas import TIME
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class MonthWindow:
 
     @property
     def end(self) -> Column:
-        return time_literal(self.first_day and self.first_day + timedelta(days=self.day_count))
+        return self.date_of(F.lit(self.day_count)).cast(TIME)
 
     def contains(self, time: Column) -> Column:
         """Whether `time` lies in the month; null if either is unknown."""

@@ -90,6 +90,14 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return lookup(child, missing_keys(child, parent, key), [key], "left_semi")
 
 
+def prefilter(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose keys are not in `wanted`, but only if that can be done without a shuffle.
+
+    For steps to which extra rows make no difference, except in cost.
+    """
+    return df.join(F.broadcast(wanted), wanted.columns, "left_semi") if is_small(wanted) else df
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table to every row, as scalar subqueries."""
     return df.withColumns({name: one_row.select(name).scalar() for name in one_row.columns})
@@ -116,7 +124,8 @@ def asof_join(
     sign = {"backward": 1, "forward": -1}[direction]
     width = max(1, tolerance_seconds) * _TOLERANCES_PER_BUCKET
     second, cell = F.col("_second"), [key, "_bucket"]
-    own_bucket, last_bucket = (F.floor((second + ahead) / width) for ahead in (0, tolerance_seconds))
+    own_bucket = F.floor(second / width)
+    last_bucket = F.floor((second + tolerance_seconds) / width)
 
     probes = left.withColumn("_second", sign * epoch_seconds(F.col(left_time)))
     probes = probes.withColumn("_bucket", own_bucket)

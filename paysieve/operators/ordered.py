@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from paysieve.operators.reshape import as_rows, union_all
 from paysieve.workspace import materialize
 
 _SLICE, _VALUE, _SIDE = "_slice", "_value", "_side"
@@ -34,15 +35,15 @@ def running_sum(
 ) -> DataFrame:
     """Add the sum of `value` up to and including each row, and optionally over its whole group."""
     sliced = _slice(df, keys, order).withColumn(_VALUE, value)
-    across = Window.partitionBy(_group(keys)).orderBy(_SLICE)
+    passed = Window.partitionBy(_group(keys)).rowsBetween(_FIRST, -1)
     parts = _border_parts(sliced, keys, F.sum(_VALUE)).withColumns(
         {
-            "_earlier": F.sum(_VALUE).over(across.rowsBetween(_FIRST, -1)),
-            "_later": F.sum(_VALUE).over(across.rowsBetween(1, _LAST)),
+            "_earlier": F.sum(_VALUE).over(passed.orderBy(F.asc(_SLICE))),
+            "_later": F.sum(_VALUE).over(passed.orderBy(F.desc(_SLICE))),
         }
     )
-    sides = F.stack(F.lit(2), F.lit(_BEFORE), "_earlier", F.lit(_AFTER), "_later")
-    stand_ins = parts.select(_SLICE, *keys, sides.alias(_SIDE, _VALUE))
+    sides = [{_SIDE: _BEFORE, _VALUE: F.col("_earlier")}, {_SIDE: _AFTER, _VALUE: F.col("_later")}]
+    stand_ins = parts.select(_SLICE, *keys, as_rows(sides))
 
     within = _within_slice(keys, order)
     sums = {name: F.sum(_VALUE).over(within.rowsBetween(_FIRST, Window.currentRow))}
@@ -72,7 +73,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> D
 
     The built-in `median` holds all of a group's distinct values in one task's memory.
     """
-    histogram = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    histogram = df.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("_n"))
     ranked = running_sum(histogram, keys, [value], F.col("_n"), "_through", "_size")
     through, size = F.col("_through"), F.col("_size")
     touches_middle = (2 * through >= size) & (2 * (through - F.col("_n")) <= size)
@@ -98,8 +99,15 @@ def _border_parts(sliced: DataFrame, keys: Sequence[str], summary: Column) -> Da
 
 
 def _evaluate(sliced: DataFrame, stand_ins: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    rows = sliced.withColumn(_SIDE, F.lit(_REAL)).unionByName(stand_ins, allowMissingColumns=True)
-    return rows.withColumns(columns).where(F.col(_SIDE) == _REAL).drop(_SLICE, _VALUE, _SIDE)
+    """Compute window columns with one task per slice; hashing would pile slices up unevenly."""
+    slices = max(1, len(sliced.inputFiles()))
+    return (
+        union_all([sliced.withColumn(_SIDE, F.lit(_REAL)), stand_ins])
+        .repartitionById(slices, _SLICE)
+        .withColumns(columns)
+        .where(F.col(_SIDE) == _REAL)
+        .drop(_SLICE, _VALUE, _SIDE)
+    )
 
 
 def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

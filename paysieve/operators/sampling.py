@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 from collections.abc import Mapping
 from fractions import Fraction
@@ -28,32 +30,27 @@ def pick_exactly(df: DataFrame, size: int, draws: Draws, tag: str) -> Column:
     """A condition that holds in exactly `size` uniformly chosen rows of `df`, or in all if fewer.
 
     The key of `draws` must be unique. The sample is the rows with the lowest draws, so only the
-    last of them has to be found. Histograms of the draws close in on it, reading just the key
-    columns a few times; no row is sorted or shuffled.
+    last of them has to be found. Ever finer histograms of the draws close in on it, reading just
+    the key columns a few times; the table is neither sorted nor shuffled.
     """
     if size <= 0:
         return F.lit(False)
-    draw = draws.bits(tag)
-    low, bits = 0, DRAW_BITS
-    while True:
-        candidates = df.where(draw.between(low, low + 2**bits - 1))
-        bits = max(0, bits - _BITS_PER_PASS)
-        for cell, rows in sorted(candidates.groupBy(F.shiftright(draw, bits)).count().collect()):
-            if size <= rows:
-                break
-            size -= rows
-        else:
+    draw, candidates = draws.bits(tag), df
+    for hidden_bits in range(DRAW_BITS - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
+        cell = F.shiftright(draw, hidden_bits)
+        histogram = sorted(candidates.groupBy(cell).count().collect())
+        rows_before = [0, *itertools.accumulate(rows for _, rows in histogram)]
+        if size > rows_before[-1]:
             return F.lit(True)
-        low = cell << bits
-        if size == rows:
-            return draw < low + 2**bits
-        if rows <= 2**_BITS_PER_PASS or bits == 0:
+        place = bisect.bisect_left(rows_before, size) - 1
+        last_cell, rows_in_cell = histogram[place]
+        candidates, size = df.where(cell == last_cell), size - rows_before[place]
+        if rows_in_cell <= 2**_BITS_PER_PASS:
             break
 
     # The key settles the rare tie between two draws.
     rank = F.struct(draw, *(F.col(part).cast("string") for part in draws.key))
-    finalists = df.where(draw.between(low, low + 2**bits - 1)).select(rank.alias("rank"))
-    last = finalists.orderBy("rank").offset(size - 1).first()["rank"]
+    last = candidates.select(rank.alias("rank")).orderBy("rank").take(size)[-1]["rank"]
     return rank <= F.struct(F.lit(last[0]).cast("bigint"), *map(F.lit, last[1:]))
 
 
@@ -65,7 +62,7 @@ def pick_share(df: DataFrame, rate: float, draws: Draws, tag: str) -> Column:
 def flag_by_stratum(
     df: DataFrame, draws: Draws, stratum: str, rates: Mapping, default_rate: float, minimum: int = 0
 ) -> DataFrame:
-    """Add each row's `rate`, and `flagged` with that chance. All are flagged if too few would be."""
+    """Add each row's `rate`, and `flagged` with that chance; below `minimum` flags, flag all."""
     rated = df.withColumn("rate", lookup_with_default(F.col(stratum), rates, float(default_rate)))
     drawn = draws.chance("stratum", F.col("rate"))
     verdict = rated.where(drawn).limit(minimum).agg((F.count("*") < minimum).alias("_too_few"))
@@ -108,11 +105,13 @@ def pair_within_group(
     """
     seats = materialize(number_rows(members.select(key, group), [], [group, key], "_seat"))
     everyone = seats.count()
-    stretches = seats.groupBy(group).agg(F.min("_seat").alias("_first"), F.count("*").alias("_size"))
-    placed = materialize(lookup(seats, measured(stretches), [group], null_safe=True))
-    rows = lookup(df, placed, [key], "inner")
     if everyone == 1:
         raise ValueError("a partner cannot be drawn from a single member")
+    stretches = seats.groupBy(group).agg(
+        F.min("_seat").alias("_first"), F.count("*").alias("_size")
+    )
+    placed = materialize(lookup(seats, measured(stretches), [group], null_safe=True))
+    rows = lookup(df, placed, [key], "inner")
 
     stays = draws.chance("partner.scope", same_group) & (F.col("_size") > 1)
     first = F.when(stays, F.col("_first")).otherwise(0)

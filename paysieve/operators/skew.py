@@ -36,7 +36,8 @@ class HotKeys:
         """Estimate the hot keys from a sample. This reads the key columns of `df` once."""
         if is_small(df):
             return cls({})
-        sample = df.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+        hashes = df.select(F.xxhash64(*keys).alias("key"))
+        sample = hashes.sample(fraction=_SAMPLE_FRACTION, seed=1)
         largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
         counts = dict(largest.collect())
         sampled_rows = counts.pop(None, 0)

@@ -34,7 +34,9 @@ def export_csv_dataset(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stack_labelled("table_name", {spec.name: records(spec) for spec in SPECS})
 
 
-def write_tables_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_tables_by_day(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store transactions and events by day; returns a summary of each stored day."""
     data = DataFolder(spark, data_dir)
     folder = out_dir or new_folder(spark, "by-day")

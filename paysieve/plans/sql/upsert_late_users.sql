@@ -1,7 +1,8 @@
 WITH merged AS (
     SELECT user_id, coalesce(l.first_name, u.first_name) AS first_name,
            coalesce(l.last_name, u.last_name) AS last_name, coalesce(l.email, u.email) AS email,
-           coalesce(l.country, u.country) AS country, coalesce(l.signup_at, u.signup_at) AS signup_at
+           coalesce(l.country, u.country) AS country,
+           coalesce(l.signup_at, u.signup_at) AS signup_at
     FROM app_users u FULL JOIN late_users l USING (user_id)
 )
 SELECT merged.*,

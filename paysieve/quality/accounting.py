@@ -10,7 +10,7 @@ from paysieve.functions.categories import any_null, first_match
 from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.joins import lookup_roles
 from paysieve.operators.keys import flag_best
-from paysieve.operators.reshape import as_rows, counts_where, stack_labelled
+from paysieve.operators.reshape import counts_where, stack_labelled
 from paysieve.quality import cleaning
 from paysieve.schemas import ROLES, TRANSACTIONS, Tables
 from paysieve.sources.parquet import replace_table
@@ -20,7 +20,7 @@ _INVALID_TRANSACTION = ("missing_field", "unknown_user", "unknown_signup", "befo
 _EVENT_OUTCOMES = ("missing_field", "unknown_user", "unknown_signup", "out_of_window", "kept")
 
 
-def judge_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
+def with_drop_reason(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Every raw row with the first `reason` to drop it; null in the clean transactions."""
     ranked = flag_best(
         _with_invalid_reason(transactions, users),
@@ -37,7 +37,7 @@ def quarantine_transactions(transactions: DataFrame, users: DataFrame, out_dir:
     """Write the clean transactions, and the dropped rows divided by reason. Returns the latter."""
     kept = F.col("reason").isNull()
     with temporary_tables(transactions.sparkSession):
-        judged = materialize(judge_transactions(transactions, users))
+        judged = materialize(with_drop_reason(transactions, users))
         replace_table(judged.where(kept).drop("reason"), f"{out_dir}/clean_transactions")
         return replace_table(judged.where(~kept), f"{out_dir}/quarantine", ["reason"])
 

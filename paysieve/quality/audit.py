@@ -53,7 +53,10 @@ def transaction_tallies(
     transactions: DataFrame, users: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group: all rows, those without an amount, and those not shown to follow both signups."""
-    flags = {"missing_amount": F.col("amount").isNull(), "before_signup": before_or_unknown_signup()}
+    flags = {
+        "missing_amount": F.col("amount").isNull(),
+        "before_signup": before_or_unknown_signup(),
+    }
     grouped = with_signups(transactions, users).groupBy(*by)
     return grouped.agg(F.count("*").alias("transaction_count"), *counts_where(flags))
 
@@ -117,7 +120,7 @@ def size_counter(counter: str) -> str:
 
 
 def anomaly_report(raw: Tables, window: MonthWindow | None = None) -> DataFrame:
-    """The eight `REPORT_LINES`, judged against `window` or else the month inferred from the data."""
+    """The eight `REPORT_LINES`, for `window` or else for the month inferred from the data."""
     distinct_ids = {
         "transactions_duplicate_transaction_id": F.col("transactions_duplicate_distinct_ids")
     }

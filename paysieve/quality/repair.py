@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.operators.joins import lookup
 from paysieve.operators.ordered import exact_median
-from paysieve.workspace import materialize
+from paysieve.workspace import materialize, measured
 
 
 def impute_missing_amounts(transactions: DataFrame, payments: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def impute_missing_amounts(transactions: DataFrame, payments: DataFrame) -> Data
     own = medians.where(~everybody).withColumnRenamed("median", "own")
     general = medians.where(everybody).select("currency", F.col("median").alias("general"))
 
-    filled = lookup(lookup(missing, own, keys), materialize(general), ["currency"], skew_like=missing)
+    filled = lookup(missing, own, keys)
+    filled = lookup(filled, measured(general), ["currency"], skew_like=missing)
     basis = (
         F.when(F.col("own").isNotNull(), "sender")
         .when(F.col("general").isNotNull(), "currency")

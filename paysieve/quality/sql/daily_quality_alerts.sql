@@ -20,6 +20,7 @@ daily AS (
 )
 SELECT *, bad_rows / day_rows AS bad_rate,
        day_rows >= 100
-           AND bad_rows * sum(day_rows) OVER whole > 3 * day_rows * sum(bad_rows) OVER whole AS alert
+           AND bad_rows * sum(day_rows) OVER whole > 3 * day_rows * sum(bad_rows) OVER whole
+           AS alert
 FROM daily
 WINDOW whole AS (PARTITION BY anomaly)

@@ -15,13 +15,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from paysieve.operators.joins import lookup
 from paysieve.operators.keys import keep_best
 from paysieve.schemas import INTEGER, TEXT, struct_of
 from paysieve.workspace import matching_paths
@@ -34,7 +32,7 @@ INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "uncha
 STORED_DAY = "stored_day"
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
-_COMPLETE_FOLDER = re.compile(r"(?P<folder>.*/kind=(?P<kind>\w+)/version=(?P<version>\d+))/_SUCCESS")
+_MARKER = re.compile(r"(?P<folder>.*/kind=(?P<kind>\w+)/version=(?P<version>\d+))/_SUCCESS")
 
 
 @dataclass(frozen=True)
@@ -96,9 +94,7 @@ class VersionedTable:
     ) -> DataFrame:
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(folders) if where is None else self._scan(folders).where(where)
-            if matching is None:
-                return rows
-            return lookup(rows, matching.select(*self.keys), self.keys, "left_semi")
+            return rows if matching is None else rows.join(matching, list(self.keys), "left_semi")
 
         folders = self._live_folders(before)
         if not self.keys:
@@ -141,13 +137,14 @@ class VersionedTable:
     def _complete(self) -> list[tuple[int, str, str]]:
         """Complete folders by version; a snapshot follows the changes of the same version."""
         markers = matching_paths(self.spark, f"{self.path}/kind=*/version=*/_SUCCESS")
-        found = filter(None, map(_COMPLETE_FOLDER.fullmatch, markers))
+        found = filter(None, map(_MARKER.fullmatch, markers))
         return sorted((int(match["version"]), match["kind"], match["folder"]) for match in found)
 
 
 def days_touched(df: DataFrame, time: str, earlier: int = 0, later: int = 0) -> Column:
-    """A partition filter for the days on which `df` has rows, widened by so many days each way."""
-    days = [day for (day,) in df.select(F.to_date(time)).distinct().collect()]
-    shifts = [timedelta(days=shift) for shift in range(-earlier, later + 1)]
-    dated = F.col(STORED_DAY).isin(sorted({day + shift for day in days if day for shift in shifts}))
+    """A partition filter for the days on which `df` has rows, widened by some days each way."""
+    days = [day for (day,) in df.select(F.unix_date(F.to_date(time))).distinct().collect()]
+    shifts = range(-earlier, later + 1)
+    near = {day + shift for day in days if day is not None for shift in shifts}
+    dated = F.unix_date(STORED_DAY).isin(sorted(near))
     return dated | F.col(STORED_DAY).isNull() if None in days else dated

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve.analytics.journeys import CLICK_TO_PAYMENT_SECONDS
 from paysieve.functions.times import DAY, seconds_between
-from paysieve.operators.joins import asof_join
+from paysieve.operators.joins import asof_join, prefilter
 from paysieve.operators.reshape import union_all
 from paysieve.schemas import INTEGER, TEXT, TIME, struct_of
 from paysieve.sources.versioned import CHANGE, INSERTED, UPDATED, days_touched
@@ -60,10 +60,11 @@ class ClickToTransfer(StreamingJob):
         # A transfer affects clicks up to `reach` days back, and a click looks that far ahead.
         reach = math.ceil(self.within_seconds / DAY)
         stored = self.clicks.read(before=batch_id, where=days_touched(batch, "time", reach))
-        affected = stored.join(senders, "user_id", "left_semi").select(
+        affected = prefilter(stored, senders).select(
             *new_clicks.columns, F.struct("transaction_id", "lag_seconds").alias("old_match")
         )
         transfers = self.transfers.read(batch_id + 1, days_touched(batch, "time", reach, reach))
+        transfers = prefilter(transfers, batch.select("user_id").distinct())
 
         matched = self._match(union_all([affected, new_clicks]), transfers)
         old_match = F.col("old_match")

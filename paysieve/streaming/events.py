@@ -14,14 +14,16 @@ from paysieve.functions.categories import first_match
 from paysieve.functions.text import blank_to_null, is_unreadable
 from paysieve.functions.times import add_seconds, hour_start, time_literal
 from paysieve.operators.calendar import MonthWindow
+from paysieve.operators.joins import prefilter
 from paysieve.operators.reshape import union_all
 from paysieve.operators.sessions import activity_spans, merge_spans
 from paysieve.plans.loading import parse_rows
 from paysieve.quality.audit import event_tallies
-from paysieve.quality.cleaning import clean_app_events
+from paysieve.quality.cleaning import clean_app_events, clean_users, usable_events
 from paysieve.schemas import APP_EVENTS, INTEGER, TEXT, TIME, struct_of
 from paysieve.sources.versioned import CHANGE, DELETED, STORED_DAY, UPDATED, days_touched
 from paysieve.streaming.job import Feed, StreamingJob, add_to_totals
+from paysieve.workspace import measured
 
 
 class LoadAppEvents(StreamingJob):
@@ -48,7 +50,13 @@ class LoadAppEvents(StreamingJob):
         self.quarantine.append(batch_id, batch.where(faulty))
         records = parse_rows(batch.where(~faulty).drop("fault"), APP_EVENTS)
         stored = self.events.read(before=batch_id, where=days_touched(records, "event_ts"))
-        self.events.append(batch_id, records.distinct().subtract(stored))
+
+        # Of the stored events only the ids are shuffled, and the few whole rows that may recur.
+        known_ids = records.select("event_id").distinct().join(stored, "event_id", "left_semi")
+        rivals = prefilter(stored, measured(known_ids)).withColumn("is_stored", F.lit(True))
+        copies = union_all([records, rivals]).groupBy(*APP_EVENTS.columns)
+        unseen = copies.agg(F.count("is_stored").alias("stored")).where(F.col("stored") == 0)
+        self.events.append(batch_id, unseen)
 
     def result(self) -> DataFrame:
         return self.events.read()
@@ -64,9 +72,6 @@ class _EventJob(StreamingJob):
     def rows(self) -> DataFrame:
         return self.feed.stream().select("user_id", "event_type", "event_ts")
 
-    def _clean(self, batch: DataFrame) -> DataFrame:
-        return clean_app_events(batch, self.users, self.window)
-
 
 class EventAnomalies(_EventJob):
     """Counts orphan users, missing types and times outside the month, per hour of event time."""
@@ -103,7 +108,7 @@ class DailyActiveUsers(_EventJob):
         return self.feed.stream()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        clean = self.events.append(batch_id, self._clean(batch))
+        clean = self.events.append(batch_id, clean_app_events(batch, self.users, self.window))
         visits = clean.select(F.to_date("event_ts").alias("day"), "user_id")
         counted = self.user_days.read(before=batch_id, where=days_touched(visits, "day"))
         uncounted = visits.distinct().join(counted, ["day", "user_id"], "left_anti")
@@ -138,9 +143,11 @@ class ActivitySessions(_EventJob):
         self.sessions = self._table("sessions", schema, keys, day_of="ended_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spans = activity_spans(self._clean(batch), "user_id", "event_ts", self.gap_seconds)
-        users = batch.select("user_id").distinct()
-        before = self._within_reach(batch, batch_id).join(users, "user_id", "left_semi")
+        usable = usable_events(batch, self.window)
+        spans = activity_spans(usable, "user_id", "event_ts", self.gap_seconds)
+        spans = spans.join(clean_users(self.users), "user_id", "left_semi")
+        active_users = usable.select("user_id").distinct()
+        before = prefilter(self._within_reach(usable, batch_id), active_users)
         after = merge_spans(before.unionByName(spans), "user_id", self.gap_seconds)
 
         count, old_count = F.col("event_count"), F.col("old_count")
@@ -152,10 +159,9 @@ class ActivitySessions(_EventJob):
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _within_reach(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The stored sessions that lie close enough to the batch's time range to be extended."""
-        in_month = batch.where(self.window.contains(F.col("event_ts")))
-        first, last = map(time_literal, in_month.agg(F.min("event_ts"), F.max("event_ts")).first())
+    def _within_reach(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The stored sessions that lie close enough to the events' time range to be extended."""
+        first, last = map(time_literal, events.agg(F.min("event_ts"), F.max("event_ts")).first())
         since, until = add_seconds(first, -self.gap_seconds), add_seconds(last, self.gap_seconds)
         recent = (F.col(STORED_DAY) >= F.to_date(since)) & (F.col("ended_at") >= since)
         return self.sessions.read(before=batch_id, where=recent & (F.col("started_at") <= until))

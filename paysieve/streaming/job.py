@@ -41,7 +41,7 @@ class Feed:
         return self._reader().schema(self.spec.schema).parquet(self.path)
 
     def text_stream(self) -> DataFrame:
-        """The folder's CSV files as a stream of text. A header other than the declared one fails."""
+        """The folder's CSV files as a stream of text. Any but the declared header fails."""
         reader = self._reader().options(**DIALECT, multiLine=True, enforceSchema=False)
         return reader.schema(self.spec.text_schema).csv(self.path)
 
@@ -58,6 +58,9 @@ class StreamingJob(ABC):
 
     After a stop, Spark runs the last batch again under the same id. Each job reads its tables as
     they were before that id and writes that id's version, so the replay changes nothing twice.
+
+    `settings` apply to the stream wherever the session leaves them open. A stateful job keeps the
+    `spark.sql.shuffle.partitions` of its first start for good.
     """
 
     # A job that reads each batch only once can turn this off.
@@ -66,6 +69,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out_dir = out_dir
+        self.settings = dict(STATE_SETTINGS)
         self._tables: list[VersionedTable] = []
 
     @abstractmethod
@@ -84,7 +88,7 @@ class StreamingJob(ABC):
         """Start or resume the job. Arguments are those of `DataStreamWriter.trigger`."""
         writer = self.rows().writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", f"{self.out_dir}/checkpoint")
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _defaults(self.spark, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

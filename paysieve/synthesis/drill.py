@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.draws import DEFAULT_SEED, Draws
 from paysieve.functions.times import DAY, add_seconds, time_literal
-from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.reshape import as_rows
 from paysieve.operators.sampling import sample_size
 from paysieve.quality import audit, cleaning
@@ -38,13 +37,15 @@ def inject_then_audit(
     before = audit.anomaly_counters(clean, window).first()
 
     def store_transactions() -> DataFrame:
-        enough = before["transactions_rows"] >= MIN_ROWS
-        rows = _spoil_transactions(clean, rates, seed) if enough else clean.transactions
+        rows = clean.transactions
+        if before["transactions_rows"] >= MIN_ROWS:
+            rows = _spoil_transactions(rows, Draws("transaction_id", seed=seed), clean.users, rates)
         return replace_table(rows, f"{out_dir}/transactions")
 
     def store_events() -> DataFrame:
-        enough = before["events_rows"] >= MIN_ROWS
-        rows = _spoil_events(clean, window, rates, seed) if enough else clean.app_events
+        rows, draws = clean.app_events, Draws("event_id", seed=seed)
+        if before["events_rows"] >= MIN_ROWS:
+            rows = faults.spoil_events(rows, draws, clean.users, window, rates)
         return replace_table(rows, f"{out_dir}/app_events")
 
     def line(anomaly: str, rate: float) -> dict[str, object]:
@@ -70,23 +71,16 @@ def inject_then_audit(
     return after.select(as_rows(line(anomaly, rate) for anomaly, rate in planted.items()))
 
 
-def _spoil_transactions(clean: Tables, rates: FaultRates, seed: int) -> DataFrame:
-    draws = Draws("transaction_id", seed=seed)
-
+def _spoil_transactions(
+    rows: DataFrame, draws: Draws, users: DataFrame, rates: FaultRates
+) -> DataFrame:
+    """Apply the three faults of transactions so that none can hide another. Ids change last."""
     # Backdating starts early enough that every user counts as a late signup, so it never misses.
-    first_signup = time_literal(clean.users.agg(F.min("signup_at")).first()[0])
+    first_signup = time_literal(users.agg(F.min("signup_at")).first()[0])
     since = add_seconds(first_signup, -(faults.LATE_SIGNUP_DAYS + 1) * DAY)
 
-    rows = apply_faults(faults.inject_nulls(clean.transactions, draws, "amount", rates.missing_amount))
-    backdated = faults.inject_backdated(rows, draws, clean.users, since, rates.before_signup)
-    rows = materialize(apply_faults(backdated))
-    return apply_faults(faults.inject_surplus_rows(rows, draws, "transaction_id", rates.duplicate_id))
-
-
-def _spoil_events(clean: Tables, window: MonthWindow, rates: FaultRates, seed: int) -> DataFrame:
-    draws, rows = Draws("event_id", seed=seed), clean.app_events
-    orphaned = faults.inject_orphans(rows, draws, clean.users, "user_id", rates.orphan_user)
-    rows = apply_faults(orphaned)
-    rows = apply_faults(faults.inject_nulls(rows, draws, "event_type", rates.missing_event_type))
-    drifted = faults.inject_out_of_window(rows, draws, "event_ts", window, rates.out_of_window)
-    return apply_faults(drifted)
+    rows = apply_faults(faults.inject_nulls(rows, draws, "amount", rates.missing_amount))
+    rows = apply_faults(faults.inject_backdated(rows, draws, users, since, rates.before_signup))
+    return apply_faults(
+        faults.inject_surplus_rows(materialize(rows), draws, "transaction_id", rates.duplicate_id)
+    )

@@ -15,6 +15,7 @@ from paysieve.functions.times import DAY, MINUTE, add_seconds
 from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.sampling import pick_exactly, pick_share, sample_size, sample_weighted
 from paysieve.schemas import ROLES
+from paysieve.settings import FaultRates
 
 # Orphan ids lie at most this far above the largest real one.
 ORPHAN_ID_SPREAD = 50
@@ -62,6 +63,16 @@ def inject_out_of_window(
     return _change(df, pick_share(df, rate, draws, "drift"), time, moved)
 
 
+def spoil_events(
+    events: DataFrame, draws: Draws, users: DataFrame, window: MonthWindow, rates: FaultRates
+) -> DataFrame:
+    """Apply the three faults of events, each to its own choice of rows."""
+    events = apply_faults(inject_orphans(events, draws, users, "user_id", rates.orphan_user))
+    events = apply_faults(inject_nulls(events, draws, "event_type", rates.missing_event_type))
+    drifted = inject_out_of_window(events, draws, "event_ts", window, rates.out_of_window)
+    return apply_faults(drifted)
+
+
 def inject_backdated(
     transactions: DataFrame, draws: Draws, users: DataFrame, since: Column, rate: float
 ) -> DataFrame:

@@ -11,8 +11,8 @@ from paysieve.operators.ordered import number_rows
 from paysieve.operators.reshape import stack_labelled
 from paysieve.schemas import ROLES, TRANSACTIONS
 from paysieve.sources.folder import DataFolder
-from paysieve.synthesis import drill, faults, tables
-from paysieve.synthesis.scenario import DEVICES, Scenario
+from paysieve.synthesis import drill, faults, tables, words
+from paysieve.synthesis.scenario import Scenario
 from paysieve.workspace import materialize, measured, new_folder
 
 DEFAULT = Scenario()
@@ -49,7 +49,7 @@ def draw_category(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAU
         "event_id",
         "event_type",
         draws.weighted("country", scenario.country_weights).alias("drawn_country"),
-        draws.choice("device", DEVICES).alias("drawn_device"),
+        draws.choice("device", words.DEVICES).alias("drawn_device"),
         F.when(F.col("event_type") == "button_click", button).alias("drawn_button"),
     )
 
@@ -105,7 +105,9 @@ def sample_weighted(spark: SparkSession, data_dir: str, scenario: Scenario = DEF
     return tables.draw_senders(ids, scenario.draws("transaction_id"), data.users, scenario)
 
 
-def pair_within_group(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT) -> DataFrame:
+def pair_within_group(
+    spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT
+) -> DataFrame:
     """A partner for the listed sender of each transaction id, usually from the same country."""
     data = DataFolder(spark, data_dir)
     senders = data.transactions.select("transaction_id", F.col("sender_user_id").alias("user_id"))

@@ -1,10 +1,12 @@
 """Made-up users, transactions and events of any size, for load tests and demonstrations.
 
-Each table is `spark.range` plus column draws. Rows that refer to users find them by equi-join.
+Each table is `spark.range` plus column draws. Rows that name users find them by equi-join.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,7 @@ from paysieve.quality.audit import reconcile_anomalies
 from paysieve.quality.flags import with_signups
 from paysieve.schemas import APP_EVENTS, EVENT_TYPES, TRANSACTIONS, USERS, Tables
 from paysieve.sources.csv_files import export_tables
-from paysieve.synthesis import faults
-from paysieve.synthesis import scenario as words
+from paysieve.synthesis import faults, words
 from paysieve.synthesis.faults import apply_faults
 from paysieve.synthesis.scenario import Scenario
 from paysieve.workspace import materialize
@@ -26,31 +27,50 @@ from paysieve.workspace import materialize
 ROW = "row_index"
 
 
+class TableSizes(NamedTuple):
+    """How many rows to make of each table."""
+
+    users: int = 1_000
+    transactions: int = 5_000
+    events: int = 10_000
+
+
 def make_people(spark: SparkSession, count: int, scenario: Scenario) -> DataFrame:
     """Users numbered from 1, each with a UUID, a name, an email made from it, and an address."""
     draws = scenario.draws("user_id")
+    first_name = draws.choice("first_name", words.FIRST_NAMES)
+    last_name = draws.choice("last_name", words.LAST_NAMES)
     number = draws.integer("email", 10, 9999).cast("string")
-    email = F.concat("first_name", F.lit("."), "last_name", number, F.lit("@example.com"))
-    named = spark.range(1, count + 1).toDF("user_id").withColumns(
+    email = F.lower(F.concat(first_name, F.lit("."), last_name, number, F.lit("@example.com")))
+    numbered = spark.range(1, count + 1).toDF("user_id")
+    return numbered.withColumns(
         {
             "uuid": draws.uuid("user"),
-            "first_name": draws.choice("first_name", words.FIRST_NAMES),
-            "last_name": draws.choice("last_name", words.LAST_NAMES),
+            "first_name": first_name,
+            "last_name": last_name,
+            "email": email,
+            "ip": draws.ip_address("ip"),
         }
     )
-    return named.withColumns({"email": F.lower(email), "ip": draws.ip_address("ip")})
 
 
 def flag_adopters(users: DataFrame, scenario: Scenario) -> DataFrame:
     """Add each user's adoption `rate`, and whether they are `flagged` as an adopter."""
-    rates = (scenario.adoption_rates, scenario.default_adoption_rate)
-    return flag_by_stratum(users, scenario.draws("user_id"), "country", *rates, scenario.min_adopters)
+    return flag_by_stratum(
+        users,
+        scenario.draws("user_id"),
+        stratum="country",
+        rates=scenario.adoption_rates,
+        default_rate=scenario.default_adoption_rate,
+        minimum=scenario.min_adopters,
+    )
 
 
 def draw_senders(df: DataFrame, draws: Draws, users: DataFrame, scenario: Scenario) -> DataFrame:
     """Add the `user_id` and `country` of a user, drawn by the weight of their country."""
+    pool = users.select("user_id", "country")
     weight = lookup_with_default(F.col("country"), scenario.sender_weights, 1.0)
-    return sample_weighted(df, draws, "sender", users.select("user_id", "country"), "user_id", weight)
+    return sample_weighted(df, draws, "sender", pool, "user_id", weight)
 
 
 def redraw_before_signup(
@@ -100,54 +120,61 @@ def make_users(spark: SparkSession, count: int, scenario: Scenario) -> DataFrame
 def make_transactions(users: DataFrame, count: int, scenario: Scenario) -> DataFrame:
     """Transfers from adopters among `users`; some backdated, without amount or with a reused id."""
     draws, window, rates = scenario.draws(ROW), scenario.window, scenario.faults
-    rows = materialize(_sound_transactions(users, count, scenario))
+    planned = materialize(_planned_transfers(users, count, scenario))
+    rows = materialize(apply_faults(redraw_before_signup(planned, draws, users, window)))
     rows = apply_faults(faults.inject_nulls(rows, draws, "amount", rates.missing_amount))
     backdated = faults.inject_backdated(rows, draws, users, window.start, rates.before_signup)
-    rows = materialize(apply_faults(backdated))
+    rows = materialize(apply_faults(backdated)).withColumns(
+        {
+            "transaction_id": draws.uuid("transaction"),
+            "currency": draws.weighted("currency", scenario.currency_weights),
+            "status": draws.weighted("status", scenario.status_weights),
+        }
+    )
     retried = faults.inject_duplicate_keys(rows, draws, ROW, "transaction_id", rates.duplicate_id)
     return apply_faults(retried).select(*TRANSACTIONS.columns)
 
 
 def make_app_events(users: DataFrame, count: int, scenario: Scenario) -> DataFrame:
     """Events of any of `users`; some of unknown users, without a type or outside the month."""
-    draws, window, rates = scenario.draws(ROW), scenario.window, scenario.faults
+    draws, window = scenario.draws(ROW), scenario.window
     event_type = draws.choice("event_type", EVENT_TYPES)
+    is_click = event_type == "button_click"
     blank = users.sparkSession.range(count).toDF(ROW)
     visits = sample_weighted(blank, draws, "visitor", users.select("user_id"), "user_id")
-    rows = materialize(visits).withColumns(
+    events = materialize(visits).withColumns(
         {
             "event_id": draws.uuid("event"),
             "event_type": event_type,
             "event_ts": draws.time_between("event_ts", window.start, window.end),
             "session_id": draws.uuid("session"),
             "page": draws.choice("page", words.PAGES),
-            "button_id": F.when(event_type == "button_click", draws.choice("button", words.BUTTONS)),
+            "button_id": F.when(is_click, draws.choice("button", words.BUTTONS)),
             "device": draws.choice("device", words.DEVICES),
             "os": draws.choice("os", words.SYSTEMS),
             "ip": draws.ip_address("event_ip"),
         }
     )
-    rows = apply_faults(faults.inject_orphans(rows, draws, users, "user_id", rates.orphan_user))
-    rows = apply_faults(faults.inject_nulls(rows, draws, "event_type", rates.missing_event_type))
-    drifted = faults.inject_out_of_window(rows, draws, "event_ts", window, rates.out_of_window)
-    return apply_faults(drifted).select(*APP_EVENTS.columns)
+    spoiled = faults.spoil_events(events, draws, users, window, scenario.faults)
+    return spoiled.select(*APP_EVENTS.columns)
 
 
 def generate_delivery(
-    spark: SparkSession, csv_dir: str, users: int, transactions: int, events: int, scenario: Scenario
+    spark: SparkSession, csv_dir: str, sizes: TableSizes, scenario: Scenario
 ) -> DataFrame:
-    """Write a dirty month with so many rows as CSV; returns its intended and observed anomalies."""
-    people = materialize(make_users(spark, users, scenario))
+    """Write a whole dirty month as CSV; returns its intended and observed anomaly counts."""
+    users = materialize(make_users(spark, sizes.users, scenario))
     month = Tables(
-        people,
-        materialize(make_transactions(people, transactions, scenario)),
-        make_app_events(people, events, scenario),
+        users,
+        materialize(make_transactions(users, sizes.transactions, scenario)),
+        make_app_events(users, sizes.events, scenario),
     )
     export_tables(month, csv_dir)
     return reconcile_anomalies(month, scenario.window, scenario.faults)
 
 
-def _sound_transactions(users: DataFrame, count: int, scenario: Scenario) -> DataFrame:
+def _planned_transfers(users: DataFrame, count: int, scenario: Scenario) -> DataFrame:
+    """Parties, amounts and times, drawn without regard to when the parties signed up."""
     draws, window = scenario.draws(ROW), scenario.window
     blank = users.sparkSession.range(count).toDF(ROW)
     adopters = flag_adopters(users, scenario).where("flagged")
@@ -157,17 +184,10 @@ def _sound_transactions(users: DataFrame, count: int, scenario: Scenario) -> Dat
     )
     time = draws.trending_time("created_at", window.start, window.day_count, scenario.count_trend)
     multiplier = amount_multiplier(F.col("created_at"), F.col("country"), scenario)
-    planned = pairs.withColumn("created_at", time).select(
+    return pairs.withColumn("created_at", time).select(
         ROW,
         F.col("user_id").alias("sender_user_id"),
         F.col("partner_user_id").alias("receiver_user_id"),
         draw_amount(draws, multiplier, scenario).alias("amount"),
         "created_at",
     )
-    return apply_faults(redraw_before_signup(materialize(planned), draws, users, window)).withColumns(
-        {
-            "transaction_id": draws.uuid("transaction"),
-            "currency": draws.weighted("currency", words.CURRENCY_WEIGHTS),
-            "status": draws.weighted("status", words.STATUS_WEIGHTS),
-        }
-    )

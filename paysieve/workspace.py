@@ -60,7 +60,7 @@ def is_small(df: DataFrame) -> bool:
 
 
 def measured(df: DataFrame) -> DataFrame:
-    """`df` with a size that `is_small` can judge.
+    """`df` with a size that `is_small` can rely on.
 
     Spark takes an aggregate or a join to be about as large as its input. Storing a result that is
     usually tiny, such as a list of bad keys, lets it be broadcast whenever it really is.

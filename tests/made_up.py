@@ -106,7 +106,8 @@ def february(spark: SparkSession) -> Tables:
         ("E10", None, "login", at("2026-02-07")),
         ("E11", 1, "login", None),
     ]
-    return Tables(*(frame(spark, s.schema, r) for s, r in zip(SPECS, (users, transactions, events))))
+    contents = zip(SPECS, (users, transactions, events))
+    return Tables(*(frame(spark, spec.schema, rows) for spec, rows in contents))
 
 
 def awkward_extracts(seed: int = 7) -> dict[str, list[tuple]]:
@@ -117,11 +118,11 @@ def awkward_extracts(seed: int = 7) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     pick = rng.choice
     ids = [-5, 0, 2**40, *range(1, 58)]
-    anchors = ["2026-03-01", "2026-03-02", "2026-03-15 23:50", "2026-03-29 01:45", "2026-03-31 23:30"]
+    anchors = ["01", "02", "15 23:50", "29 01:45", "31 23:30"]
     offsets = [0, 0, 1, 59, 60, 61, 599, 600, 601, 1800, 1801, 3601]
 
     def time() -> datetime:
-        return at(pick(anchors)) + timedelta(seconds=pick(offsets))
+        return at(f"2026-03-{pick(anchors)}") + timedelta(seconds=pick(offsets))
 
     def mostly(value: object, *otherwise: object) -> object:
         return value if rng.random() < 0.9 else pick([None, *otherwise])
@@ -130,7 +131,8 @@ def awkward_extracts(seed: int = 7) -> dict[str, list[tuple]]:
         return mostly(1 if rng.random() < 0.35 else pick(ids), 100, 101)
 
     def user(user_id: int) -> tuple:
-        email = mostly(pick(["u{}@example.com", " U{}@Example.com\t"]).format(rng.randrange(90)), "")
+        spelling = pick(["u{}@example.com", " U{}@Example.com\t"])
+        email = mostly(spelling.format(rng.randrange(90)), "")
         signup = at("2025-12-01") if user_id == 1 else mostly(pick([at("2026-02-01"), time()]))
         country = mostly(pick(["FR", "FR", "CH", "PT"]), "fr", "")
         return user_id, pick(AWKWARD_TEXTS), pick(AWKWARD_TEXTS), email, country, signup
@@ -167,7 +169,8 @@ def awkward_extracts(seed: int = 7) -> dict[str, list[tuple]]:
                 forms = [value.isoformat(), f"{value}.987", f"{value}+02:00", f"{value:%F %H:%M}"]
                 return mostly(str(value), *forms, f"{value:%F}", "2026", "2026-02-30", "soon")
             if isinstance(value, float):
-                return mostly(str(value), "7.", ".5", "1.5e+02", "NaN", "inf", "3,50", "5d", "1e999")
+                junk = ["inf", "3,50", "5d", "1e999"]
+                return mostly(str(value), "7.", ".5", "1.5e+02", "NaN", *junk)
             if isinstance(value, int):
                 return mostly(str(value), f" {value:+04}\xa0", f"{value}.0", "9" * 19, "\t")
             return value

@@ -175,6 +175,8 @@ def test_the_command_line_from_generation_to_report(spark, tmp_path, capsys):
     assert [len(table) for table in stored(spark, f"{out_dir}/raw")] == [1000, 5000, 10000]
     report = spark.read.parquet(f"{out_dir}/reports/anomaly_report").collect()
     assert [line.bad_rows for line in report[4:]] == [500, 100, 50, 100]
+    assert main(["sql", out_dir, "SELECT count(*) - count(amount) FROM transactions"]) == 0
+    assert "|500 " in capsys.readouterr().out
 
 
 def test_the_command_line_rejects_or_quarantines(spark, tmp_path, capsys):

@@ -19,7 +19,8 @@ def folder(request):
 
 def test_active_users(spark, folder):
     exact = defaultdict(set)
-    for user, time in CleanData(spark, folder).clean_events().select("user_id", "event_ts").collect():
+    events = CleanData(spark, folder).clean_events()
+    for user, time in events.select("user_id", "event_ts").collect():
         day = time.date()
         exact["day", day].add(user)
         exact["week", day - timedelta(days=day.weekday())].add(user)
@@ -30,13 +31,15 @@ def test_active_users(spark, folder):
 
 def test_amount_quantiles(spark, folder, as_if_large):
     amounts = defaultdict(list)
-    for currency, amount in CleanData(spark, folder).payments().select("currency", "amount").collect():
+    payments = CleanData(spark, folder).payments()
+    for currency, amount in payments.select("currency", "amount").collect():
         bisect.insort(amounts[currency], amount)
     estimated = rows(queries.approx_amount_quantiles(spark, folder))
     assert len(estimated) == 5 * len(amounts)
     for currency, percentile, count, amount in estimated:
         ordered = amounts[currency]
-        first, last, slack = ordered.index(amount) + 1, bisect.bisect(ordered, amount), count / 1000 + 1
+        first, last = ordered.index(amount) + 1, bisect.bisect(ordered, amount)
+        slack = count / 1000 + 1
         assert count == len(ordered)
         assert first - slack <= count * percentile / 100 <= last + slack
 
@@ -57,4 +60,5 @@ def test_heavy_event_sources(spark, folder):
 def test_heavy_values_at_the_threshold_among_many_rare_ones(spark):
     number = F.col("id")
     value = F.when(number % 500 < 20, -(number % 500)).otherwise(number)
-    assert_finds_heavy_values(spark.range(300_000, numPartitions=3).select(value.alias("ip")), ["ip"])
+    events = spark.range(300_000, numPartitions=3).select(value.alias("ip"))
+    assert_finds_heavy_values(events, ["ip"])

@@ -63,8 +63,8 @@ def test_backdated(spark, data_dir):
 
 def test_nothing_is_backdated_without_late_signups(spark):
     clean = cleaning.clean_tables(february(spark))
-    since = time_literal(at("2026-02-07 12:00"))
-    result = faults.inject_backdated(clean.transactions, Draws("transaction_id"), clean.users, since, 1)
+    draws, since = Draws("transaction_id"), time_literal(at("2026-02-07 12:00"))
+    result = faults.inject_backdated(clean.transactions, draws, clean.users, since, 1)
     assert rows(faults.apply_faults(result)) == rows(clean.transactions)
 
 
@@ -101,9 +101,8 @@ def test_the_drill_holds_when_faults_pile_up_in_few_rows(spark, tmp_path):
 def test_a_made_up_month_has_the_planned_faults_and_signals(spark):
     plan = Scenario(faults=FaultRates(missing_signup=0))
     users = tables.make_users(spark, 3000, plan)
-    month = Tables(
-        users, tables.make_transactions(users, 20_000, plan), tables.make_app_events(users, 4000, plan)
-    )
+    transactions = tables.make_transactions(users, 20_000, plan)
+    month = Tables(users, transactions, tables.make_app_events(users, 4000, plan))
     counters = audit.anomaly_profile(month, plan.window).first()
     assert counters.transactions_before_signup_or_unknown_signup == 400
     assert counters.transactions_missing_amount == 200

@@ -31,15 +31,19 @@ def solved_pagerank(edges, damping=0.85):
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = list(itertools.pairwise(range(2000)))
     star = [(leaf, 9000) for leaf in range(5000, 6000)]
-    components = dict(rows(graph.connected_components(frame(spark, EDGES, [*chain, *star, (-7, -7)]))))
-    star_nodes = dict.fromkeys([*range(5000, 6000), 9000], 5000)
-    assert components == {**dict.fromkeys(range(2000), 0), **star_nodes, -7: -7}
+    found = rows(graph.connected_components(frame(spark, EDGES, [*chain, *star, (-7, -7)])))
+    assert sorted(found) == [
+        (-7, -7, 1),
+        *((node, 0, 2000) for node in range(2000)),
+        *((node, 5000, 1001) for node in [*range(5000, 6000), 9000]),
+    ]
 
 
 def test_pagerank_with_hubs_dead_ends_and_closed_cycles(spark, as_if_large):
     rng = random.Random(4)
     edges = [(rng.choice([0, rng.randrange(200)]), rng.randrange(300)) for _ in range(900)]
-    edges += [(n, 500) for n in range(150)] + [(500, 501), (501, 502), (502, 500), (9, 9), (777, 777)]
+    edges += [(n, 500) for n in range(150)]
+    edges += [(500, 501), (501, 502), (502, 500), (9, 9), (777, 777)]
     scores = dict(rows(graph.pagerank(frame(spark, EDGES, edges))))
     assert scores == pytest.approx(solved_pagerank(edges), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
@@ -54,8 +58,9 @@ def test_pagerank_of_the_sample_payments(spark, data_dir):
 def test_trails_go_forward_in_time_for_any_length(spark):
     same_second = [(n, n + 1, 5) for n in range(30)]
     too_early, later_shortcut, back_to_source = (30, 40, 4), (0, 30, 9), (3, 0, 7)
-    edges = frame(spark, f"{EDGES}, time int", [*same_second, too_early, later_shortcut, back_to_source])
-    arrivals = graph.earliest_arrival(edges, frame(spark, "node bigint", [(0,), (99,)]))
+    edges = [*same_second, too_early, later_shortcut, back_to_source]
+    sources = frame(spark, "node bigint", [(0,), (99,)])
+    arrivals = graph.earliest_arrival(frame(spark, f"{EDGES}, time int", edges), sources)
     assert dict(rows(arrivals)) == dict.fromkeys(range(1, 31), 5)
 
 

@@ -16,7 +16,14 @@ from tests.comparison import assert_same_rows, rows
 from tests.made_up import at, frame
 
 CUTOFF = date(2026, 3, 20)
-IS_LATER = "{} >= timestamp_ntz'2026-03-20'"
+
+
+def is_later(time):
+    return F.to_date(time) >= CUTOFF
+
+
+def values(df, column):
+    return {row[column] for row in df.collect()}
 
 
 def area_under_curve(scored):
@@ -43,34 +50,34 @@ def test_event_types_are_recovered(spark, data_dir):
 
 def test_failure_scores_ignore_later_statuses(spark, awkward_dir):
     clean = CleanData(spark, awkward_dir).clean_transactions(*transfers.FAILURE_PARTY_COLUMNS)
-    settled, later = clean.where("status IN ('completed', 'failed')"), IS_LATER.format("created_at")
-    altered = settled.withColumn("status", F.expr(f"if({later}, 'failed', status)"))
+    scored = F.col("status").isin("completed", "failed") & is_later("created_at")
+    altered = clean.withColumn("status", F.when(scored, "failed").otherwise(F.col("status")))
     first, second = (transfers.predict_transfer_failure(df, CUTOFF) for df in (clean, altered))
-    assert rows(first.select("transaction_id")) == rows(settled.where(later).select("transaction_id"))
+    assert values(first, "transaction_id") == values(clean.where(scored), "transaction_id")
     assert rows(first.drop("failed")) == rows(second.drop("failed"))
 
 
 def test_adoption_scores_ignore_everything_from_the_cutoff_on(spark, awkward_dir):
     data = CleanData(spark, awkward_dir)
-    paid = data.payments().where(~F.expr(IS_LATER.format("created_at")))
-    seen = data.app_events.where(~F.expr(IS_LATER.format("event_ts")))
+    paid = data.payments().where(~is_later("created_at"))
+    seen = data.app_events.where(~is_later("event_ts"))
     with_future = users.predict_adoption(data.users, data.payments(), data.app_events, CUTOFF)
     without = users.predict_adoption(data.users, paid, seen, CUTOFF)
     assert rows(with_future.drop("adopted")) == rows(without.drop("adopted"))
 
-    senders, early_senders = ({r.sender_user_id for r in df.collect()} for df in (data.payments(), paid))
-    signed_up = {r.user_id for r in data.users.where(~F.expr(IS_LATER.format("signup_at"))).collect()}
-    expected = {user: user in senders for user in signed_up - early_senders}
+    signed_up = values(data.users.where(~is_later("signup_at")), "user_id")
+    senders = values(data.payments(), "sender_user_id")
+    expected = {user: user in senders for user in signed_up - values(paid, "sender_user_id")}
     assert expected and dict(rows(with_future.select("user_id", "adopted"))) == expected
 
 
 def test_event_types_ignore_the_types_they_predict(spark, awkward_dir):
-    raw, later = CleanData(spark, awkward_dir).app_events, IS_LATER.format("event_ts")
-    hidden = raw.withColumn("event_type", F.expr(f"if({later}, NULL, event_type)"))
-    first, second = (events.impute_event_type(df, CUTOFF).drop("event_type") for df in (raw, hidden))
-    examples = raw.where(~F.expr(later) & F.col("event_type").isin(*EVENT_TYPES))
-    assert first.dropna().count() == raw.count() - examples.count()
-    assert rows(first) == rows(second)
+    raw, earlier = CleanData(spark, awkward_dir).app_events, ~is_later("event_ts")
+    hidden = raw.withColumn("event_type", F.when(earlier, F.col("event_type")))
+    first, second = (events.impute_event_type(df, CUTOFF) for df in (raw, hidden))
+    examples = raw.where(earlier & F.col("event_type").isin(*EVENT_TYPES))
+    assert first.dropna(subset="predicted_type").count() == raw.count() - examples.count()
+    assert rows(first.drop("event_type")) == rows(second.drop("event_type"))
 
 
 @pytest.mark.parametrize(("labels", "chance"), [([], 0.5), ([False] * 8, 0.1), ([True] * 3, 0.8)])
@@ -87,7 +94,8 @@ def test_segments_are_tight_and_repeatable(spark, data_dir):
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segment).mean() >= 0.98
-    assert ((points - means[segment]) ** 2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+    scatter = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segment]) ** 2).sum() <= 0.3 * scatter
     assert rows(queries.segment_users(spark, data_dir)) == segmented
 
 
@@ -103,8 +111,9 @@ def test_the_amount_trend_recovers_an_exact_law(spark):
         schema = "sender_country string, amount double, created_at timestamp_ntz"
         return rows(transfers.fit_amount_trend(frame(spark, schema, timed)))
 
-    lawful = [(c, d, base * 1.02**d) for c, base in [("CH", 80), (None, 10)] for d in range(0, 9, 2)]
-    assert_same_rows(fit([*lawful, ("CH", -2, 0.0)]), [("CH", 5, 80.0, 1.02), (None, 5, 10.0, 1.02)])
+    bases = {"CH": 80.0, None: 10.0}
+    lawful = [(c, day, base * 1.02**day) for c, base in bases.items() for day in range(0, 9, 2)]
+    assert_same_rows(fit([*lawful, ("CH", -2, 0.0)]), [(c, 5, b, 1.02) for c, b in bases.items()])
     one_day_each = [("CH", 0, 2.0), ("CH", 0, 8.0), ("FR", 7, 5.0)]
     assert_same_rows(fit(one_day_each), [("CH", 2, 4.0, 1.0), ("FR", 1, 5.0, 1.0)])
 

@@ -1,4 +1,4 @@
-"""The generic operators against brute force, on inputs in which one key holds a third of the rows."""
+"""The generic operators against brute force, with one key holding a third of the rows."""
 
 import itertools
 import random
@@ -69,6 +69,7 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark, one_hot_key):
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salted_lookup_equals_a_plain_join(spark, table, how, null_safe):
     dimension = frame(spark, "key int, name string", [(k, f"n{k}") for k in [None, *range(20)]])
+    table = table.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10))))
     plain = dimension.withColumnRenamed("key", "other")
     condition = F.expr("key <=> other" if null_safe else "key = other")
     expected = table.join(plain, condition, how).drop("other")
@@ -121,7 +122,7 @@ def test_running_sum_keeps_every_decimal(table):
 def test_a_single_group_is_numbered_by_many_tasks(spark):
     numbered = ordered.number_rows(spark.range(50_000), [], ["id"], "number")
     assert numbered.where("number <> id").isEmpty()
-    assert largest_task_share(numbered.where("number >= 0")) < 0.45
+    assert largest_task_share(numbered.where("number >= 0")) < 0.2
 
 
 def test_previous_row(table, items):

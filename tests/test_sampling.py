@@ -14,7 +14,7 @@ from paysieve.analytics.inputs import CleanData
 from paysieve.cli import named_queries
 from paysieve.functions.draws import Draws
 from paysieve.operators import sampling
-from paysieve.synthesis import queries, scenario
+from paysieve.synthesis import queries, scenario, words
 from tests import made_up
 from tests.comparison import rows
 from tests.made_up import at, frame
@@ -61,7 +61,8 @@ def test_another_seed_gives_other_rows(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    ("table_rows", "rate", "size"), [(0, 0.5, 0), (9, 0, 1), (100, 0.29, 29), (199, 0.01, 1), (5, 1, 5)]
+    ("table_rows", "rate", "size"),
+    [(0, 0.5, 0), (9, 0, 1), (100, 0.29, 29), (199, 0.01, 1), (5, 1, 5)],
 )
 def test_sample_size(table_rows, rate, size):
     assert sampling.sample_size(table_rows, rate) == size
@@ -70,7 +71,8 @@ def test_sample_size(table_rows, rate, size):
 @pytest.mark.parametrize("size", [0, 1, 777, 49_999, 50_000, 60_000])
 def test_exact_samples_have_their_size(spark, size):
     table = spark.range(50_000)
-    assert table.where(sampling.pick_exactly(table, size, Draws("id"), "t")).count() == min(size, 50_000)
+    picked = sampling.pick_exactly(table, size, Draws("id"), "t")
+    assert table.where(picked).count() == min(size, 50_000)
 
 
 def test_exact_samples_survive_tied_draws(spark):
@@ -92,11 +94,12 @@ def test_exact_samples_are_uniform(spark):
 
 def test_categories(spark, large_data_dir):
     drawn = queries.draw_category(spark, large_data_dir).collect()
-    pairs = itertools.product(scenario.COUNTRY_WEIGHTS, scenario.DEVICES)
+    pairs = itertools.product(scenario.COUNTRY_WEIGHTS, words.DEVICES)
     weights = {pair: scenario.COUNTRY_WEIGHTS[pair[0]] for pair in pairs}
     assert_follows(((row.drawn_country, row.drawn_device) for row in drawn), weights)
     assert all((row.event_type == "button_click") == bool(row.drawn_button) for row in drawn)
-    assert_uniform(filter(None, (row.drawn_button for row in drawn)), [f"b{n}" for n in range(1, 8)])
+    buttons = [row.drawn_button for row in drawn if row.drawn_button]
+    assert_uniform(buttons, [f"b{n}" for n in range(1, 8)])
 
 
 def test_a_weight_of_zero_is_never_drawn(spark):
@@ -116,7 +119,8 @@ def test_times(spark, large_data_dir):
 
 def test_amounts(spark, large_data_dir):
     clean = CleanData(spark, large_data_dir).clean_transactions("country")
-    drawn = queries.draw_amount(spark, large_data_dir).join(clean, "transaction_id", "full").collect()
+    amounts = queries.draw_amount(spark, large_data_dir)
+    drawn = amounts.join(clean, "transaction_id", "full").collect()
     for row in drawn:
         day = min(30, max(0, (row.created_at - START).days))
         by_country = {"FR": 1.1, "CH": 8.0}.get(row.sender_country, 1)
@@ -135,7 +139,7 @@ def test_people(spark, large_data_dir, country_of):
         assert re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", row.uuid)
         name = f"{row.first_name}.{row.last_name}".lower()
         assert re.fullmatch(rf"{name}[1-9]\d{{1,3}}@example\.com", row.email)
-    names = itertools.product(scenario.FIRST_NAMES, scenario.LAST_NAMES)
+    names = itertools.product(words.FIRST_NAMES, words.LAST_NAMES)
     assert_uniform(((row.first_name, row.last_name) for row in people), names)
     for place, numbers in enumerate(zip(*(map(int, row.ip.split(".")) for row in people))):
         assert_uniform(numbers, range(0 if place else 1, 256))
@@ -145,7 +149,8 @@ def test_strata(spark, large_data_dir):
     flagged = queries.flag_by_stratum(spark, large_data_dir).collect()
     assert all(row.rate == {"FR": 0.75, "CH": 0.08}.get(row.country, 0.25) for row in flagged)
     for rate in (0.75, 0.08, 0.25):
-        assert_follows((r.flagged for r in flagged if r.rate == rate), {True: rate, False: 1 - rate})
+        flags = [row.flagged for row in flagged if row.rate == rate]
+        assert_follows(flags, {True: rate, False: 1 - rate})
 
 
 def test_too_small_a_sample_takes_everybody(spark):
@@ -172,7 +177,8 @@ def test_partners_by_country(spark, large_data_dir, country_of):
     for home in ("FR", "CH", None):
         others = Counter(country_of.values()) - Counter([home])
         weights = {c: 0.35 * n / others.total() + 0.65 * (c == home) for c, n in others.items()}
-        assert_follows((row.partner_country for row in pairs if row.sender_country == home), weights)
+        drawn = [row.partner_country for row in pairs if row.sender_country == home]
+        assert_follows(drawn, weights)
 
 
 def test_a_member_alone_in_its_group_pairs_with_anybody(spark):

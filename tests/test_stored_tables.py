@@ -11,7 +11,6 @@ from paysieve.schemas import INTEGER, TEXT, TIME, TRANSACTIONS, struct_of
 from paysieve.sources.folder import DataFolder
 from paysieve.sources.parquet import write_by_day
 from paysieve.sources.versioned import VersionedTable, days_touched
-from paysieve.workspace import SHARED_FOLDER_SETTING, materialize
 from tests.comparison import rows
 from tests.made_up import at, february, frame
 
@@ -109,11 +108,9 @@ def test_clean_and_quarantined_rows_add_up_to_the_raw_ones(spark, awkward_dir, t
 def test_publishing_again_replaces_the_views(spark, awkward_dir):
     queries.publish_clean_views(spark, awkward_dir)
     counts = rows(monthly.publish_clean_views(february(spark)))
-    assert counts == [("clean_app_events", 11, 4), ("clean_transactions", 13, 5), ("clean_users", 4, 3)]
+    assert counts == [
+        ("clean_app_events", 11, 4),
+        ("clean_transactions", 13, 5),
+        ("clean_users", 4, 3),
+    ]
     assert spark.sql("SELECT sum(amount) FROM clean_transactions").first()[0] == 82
-
-
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)

@@ -88,7 +88,8 @@ def test_clean_transactions(data, select, transactions, tmp_path, as_if_large):
         lambda part: arrive(transactions, part, third("p2p_transactions", part)),
     )
     attempts = Counter(row[0] for row in select("FROM valid_transactions"))
-    assert_same_rows(result, [(*row, attempts[row[0]]) for row in select("FROM clean_transactions")])
+    clean = select("FROM clean_transactions")
+    assert_same_rows(result, [(*row, attempts[row[0]]) for row in clean])
 
 
 def test_daily_volume(data, select, transactions, tmp_path):

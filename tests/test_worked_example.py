@@ -58,7 +58,7 @@ def test_clean_tables(raw):
 
 
 def test_every_dropped_transaction_has_its_reason(raw):
-    dropped = accounting.judge_transactions(raw.transactions, raw.users).dropna(subset="reason")
+    dropped = accounting.with_drop_reason(raw.transactions, raw.users).dropna(subset="reason")
     assert dict(rows(dropped.select("transaction_id", "reason"))) == {
         "T1": "superseded",
         "T2": "superseded",
@@ -82,8 +82,10 @@ def test_idle_days_count_towards_mean_and_median(raw):
     assert rows(metrics.dau_summary(daily)) == [(date(2026, 2, 1), date(2026, 2, 28), 3 / 28, 0.0)]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_stray_transaction_moves_the_event_window_but_not_the_report(spark, raw):
-    stray = frame(spark, TRANSACTIONS.schema, [("T0", 1, 4, 1.0, "EUR", "failed", at("2026-01-15"))])
+    in_january = ("T0", 1, 4, 1.0, "EUR", "failed", at("2026-01-15"))
+    stray = frame(spark, TRANSACTIONS.schema, [in_january])
     moved = raw._replace(transactions=raw.transactions.union(stray))
     assert audit.anomaly_report(moved).collect()[-1].bad_rows == 9
     assert rows(cleaning.clean_tables(moved).app_events.select("event_id")) == [("E6",)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.analytics.metrics import active_dates
@@ -16,17 +16,13 @@ _WEEK_DAYS = 7
 def rolling_active_users(activity: DataFrame, window: MonthWindow) -> DataFrame:
     """Exact daily, trailing seven-day, month-to-date and first-seen users for each day."""
     index = F.col("day_index")
-
-    def active_in_last(days: Column | int, until: Column = index) -> Column:
-        first = F.greatest(until - days + 1, F.lit(0))
-        days_in_range = (F.pow(2, until + 1) - F.pow(2, first)).cast("int")
-        return F.col("day_mask").bitwiseAND(days_in_range) != 0
-
+    # With later days cut off, a mask is at least 2^i exactly if it has a day from i on.
+    so_far = F.col("day_mask") % F.pow(2, index + 1)
     measures = {
-        "dau": active_in_last(1),
-        "wau": active_in_last(_WEEK_DAYS),
-        "month_to_date_users": active_in_last(index + 1),
-        "first_seen_users": active_in_last(1) & ~active_in_last(index, until=index - 1),
+        "dau": so_far >= F.pow(2, index),
+        "wau": so_far >= F.pow(2, index - _WEEK_DAYS + 1),
+        "month_to_date_users": so_far > 0,
+        "first_seen_users": so_far == F.pow(2, index),
     }
     counts = (
         activity.groupBy("day_mask")

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.draws import DEFAULT_SEED
 from paysieve.functions.times import DAY, seconds_between, time_literal
 from paysieve.models.classifier import Classifier, log_band
-from paysieve.operators.reshape import as_rows, union_all
-from paysieve.schemas import ROLES
+from paysieve.operators.reshape import union_all
+from paysieve.quality.cleaning import each_party
+from paysieve.session import run_together
 from paysieve.workspace import materialize
 
 SEGMENT_COUNTS = ("sent_count", "received_count", "event_count")
@@ -22,6 +26,9 @@ _PAYMENT_PAGES = "/pay/"
 # k-means draws its start per partition, so a fixed layout of the points makes runs agree.
 _POINT_PARTITIONS = 8
 
+# A single start can waste a segment on one outsized account.
+_KMEANS_STARTS = 4
+
 
 def predict_adoption(
     users: DataFrame, payments: DataFrame, events: DataFrame, cutoff: date, horizon_days: int = 10
@@ -57,48 +64,58 @@ def predict_adoption(
     )
 
 
-def segment_users(mart: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
+def segment_users(mart: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cluster the users of the activity mart by the logarithms of their `SEGMENT_COUNTS`.
 
-    k-means runs on the distinct triples of counts, weighted by their users. Those stay few however
-    many users there are. Segments are numbered from the least to the most active.
+    Segments are numbered from the least to the most active.
     """
-    point = array_to_vector(F.array(*map(F.log1p, SEGMENT_COUNTS)))
     users = materialize(mart.select("user_id", *SEGMENT_COUNTS))
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    points = (
-        users.groupBy(*SEGMENT_COUNTS)
-        .count()
-        .repartition(_POINT_PARTITIONS, *SEGMENT_COUNTS)
-        .sortWithinPartitions(*SEGMENT_COUNTS)
-        .withColumn("features", point)
-    )
-    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
-    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3, solver="row")
-    model = kmeans.fit(points)
+    model = _best_kmeans(users, segments, seed)
     activity = [center.sum() for center in model.clusterCenters()]
-    numbers = [sorted(activity).index(level) for level in activity]
-    assigned = model.transform(users.withColumn("features", point))
-    return assigned.select(*users.columns, F.get(F.lit(numbers), "prediction").alias("segment"))
+    numbers = F.lit(np.argsort(np.argsort(activity)).tolist())
+    assigned = model.transform(_with_point(users))
+    return assigned.select(*users.columns, F.get(numbers, "prediction").alias("segment"))
+
+
+def _best_kmeans(users: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """The tightest of several fits to the distinct triples of counts, weighted by their users.
+
+    The triples stay few however many users there are.
+    """
+    triples = materialize(users.groupBy(*SEGMENT_COUNTS).count())
+    laid_out = triples.repartition(_POINT_PARTITIONS, *SEGMENT_COUNTS)
+    points = _with_point(laid_out.sortWithinPartitions(*SEGMENT_COUNTS))
+
+    def fit(start: int) -> KMeansModel:
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        kmeans = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, solver="row")
+        return kmeans.setSeed(seed + start).fit(points)
+
+    models = run_together(users.sparkSession, (partial(fit, n) for n in range(_KMEANS_STARTS)))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def _with_point(df: DataFrame) -> DataFrame:
+    return df.withColumn("features", array_to_vector(F.array(*map(F.log1p, SEGMENT_COUNTS))))
 
 
 def _history(payments: DataFrame, events: DataFrame, moments: Column) -> DataFrame:
     """What each user had done before each moment, and when they first sent a payment at all."""
-    parties = as_rows({"kind": role, "user_id": F.col(f"{role}_user_id")} for role in ROLES)
-    paid = payments.select(F.col("created_at").alias("time"), parties)
+    paid = payments.select(F.col("created_at").alias("time"), each_party())
     seen = events.select(
-        F.col("event_ts").alias("time"), F.lit("event").alias("kind"), "user_id", "page"
+        F.col("event_ts").alias("time"), F.lit("event").alias("role"), "user_id", "page"
     )
-    kind, earlier = F.col("kind"), F.col("time") < F.col("as_of")
+    role, earlier = F.col("role"), F.col("time") < F.col("as_of")
     return (
         union_all([paid, seen])
         .withColumn("as_of", moments)
         .groupBy("user_id", "as_of")
         .agg(
-            F.min(F.when(kind == "sender", F.col("time"))).alias("first_sent_at"),
-            F.count_if(earlier & (kind == "receiver")).alias("received"),
-            F.count_if(earlier & (kind == "event")).alias("events"),
+            F.min(F.when(role == "sender", F.col("time"))).alias("first_sent_at"),
+            F.count_if(earlier & (role == "receiver")).alias("received"),
+            F.count_if(earlier & (role == "event")).alias("events"),
             F.count_if(earlier & F.col("page").startswith(_PAYMENT_PAGES)).alias("payment_pages"),
         )
     )

@@ -33,8 +33,7 @@ def lookup(
     with the hot keys of `fact` salted. Finding those reads `fact`'s keys once more; if that is
     costly, pass a stored table with about the same keys as `skew_like`.
     """
-    types = dict(fact.dtypes)
-    dimension = dimension.withColumns({key: F.col(key).try_cast(types[key]) for key in keys})
+    dimension = _with_key_types_of(fact, dimension, keys)
     if is_small(dimension):
         dimension = F.broadcast(dimension)
     else:
@@ -130,7 +129,8 @@ def asof_join(
     probes = left.withColumn("_second", sign * epoch_seconds(F.col(left_time)))
     probes = probes.withColumn("_bucket", own_bucket)
     candidates = (
-        right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
+        _with_key_types_of(left, right, [key])
+        .where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
         .groupBy(key, (sign * epoch_seconds(F.col(right_time))).alias("_second"))
         .agg(F.min(F.struct(*(name for name in right.columns if name != key))).alias("_row"))
         .withColumn("_bucket", F.explode(F.sequence(own_bucket, last_bucket)))
@@ -149,3 +149,8 @@ def asof_join(
     distance = second - F.max(F.when(~is_probe, second)).over(so_far)
     match = F.when(distance <= tolerance_seconds, F.last("_row", ignorenulls=True).over(so_far))
     return timeline.withColumn("_match", match).where(is_probe).select(*left.columns, "_match.*")
+
+
+def _with_key_types_of(model: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both sides of a salted join must hash a key alike, which takes equal types."""
+    return df.withColumns({key: F.col(key).try_cast(model.schema[key].dataType) for key in keys})

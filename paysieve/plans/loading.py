@@ -1,14 +1,8 @@
-"""Loading a delivery of CSV files into typed tables.
+"""Loading a delivery of CSV files into typed tables, under the checks of `validation`.
 
-Parquet enforces no constraints, so the loader does. A row can fail four checks:
-
-- `bad_number`: a user id or amount is filled but unreadable;
-- `missing_key`: the primary key is empty;
-- `repeated_key`: the parsed primary key occurs more than once;
-- `unknown_user`: a sender or receiver is not among the delivered users.
-
-An unreadable time is no fault. It loads as null, and the audit takes it from there.
 `load_delivery` loads all or nothing; `load_table` loads what it can and quarantines the rest.
+Both parse the CSV only once, into a columnar copy. The checks then read just the columns they need,
+and what is loaded is exactly what was checked.
 """
 
 from __future__ import annotations
@@ -16,17 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.categories import any_of, first_match
-from paysieve.functions.text import blank_to_null, is_unreadable, parse
-from paysieve.operators.joins import lookup, missing_keys, orphan_rows
-from paysieve.operators.keys import flag_duplicates, key_counts
 from paysieve.operators.reshape import as_rows, counts_where
-from paysieve.schemas import AMOUNT, INTEGER, ROLES, SPECS, TEXT, USERS, Tables, TableSpec
+from paysieve.plans import validation
+from paysieve.schemas import INTEGER, SPECS, USERS, Tables, TableSpec
 from paysieve.session import run_together
-from paysieve.sources.csv_files import scan_csv, table_path
+from paysieve.sources.csv_files import scan_table
 from paysieve.sources.parquet import replace_tables
 from paysieve.workspace import materialize, temporary_tables
 
@@ -35,25 +26,6 @@ class DeliveryRejected(ValueError):
     """A delivery breaks a load constraint. Nothing has been written."""
 
 
-@dataclass(frozen=True)
-class CheckedTable:
-    """Parsed rows with their `original` text, and the condition under which each check fails."""
-
-    spec: TableSpec
-    rows: DataFrame
-    checks: dict[str, Column]
-
-    def count_faults(self) -> dict[str, int]:
-        """The number of rows that fail each check; a row can fail several."""
-        return self.rows.agg(*counts_where(self.checks)).first().asDict()
-
-    def split(self) -> tuple[DataFrame, DataFrame]:
-        """The faultless rows, parsed; and the others as delivered, with their first `fault`."""
-        judged = self.rows.withColumn("fault", first_match(self.checks))
-        faultless = judged.where(F.col("fault").isNull()).select(*self.spec.columns)
-        return faultless, judged.where(F.col("fault").isNotNull()).select("original.*", "fault")
-
-
 @dataclass(frozen=True)
 class Delivery:
     """Three parsed tables, and the number of rows that fail each check, by table and check."""
@@ -73,44 +45,24 @@ class Delivery:
         return Tables(**replace_tables(self.tables._asdict(), target_dir))
 
 
-def parse_rows(text: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give the declared columns their types; unreadable values become null."""
-    return text.withColumns({name: parse(F.col(name), kind) for name, kind in spec.types.items()})
-
-
-def check_rows(text: DataFrame, spec: TableSpec, users: DataFrame | None = None) -> CheckedTable:
-    """Set up the checks that apply to a table. One with foreign keys needs the parsed `users`."""
-    rows = parse_rows(text.withColumn("original", F.struct(*spec.columns)), spec)
-    original = F.col("original")
-    numbers = {name: kind for name, kind in spec.types.items() if kind in (INTEGER, AMOUNT)}
-    checks = {"bad_number": any_of(is_unreadable(original[n], kind) for n, kind in numbers.items())}
-    if spec.primary_key:
-        rows = flag_duplicates(rows, spec.primary_key, "repeated_key")
-        checks["missing_key"] = blank_to_null(original[spec.primary_key]).isNull()
-        checks["repeated_key"] = F.col("repeated_key")
-    if spec.foreign_keys:
-        mentions = rows.select(F.explode(F.array(*spec.foreign_keys)).alias("user_id"))
-        unknown = missing_keys(mentions, _ids(users), "user_id").withColumn("unknown", F.lit(True))
-        unjoined = rows
-        for key in spec.foreign_keys:
-            rows = lookup(rows, unknown.toDF(key, f"unknown_{key}"), [key], skew_like=unjoined)
-        checks["unknown_user"] = any_of(F.col(f"unknown_{key}") for key in spec.foreign_keys)
-    return CheckedTable(spec, rows, checks)
-
-
 def check_delivery(spark: SparkSession, csv_dir: str) -> Delivery:
     """Read and validate all three tables of a delivery, without touching any stored table."""
-    text = Tables(*run_together(spark, (partial(_stage, spark, csv_dir, spec) for spec in SPECS)))
-    users = parse_rows(text.users, USERS)
 
-    def count_faults(spec: TableSpec, df: DataFrame) -> dict[tuple[str, str], int]:
-        counts = check_rows(df, spec, users).count_faults()
-        return {(spec.name, check): bad_rows for check, bad_rows in counts.items()}
+    def stage(spec: TableSpec) -> DataFrame:
+        rows = validation.check_fields(scan_table(spark, csv_dir, spec), spec)
+        return materialize(rows.drop("original"))
 
-    counts = run_together(spark, (partial(count_faults, *table) for table in text.with_specs()))
+    staged = Tables(*run_together(spark, (partial(stage, spec) for spec in SPECS)))
+
+    def count_faults(spec: TableSpec, rows: DataFrame) -> dict[tuple[str, str], int]:
+        checked = validation.check_keys(rows, spec, staged.users)
+        counts = checked.agg(*counts_where(validation.checks_of(checked))).first()
+        return {(spec.name, check): bad_rows for check, bad_rows in counts.asDict().items()}
+
+    faults = run_together(spark, (partial(count_faults, *table) for table in staged.with_specs()))
     return Delivery(
-        tables=Tables(*(parse_rows(df, spec) for spec, df in text.with_specs())),
-        faults={check: bad_rows for table in counts for check, bad_rows in table.items()},
+        tables=Tables(*(rows.select(*spec.columns) for spec, rows in staged.with_specs())),
+        faults={check: bad_rows for table in faults for check, bad_rows in table.items()},
     )
 
 
@@ -141,34 +93,11 @@ def load_table(spark: SparkSession, spec: TableSpec, csv_dir: str, target_dir: s
     """
     users = None
     if spec.foreign_keys:
-        users = parse_rows(scan_csv(spark, table_path(csv_dir, USERS), USERS.columns), USERS)
+        users = validation.parse_rows(scan_table(spark, csv_dir, USERS), USERS)
     with temporary_tables(spark):
-        faultless, faulty = check_rows(_stage(spark, csv_dir, spec), spec, users).split()
+        text = materialize(scan_table(spark, csv_dir, spec))
+        checked = validation.check_keys(validation.check_fields(text, spec), spec, users)
+        faultless, faulty = validation.split_by_fault(checked, spec)
         outputs = {spec.name: faultless, f"quarantine/{spec.name}": faulty}
         loaded, quarantined = replace_tables(outputs, target_dir).values()
-    return loaded.withColumn("fault", F.lit(None).cast(TEXT)).union(parse_rows(quarantined, spec))
-
-
-def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
-    """The null key and each repeated key, as text in `key_value`, with their `row_count`."""
-    violations = key_counts(rows, key).where(F.col(key).isNull() | (F.col("row_count") > 1))
-    return violations.select(F.col(key).cast(TEXT).alias("key_value"), "row_count")
-
-
-def foreign_key_violations(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per transaction row and `role` whose non-null `user_id` is not among `users`."""
-    parties = as_rows({"role": role, "user_id": F.col(f"{role}_user_id")} for role in ROLES)
-    return orphan_rows(transactions.select("transaction_id", parties), _ids(users), "user_id")
-
-
-def _ids(users: DataFrame) -> DataFrame:
-    """Each id once. Unchecked users can repeat one so often that it would skew a join."""
-    return users.select("user_id").distinct()
-
-
-def _stage(spark: SparkSession, csv_dir: str, spec: TableSpec) -> DataFrame:
-    """A columnar copy of a table's text.
-
-    Checks then read only the columns they need, and what is loaded is exactly what was checked.
-    """
-    return materialize(scan_csv(spark, table_path(csv_dir, spec), spec.columns))
+    return loaded.unionByName(validation.parse_rows(quarantined, spec), allowMissingColumns=True)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from paysieve.operators.profile import daily_distinct
 from paysieve.operators.reshape import stack_labelled
-from paysieve.plans import late_data, loading, monthly
+from paysieve.plans import late_data, monthly, validation
 from paysieve.quality.cleaning import clean_transactions
 from paysieve.schemas import APP_EVENTS, SPECS, TRANSACTIONS, USERS, TableSpec
 from paysieve.session import run_together
-from paysieve.sources.csv_files import export_tables, scan_csv, table_path
+from paysieve.sources.csv_files import export_tables, scan_table
 from paysieve.sources.folder import DataFolder
 from paysieve.sources.parquet import write_by_day
 from paysieve.workspace import new_folder
@@ -28,7 +28,7 @@ def export_csv_dataset(spark: SparkSession, data_dir: str, out_dir: str | None =
     export_tables(DataFolder(spark, data_dir).tables, csv_dir)
 
     def records(spec: TableSpec) -> DataFrame:
-        text = scan_csv(spark, table_path(csv_dir, spec), spec.columns).fillna("")
+        text = scan_table(spark, csv_dir, spec).fillna("")
         return text.select(F.array(*spec.columns).alias("fields"))
 
     return stack_labelled("table_name", {spec.name: records(spec) for spec in SPECS})
@@ -56,7 +56,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and repeated primary keys among the unchecked users and events."""
     data = DataFolder(spark, data_dir)
     violations = {
-        spec.name: loading.primary_key_violations(_parsed(data, spec), spec.primary_key)
+        spec.name: validation.primary_key_violations(_parsed(data, spec), spec.primary_key)
         for spec in SPECS
         if spec.primary_key
     }
@@ -66,7 +66,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parties of unchecked transactions whom the unchecked users lack."""
     data = DataFolder(spark, data_dir)
-    return loading.foreign_key_violations(_parsed(data, TRANSACTIONS), _parsed(data, USERS))
+    return validation.foreign_key_violations(_parsed(data, TRANSACTIONS), _parsed(data, USERS))
 
 
 def publish_clean_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +102,4 @@ def restate_after_late_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(data: DataFolder, spec: TableSpec) -> DataFrame:
-    return loading.parse_rows(data.unchecked(spec), spec)
+    return validation.parse_rows(data.unchecked(spec), spec)

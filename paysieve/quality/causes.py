@@ -10,7 +10,8 @@ from paysieve.functions.times import DAY, HOUR, MINUTE, seconds_between
 from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.joins import lookup
 from paysieve.operators.keys import duplicate_rows
-from paysieve.operators.reshape import as_rows, counts_where, union_all
+from paysieve.operators.reshape import counts_where, union_all
+from paysieve.quality.cleaning import each_party
 from paysieve.quality.flags import with_signups
 from paysieve.schemas import APP_EVENTS, ROLES, Tables
 from paysieve.workspace import materialize
@@ -24,19 +25,11 @@ def early_transaction_causes(transactions: DataFrame, users: DataFrame) -> DataF
 
     The cause is the first of `EARLY_CAUSES` that can explain the lead, or else 'backfill'.
     """
-    lead = F.col("lead")
-    leads = as_rows(
-        {
-            "role": role,
-            "user_id": F.col(f"{role}_user_id"),
-            "lead": seconds_between(F.col("created_at"), F.col(f"{role}_signup_at")),
-        }
-        for role in ROLES
-    )
+    lead = seconds_between(F.col("created_at"), F.col("signup_at"))
     cause = first_match({cause: lead <= longest for cause, longest in EARLY_CAUSES.items()})
     return (
         with_signups(transactions, users)
-        .select(leads)
+        .select("created_at", each_party("signup_at"))
         .where(lead > 0)
         .groupBy("role", F.coalesce(cause, F.lit("backfill")).alias("likely_cause"))
         .agg(
@@ -75,8 +68,7 @@ def unlisted_user_ids(raw: Tables, late_users: DataFrame) -> DataFrame:
 
     Those that never arrive point to deleted or anonymized accounts.
     """
-    parties = as_rows({"role": role, "user_id": F.col(f"{role}_user_id")} for role in ROLES)
-    in_transactions = raw.transactions.select(parties, F.col("created_at").alias("time"))
+    in_transactions = raw.transactions.select(each_party(), F.col("created_at").alias("time"))
     in_events = raw.app_events.select(
         F.lit("event").alias("role"), "user_id", F.col("event_ts").alias("time")
     )

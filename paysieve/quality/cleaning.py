@@ -16,6 +16,7 @@ from paysieve.functions.times import epoch_seconds
 from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.joins import lookup_roles, matched_rows
 from paysieve.operators.keys import keep_best
+from paysieve.operators.reshape import as_rows
 from paysieve.schemas import ROLES, STATUSES, TRANSACTIONS, Tables
 from paysieve.workspace import is_small, materialize
 
@@ -36,6 +37,12 @@ def clean_users(users: DataFrame) -> DataFrame:
     return users.where(F.col("signup_at").isNotNull())
 
 
+def each_party(*party_columns: str) -> Column:
+    """A generator of two rows per transaction: each `role`, its `user_id` and `party_columns`."""
+    names = ["user_id", *party_columns]
+    return as_rows({"role": role, **{n: F.col(f"{role}_{n}") for n in names}} for role in ROLES)
+
+
 def after_both_signups(signup: str = "signup_at") -> Column:
     """Whether both parties had signed up by `created_at`; not true if any time is unknown."""
     sender_ready, receiver_ready = (
@@ -129,7 +136,7 @@ def clean_month(transactions: DataFrame, users: DataFrame, window: MonthWindow)
     if not is_small(transactions):
         ids = transactions.where(window.contains(F.col("created_at"))).select("transaction_id")
         tried = F.col("transaction_id").isin([name for (name,) in ids.take(_IDS_TRIED_FIRST)])
-        few = clean_transactions(materialize(transactions.where(tried)), users)
+        few = clean_transactions(materialize(transactions.where(tried).distinct()), users)
         if MonthWindow.of_earliest(few, "created_at") == window:
             return window
     return MonthWindow.of_earliest(clean_transactions(transactions, users), "created_at")

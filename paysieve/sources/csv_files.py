@@ -57,6 +57,11 @@ def scan_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return union_all(_scan(spark, layout, paths, columns) for layout, paths in layouts.items())
 
 
+def scan_table(spark: SparkSession, csv_dir: str, spec: TableSpec) -> DataFrame:
+    """One table of a delivery, as text in its declared columns."""
+    return scan_csv(spark, table_path(csv_dir, spec), spec.columns)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write `df` as a folder of CSV parts, in place of an earlier one, losing no precision."""
     text = df.select(*(F.col(name).cast(TEXT) for name in df.columns))
@@ -88,8 +93,9 @@ def _find_layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
         (line.contains('"') & ~line.rlike(_WHOLE_RECORD)).alias("partial"),
     )
+    # A set of flags, unlike `bool_or`, makes Spark hash this aggregation and not sort the lines.
     files = (
-        lines.where(line.rlike(r"\S"))
+        lines.where(~F.trim(line).isin("", "\r"))
         .groupBy("file")
         .agg(F.min_by(line, "position"), F.array_contains(F.collect_set("partial"), True))
     )

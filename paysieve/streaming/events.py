@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from paysieve.functions.categories import first_match
-from paysieve.functions.text import blank_to_null, is_unreadable
 from paysieve.functions.times import add_seconds, hour_start, time_literal
 from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.joins import prefilter
 from paysieve.operators.reshape import union_all
 from paysieve.operators.sessions import activity_spans, merge_spans
-from paysieve.plans.loading import parse_rows
+from paysieve.plans.validation import check_fields, split_by_fault
 from paysieve.quality.audit import event_tallies
 from paysieve.quality.cleaning import clean_app_events, clean_users, usable_events
 from paysieve.schemas import APP_EVENTS, INTEGER, TEXT, TIME, struct_of
@@ -39,16 +37,11 @@ class LoadAppEvents(StreamingJob):
         self.quarantine = self._table("quarantine", APP_EVENTS.text_schema.add("fault", TEXT))
 
     def rows(self) -> DataFrame:
-        faults = {
-            "bad_number": is_unreadable(F.col("user_id"), INTEGER),
-            "missing_key": blank_to_null(F.col("event_id")).isNull(),
-        }
-        return self.feed.text_stream().withColumn("fault", first_match(faults))
+        return check_fields(self.feed.text_stream(), APP_EVENTS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        faulty = F.col("fault").isNotNull()
-        self.quarantine.append(batch_id, batch.where(faulty))
-        records = parse_rows(batch.where(~faulty).drop("fault"), APP_EVENTS)
+        records, faulty = split_by_fault(batch, APP_EVENTS)
+        self.quarantine.append(batch_id, faulty)
         stored = self.events.read(before=batch_id, where=days_touched(records, "event_ts"))
 
         # Of the stored events only the ids are shuffled, and the few whole rows that may recur.

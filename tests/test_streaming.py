@@ -8,6 +8,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -198,6 +199,21 @@ def test_a_click_finds_its_first_transfer_in_any_order(events, transactions, tmp
     assert rows(result) == [("e", 1, clicked_at, "sooner", 180)]
 
 
+def test_a_file_with_another_header_stops_the_load(events, tmp_path):
+    Path(events.path, "drifted.csv").write_text(",".join(reversed(APP_EVENTS.columns)) + "\n1\n")
+    with pytest.raises(StreamingQueryException, match="header does not conform"):
+        LoadAppEvents(events, str(tmp_path)).catch_up()
+
+
+def test_a_job_leaves_the_session_settings_alone(spark, data, transactions, tmp_path):
+    before = spark.conf.getAll
+    arrive(transactions, "only", third("p2p_transactions", 0))
+    query = CleanTransactions(transactions, data.users, str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json
+    assert spark.conf.getAll == before
+
+
 def test_load_app_events(spark, select, events, tmp_path):
     def deliver(part):
         records = frame(spark, APP_EVENTS.text_schema, third("app_events_csv", part))

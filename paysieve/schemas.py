@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +25,11 @@ def struct_of(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def text_struct(names: Iterable[str]) -> StructType:
+    """A schema in which every column is text."""
+    return struct_of(**dict.fromkeys(names, TEXT))
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """What loaders and writers need to know about a table."""
@@ -47,7 +52,7 @@ class TableSpec:
     @property
     def text_schema(self) -> StructType:
         """The same columns before parsing."""
-        return struct_of(**dict.fromkeys(self.types, TEXT))
+        return text_struct(self.types)
 
 
 USERS = TableSpec(

@@ -1,42 +1,16 @@
-"""CSV for exchange: UTF-8, a header in every file, doubled quotes, and empty fields for null."""
+"""Deliveries: a folder that holds the three tables as CSV."""
 
 from __future__ import annotations
 
-import csv
-import re
-from collections import defaultdict
-from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.text import to_field
-from paysieve.operators.reshape import union_all
-from paysieve.schemas import TEXT, Tables, TableSpec, struct_of
+from paysieve.schemas import TEXT, Tables, TableSpec
 from paysieve.session import run_together
-
-DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-_FIELD = r'(?:(?:"[^"\r]*+")++|[^",\r]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
-
-
-class _Layout(NamedTuple):
-    """What files must have in common to be read by one scan."""
-
-    header: str
-    line_end: str
-    spans_lines: bool
+from paysieve.sources.csv_scan import DIALECT, scan_csv
 
 
 def table_path(csv_dir: str, spec: TableSpec) -> str:
@@ -44,19 +18,6 @@ def table_path(csv_dir: str, spec: TableSpec) -> str:
     return f"{csv_dir}/{spec.name}.csv"
 
 
-def scan_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a CSV file or folder as text, binding each file's fields by its own header.
-
-    Unknown columns are ignored; absent columns and empty fields are null. Nothing is stripped.
-    """
-    layouts = _find_layouts(spark, path)
-    if not layouts:
-        return spark.range(0).select(*(F.lit(None).cast(TEXT).alias(name) for name in columns))
-    if len(layouts) == 1:
-        layouts = dict.fromkeys(layouts, [path])
-    return union_all(_scan(spark, layout, paths, columns) for layout, paths in layouts.items())
-
-
 def scan_table(spark: SparkSession, csv_dir: str, spec: TableSpec) -> DataFrame:
     """One table of a delivery, as text in its declared columns."""
     return scan_csv(spark, table_path(csv_dir, spec), spec.columns)
@@ -77,47 +38,3 @@ def export_tables(tables: Tables, csv_dir: str) -> None:
 
     exports = [partial(export, spec, df) for spec, df in tables.with_specs()]
     run_together(tables.users.sparkSession, exports)
-
-
-def _find_layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """Group the non-empty files by layout, from one parallel pass over their lines.
-
-    Spark's reader would apply one header to all files. It also cannot split a file that may have
-    line breaks inside quotes, so this pass tells which files really do. One row per file is
-    collected, which is no more than Spark's own file listing holds.
-    """
-    line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
-        line,
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        (line.contains('"') & ~line.rlike(_WHOLE_RECORD)).alias("partial"),
-    )
-    # A set of flags, unlike `bool_or`, makes Spark hash this aggregation and not sort the lines.
-    files = (
-        lines.where(~F.trim(line).isin("", "\r"))
-        .groupBy("file")
-        .agg(F.min_by(line, "position"), F.array_contains(F.collect_set("partial"), True))
-    )
-    layouts = defaultdict(list)
-    for url, first_line, spans_lines in files.collect():
-        header, carriage_return, more = first_line.partition("\r")
-        line_end = carriage_return if more else f"{carriage_return}\n"
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
-        layouts[_Layout(header, line_end, spans_lines)].append(literal_path)
-    return layouts
-
-
-def _scan(
-    spark: SparkSession, layout: _Layout, paths: list[str], columns: Sequence[str]
-) -> DataFrame:
-    header = [name.strip() for name in next(csv.reader([layout.header]))]
-    places = {name: place for place, name in enumerate(header) if name in columns}
-    fields = [name if places.get(name) == at else f"_unused_{at}" for at, name in enumerate(header)]
-    reader = spark.read.schema(struct_of(**dict.fromkeys(fields, TEXT))).options(**DIALECT)
-    if layout.spans_lines:
-        # Naming the line end keeps the reader from normalizing line breaks inside fields.
-        reader = reader.options(multiLine=True, lineSep=layout.line_end)
-    records = reader.csv(paths)
-    absent = {name: F.lit(None).cast(TEXT) for name in columns if name not in places}
-    return records.withColumns(absent).select(*columns)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from paysieve.operators.keys import keep_best
+from paysieve.operators.reshape import empty_table
 from paysieve.schemas import INTEGER, TEXT, struct_of
 from paysieve.workspace import matching_paths
 
@@ -122,8 +123,7 @@ class VersionedTable:
         extra = {CHANGE: TEXT, "kind": TEXT, "version": INTEGER, STORED_DAY: DateType()}
         schema = StructType([*self.schema, *struct_of(**extra)])
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _live_folders(self, before: int | None) -> list[str]:

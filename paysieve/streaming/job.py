@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from paysieve.operators.reshape import sums, union_all
 from paysieve.schemas import TableSpec
-from paysieve.sources.csv_files import DIALECT
+from paysieve.sources.csv_scan import DIALECT
 from paysieve.sources.versioned import VersionedTable
 from paysieve.workspace import temporary_tables
 

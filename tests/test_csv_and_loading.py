@@ -4,11 +4,13 @@ import csv
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysieve.cli import main
 from paysieve.plans import loading, monthly
 from paysieve.schemas import TRANSACTIONS, USERS
-from paysieve.sources.csv_files import export_tables, scan_csv, write_csv
+from paysieve.sources.csv_files import export_tables, write_csv
+from paysieve.sources.csv_scan import scan_csv
 from paysieve.sources.parquet import read_tables
 from tests.comparison import assert_same_rows, rows
 from tests.made_up import AWKWARD_TEXTS, at, february, frame
@@ -47,12 +49,13 @@ def test_any_text_survives_a_write_and_a_scan(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_files_from_another_writer_are_read_unchanged(spark, tmp_path, line_end):
+@pytest.mark.parametrize("max_task_bytes", [1000, 2**30])
+def test_files_from_another_writer_are_read_unchanged(spark, tmp_path, line_end, max_task_bytes):
     records = list(itertools.product(AWKWARD_TEXTS, repeat=2))
     with (tmp_path / "other.csv").open("w", encoding="utf-8", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([("a", "b"), *records])
     expected = [tuple(field or None for field in record) for record in records]
-    assert_same_rows(rows(scan_csv(spark, str(tmp_path), ["a", "b"])), expected)
+    assert_same_rows(rows(scan_csv(spark, str(tmp_path), ["a", "b"], max_task_bytes)), expected)
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -70,12 +73,21 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert_same_rows(rows(scan_csv(spark, str(tmp_path), ["a", "b"])), expected)
 
 
-def test_one_large_file_is_read_by_many_tasks(spark, configure, tmp_path):
+@pytest.mark.parametrize("text", ['x,"y"', 'three\n"b,a"\nlines'])
+def test_one_large_file_is_read_by_many_tasks(spark, configure, as_if_large, tmp_path, text):
     configure({"spark.sql.files.maxPartitionBytes": "10000"})
-    (tmp_path / "large.csv").write_text("b,a\n" + "".join(f'"x,""y""",{n}\n' for n in range(9000)))
-    scanned = scan_csv(spark, str(tmp_path / "large.csv"), ["a", "b"])
-    assert scanned.rdd.getNumPartitions() > 8
-    assert_same_rows(rows(scanned), [(str(n), 'x,"y"') for n in range(9000)])
+    records = [("b", "a"), *((text if n % 3 else None, str(n)) for n in range(9000))]
+    with (tmp_path / "large.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("b", "a"), *records])
+    scanned = scan_csv(spark, str(tmp_path / "large.csv"), ["b", "a"], max_task_bytes=10_000)
+    assert scanned.select(F.spark_partition_id()).distinct().count() >= 8
+    assert_same_rows(rows(scanned), records)
+
+
+def test_stray_quotes_in_a_large_file_join_no_lines(spark, tmp_path):
+    (tmp_path / "stray.csv").write_text('a,b\n5" nail,1\nplain,2\n7" nail,3\n')
+    scanned = scan_csv(spark, str(tmp_path), ["a", "b"], max_task_bytes=10)
+    assert_same_rows(rows(scanned), [('5" nail', "1"), ("plain", "2"), ('7" nail', "3")])
 
 
 def test_a_valid_delivery_loads_and_replaces_the_last_one(spark, tmp_path):

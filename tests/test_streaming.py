@@ -17,7 +17,7 @@ from pyspark.errors import StreamingQueryException
 from paysieve.analytics.inputs import CleanData
 from paysieve.plain_sql import with_shared_tables
 from paysieve.schemas import APP_EVENTS, TRANSACTIONS
-from paysieve.sources.csv_files import DIALECT
+from paysieve.sources.csv_scan import DIALECT
 from paysieve.streaming.clicks import ClickToTransfer
 from paysieve.streaming.events import (
     ActivitySessions,

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from paysieve.operators.reshape import as_rows
 from paysieve.sources.parquet import replace_table
 
-# 2^15 HyperLogLog registers: at most 32 KB a day, for a standard error of 0.6%.
-_SKETCH_PRECISION = 15
+# A user sketch keeps about 2^14 hashes: at most 256 KB a day, for a standard error of 0.8%.
+_SKETCH_SIZE_BITS = 14
 
 # Quantiles are off by at most the inverse of this, as a share of the rows.
 _QUANTILE_ACCURACY = 10_000
@@ -22,8 +22,12 @@ _MERGE_FAN_IN = 64
 
 
 def store_user_sketches(user_days: DataFrame, path: str) -> DataFrame:
-    """Store one sketch of the distinct `user_id` values per `day`, and return the stored table."""
-    sketch = F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("sketch")
+    """Store one sketch of the distinct `user_id` values per `day`, and return the stored table.
+
+    A union of Theta sketches depends on the set of users alone. HyperLogLog sketches are smaller,
+    but their estimate also moves with the order in which users are seen.
+    """
+    sketch = F.theta_sketch_agg("user_id", _SKETCH_SIZE_BITS).alias("sketch")
     return replace_table(user_days.groupBy("day").agg(sketch), path)
 
 
@@ -31,11 +35,9 @@ def approx_active_users(sketches: DataFrame) -> DataFrame:
     """Active users per day, week and month, from the daily sketches alone."""
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
     periods = as_rows({"grain": grain, "period_start": start} for grain, start in starts.items())
-    return (
-        sketches.select(periods, "sketch")
-        .groupBy("grain", "period_start")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_users"))
-    )
+    users = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_SIZE_BITS))
+    by_period = sketches.select(periods, "sketch").groupBy("grain", "period_start")
+    return by_period.agg(users.alias("active_users"))
 
 
 def approx_amount_quantiles(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.times import MINUTE
 from paysieve.operators.joins import asof_join, lookup
-from paysieve.workspace import materialize, measured
+from paysieve.workspace import materialize
 
 # The population's profile weighs as much as this many of the sender's own payments.
 _PRIOR_PAYMENTS = 3
@@ -41,7 +41,7 @@ def unusual_payment_scores(payments: DataFrame, events: DataFrame) -> DataFrame:
         "receiver": _receiver_surprise(),
         "device": _choice_surprise("device", F.col("n_with_device")),
     }
-    parts = {trait: F.round(F.coalesce(nats, F.lit(0.0)), 6) for trait, nats in surprises.items()}
+    parts = {trait: F.round(F.greatest(nats, F.lit(0.0)), 6) for trait, nats in surprises.items()}
     named = [F.struct(nats.alias("nats"), F.lit(t).alias("trait")) for t, nats in parts.items()]
     return _with_profiles(traits).select(
         "transaction_id",
@@ -83,9 +83,13 @@ def _with_profiles(traits: DataFrame) -> DataFrame:
         own = traits.groupBy(_SENDER, trait).agg(F.count("*").alias(f"own_{trait}"))
         profiled = lookup(profiled, own, [_SENDER, trait], skew_like=traits)
     for trait in ("day_part", "device"):
-        share = F.try_divide("count", traits.agg(F.count(trait)).scalar())
-        usual = traits.groupBy(trait).count().select(trait, share.alias(f"usual_{trait}"))
-        profiled = lookup(profiled, measured(usual), [trait], skew_like=traits)
+        counts = materialize(traits.dropna(subset=trait).groupBy(trait).count())
+        usual = counts.select(
+            trait,
+            (F.col("count") / counts.agg(F.sum("count")).scalar()).alias(f"usual_{trait}"),
+            counts.agg(F.count("*")).scalar().alias(f"{trait}_choices"),
+        )
+        profiled = lookup(profiled, usual, [trait], skew_like=traits)
     return profiled
 
 
@@ -101,9 +105,10 @@ def _amount_surprise(usual_mean: float, usual_variance: float) -> Column:
 
 
 def _choice_surprise(trait: str, payments: Column) -> Column:
-    """The surprise of a value with few alternatives; null where the value is unknown."""
+    """How much rarer a value is for the sender than an even choice; null if it is unknown."""
     others_alike = F.col(f"own_{trait}") - 1 + _PRIOR_PAYMENTS * F.col(f"usual_{trait}")
-    return F.ln((payments - 1 + _PRIOR_PAYMENTS) / others_alike)
+    chance = others_alike / (payments - 1 + _PRIOR_PAYMENTS)
+    return -F.ln(chance * F.col(f"{trait}_choices"))
 
 
 def _receiver_surprise() -> Column:

@@ -69,8 +69,8 @@ def lookup_roles(
 def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of a foreign key that `parent` lacks.
 
-    They are normally few. Where `parent` is too large to broadcast they often are not, and then
-    joining to them instead spares a wide table its shuffle.
+    They are normally few, so they may fit a broadcast where `parent` does not. Joining to them
+    instead then spares a wide table its shuffle.
     """
     mentioned = child.select(key).where(F.col(key).isNotNull()).distinct()
     return measured(mentioned.join(parent.select(key), key, "left_anti"))

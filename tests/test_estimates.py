@@ -29,6 +29,20 @@ def test_active_users(spark, folder):
     assert estimated == pytest.approx({key: len(users) for key, users in exact.items()}, rel=0.03)
 
 
+def test_a_month_is_estimated_alike_however_often_its_users_return(spark, tmp_path):
+    def monthly_users(visits, partitions):
+        number = F.col("id")
+        user_days = spark.range(60_000 * visits, numPartitions=partitions).select(
+            (number % 60_000).alias("user_id"),
+            F.make_date(F.lit(2026), F.lit(1), number % 31 + 1).alias("day"),
+        )
+        sketches = estimates.store_user_sketches(user_days, str(tmp_path))
+        return estimates.approx_active_users(sketches).where("grain = 'month'").first().active_users
+
+    assert monthly_users(1, 1) == monthly_users(2, 5) == monthly_users(20, 8)
+    assert monthly_users(1, 3) == pytest.approx(60_000, rel=0.03)
+
+
 def test_amount_quantiles(spark, folder, as_if_large):
     amounts = defaultdict(list)
     payments = CleanData(spark, folder).payments()

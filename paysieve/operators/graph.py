@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.draws import Draws
 from paysieve.operators.joins import lookup
+from paysieve.operators.keys import keep_best
 from paysieve.operators.reshape import as_rows, union_all
 from paysieve.operators.skew import HotKeys
 from paysieve.workspace import is_small, materialize, measured
@@ -24,6 +25,7 @@ from paysieve.workspace import is_small, materialize, measured
 _Send = Callable[[DataFrame], DataFrame]
 
 _STEPS_PER_STORE = 4
+_STORES_BEFORE_SHORTCUTS = 4
 
 # If all nodes changed labels at once, neighbours could swap theirs for ever.
 _SHARE_RELABELLED_PER_STEP = 0.75
@@ -94,23 +96,28 @@ def earliest_arrival(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node`'s first `arrival` from the source nodes, along edges in order of their `time`.
 
     A path may go on at the same time as it arrived, and has no length limit. Sources are left out.
+
+    Each step takes one hop from the nodes that the last step improved. A search that drags on is
+    usually following a chain of pass-through nodes. So it then also takes shortcuts along each
+    node's last edge, whose reach doubles every time the state is stored.
     """
     timed = materialize(without_loops(edges).select("src", "dst", "time"))
-    arrival, time = F.col("arrival"), F.col("time")
-
-    # A source has a null arrival. Only nodes that the last step improved pass anything on.
-    usable = F.col("improved") & (arrival.isNull() | (arrival <= time))
-    known, offered = F.min(F.when(_is_self_link(), arrival)), F.min(time)
-    improved = ~F.bool_or(_is_self_link()) | (offered < known).eqNullSafe(True)
-    best = F.when(improved, offered).otherwise(known)
+    links = timed.withColumn("lands", F.col("time"))
+    shortcuts = keep_best(links, ["src"], [F.desc("time"), F.asc("dst")])
 
+    # A source has a null arrival.
+    in_time = F.col("arrival").isNull() | (F.col("arrival") <= F.col("time"))
     no_time = F.lit(None).cast(timed.schema["time"].dataType)
     state = sources.distinct().withColumns({"arrival": no_time, "improved": F.lit(True)})
-    with _messenger(_with_self_links(timed, timed)) as send:
-        while True:
+    with _messenger(_with_self_links(links, timed)) as send:
+        for stores in itertools.count():
+            leaps = []
+            if stores >= _STORES_BEFORE_SHORTCUTS:
+                shortcuts = materialize(_twice_as_far(shortcuts))
+                leaps = [_along(shortcuts, state).where(in_time)]
             for _ in range(_STEPS_PER_STORE):
-                messages = send(state).where(_is_self_link() | usable).groupBy("node")
-                state = messages.agg(best.alias("arrival"), improved.alias("improved"))
+                hops = send(state).where(_is_self_link() | (F.col("improved") & in_time))
+                state, leaps = _earliest_offer(union_all([hops, *leaps])), []
             state = materialize(state)
             if state.where("improved").isEmpty():
                 return state.select("node", "arrival").dropna()
@@ -160,6 +167,21 @@ def _first_within_two_hops(graph: DataFrame, seed: int) -> DataFrame:
     return lookup(graph, within_one_hop, ["src"]).groupBy(F.col("dst").alias("node")).agg(first)
 
 
+def _earliest_offer(messages: DataFrame) -> DataFrame:
+    """Each node's new `arrival`, and whether it is `improved` on the one from its self-link."""
+    known, offered = F.min(F.when(_is_self_link(), F.col("arrival"))), F.min("lands")
+    improved = ~F.bool_or(_is_self_link()) | (offered < known).eqNullSafe(True)
+    arrival = F.when(improved, offered).otherwise(known)
+    return messages.groupBy("node").agg(arrival.alias("arrival"), improved.alias("improved"))
+
+
+def _twice_as_far(shortcuts: DataFrame) -> DataFrame:
+    """Extend each node's shortcut by that of its target, where that one leaves late enough."""
+    onward = shortcuts.select(F.col("src").alias("dst"), F.struct("*").alias("onward"))
+    joined = lookup(shortcuts, onward, ["dst"], "inner").where("lands <= onward.time")
+    return without_loops(joined.select("src", "onward.dst", "time", "onward.lands"))
+
+
 def _adopt_heaviest_label(messages: DataFrame, seed: int) -> DataFrame:
     """Ties go to a node's own label, and then to the lowest."""
     own = F.max(F.when(F.col("is_own"), F.col("label")))
@@ -213,8 +235,7 @@ def _messenger(links: DataFrame) -> Iterator[_Send]:
         links = hot.spread(links, ["src"]).repartition(*keys).sortWithinPartitions(*keys).persist()
 
     def send(nodes: DataFrame) -> DataFrame:
-        senders = hot.replicate(nodes.withColumnRenamed("node", "src"), ["src"])
-        return links.join(senders, keys).withColumnRenamed("dst", "node")
+        return _along(links, hot.replicate(nodes, ["node"]), hot.salt_columns)
 
     try:
         yield send
@@ -222,6 +243,11 @@ def _messenger(links: DataFrame) -> Iterator[_Send]:
         links.unpersist()
 
 
+def _along(links: DataFrame, nodes: DataFrame, salt_columns: Sequence[str] = ()) -> DataFrame:
+    senders = nodes.withColumnRenamed("node", "src")
+    return links.join(senders, ["src", *salt_columns]).withColumnRenamed("dst", "node")
+
+
 def _with_self_links(links: DataFrame, edges: DataFrame) -> DataFrame:
     """Link each node of `edges` to itself, which carries its state on without another join."""
     loops = _nodes(edges).select(F.col("node").alias("src"), F.col("node").alias("dst"))

@@ -142,7 +142,10 @@ class VersionedTable:
 
 
 def days_touched(df: DataFrame, time: str, earlier: int = 0, later: int = 0) -> Column:
-    """A partition filter for the days on which `df` has rows, widened by some days each way."""
+    """A partition filter for the days on which `df` has rows, widened by some days each way.
+
+    One value per calendar day is collected.
+    """
     days = [day for (day,) in df.select(F.unix_date(F.to_date(time))).distinct().collect()]
     shifts = range(-earlier, later + 1)
     near = {day + shift for day in days if day is not None for shift in shifts}

@@ -1,6 +1,7 @@
 """Graph algorithms against brute force, on hubs, chains, cycles and planted circles."""
 
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -56,12 +57,24 @@ def test_pagerank_of_the_sample_payments(spark, data_dir):
 
 
 def test_trails_go_forward_in_time_for_any_length(spark):
-    same_second = [(n, n + 1, 5) for n in range(30)]
-    too_early, later_shortcut, back_to_source = (30, 40, 4), (0, 30, 9), (3, 0, 7)
-    edges = [*same_second, too_early, later_shortcut, back_to_source]
-    sources = frame(spark, "node bigint", [(0,), (99,)])
-    arrivals = graph.earliest_arrival(frame(spark, f"{EDGES}, time int", edges), sources)
-    assert dict(rows(arrivals)) == dict.fromkeys(range(1, 31), 5)
+    rng = random.Random(8)
+    chain = [(n, n + 1, n // 3) for n in range(3000)]
+    chain[2500] = (2500, 2501, 0)
+    cycle = [(100, 5000, 33), (5000, 5001, 33), (5001, 5000, 33), (3, 0, 1)]
+    tangle = [(*rng.sample(range(9000, 9100), 2), rng.randrange(50)) for _ in range(400)]
+    edges, sources = chain + cycle + tangle, {0, 9000, -1}
+
+    expected, improved = dict.fromkeys(sources, -math.inf), True
+    while improved:
+        improved = False
+        for src, dst, time in edges:
+            if expected.get(src, math.inf) <= time < expected.get(dst, math.inf):
+                expected[dst], improved = time, True
+
+    starts = frame(spark, "node bigint", [(node,) for node in sources])
+    arrivals = dict(rows(graph.earliest_arrival(frame(spark, f"{EDGES}, time int", edges), starts)))
+    assert arrivals == {node: time for node, time in expected.items() if node not in sources}
+    assert 2500 in arrivals and 2501 not in arrivals
 
 
 def test_communities_recover_circles_that_a_shop_connects(spark):

@@ -73,7 +73,10 @@ def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     instead then spares a wide table its shuffle.
     """
     mentioned = child.select(key).where(F.col(key).isNotNull()).distinct()
-    return measured(mentioned.join(parent.select(key), key, "left_anti"))
+    listed = parent.select(key)
+    if is_small(listed):
+        listed = F.broadcast(listed)
+    return measured(mentioned.join(listed, key, "left_anti"))
 
 
 def matched_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

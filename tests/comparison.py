@@ -8,8 +8,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-_SPARK_TYPE = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
-_SPARK_TYPE["VARCHAR[]"] = "array<string>"
+_SPARK_TYPE = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

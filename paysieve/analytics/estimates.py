@@ -14,8 +14,8 @@ from paysieve.sources.parquet import replace_table
 # A user sketch keeps about 2^14 hashes: at most 256 KB a day, for a standard error of 0.8%.
 _SKETCH_SIZE_BITS = 14
 
-# Quantiles are off by at most the inverse of this, as a share of the rows.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size takes about 400 KB and misses a rank by under 0.02% of the rows.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 # Sketches of input partitions are first merged into this many, so no task merges them all.
 _MERGE_FAN_IN = 64
@@ -43,12 +43,22 @@ def approx_active_users(sketches: DataFrame) -> DataFrame:
 def approx_amount_quantiles(
     payments: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """For each currency and percentile, an actual amount whose rank is very close to it."""
-    shares = [percentile / 100 for percentile in percentiles]
-    summaries = payments.groupBy("currency").agg(
-        F.count("*").alias("payment_count"),
+    """For each currency and percentile, an actual amount whose rank is very close to it.
+
+    Sketches thin out at random, so two runs on a large table can pick slightly different amounts.
+    `percentile_approx` is not used because its summaries merge very slowly when they are many.
+    """
+    size, ranks = _QUANTILE_SKETCH_SIZE, F.lit([percentile / 100 for percentile in percentiles])
+    shards = (
+        _sharded(payments)
+        .groupBy("currency", "shard")
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_double("amount", size).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_double("sketch", size)
+    summaries = shards.groupBy("currency").agg(
+        F.sum("rows").alias("payment_count"),
         F.lit(list(percentiles)).alias("percentile"),
-        F.percentile_approx("amount", shares, _QUANTILE_ACCURACY).alias("amount"),
+        F.kll_sketch_get_quantile_double(merged, ranks).alias("amount"),
     )
     pairs = F.inline(F.arrays_zip("percentile", "amount"))
     quantiles = summaries.select("currency", "payment_count", pairs)
@@ -71,7 +81,7 @@ def heavy_event_sources(
         as_rows({"column_name": name, "value": F.col(name).cast("string")} for name in columns)
     )
     sketches = (
-        values.withColumn("shard", F.spark_partition_id() % _MERGE_FAN_IN)
+        _sharded(values)
         .groupBy("column_name", "shard")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("value"), counters).alias("sketch"),
@@ -89,3 +99,7 @@ def heavy_event_sources(
         .where(F.col("value").isNotNull() & (F.col("estimated_events") >= cutoff * F.col("events")))
         .drop("events")
     )
+
+
+def _sharded(df: DataFrame) -> DataFrame:
+    return df.withColumn("shard", F.spark_partition_id() % _MERGE_FAN_IN)

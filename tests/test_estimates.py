@@ -58,6 +58,16 @@ def test_amount_quantiles(spark, folder, as_if_large):
         assert first - slack <= count * percentile / 100 <= last + slack
 
 
+def test_quantiles_stay_close_when_many_partitions_merge(spark):
+    prime = 1_000_003
+    shuffled_ranks = (F.col("id") * 7919 % prime + 1).cast("double").alias("amount")
+    numbers = spark.range(prime, numPartitions=300)
+    payments = numbers.select(F.lit("BTC").alias("currency"), shuffled_ranks)
+    estimated = rows(estimates.approx_amount_quantiles(payments))
+    assert [row[1:3] for row in estimated] == [(share, prime) for share in (25, 50, 75, 90, 99)]
+    assert all(abs(rank / prime - share / 100) < 0.001 for _, share, _, rank in estimated)
+
+
 def assert_finds_heavy_values(events, columns):
     collected = events.select(*(F.col(name).cast("string") for name in columns)).collect()
     exact = Counter(pair for row in collected for pair in zip(columns, row) if pair[1] is not None)

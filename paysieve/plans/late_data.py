@@ -16,7 +16,7 @@ from paysieve.operators.reshape import as_rows, counts_where, sums, union_all
 from paysieve.quality import cleaning
 from paysieve.schemas import ROLES, TRANSACTIONS, USERS, Tables
 from paysieve.sources.versioned import CHANGE, INSERTED, UPDATED, VersionedTable
-from paysieve.workspace import materialize
+from paysieve.workspace import materialize, temporary_tables
 
 _STATES = ("before", "after")
 
@@ -38,20 +38,9 @@ def merge_late_transactions(table: VersionedTable, late: DataFrame, users: DataF
     table afterwards, with each row's `change`.
     """
     version = table.next_version()
-    arrivals = materialize(cleaning.clean_transactions(late, users))
-    stored = table.read(matching=arrivals)
-    rivals = union_all([arrivals, stored.withColumn("is_stored", F.lit(True))])
-
-    # An id has at most two rows here. On a tie the stored one stays.
-    pair = Window.partitionBy("transaction_id")
-    best_first = pair.orderBy(*cleaning.attempt_preference(), F.asc_nulls_last("is_stored"))
-    ranked = rivals.withColumns(
-        {
-            "place": F.row_number().over(best_first),
-            CHANGE: F.when(F.lead("is_stored").over(best_first), UPDATED).otherwise(INSERTED),
-        }
-    )
-    table.upsert(version, ranked.where((F.col("place") == 1) & F.col("is_stored").isNull()))
+    with temporary_tables(table.spark):
+        arrivals = materialize(cleaning.clean_transactions(late, users))
+        table.upsert(version, _winning_arrivals(arrivals, table.read(matching=arrivals)))
     return table.read_changes(version)
 
 
@@ -87,6 +76,18 @@ def restate_after_late_users(raw: Tables, late_users: DataFrame) -> DataFrame:
     return daily.groupBy("day").agg(*sums(figures))
 
 
+def _winning_arrivals(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrivals that are new or beat the stored row of their id. On a tie that row stays."""
+    rivals = union_all([arrivals, stored.withColumn("is_stored", F.lit(True))])
+
+    # Both sides have one row per id, so this window sees at most two.
+    pair = Window.partitionBy("transaction_id")
+    best_first = pair.orderBy(*cleaning.attempt_preference(), F.asc_nulls_last("is_stored"))
+    change = F.when(F.lead("is_stored").over(best_first), UPDATED).otherwise(INSERTED)
+    ranked = rivals.withColumns({"place": F.row_number().over(best_first), CHANGE: change})
+    return ranked.where((F.col("place") == 1) & F.col("is_stored").isNull())
+
+
 def _active_users(raw: Tables, signups: DataFrame) -> DataFrame:
     window = cleaning.event_window(raw.transactions)
     activity = metrics.activity_by_user(cleaning.usable_events(raw.app_events, window), window)

@@ -19,7 +19,7 @@ from paysieve.operators.joins import lookup
 from paysieve.operators.keys import keep_best
 from paysieve.operators.reshape import as_rows, union_all
 from paysieve.operators.skew import HotKeys
-from paysieve.workspace import is_small, materialize, measured
+from paysieve.workspace import is_small, materialize, measured, release, supersede
 
 # Sends each `node`'s row along the node's links; in the result, `node` is the receiver.
 _Send = Callable[[DataFrame], DataFrame]
@@ -47,11 +47,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parents = materialize(_first_within_two_hops(graph, seed=len(levels)))
         levels.append(parents)
         contracted = label_ends(graph, parents).select("src_label", "dst_label").toDF("src", "dst")
-        graph = materialize(without_loops(contracted).distinct())
+        graph = supersede(without_loops(contracted).distinct(), graph)
+    release(graph)
 
     roots = levels.pop()
     for parents in reversed(levels):
-        roots = materialize(_relabel(parents, roots))
+        roots = supersede(_relabel(parents, roots), parents, roots)
     names = roots.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, measured(names), ["label"]).drop("label")
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The intermediate tables made so far within the innermost `temporary_tables` block.
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
+# Where each table that `materialize` returned is stored.
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach."""
@@ -26,31 +31,53 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared storage and return a scan of the result.
 
     The scan survives the loss of any executor, has no lineage, prunes columns and has a known
-    size. Its files last until the enclosing `temporary_tables` block or the application ends.
+    size. Its files last until `release`, or until the enclosing `temporary_tables` block or the
+    application ends.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "intermediate")
     df.write.parquet(folder)
-    if (made := _made_in_block.get()) is not None:
-        made.append(folder)
-    else:
-        file_system, path = _locate(spark, folder)
-        file_system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    _remove_later(spark, folder, _made_in_block.get())
+    stored = spark.read.schema(df.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
+def supersede(successor: DataFrame, *spent: DataFrame) -> DataFrame:
+    """`materialize` the next state of a loop, and then `release` the tables that it replaces."""
+    stored = materialize(successor)
+    release(*spent)
+    return stored
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `materialize` makes within the block as soon as the block ends."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that `materialize` makes within the block as soon as the block ends.
+
+    Yields a function that lets one of them, such as the block's result, outlive it.
+    """
     made: list[str] = []
-    outer = _made_in_block.set(made)
+    made_outside = _made_in_block.get()
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(_folder_of[table])
+        _remove_later(spark, _folder_of[table], made_outside)
+        return table
+
+    entered = _made_in_block.set(made)
     try:
-        yield
+        yield keep
     finally:
-        _made_in_block.reset(outer)
+        _made_in_block.reset(entered)
         for folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
+            _remove(spark, folder)
 
 
 def is_small(df: DataFrame) -> bool:
@@ -80,8 +107,25 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paysieve-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _single_machine_root()
+
+
+@functools.cache
+def _single_machine_root() -> str:
+    return "file://" + tempfile.mkdtemp(prefix="paysieve-")
+
+
+def _remove_later(spark: SparkSession, folder: str, block: list[str] | None) -> None:
+    if block is not None:
+        block.append(folder)
+    else:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:

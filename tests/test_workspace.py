@@ -45,3 +45,18 @@ def test_measuring_reveals_that_a_result_is_small(spark):
     few = spark.range(3_000_000).where("id < 5")
     assert not workspace.is_small(few)
     assert workspace.is_small(workspace.measured(few))
+
+
+def test_a_successor_frees_only_tables_that_were_stored_here(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "given"))
+    given, state = spark.read.parquet(str(tmp_path / "given")), workspace.materialize(spark.range(3))
+    spent = folder_of(state)
+    successor = workspace.supersede(state.union(given), state, given)
+    assert not spent.exists()
+    assert (given.count(), successor.count()) == (2, 5)
+
+
+def test_the_checkpoint_folder_of_the_session_is_left_alone(spark):
+    before = spark.sparkContext.getCheckpointDir()
+    workspace.materialize(spark.range(3))
+    assert spark.sparkContext.getCheckpointDir() == before

@@ -25,20 +25,23 @@ def lookup(
     how: JoinType = "left",
     *,
     null_safe: bool = False,
-    skew_like: DataFrame | None = None,
+    skew_like: DataFrame | HotKeys | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `fact` to a dimension that has at most one row per key, keeping `fact`'s column order.
 
     A dimension within the broadcast threshold is broadcast. A larger one is joined by shuffle,
     with the hot keys of `fact` salted. Finding those reads `fact`'s keys once more; if that is
-    costly, pass a stored table with about the same keys as `skew_like`.
+    costly, pass a stored table with about the same keys, or its hot keys, as `skew_like`. Name
+    columns that tell rows apart as `spread_by` if later filters should reach the scan.
     """
     dimension = _with_key_types_of(fact, dimension, keys)
     if is_small(dimension):
         dimension = F.broadcast(dimension)
     else:
-        hot = HotKeys.of(fact if skew_like is None else skew_like, keys)
-        fact, dimension = hot.spread(fact, keys), hot.replicate(dimension, keys)
+        like = fact if skew_like is None else skew_like
+        hot = like if isinstance(like, HotKeys) else HotKeys.of(like, keys)
+        fact, dimension = hot.spread(fact, keys, spread_by), hot.replicate(dimension, keys)
         keys = [*keys, *hot.salt_columns]
     twins = {key: f"_dimension_{key}" for key in keys}
     condition = [
@@ -57,12 +60,17 @@ def lookup_roles(
     how: JoinType = "left",
     *,
     skew_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """`lookup` one dimension once per role, on `<role>_<key>`; its columns get the same prefix."""
-    skew_like = fact if skew_like is None else skew_like
-    for role in roles:
+    key_sets = [[f"{role}_{key}"] for role in roles]
+    if is_small(dimension):
+        hot_keys = [HotKeys({}) for _ in roles]
+    else:
+        hot_keys = HotKeys.of_each(fact if skew_like is None else skew_like, key_sets)
+    for role, keys, hot in zip(roles, key_sets, hot_keys):
         in_role = dimension.toDF(*(f"{role}_{name}" for name in dimension.columns))
-        fact = lookup(fact, in_role, [f"{role}_{key}"], how, skew_like=skew_like)
+        fact = lookup(fact, in_role, keys, how, skew_like=hot, spread_by=spread_by)
     return fact
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,8 +14,8 @@ SALT = "_salt"
 
 _SAMPLE_FRACTION = 0.01
 
-# Any further key holds under 0.5% of the rows and is left to adaptive execution.
-_MAX_HOT_KEYS = 200
+# Fewer sampled rows than this say too little about a key, and stand for too few to matter.
+_LEAST_SAMPLED_PIECE = 2
 
 # A hot key is cut into pieces of a quarter of a mean partition, so that they spread evenly.
 _PIECES_PER_PARTITION = 4
@@ -34,31 +33,45 @@ class HotKeys:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Estimate the hot keys from a sample. This reads the key columns of `df` once."""
+        return cls.of_each(df, [keys])[0]
+
+    @classmethod
+    def of_each(cls, df: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
+        """The hot keys of several sets of key columns, from one read of `df`.
+
+        A key is hot if it is larger than a piece, so no set has more hot keys than pieces.
+        """
         if is_small(df):
-            return cls({})
-        hashes = df.select(F.xxhash64(*keys).alias("key"))
-        sample = hashes.sample(fraction=_SAMPLE_FRACTION, seed=1)
-        largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
-        counts = dict(largest.collect())
-        sampled_rows = counts.pop(None, 0)
+            return [cls({}) for _ in key_sets]
+        hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
+        sample = df.sample(fraction=_SAMPLE_FRACTION, seed=1)
+        counts = sample.select(F.posexplode(hashes).alias("set", "key")).groupBy("set", "key").count()
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        piece = max(1, sampled_rows / (partitions * _PIECES_PER_PARTITION))
-        return cls({key: math.ceil(rows / piece) for key, rows in counts.items() if rows > piece})
+        even_share = F.sum("count") / (len(key_sets) * partitions * _PIECES_PER_PARTITION)
+        piece = counts.agg(F.greatest(even_share, F.lit(_LEAST_SAMPLED_PIECE))).scalar()
+        hot = counts.withColumn("pieces", F.ceil(F.col("count") / piece)).where("pieces > 1")
+        found = sorted(hot.collect())
+        return [
+            cls({row.key: row.pieces for row in found if row.set == index})
+            for index in range(len(key_sets))
+        ]
 
     @property
     def salt_columns(self) -> list[str]:
         """What to add to the join or window keys after `spread` and `replicate`."""
         return [SALT] if self.pieces else []
 
-    def spread(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Give each row of a hot key one of the key's salts.
+    def spread(self, df: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+        """Give each row of a hot key one of the key's salts, the same again if a task is rerun.
 
-        The salt follows the input partition. Unlike a hash of the row it also splits identical
-        rows, and unlike a random number it is the same when a lost task is run again.
+        The salt is a hash of the columns `by`, and lets later filters pass down to the scan.
+        Without them it follows the input partition, which splits even identical rows, but which
+        Spark moves no filter across.
         """
         if not self.pieces:
             return df
-        return df.withColumn(SALT, F.spark_partition_id() % self._piece_count(keys))
+        draw = F.hash(*by) if by else F.spark_partition_id()
+        return df.withColumn(SALT, F.pmod(draw, self._piece_count(keys)))
 
     def replicate(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row of a hot key under every one of the key's salts."""

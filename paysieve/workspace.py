@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -80,6 +80,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
             _remove(spark, folder)
 
 
+def leaves_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a DataFrame: its result is stored, and its other tables removed."""
+
+    @functools.wraps(job)
+    def run(df: DataFrame, *args: object, **kwargs: object) -> DataFrame:
+        with temporary_tables(df.sparkSession) as keep:
+            return keep(materialize(job(df, *args, **kwargs)))
+
+    return run
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether Spark's size estimate for `df` is within the session's broadcast threshold."""
     limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -101,6 +112,40 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """The beginning of a file, on any file system that Spark can read."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def pin_partitions(df: DataFrame) -> DataFrame:
+    """`df`, computed anew by every job but always from the same splits of its files.
+
+    Spark otherwise plans the splits for each job, by how many cores the cluster has just then.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)
+
+
+def refresh_files(scan: DataFrame) -> None:
+    """Let a scan, and every plan built on it, see the files that its folder has gained."""
+    scan._jdf.queryExecution().analyzed().refresh()
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, prefix: str, marker: str) -> Iterator[str]:
+    """A new path to fill. It gets an empty `marker` file if the block ends well, or is removed."""
+    folder = f"{prefix}{uuid.uuid4().hex}"
+    try:
+        yield folder
+    except Exception:
+        _remove(spark, folder)
+        raise
+    file_system, path = _locate(spark, f"{folder}/{marker}")
+    file_system.create(path).close()
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

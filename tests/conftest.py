@@ -51,14 +51,20 @@ def as_if_large(configure):
     )
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +75,14 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return made_up.write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def run_on(spark, tmp_path_factory):
+    """A function that runs a query over a folder of just the given extracts, and gives its rows."""
+
+    def run(query, **extracts: list[tuple]) -> list[tuple]:
+        folder = made_up.write_folder(tmp_path_factory.mktemp("given"), extracts, parts=2)
+        return [tuple(row) for row in query(spark, folder).collect()]
+
+    return run

@@ -50,6 +50,19 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def on(day: int, seconds: int = 0) -> datetime:
+    """Noon of a day of January 2026, or so many seconds later."""
+    return datetime(2026, 1, 1, 12) + timedelta(days=day - 1, seconds=seconds)
+
+
+def account(user_id: int, country: str | None = "FR", signup_at=on(-30), email=None) -> tuple:
+    return user_id, None, None, email, country, signup_at
+
+
+def transfer(name, sender, receiver, amount=1.0, time=on(1), currency="EUR", status="completed"):
+    return name, sender, receiver, amount, currency, status, time
+
+
 def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     """Rows as an Arrow table; columns beyond a row's length are null."""
     return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], to_arrow_schema(schema))
@@ -71,6 +84,12 @@ def write_folder(folder: Path, extracts: dict[str, list[tuple]], parts: int = 3)
 
 
 def february(spark: SparkSession) -> Tables:
+    """`february_extracts` as tables."""
+    contents = zip(SPECS, february_extracts().values())
+    return Tables(*(frame(spark, spec.schema, rows) for spec, rows in contents))
+
+
+def february_extracts() -> dict[str, list[tuple]]:
     """A month small enough to work out by hand, with a row on each side of every rule."""
     users = [
         (1, None, None, "a@example.com", "FR", at("2026-02-01")),
@@ -106,8 +125,7 @@ def february(spark: SparkSession) -> Tables:
         ("E10", None, "login", at("2026-02-07")),
         ("E11", 1, "login", None),
     ]
-    contents = zip(SPECS, (users, transactions, events))
-    return Tables(*(frame(spark, spec.schema, rows) for spec, rows in contents))
+    return dict(zip(EXTRACTS, (users, transactions, events)))
 
 
 def awkward_extracts(seed: int = 7) -> dict[str, list[tuple]]:

@@ -49,7 +49,8 @@ def test_measuring_reveals_that_a_result_is_small(spark):
 
 def test_a_successor_frees_only_tables_that_were_stored_here(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "given"))
-    given, state = spark.read.parquet(str(tmp_path / "given")), workspace.materialize(spark.range(3))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    state = workspace.materialize(spark.range(3))
     spent = folder_of(state)
     successor = workspace.supersede(state.union(given), state, given)
     assert not spent.exists()
@@ -60,3 +61,11 @@ def test_the_checkpoint_folder_of_the_session_is_left_alone(spark):
     before = spark.sparkContext.getCheckpointDir()
     workspace.materialize(spark.range(3))
     assert spark.sparkContext.getCheckpointDir() == before
+
+
+def test_a_kept_table_lasts_until_the_enclosing_block_ends(spark):
+    with workspace.temporary_tables(spark):
+        with workspace.temporary_tables(spark) as keep:
+            kept = folder_of(keep(workspace.materialize(spark.range(3))))
+        assert kept.exists()
+    assert not kept.exists()

@@ -59,18 +59,17 @@ def lookup_roles(
     roles: Sequence[str],
     how: JoinType = "left",
     *,
-    skew_like: DataFrame | None = None,
-    spread_by: Sequence[str] = (),
+    skew_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """`lookup` one dimension once per role, on `<role>_<key>`; its columns get the same prefix."""
     key_sets = [[f"{role}_{key}"] for role in roles]
-    if is_small(dimension):
-        hot_keys = [HotKeys({}) for _ in roles]
+    if is_small(dimension) or isinstance(skew_like, HotKeys):
+        hot_keys = [skew_like] * len(roles)
     else:
         hot_keys = HotKeys.of_each(fact if skew_like is None else skew_like, key_sets)
     for role, keys, hot in zip(roles, key_sets, hot_keys):
         in_role = dimension.toDF(*(f"{role}_{name}" for name in dimension.columns))
-        fact = lookup(fact, in_role, keys, how, skew_like=hot, spread_by=spread_by)
+        fact = lookup(fact, in_role, keys, how, skew_like=hot)
     return fact
 
 
@@ -87,12 +86,14 @@ def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return measured(mentioned.join(listed, key, "left_anti"))
 
 
-def matched_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def matched_rows(
+    child: DataFrame, parent: DataFrame, key: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows of `child` whose foreign key occurs in `parent`."""
     if is_small(parent.select(key)):
         return lookup(child, parent.select(key), [key], "left_semi")
     keyed = child.where(F.col(key).isNotNull())
-    return lookup(keyed, missing_keys(child, parent, key), [key], "left_anti")
+    return lookup(keyed, missing_keys(child, parent, key), [key], "left_anti", spread_by=spread_by)
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

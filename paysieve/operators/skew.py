@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.workspace import is_small
+from paysieve.workspace import is_small, new_folder, refresh_files
 
 SALT = "_salt"
 
@@ -21,7 +23,7 @@ _LEAST_SAMPLED_PIECE = 2
 _PIECES_PER_PARTITION = 4
 
 
-@dataclass(frozen=True)
+@dataclass
 class HotKeys:
     """Into how many pieces to cut each hot key, by the key's hash.
 
@@ -45,7 +47,8 @@ class HotKeys:
             return [cls({}) for _ in key_sets]
         hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
         sample = df.sample(fraction=_SAMPLE_FRACTION, seed=1)
-        counts = sample.select(F.posexplode(hashes).alias("set", "key")).groupBy("set", "key").count()
+        sampled_keys = sample.select(F.posexplode(hashes).alias("set", "key"))
+        counts = sampled_keys.groupBy("set", "key").count()
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         even_share = F.sum("count") / (len(key_sets) * partitions * _PIECES_PER_PARTITION)
         piece = counts.agg(F.greatest(even_share, F.lit(_LEAST_SAMPLED_PIECE))).scalar()
@@ -68,18 +71,58 @@ class HotKeys:
         Without them it follows the input partition, which splits even identical rows, but which
         Spark moves no filter across.
         """
-        if not self.pieces:
+        if not self.salt_columns:
             return df
         draw = F.hash(*by) if by else F.spark_partition_id()
         return df.withColumn(SALT, F.pmod(draw, self._piece_count(keys)))
 
     def replicate(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row of a hot key under every one of the key's salts."""
-        if not self.pieces:
+        if not self.salt_columns:
             return df
         return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._piece_count(keys) - 1)))
 
     def _piece_count(self, keys: Sequence[str]) -> Column:
         key = F.xxhash64(*keys)
-        pieces = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
-        return F.when(key.isin(*self.pieces), pieces[key]).otherwise(1)
+        return F.when(key.isin(*self.pieces), self._as_map()[key]).otherwise(1)
+
+    def _as_map(self) -> Column:
+        return F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
+
+
+class LiveHotKeys(HotKeys):
+    """Hot keys for a stream, whose plan is fixed before it is known which keys will be hot.
+
+    The plan takes them from the newest row of a tiny stored table, once in every batch.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__({})
+        self._spark, self._folder = spark, new_folder(spark, "hot-keys")
+        self._revisions = itertools.count()
+        self._store()
+        self._table = spark.read.parquet(self._folder)
+
+    @property
+    def salt_columns(self) -> list[str]:
+        return [SALT]
+
+    def learn(self, df: DataFrame, key_sets: Sequence[Sequence[str]]) -> None:
+        """Between batches, switch to the hot keys of `df` if one needs twice the pieces it has."""
+        found = Counter()
+        for hot in HotKeys.of_each(df, key_sets):
+            found |= hot.pieces
+        if any(pieces >= 2 * self.pieces.get(key, 1) for key, pieces in found.items()):
+            self.pieces = dict(found)
+            self._store()
+            refresh_files(self._table)
+
+    def _store(self) -> None:
+        pieces = self._as_map().cast("map<bigint,int>").alias("pieces")
+        revision = F.lit(next(self._revisions)).alias("revision")
+        row = self._spark.range(1, numPartitions=1).select(revision, pieces)
+        row.write.mode("append").parquet(self._folder)
+
+    def _piece_count(self, keys: Sequence[str]) -> Column:
+        newest = self._table.agg(F.max_by("pieces", "revision")).scalar()
+        return F.coalesce(F.try_element_at(newest, F.xxhash64(*keys)), F.lit(1))

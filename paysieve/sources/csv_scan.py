@@ -1,8 +1,10 @@
 """Reading CSV files by their own headers, in parallel whatever their size.
 
-Spark's reader applies one header to all files, and cannot split a file that may have line breaks
-inside quotes. So a first pass over the lines finds each file's header, and whether it really has
-such breaks. Files that agree in both are then read together.
+There is one grammar, that of Python's `csv` module: a record ends at LF, CRLF or CR outside quotes,
+a quote opens a field only at its start, and only empty lines are skipped.
+
+A first pass finds each file's header and whether it is plain: one well-formed record to a line.
+Spark's own reader gives exactly those records for a plain file, and `csv_records` for any other.
 """
 
 from __future__ import annotations
@@ -14,15 +16,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from paysieve.operators.joins import lookup
-from paysieve.operators.ordered import running_sum
 from paysieve.operators.reshape import empty_table, union_all
 from paysieve.schemas import TEXT, text_struct
-from paysieve.workspace import materialize, measured
+from paysieve.sources.csv_records import CLOSED_TEXT, MalformedCsv, read_records
+from paysieve.workspace import first_bytes
 
 # UTF-8 with a header and doubled quotes. Null is an empty field, and white space is data.
 DIALECT = {
@@ -34,117 +34,79 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\r]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+_FIELD = r'(?:(?:"[^"\x00]*+")++|[^",]*+)'
+_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+# Spark's reader would skip such a line.
+_ONLY_BLANKS = r"\A[\x00-\x20]*+\z"
 
 
 class _Layout(NamedTuple):
     """What files must have in common to be read by one scan."""
 
     header: str
-    line_end: str
-    has_quoted_breaks: bool
-    too_large_for_one_task: bool
+    split_at: str | None  # The line end at which to divide files that are not plain.
 
 
-def scan_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], max_task_bytes: int = 2**30
-) -> DataFrame:
-    """Read a CSV file or folder as text, binding each file's fields by its own header.
+def scan_csv(spark: SparkSession, path: str | list[str], columns: Sequence[str]) -> DataFrame:
+    """Read CSV files or folders as text, binding each file's fields by its own header.
 
     Unknown columns are ignored; absent columns and empty fields are null. Nothing is stripped.
-    A file with line breaks inside quotes goes to one task if it is within `max_task_bytes`.
+    Raises `MalformedCsv` if a file or its header line ends inside quotes.
     """
-    layouts = _find_layouts(spark, path, max_task_bytes)
+    layouts = _find_layouts(spark, path)
     if not layouts:
         return empty_table(spark, text_struct(columns))
     if len(layouts) == 1:
-        layouts = dict.fromkeys(layouts, [path])
+        layouts = dict.fromkeys(layouts, path)
     return union_all(_scan(spark, layout, paths, columns) for layout, paths in layouts.items())
 
 
-def _find_layouts(spark: SparkSession, path: str, max_task_bytes: int) -> dict[_Layout, list[str]]:
-    """Group the non-empty files. This collects one row per file, as Spark's own listing does."""
-    line = F.col("line")
-    is_broken = line.contains('"') & (~line.rlike(_WHOLE_RECORD) | line.rlike(r"\r(?!\z)"))
+def literal_path(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
-    # A set of flags, unlike `bool_or`, makes Spark hash this aggregation and not sort the lines.
-    files = (
-        _lines(spark, [path])
-        .where(_is_filled(line))
-        .groupBy("file", "file_size")
-        .agg(F.min_by(line, "position"), F.array_contains(F.collect_set(is_broken), True))
+
+def _find_layouts(spark: SparkSession, path: str | list[str]) -> dict[_Layout, list[str]]:
+    """Group the non-empty files. This collects one header per file."""
+    line = F.col("value")
+    is_irregular = (line.contains('"') & ~line.rlike(_WELL_FORMED)) | (
+        (line < "!") & line.rlike(_ONLY_BLANKS)
     )
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(line, "_metadata.file_path", position.alias("position"))
+
+    # A set of flags, unlike `bool_or`, makes Spark hash this aggregation and not sort the lines.
+    files = lines.where(line != "").groupBy("file_path")
+    files = files.agg(F.min_by(line, "position"), F.collect_set(is_irregular))
     layouts = defaultdict(list)
-    for url, size, first_line, has_breaks in files.collect():
-        header, carriage_return, more = first_line.partition("\r")
-        line_end = carriage_return if more else f"{carriage_return}\n"
-        layout = _Layout(header, line_end, has_breaks, has_breaks and size > max_task_bytes)
-        layouts[layout].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url)))
+    for url, header, irregular in files.collect():
+        file = unquote(url)
+        if not re.fullmatch(CLOSED_TEXT, header):
+            raise MalformedCsv(f"the header of {file} ends inside quotes")
+        split_at = _line_end(spark, file, header) if any(irregular) else None
+        layouts[_Layout(header, split_at)].append(literal_path(file))
     return layouts
 
 
+def _line_end(spark: SparkSession, file: str, header: str) -> str:
+    """CR if that alone ends the header, or else LF. It decides how work is split, not a record."""
+    ended = header.encode() + b"\r"
+    opening = first_bytes(spark, file, len(ended) + 16)
+    return "\r" if ended in opening and ended + b"\n" not in opening else "\n"
+
+
 def _scan(
-    spark: SparkSession, layout: _Layout, paths: list[str], columns: Sequence[str]
+    spark: SparkSession, layout: _Layout, paths: str | list[str], columns: Sequence[str]
 ) -> DataFrame:
     header = [name.strip() for name in next(csv.reader([layout.header]))]
-    places = {name: place for place, name in enumerate(header) if name in columns}
-    fields = [name if places.get(name) == at else f"_unused_{at}" for at, name in enumerate(header)]
-    absent = {name: F.lit(None).cast(TEXT) for name in columns if name not in places}
-    return _read(spark, layout, paths, text_struct(fields)).withColumns(absent).select(*columns)
-
-
-def _read(spark: SparkSession, layout: _Layout, paths: list[str], schema: StructType) -> DataFrame:
-    if layout.too_large_for_one_task:
-        records = _rejoin_records(_lines(spark, paths))
-        if records is not None:
-            parsed = F.from_csv("record", schema.toDDL(), DIALECT)
-            return records.select(parsed.alias("fields")).select("fields.*")
-    reader = spark.read.schema(schema).options(**DIALECT)
-    if layout.has_quoted_breaks:
-        # Naming the line end keeps the reader from normalizing line breaks inside fields.
-        reader = reader.options(multiLine=True, lineSep=layout.line_end)
-    return reader.csv(paths)
-
-
-def _rejoin_records(lines: DataFrame) -> DataFrame | None:
-    """The text of each data `record`, put together again from lines that were read in parallel.
-
-    A line with an odd number of quotes opens or closes a broken record, so a running count of such
-    lines tells which belong together. Stray quotes in unquoted fields defeat that; the answer is
-    then None, and the file has to be read from start to end.
-    """
-    line, through = F.col("line"), F.col("odd_lines")
-    is_odd = F.regexp_count(line, F.lit('"')) % 2
-    counted = materialize(running_sum(lines, ["file"], ["position"], is_odd, "odd_lines"))
-    starts_inside, ends_inside = (through - is_odd) % 2 == 1, through % 2 == 1
-    completed = F.concat_ws("", F.when(starts_inside, '"'), line, F.when(ends_inside, '"'))
-    if not counted.where(~completed.rlike(_WHOLE_RECORD)).isEmpty():
-        return None
-
-    is_fragment = starts_inside | ends_inside
-    whole = counted.where(~is_fragment & _is_filled(line))
-    headers = measured(whole.groupBy("file").agg(F.min("position").alias("position")))
-    fragments = F.array_sort(F.collect_list(F.struct("position", line)))
-    rejoined = (
-        counted.where(is_fragment)
-        .groupBy("file", F.floor((through - is_odd) / 2).alias("number"))
-        .agg(F.array_join(fragments["line"], "\n").alias("line"))
-    )
-    records = union_all([lookup(whole, headers, ["file", "position"], "left_anti"), rejoined])
-    return records.select(F.regexp_replace(line, r"\r\z", "").alias("record"))
-
-
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each `line` with its `position` in its `file`; a text scan always yields the same order."""
-    offset, number = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    return spark.read.text(paths, lineSep="\n").select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.struct(offset.alias("offset"), number.alias("number")).alias("position"),
-    )
-
-
-def _is_filled(line: Column) -> Column:
-    return ~F.trim(line).isin("", "\r")
+    if layout.split_at:
+        records = read_records(spark, paths, layout.split_at)
+        fields = [F.nullif(F.get("fields", place), F.lit("")) for place in range(len(header))]
+    else:
+        schema = text_struct(f"field_{place}" for place in range(len(header)))
+        records = spark.read.schema(schema).options(**DIALECT).csv(paths)
+        fields = [F.col(name) for name in schema.names]
+    named = dict(zip(header, fields))
+    absent = F.lit(None).cast(TEXT)
+    return records.select(*(named.get(name, absent).alias(name) for name in columns))

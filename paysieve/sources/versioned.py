@@ -32,6 +32,9 @@ INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "uncha
 # The partition column of a table that is divided by day.
 STORED_DAY = "stored_day"
 
+# Older folders are looked into only if there is no snapshot among this many versions.
+_RECENT_VERSIONS = 64
+
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MARKER = re.compile(r"(?P<folder>.*/kind=(?P<kind>\w+)/version=(?P<version>\d+))/_SUCCESS")
 
@@ -63,9 +66,10 @@ class VersionedTable:
         folder = self._write(_CHANGES, version, rows.select(*self.schema.names))
         return self._scan([folder]).select(*self.schema.names)
 
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        """Insert, update or delete one row per key, as its `CHANGE` column says."""
-        self._write(_CHANGES, version, rows.select(*self.schema.names, CHANGE))
+    def upsert(self, version: int, rows: DataFrame) -> DataFrame:
+        """Insert, update or delete one row per key, as `CHANGE` says. Returns a scan of those."""
+        folder = self._write(_CHANGES, version, rows.select(*self.schema.names, CHANGE))
+        return self._scan([folder]).select(*self.schema.names, CHANGE)
 
     def read(
         self,
@@ -85,10 +89,11 @@ class VersionedTable:
         change = F.coalesce(F.when(F.col("version") == version, F.col(CHANGE)), F.lit(UNCHANGED))
         return self._current(version + 1).select(*self.schema.names, change.alias(CHANGE))
 
-    def compact(self) -> None:
-        """Fold the versions into one snapshot, which reads faster. Older folders are left as is."""
-        if len(self._live_folders(None)) > 1:
-            self.replace(self.next_version() - 1, self.read())
+    def compact(self, before: int | None = None, beyond: int = 1) -> None:
+        """Fold the versions into one snapshot if they are more than `beyond`. Old folders stay."""
+        before = self.next_version() if before is None else before
+        if len(self._live_folders(before)) > beyond:
+            self.replace(before - 1, self.read(before))
 
     def _current(
         self, before: int | None, where: Column | None = None, matching: DataFrame | None = None
@@ -128,15 +133,20 @@ class VersionedTable:
 
     def _live_folders(self, before: int | None) -> list[str]:
         """The last snapshot and the changes since, oldest first."""
+        recent = []
+        if before:
+            numbers = ",".join(map(str, range(max(0, before - _RECENT_VERSIONS), before)))
+            recent = self._complete(f"{{{numbers}}}")
+        has_snapshot = any(kind == _SNAPSHOT for _, kind, _ in recent)
         live = []
-        for version, kind, folder in self._complete():
+        for version, kind, folder in recent if has_snapshot else self._complete():
             if before is None or version < before:
                 live = [folder] if kind == _SNAPSHOT else [*live, folder]
         return live
 
-    def _complete(self) -> list[tuple[int, str, str]]:
+    def _complete(self, versions: str = "*") -> list[tuple[int, str, str]]:
         """Complete folders by version; a snapshot follows the changes of the same version."""
-        markers = matching_paths(self.spark, f"{self.path}/kind=*/version=*/_SUCCESS")
+        markers = matching_paths(self.spark, f"{self.path}/kind=*/version={versions}/_SUCCESS")
         found = filter(None, map(_MARKER.fullmatch, markers))
         return sorted((int(match["version"]), match["kind"], match["folder"]) for match in found)
 

@@ -21,15 +21,18 @@ from paysieve.quality.cleaning import clean_app_events, clean_users, usable_even
 from paysieve.schemas import APP_EVENTS, INTEGER, TEXT, TIME, struct_of
 from paysieve.sources.versioned import CHANGE, DELETED, STORED_DAY, UPDATED, days_touched
 from paysieve.streaming.job import Feed, StreamingJob, add_to_totals
-from paysieve.workspace import measured
+from paysieve.workspace import materialize, measured
 
 
 class LoadAppEvents(StreamingJob):
     """Parses event CSV files into a typed table that holds each distinct record once.
 
     Rows without an id or with an unreadable user go to a quarantine, with their original text.
+    Each file is bound by its own header.
     """
 
+    caches_batch = False
+
     def __init__(self, events: Feed, out_dir: str):
         super().__init__(events.spark, out_dir)
         self.feed = events
@@ -37,10 +40,11 @@ class LoadAppEvents(StreamingJob):
         self.quarantine = self._table("quarantine", APP_EVENTS.text_schema.add("fault", TEXT))
 
     def rows(self) -> DataFrame:
-        return check_fields(self.feed.text_stream(), APP_EVENTS)
+        return self.feed.arrivals()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        records, faulty = split_by_fault(batch, APP_EVENTS)
+        text = materialize(self.feed.read_csv(batch))
+        records, faulty = split_by_fault(check_fields(text, APP_EVENTS), APP_EVENTS)
         self.quarantine.append(batch_id, faulty)
         stored = self.events.read(before=batch_id, where=days_touched(records, "event_ts"))
 

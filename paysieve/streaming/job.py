@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from paysieve.operators.reshape import sums, union_all
 from paysieve.schemas import TableSpec
-from paysieve.sources.csv_scan import DIALECT
+from paysieve.sources.csv_scan import literal_path, scan_csv
 from paysieve.sources.versioned import VersionedTable
 from paysieve.workspace import temporary_tables
 
@@ -26,6 +26,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -40,10 +42,15 @@ class Feed:
         """The folder's Parquet files as a stream."""
         return self._reader().schema(self.spec.schema).parquet(self.path)
 
-    def text_stream(self) -> DataFrame:
-        """The folder's CSV files as a stream of text. Any but the declared header fails."""
-        reader = self._reader().options(**DIALECT, multiLine=True, enforceSchema=False)
-        return reader.schema(self.spec.text_schema).csv(self.path)
+    def arrivals(self) -> DataFrame:
+        """The `path` of each file, as a stream. No content is read."""
+        listing = self._reader().format("binaryFile").schema(_FILE_LISTING).load(self.path)
+        return listing.select("path")
+
+    def read_csv(self, arrivals: DataFrame) -> DataFrame:
+        """A batch of `arrivals` as text, read exactly as a delivery's files are."""
+        files = [literal_path(path) for (path,) in arrivals.collect()]
+        return scan_csv(arrivals.sparkSession, files, self.spec.columns)
 
     def so_far(self) -> DataFrame:
         """The Parquet files that have arrived by now, as a table."""
@@ -66,6 +73,9 @@ class StreamingJob(ABC):
     # A job that reads each batch only once can turn this off.
     caches_batch = True
 
+    # A table is compacted as soon as a read would have to merge more versions than this.
+    max_live_versions = 50
+
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out_dir = out_dir
@@ -97,7 +107,7 @@ class StreamingJob(ABC):
         return self.result()
 
     def compact(self) -> None:
-        """Fold each table's versions into one, to keep reads fast. Call it between runs."""
+        """Fold each table's versions into one now, between runs."""
         for table in self._tables:
             table.compact()
 
@@ -109,6 +119,8 @@ class StreamingJob(ABC):
         return table
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        for table in self._tables:
+            table.compact(before=batch_id, beyond=self.max_live_versions)
         if self.caches_batch:
             batch.persist()
         try:

@@ -13,34 +13,53 @@ from pyspark.sql.types import DateType, DecimalType
 
 from paysieve.functions import money
 from paysieve.operators.reshape import union_all
+from paysieve.operators.skew import HotKeys, LiveHotKeys
 from paysieve.quality import cleaning
 from paysieve.schemas import AMOUNT, INTEGER, TEXT, TRANSACTIONS, struct_of
 from paysieve.sources.versioned import CHANGE, UPDATED, days_touched
 from paysieve.streaming.job import Feed, StreamingJob, add_to_totals
+from paysieve.workspace import is_small
 
 
-class CleanTransactions(StreamingJob):
+class _AttemptJob(StreamingJob):
+    """A job over the valid attempts of a feed. An account that turns hot is salted from then on."""
+
+    def __init__(self, transactions: Feed, users: DataFrame, out_dir: str):
+        super().__init__(transactions.spark, out_dir)
+        self.feed, self.users = transactions, users
+        self.hot_accounts = None if is_small(users) else LiveHotKeys(self.spark)
+
+    def _valid(self, attempts: DataFrame) -> DataFrame:
+        self._watch_accounts(self.feed.so_far())
+        hot = self.hot_accounts or HotKeys({})
+        return cleaning.valid_transactions(attempts, self.users, skew_like=hot)
+
+    def _watch_accounts(self, attempts: DataFrame) -> None:
+        if self.hot_accounts:
+            self.hot_accounts.learn(attempts, [[key] for key in TRANSACTIONS.foreign_keys])
+
+
+class CleanTransactions(_AttemptJob):
     """Upserts the best valid row of each transaction id, with its number of `valid_attempts`."""
 
     caches_batch = False
 
     def __init__(self, transactions: Feed, users: DataFrame, out_dir: str):
-        super().__init__(transactions.spark, out_dir)
-        self.feed, self.users = transactions, users
+        super().__init__(transactions, users, out_dir)
         schema = struct_of(**TRANSACTIONS.types, valid_attempts=INTEGER)
         self.clean = self._table("clean_transactions", schema, keys=["transaction_id"])
 
     def rows(self) -> DataFrame:
-        return _best_so_far(_valid_attempts(self.feed, self.users))
+        return _best_so_far(self._valid(self.feed.stream()))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.clean.upsert(batch_id, batch.withColumn(CHANGE, F.lit(UPDATED)))
+        self._watch_accounts(self.clean.upsert(batch_id, batch.withColumn(CHANGE, F.lit(UPDATED))))
 
     def result(self) -> DataFrame:
         return self.clean.read()
 
 
-class DailyVolume(StreamingJob):
+class DailyVolume(_AttemptJob):
     """Keeps the number and volume of payments per day and currency.
 
     Every payment is posted to a journal. When an id gets a better row, its earlier posting is
@@ -48,8 +67,7 @@ class DailyVolume(StreamingJob):
     """
 
     def __init__(self, transactions: Feed, users: DataFrame, out_dir: str):
-        super().__init__(transactions.spark, out_dir)
-        self.feed, self.users = transactions, users
+        super().__init__(transactions, users, out_dir)
         figure = {"day": DateType(), "currency": TEXT, "payment_count": INTEGER}
         posting = struct_of(transaction_id=TEXT, amount=AMOUNT, **figure)
         totals = struct_of(**figure, exact_volume=DecimalType(38, 8), remainder=AMOUNT)
@@ -57,7 +75,7 @@ class DailyVolume(StreamingJob):
         self.daily = self._table("daily_volume", totals)
 
     def rows(self) -> DataFrame:
-        completed = _valid_attempts(self.feed, self.users).where(cleaning.is_completed())
+        completed = self._valid(self.feed.stream().where(cleaning.is_completed()))
         return _best_so_far(completed, F.collect_set(F.to_date("created_at")).alias("days_seen"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,6 +83,7 @@ class DailyVolume(StreamingJob):
         exact, remainder = money.split_amount(F.col("amount") * F.col("payment_count"))
         increments = postings.withColumns({"exact_volume": exact, "remainder": remainder})
         add_to_totals(self.daily, batch_id, increments, ["day", "currency"], "payment_count")
+        self._watch_accounts(batch)
 
     def result(self) -> DataFrame:
         volume = money.join_amount(F.col("exact_volume"), F.col("remainder"))
@@ -89,10 +108,6 @@ class DailyVolume(StreamingJob):
         return union_all([reversals, best.withColumn("payment_count", F.lit(1))])
 
 
-def _valid_attempts(feed: Feed, users: DataFrame) -> DataFrame:
-    return cleaning.valid_transactions(feed.stream(), users, skew_like=feed.so_far())
-
-
 def _best_so_far(valid: DataFrame, *aggregates: Column) -> DataFrame:
     """Per batch, the best row over all batches so far of each id that the batch touches."""
     details = [name for name in TRANSACTIONS.columns if name != "transaction_id"]

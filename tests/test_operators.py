@@ -183,3 +183,9 @@ def test_month_window(spark, month, days, end):
     assert window.days(spark).distinct().count() == days
     edges = spark.range(1).select(window.end, *map(window.contains, (window.start, window.end)))
     assert rows(edges) == [(at(end), True, False)]
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, configure, as_if_large):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    table = spark.range(3_000_000).select((F.col("id") % 300).alias("key"))
+    assert len(HotKeys.of(table, ["key"]).pieces) == 300

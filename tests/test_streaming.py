@@ -7,12 +7,14 @@ batch, resumed by a new instance, and compacted on the way.
 import itertools
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from paysieve.analytics.inputs import CleanData
 from paysieve.plain_sql import with_shared_tables
@@ -199,10 +201,48 @@ def test_a_click_finds_its_first_transfer_in_any_order(events, transactions, tmp
     assert rows(result) == [("e", 1, clicked_at, "sooner", 180)]
 
 
-def test_a_file_with_another_header_stops_the_load(events, tmp_path):
-    Path(events.path, "drifted.csv").write_text(",".join(reversed(APP_EVENTS.columns)) + "\n1\n")
-    with pytest.raises(StreamingQueryException, match="header does not conform"):
-        LoadAppEvents(events, str(tmp_path)).catch_up()
+def test_arriving_files_are_read_by_their_own_headers_and_line_ends(events, tmp_path):
+    Path(events.path, "a [1] 5%.csv").write_bytes(b'page,event_id\r\n"/a\r\nb",e\r\n"/a\nb",e\r\n')
+    Path(events.path, "b.csv").write_bytes(b"event_id,note,page\rf,x,/c\r")
+    loaded = LoadAppEvents(events, str(tmp_path)).catch_up().select("event_id", "page")
+    assert_same_rows(rows(loaded), [("e", "/a\r\nb"), ("e", "/a\nb"), ("f", "/c")])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_running_job_spreads_an_account_that_turns_hot(data, transactions, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    staged, tasks_per_batch = tmp_path / "staged.parquet", []
+
+    class Watched(CleanTransactions):
+        def _valid(self, attempts):
+            joined = super()._valid(attempts)
+            return joined.withColumn("currency", F.spark_partition_id().cast("string"))
+
+    job = Watched(transactions, data.users, str(tmp_path / "job"))
+    query = job.start()
+    try:
+        for batch in range(2):
+            time = at("2026-03-31 23:59")
+            paid = [(f"{batch}-{n}", 1, 1, batch, None, "completed", time) for n in range(8_000)]
+            pq.write_table(arrow_table(paid, TRANSACTIONS.schema), staged, row_group_size=500)
+            staged.rename(Path(transactions.path, f"{batch}.parquet"))
+            query.processAllAvailable()
+            tasks = job.result().where(F.col("amount") == batch).select("currency").distinct()
+            tasks_per_batch.append(tasks.count())
+    finally:
+        query.stop()
+    assert job.result().count() == 16_000
+    assert tasks_per_batch[0] == 1 and tasks_per_batch[1] >= 4
+
+
+def test_a_running_job_compacts_its_tables(data, transactions, tmp_path):
+    for number in range(5):
+        arrive(transactions, number, [(f"t{number % 3}", 1, 1, 1.0, "EUR", None, at("2026-03-09"))])
+    job = CleanTransactions(replace(transactions, files_per_batch=1), data.users, str(tmp_path))
+    job.max_live_versions = 2
+    result = job.catch_up()
+    assert [(row[0], row[-1]) for row in rows(result)] == [("t0", 2), ("t1", 2), ("t2", 1)]
+    assert len({Path(file).parent for file in result.inputFiles()}) <= 3
 
 
 def test_a_job_leaves_the_session_settings_alone(spark, data, transactions, tmp_path):

@@ -1,4 +1,4 @@
-"""The command line: generate a delivery, load one, report on a month, or run a named query."""
+"""The command line: export or load a delivery, report on a month, or run a named query."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +13,19 @@ from paysieve.analytics import queries as analytics_queries
 from paysieve.models import queries as model_queries
 from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.profile import table_sizes
-from paysieve.operators.reshape import stack_labelled
+from paysieve.operators.reshape import as_rows, stack_labelled
 from paysieve.plans import loading, monthly
 from paysieve.plans import queries as plan_queries
+from paysieve.plans.catalog import publish_to_catalog
 from paysieve.quality import queries as quality_queries
-from paysieve.schemas import SPECS
+from paysieve.schemas import SPECS, Tables
 from paysieve.session import build_session
-from paysieve.settings import FaultRates
+from paysieve.sources.csv_files import export_tables
+from paysieve.sources.csv_records import MalformedCsv
+from paysieve.sources.folder import DataFolder
 from paysieve.sources.parquet import replace_table
+from paysieve.sources.store import TableStore
 from paysieve.synthesis import queries as synthesis_queries
-from paysieve.synthesis.scenario import Scenario
-from paysieve.synthesis.tables import TableSizes, generate_delivery
 
 _SHOWN_ROWS = 100
 
@@ -45,17 +46,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.command(build_session(), args).show(_SHOWN_ROWS, truncate=False)
-    except loading.DeliveryRejected as rejection:
+    except (loading.DeliveryRejected, MalformedCsv) as rejection:
         print(rejection, file=sys.stderr)
         return 1
     return 0
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    rates = FaultRates(**{f.name: getattr(args, f"{f.name}_rate") for f in fields(FaultRates)})
-    scenario = Scenario(month=args.month, seed=args.seed, faults=rates)
-    sizes = TableSizes(args.users, args.transactions, args.events)
-    return generate_delivery(spark, args.csv_dir, sizes, scenario)
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    tables = DataFolder(spark, args.data_dir).tables
+    export_tables(tables, args.csv_dir)
+    return table_sizes(tables._asdict())
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -68,6 +68,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stack_labelled("table_name", faults).groupBy("table_name", "fault").count()
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    locations = TableStore(spark, args.tables_dir).locations(*Tables._fields)
+    views = publish_to_catalog(spark, locations, args.database)
+    return spark.range(1).select(as_rows({"view_name": view} for view in views))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return monthly.report_cells(monthly.run_month(spark, args.csv_dir, args.out_dir, args.month))
 
@@ -93,20 +99,15 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser
 
-    generate = command("generate", _generate, "write a made-up, dirty CSV delivery", "csv_dir")
-    generate.add_argument("--month", default=Scenario.month, help="as YYYY-MM")
-    generate.add_argument("--seed", type=int, default=Scenario.seed)
-    for table, rows in TableSizes()._asdict().items():
-        generate.add_argument(f"--{table}", type=int, default=rows, metavar="ROWS")
-    for fault in fields(FaultRates):
-        option = f"--{fault.name.replace('_', '-')}-rate"
-        generate.add_argument(option, type=float, default=fault.default, metavar="SHARE")
+    command("export", _export, "write Parquet extracts as a CSV delivery", "data_dir", "csv_dir")
 
     load = command("load", _load, "load a CSV delivery as typed tables", "csv_dir", "out_dir")
     load.add_argument(
         "--quarantine", action="store_true", help="set faulty rows aside instead of rejecting all"
     )
 
+    command("publish", _publish, "make catalog views of a load", "tables_dir", "database")
+
     report = command("report", _report, "load, audit, clean and measure", "csv_dir", "out_dir")
     report.add_argument("--month", type=MonthWindow.parse, help="as YYYY-MM; inferred by default")
 

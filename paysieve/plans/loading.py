@@ -1,4 +1,4 @@
-"""Loading a delivery of CSV files into typed tables, under the checks of `validation`.
+"""Loading a delivery of CSV files into a `TableStore`, under the checks of `validation`.
 
 `load_delivery` loads all or nothing; `load_table` loads what it can and quarantines the rest.
 Both parse the CSV only once, into a columnar copy. The checks then read just the columns they need,
@@ -7,7 +7,6 @@ and what is loaded is exactly what was checked.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,86 +17,82 @@ from paysieve.plans import validation
 from paysieve.schemas import INTEGER, SPECS, USERS, Tables, TableSpec
 from paysieve.session import run_together
 from paysieve.sources.csv_files import scan_table
-from paysieve.sources.parquet import replace_tables
+from paysieve.sources.parquet import replace_table
+from paysieve.sources.store import TableStore, write_table
 from paysieve.workspace import materialize, temporary_tables
 
+# The number of rows that fail each check, by table and check.
+Faults = dict[tuple[str, str], int]
 
-class DeliveryRejected(ValueError):
-    """A delivery breaks a load constraint. Nothing has been written."""
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """Three parsed tables, and the number of rows that fail each check, by table and check."""
-
-    tables: Tables
-    faults: dict[tuple[str, str], int]
-
-    @property
-    def is_valid(self) -> bool:
-        return not any(self.faults.values())
-
-    def store(self, target_dir: str) -> Tables:
-        """Replace the three stored tables, or raise `DeliveryRejected`."""
-        if not self.is_valid:
-            found = (f"{table}.{check}={n}" for (table, check), n in self.faults.items() if n)
-            raise DeliveryRejected(f"rows break load constraints: {', '.join(found)}")
-        return Tables(**replace_tables(self.tables._asdict(), target_dir))
-
-
-def check_delivery(spark: SparkSession, csv_dir: str) -> Delivery:
-    """Read and validate all three tables of a delivery, without touching any stored table."""
-
-    def stage(spec: TableSpec) -> DataFrame:
-        rows = validation.check_fields(scan_table(spark, csv_dir, spec), spec)
-        return materialize(rows.drop("original"))
 
-    staged = Tables(*run_together(spark, (partial(stage, spec) for spec in SPECS)))
-
-    def count_faults(spec: TableSpec, rows: DataFrame) -> dict[tuple[str, str], int]:
-        checked = validation.check_keys(rows, spec, staged.users)
-        counts = checked.agg(*counts_where(validation.checks_of(checked))).first()
-        return {(spec.name, check): bad_rows for check, bad_rows in counts.asDict().items()}
+class DeliveryRejected(ValueError):
+    """A delivery breaks a load constraint. The stored tables are as they were."""
 
-    faults = run_together(spark, (partial(count_faults, *table) for table in staged.with_specs()))
-    return Delivery(
-        tables=Tables(*(rows.select(*spec.columns) for spec, rows in staged.with_specs())),
-        faults={check: bad_rows for table in faults for check, bad_rows in table.items()},
-    )
+    def __init__(self, faults: Faults):
+        found = (f"{table}.{check}={n}" for (table, check), n in faults.items() if n)
+        super().__init__(f"rows break load constraints: {', '.join(found)}")
+        self.faults = faults
 
 
 def load_delivery(spark: SparkSession, csv_dir: str, target_dir: str) -> Tables:
-    """Replace the three stored tables from a delivery, or raise `DeliveryRejected`."""
-    with temporary_tables(spark):
-        return check_delivery(spark, csv_dir).store(target_dir)
+    """Replace the three stored tables from a delivery, all at once, or raise `DeliveryRejected`."""
+    store = TableStore(spark, target_dir)
+    _write_check_and_publish(csv_dir, store)
+    return store.tables()
 
 
 def load_if_valid(spark: SparkSession, csv_dir: str, target_dir: str) -> DataFrame:
     """Like `load_delivery`, but report each check's count instead of raising."""
-    with temporary_tables(spark):
-        delivery = check_delivery(spark, csv_dir)
-        if delivery.is_valid:
-            delivery.store(target_dir)
+    try:
+        faults = _write_check_and_publish(csv_dir, TableStore(spark, target_dir))
+    except DeliveryRejected as rejection:
+        faults = rejection.faults
     lines = (
         {"table_name": table, "check_name": check, "bad_rows": F.lit(bad_rows).cast(INTEGER)}
-        for (table, check), bad_rows in delivery.faults.items()
+        for (table, check), bad_rows in faults.items()
     )
-    return spark.range(1).select(as_rows(lines), F.lit(delivery.is_valid).alias("loaded"))
+    return spark.range(1).select(as_rows(lines), F.lit(not any(faults.values())).alias("loaded"))
 
 
 def load_table(spark: SparkSession, spec: TableSpec, csv_dir: str, target_dir: str) -> DataFrame:
     """Replace one stored table with a delivery's faultless rows, and quarantine the others.
 
-    Quarantined rows keep their original text, under `<target_dir>/quarantine`. Returns every
-    delivered row, parsed, with its first `fault` or null.
+    Quarantined rows keep their original text, in the stored table `quarantine/<name>`. Returns
+    every delivered row, parsed, with its first `fault` or null.
     """
     users = None
     if spec.foreign_keys:
         users = validation.parse_rows(scan_table(spark, csv_dir, USERS), USERS)
-    with temporary_tables(spark):
+    with temporary_tables(spark), TableStore(spark, target_dir).new_load() as load:
         text = materialize(scan_table(spark, csv_dir, spec))
         checked = validation.check_keys(validation.check_fields(text, spec), spec, users)
         faultless, faulty = validation.split_by_fault(checked, spec)
-        outputs = {spec.name: faultless, f"quarantine/{spec.name}": faulty}
-        loaded, quarantined = replace_tables(outputs, target_dir).values()
+        writes = [
+            partial(write_table, faultless, spec, load),
+            partial(replace_table, faulty, f"{load}/quarantine/{spec.name}"),
+        ]
+        loaded, quarantined = run_together(spark, writes)
     return loaded.unionByName(validation.parse_rows(quarantined, spec), allowMissingColumns=True)
+
+
+def _write_check_and_publish(csv_dir: str, store: TableStore) -> Faults:
+    """The parsed copy is written once, where it will stay, and published if it passes."""
+    spark = store.spark
+    with temporary_tables(spark), store.new_load() as load:
+
+        def write(spec: TableSpec) -> DataFrame:
+            rows = validation.check_fields(scan_table(spark, csv_dir, spec), spec)
+            return write_table(rows.drop("original"), spec, load)
+
+        written = Tables(*run_together(spark, (partial(write, spec) for spec in SPECS)))
+
+        def count_faults(spec: TableSpec, rows: DataFrame) -> Faults:
+            checked = validation.check_keys(rows, spec, written.users)
+            counts = checked.agg(*counts_where(validation.checks_of(checked))).first()
+            return {(spec.name, check): bad_rows for check, bad_rows in counts.asDict().items()}
+
+        by_table = run_together(spark, (partial(count_faults, *t) for t in written.with_specs()))
+        faults = {check: bad_rows for table in by_table for check, bad_rows in table.items()}
+        if any(faults.values()):
+            raise DeliveryRejected(faults)
+        return faults

@@ -14,7 +14,8 @@ from paysieve.operators.reshape import stack_labelled
 from paysieve.plans.loading import load_delivery
 from paysieve.quality import audit, cleaning
 from paysieve.schemas import TEXT, Tables
-from paysieve.sources.parquet import read_tables, register_views, replace_tables
+from paysieve.sources.parquet import register_views, replace_tables
+from paysieve.sources.store import TableStore
 
 CLEAN_VIEW_PREFIX = "clean_"
 
@@ -50,8 +51,9 @@ def run_month(
 
 def open_month(spark: SparkSession, out_dir: str) -> None:
     """Publish the raw and clean tables that `run_month` stored as views, for SQL in any session."""
-    register_views(read_tables(spark, f"{out_dir}/raw"))
-    register_views(read_tables(spark, f"{out_dir}/clean"), CLEAN_VIEW_PREFIX)
+    register_views(TableStore(spark, f"{out_dir}/raw").tables())
+    clean = (spark.read.parquet(f"{out_dir}/clean/{name}") for name in Tables._fields)
+    register_views(Tables(*clean), CLEAN_VIEW_PREFIX)
 
 
 def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:

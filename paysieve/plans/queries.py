@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paysieve.operators.profile import daily_distinct
 from paysieve.operators.reshape import stack_labelled
 from paysieve.plans import late_data, monthly, validation
+from paysieve.plans.catalog import publish_to_catalog
 from paysieve.quality.cleaning import clean_transactions
 from paysieve.schemas import APP_EVENTS, SPECS, TRANSACTIONS, USERS, TableSpec
 from paysieve.session import run_together
@@ -69,9 +70,17 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.foreign_key_violations(_parsed(data, TRANSACTIONS), _parsed(data, USERS))
 
 
-def publish_clean_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three clean views for SQL; returns their raw and clean row counts."""
-    return monthly.publish_clean_views(DataFolder(spark, data_dir).tables)
+def publish_clean_views(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Publish the three clean views for SQL; returns their raw and clean row counts.
+
+    With a `database`, they are also published in the catalog, for other sessions.
+    """
+    data = DataFolder(spark, data_dir)
+    if database:
+        publish_to_catalog(spark, data.locations, database)
+    return monthly.publish_clean_views(data.tables)
 
 
 def merge_late_transactions(

@@ -42,9 +42,17 @@ class DataFolder:
     def tables(self) -> Tables:
         return Tables(self.users, self.transactions, self.app_events)
 
+    @property
+    def locations(self) -> list[str]:
+        """Where the three `tables` are stored."""
+        return [self._location(name) for name in ("app_users", "p2p_transactions", "app_events")]
+
     def unchecked(self, spec: TableSpec) -> DataFrame:
         """The records of a delivered CSV file before any check, every field as text."""
         return self._read(f"{spec.name}_csv", spec.text_schema)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._location(name))
+
+    def _location(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.schemas import SPECS, Tables, TableSpec
@@ -15,9 +15,12 @@ from paysieve.session import run_together
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `df` in place of any earlier table at `path`, and return a scan of what was stored."""
     # Under a session-wide dynamic mode, partitions that `df` lacks would outlive the replacement.
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return _overwrite(df, path, partition_by, "static")
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Store `df` in place of just the partitions that it has rows for; returns the whole table."""
+    return _overwrite(df, path, partition_by, "dynamic")
 
 
 def replace_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -27,11 +30,6 @@ def replace_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Da
     return dict(zip(frames, run_together(spark, writes)))
 
 
-def read_tables(spark: SparkSession, folder: str) -> Tables:
-    """The three tables that an earlier job stored under `folder`."""
-    return Tables(*(spark.read.schema(s.schema).parquet(f"{folder}/{s.name}") for s in SPECS))
-
-
 def write_by_day(df: DataFrame, spec: TableSpec, path: str) -> DataFrame:
     """Store a table in one folder per `day`, sorted so that file statistics act as an index.
 
@@ -54,3 +52,9 @@ def register_views(tables: Tables, prefix: str = "") -> list[str]:
     for name, df in zip(names, tables):
         df.createOrReplaceTempView(name)
     return names
+
+
+def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

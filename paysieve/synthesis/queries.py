@@ -25,22 +25,6 @@ def synthesize_table(spark: SparkSession, data_dir: str, scenario: Scenario = DE
     return tables.make_people(spark, DataFolder(spark, data_dir).users.count(), scenario)
 
 
-def synthesize_transactions(
-    spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT
-) -> DataFrame:
-    """Made-up dirty transfers between the real users, as many as there are real ones."""
-    data = DataFolder(spark, data_dir)
-    return tables.make_transactions(data.users, data.transactions.count(), scenario)
-
-
-def synthesize_app_events(
-    spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT
-) -> DataFrame:
-    """Made-up dirty events of the real users, as many as there are real ones."""
-    data = DataFolder(spark, data_dir)
-    return tables.make_app_events(data.users, data.app_events.count(), scenario)
-
-
 def draw_category(spark: SparkSession, data_dir: str, scenario: Scenario = DEFAULT) -> DataFrame:
     """A weighted country and a uniform device for each event, and a button for each click."""
     draws = scenario.draws("event_id")

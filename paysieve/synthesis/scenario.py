@@ -26,10 +26,6 @@ ADOPTION_RATES = {"FR": 0.75, "CH": 0.08}
 SENDER_WEIGHTS = {"FR": 3.0, "CH": 0.4}
 AMOUNT_MULTIPLIERS = {"FR": 1.1, "CH": 8.0}
 
-# The shares of transfers by currency and by status.
-CURRENCY_WEIGHTS = {"BTC": 0.85, "EUR": 0.10, "USD": 0.05}
-STATUS_WEIGHTS = {"completed": 0.90, "pending": 0.07, "failed": 0.03}
-
 
 @dataclass(frozen=True)
 class Scenario:
@@ -45,8 +41,6 @@ class Scenario:
     sender_weights: Mapping[str, float] = field(default_factory=SENDER_WEIGHTS.copy)
     same_country_chance: float = 0.65
     amount_multipliers: Mapping[str, float] = field(default_factory=AMOUNT_MULTIPLIERS.copy)
-    currency_weights: Mapping[str, float] = field(default_factory=CURRENCY_WEIGHTS.copy)
-    status_weights: Mapping[str, float] = field(default_factory=STATUS_WEIGHTS.copy)
     # Base amounts lie between these powers of ten.
     amount_exponents: tuple[float, float] = (0.3, 2.2)
     # How much more frequent, and how much larger, transfers are on the last day than on the first.

@@ -1,38 +1,17 @@
-"""Made-up users, transactions and events of any size, for load tests and demonstrations.
-
-Each table is `spark.range` plus column draws. Rows that name users find them by equi-join.
-"""
+"""Draws that follow a `Scenario`: people, adopters, senders, times and amounts."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.categories import lookup_with_default
 from paysieve.functions.draws import Draws
 from paysieve.operators.calendar import MonthWindow
-from paysieve.operators.sampling import flag_by_stratum, pair_within_group, sample_weighted
-from paysieve.quality.audit import reconcile_anomalies
+from paysieve.operators.sampling import flag_by_stratum, sample_weighted
 from paysieve.quality.flags import with_signups
-from paysieve.schemas import APP_EVENTS, EVENT_TYPES, TRANSACTIONS, USERS, Tables
-from paysieve.sources.csv_files import export_tables
-from paysieve.synthesis import faults, words
-from paysieve.synthesis.faults import apply_faults
+from paysieve.synthesis import words
 from paysieve.synthesis.scenario import Scenario
-from paysieve.workspace import materialize
-
-# Identifies a made-up row even after its id has been duplicated.
-ROW = "row_index"
-
-
-class TableSizes(NamedTuple):
-    """How many rows to make of each table."""
-
-    users: int = 1_000
-    transactions: int = 5_000
-    events: int = 10_000
 
 
 def make_people(spark: SparkSession, count: int, scenario: Scenario) -> DataFrame:
@@ -101,93 +80,3 @@ def amount_multiplier(time: Column, country: Column, scenario: Scenario) -> Colu
 def draw_amount(draws: Draws, multiplier: Column, scenario: Scenario) -> Column:
     """A log-uniform base amount times `multiplier`, rounded to two decimals."""
     return F.bround(draws.log_uniform("amount", *scenario.amount_exponents) * multiplier, 2)
-
-
-def make_users(spark: SparkSession, count: int, scenario: Scenario) -> DataFrame:
-    """Users who signed up during the month; a few lack an email or the signup time."""
-    draws, window, rates = scenario.draws("user_id"), scenario.window, scenario.faults
-    users = make_people(spark, count, scenario).withColumns(
-        {
-            "country": draws.weighted("country", scenario.country_weights),
-            "signup_at": draws.time_between("signup", window.start, window.end),
-        }
-    )
-    for column, rate in (("email", rates.missing_email), ("signup_at", rates.missing_signup)):
-        users = apply_faults(faults.inject_nulls(users, draws, column, rate, exact=False))
-    return users.select(*USERS.columns)
-
-
-def make_transactions(users: DataFrame, count: int, scenario: Scenario) -> DataFrame:
-    """Transfers from adopters among `users`; some backdated, without amount or with a reused id."""
-    draws, window, rates = scenario.draws(ROW), scenario.window, scenario.faults
-    planned = materialize(_planned_transfers(users, count, scenario))
-    rows = materialize(apply_faults(redraw_before_signup(planned, draws, users, window)))
-    rows = apply_faults(faults.inject_nulls(rows, draws, "amount", rates.missing_amount))
-    backdated = faults.inject_backdated(rows, draws, users, window.start, rates.before_signup)
-    rows = materialize(apply_faults(backdated)).withColumns(
-        {
-            "transaction_id": draws.uuid("transaction"),
-            "currency": draws.weighted("currency", scenario.currency_weights),
-            "status": draws.weighted("status", scenario.status_weights),
-        }
-    )
-    retried = faults.inject_duplicate_keys(rows, draws, ROW, "transaction_id", rates.duplicate_id)
-    return apply_faults(retried).select(*TRANSACTIONS.columns)
-
-
-def make_app_events(users: DataFrame, count: int, scenario: Scenario) -> DataFrame:
-    """Events of any of `users`; some of unknown users, without a type or outside the month."""
-    draws, window = scenario.draws(ROW), scenario.window
-    event_type = draws.choice("event_type", EVENT_TYPES)
-    is_click = event_type == "button_click"
-    blank = users.sparkSession.range(count).toDF(ROW)
-    visits = sample_weighted(blank, draws, "visitor", users.select("user_id"), "user_id")
-    events = materialize(visits).withColumns(
-        {
-            "event_id": draws.uuid("event"),
-            "event_type": event_type,
-            "event_ts": draws.time_between("event_ts", window.start, window.end),
-            "session_id": draws.uuid("session"),
-            "page": draws.choice("page", words.PAGES),
-            "button_id": F.when(is_click, draws.choice("button", words.BUTTONS)),
-            "device": draws.choice("device", words.DEVICES),
-            "os": draws.choice("os", words.SYSTEMS),
-            "ip": draws.ip_address("event_ip"),
-        }
-    )
-    spoiled = faults.spoil_events(events, draws, users, window, scenario.faults)
-    return spoiled.select(*APP_EVENTS.columns)
-
-
-def generate_delivery(
-    spark: SparkSession, csv_dir: str, sizes: TableSizes, scenario: Scenario
-) -> DataFrame:
-    """Write a whole dirty month as CSV; returns its intended and observed anomaly counts."""
-    users = materialize(make_users(spark, sizes.users, scenario))
-    month = Tables(
-        users,
-        materialize(make_transactions(users, sizes.transactions, scenario)),
-        make_app_events(users, sizes.events, scenario),
-    )
-    export_tables(month, csv_dir)
-    return reconcile_anomalies(month, scenario.window, scenario.faults)
-
-
-def _planned_transfers(users: DataFrame, count: int, scenario: Scenario) -> DataFrame:
-    """Parties, amounts and times, drawn without regard to when the parties signed up."""
-    draws, window = scenario.draws(ROW), scenario.window
-    blank = users.sparkSession.range(count).toDF(ROW)
-    adopters = flag_adopters(users, scenario).where("flagged")
-    senders = materialize(draw_senders(blank, draws, adopters, scenario).drop("country"))
-    pairs = pair_within_group(
-        senders, draws, users, "user_id", "country", scenario.same_country_chance
-    )
-    time = draws.trending_time("created_at", window.start, window.day_count, scenario.count_trend)
-    multiplier = amount_multiplier(F.col("created_at"), F.col("country"), scenario)
-    return pairs.withColumn("created_at", time).select(
-        ROW,
-        F.col("user_id").alias("sender_user_id"),
-        F.col("partner_user_id").alias("receiver_user_id"),
-        draw_amount(draws, multiplier, scenario).alias("amount"),
-        "created_at",
-    )

@@ -9,7 +9,4 @@ LAST_NAMES = (
     "Kelbrook Lanterre Morvane Neldry Ostwin Parvell Quillon Rostane Selwick Tarnell"
 ).split()
 
-PAGES = ("/start", "/balance", "/pay/new", "/pay/ask", "/history", "/account", "/faq")
-BUTTONS = ("pay_submit", "pay_abort", "ask_submit", "top_up", "link_card", "refresh", "open_menu")
 DEVICES = ("android", "ios", "web")
-SYSTEMS = ("Droidal 9", "Droidal 8", "Pomos 21", "Pomos 20", "Panes 12", "Orchard 7", "Tuxel 31")

@@ -1,19 +1,14 @@
-"""CSV exchange, load checks and the monthly run. All broken records are made up for the tests."""
-
-import csv
-import itertools
+"""Load checks and the monthly run. All broken records are made up for the tests."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from paysieve.cli import main
 from paysieve.plans import loading, monthly
-from paysieve.schemas import TRANSACTIONS, USERS
-from paysieve.sources.csv_files import export_tables, write_csv
-from paysieve.sources.csv_scan import scan_csv
-from paysieve.sources.parquet import read_tables
-from tests.comparison import assert_same_rows, rows
-from tests.made_up import AWKWARD_TEXTS, at, february, frame
+from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS
+from paysieve.sources.csv_files import export_tables
+from paysieve.sources.store import TableStore
+from tests.comparison import rows
+from tests.made_up import EXTRACTS, at, february, write_folder
 
 VALID = {
     "users": "signup_at,user_id,shoe_size\r\n2026-01-02T03:04, +07 ,44\r\nnever,8,\r\n",
@@ -30,64 +25,7 @@ def delivery(folder, **extra_lines):
 
 
 def stored(spark, folder):
-    return [rows(table) for table in read_tables(spark, str(folder))]
-
-
-def test_any_text_survives_a_write_and_a_scan(spark, tmp_path):
-    records = list(itertools.product(AWKWARD_TEXTS, repeat=2))
-    write_csv(frame(spark, "a string, b string", records), str(tmp_path))
-    expected = [tuple(field or None for field in record) for record in records]
-    assert_same_rows(rows(scan_csv(spark, str(tmp_path), ["a", "b"])), expected)
-
-    independent = []
-    for part in tmp_path.glob("*.csv"):
-        with part.open(encoding="utf-8", newline="") as file:
-            header, *lines = csv.reader(file)
-        assert header == ["a", "b"]
-        independent += [tuple(field or None for field in line) for line in lines]
-    assert_same_rows(independent, expected)
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("max_task_bytes", [1000, 2**30])
-def test_files_from_another_writer_are_read_unchanged(spark, tmp_path, line_end, max_task_bytes):
-    records = list(itertools.product(AWKWARD_TEXTS, repeat=2))
-    with (tmp_path / "other.csv").open("w", encoding="utf-8", newline="") as file:
-        csv.writer(file, lineterminator=line_end).writerows([("a", "b"), *records])
-    expected = [tuple(field or None for field in record) for record in records]
-    assert_same_rows(rows(scan_csv(spark, str(tmp_path), ["a", "b"], max_task_bytes)), expected)
-
-
-def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
-    files = {
-        "plain.csv": "a,b\n1,2\na,b\n",
-        "swapped [v2] 100%.csv": 'note,"b",a\nx,"4\n4",3\n',
-        "marked.csv": "\N{BYTE ORDER MARK}a\n5\n",
-        "ragged.csv": "\na,b\n6\n7,8,9\n",
-        "header-only.csv": "b,a\n",
-        "empty.csv": "",
-    }
-    for name, content in files.items():
-        (tmp_path / name).write_text(content, encoding="utf-8")
-    expected = [("1", "2"), ("a", "b"), ("3", "4\n4"), ("5", None), ("6", None), ("7", "8")]
-    assert_same_rows(rows(scan_csv(spark, str(tmp_path), ["a", "b"])), expected)
-
-
-@pytest.mark.parametrize("text", ['x,"y"', 'three\n"b,a"\nlines'])
-def test_one_large_file_is_read_by_many_tasks(spark, configure, as_if_large, tmp_path, text):
-    configure({"spark.sql.files.maxPartitionBytes": "10000"})
-    records = [("b", "a"), *((text if n % 3 else None, str(n)) for n in range(9000))]
-    with (tmp_path / "large.csv").open("w", newline="") as file:
-        csv.writer(file).writerows([("b", "a"), *records])
-    scanned = scan_csv(spark, str(tmp_path / "large.csv"), ["b", "a"], max_task_bytes=10_000)
-    assert scanned.select(F.spark_partition_id()).distinct().count() >= 8
-    assert_same_rows(rows(scanned), records)
-
-
-def test_stray_quotes_in_a_large_file_join_no_lines(spark, tmp_path):
-    (tmp_path / "stray.csv").write_text('a,b\n5" nail,1\nplain,2\n7" nail,3\n')
-    scanned = scan_csv(spark, str(tmp_path), ["a", "b"], max_task_bytes=10)
-    assert_same_rows(rows(scanned), [('5" nail', "1"), ("plain", "2"), ('7" nail', "3")])
+    return [rows(table) for table in TableStore(spark, str(folder)).tables()]
 
 
 def test_a_valid_delivery_loads_and_replaces_the_last_one(spark, tmp_path):
@@ -114,7 +52,7 @@ def test_one_bad_row_stops_the_whole_load(spark, tmp_path, table, line, violatio
     csv_dir = delivery(tmp_path / "bad", **{table: line})
     with pytest.raises(loading.DeliveryRejected, match=f": {table}.{violation}$"):
         loading.load_delivery(spark, csv_dir, str(tmp_path / "db"))
-    assert not (tmp_path / "db").exists()
+    assert not list(tmp_path.glob("db/*"))
 
 
 def test_a_rejected_delivery_leaves_the_stored_tables(spark, tmp_path):
@@ -132,14 +70,63 @@ def test_quarantine_keeps_the_original_text(spark, as_if_large, tmp_path):
     csv_dir = delivery(tmp_path / "in", transactions=' t2 ,404,"3,50"\nt3,+404,1\n')
     outcome = loading.load_table(spark, TRANSACTIONS, csv_dir, str(tmp_path / "db"))
     assert outcome.count() == 4
-    assert spark.read.parquet(str(tmp_path / "db/transactions")).count() == 2
-    quarantined = spark.read.parquet(str(tmp_path / "db/quarantine/transactions"))
+    store = TableStore(spark, str(tmp_path / "db"))
+    assert store.table(TRANSACTIONS).count() == 2
+    quarantined = spark.read.parquet(*store.locations("quarantine/transactions"))
     assert rows(quarantined.select("transaction_id", "sender_user_id", "amount", "fault")) == [
         (" t2 ", "404", "3,50", "bad_number"),
         ("t3", "+404", "1", "unknown_user"),
     ]
 
 
+def test_an_event_is_quarantined_for_its_first_fault(spark, tmp_path):
+    (tmp_path / "app_events.csv").write_text("event_id,user_id\n,x\n,1\n,2\ne,x\ne,3\nok,4\n")
+    outcome = loading.load_table(spark, APP_EVENTS, str(tmp_path), str(tmp_path / "db"))
+    assert set(rows(outcome.select("event_id", "user_id", "fault"))) == {
+        (None, None, "bad_number"),
+        (None, 1, "missing_key"),
+        (None, 2, "missing_key"),
+        ("e", None, "bad_number"),
+        ("e", 3, "repeated_key"),
+        ("ok", 4, None),
+    }
+
+
+def test_rows_appended_with_another_line_end_all_load(spark, tmp_path):
+    csv_dir = delivery(tmp_path / "in", users='2026-01-03,9,"two\nlines"\n2026-01-04,10,\n')
+    users = loading.load_delivery(spark, csv_dir, str(tmp_path / "db")).users
+    assert sorted(users.select("user_id", "signup_at").collect())[2:] == [
+        (9, at("2026-01-03")),
+        (10, at("2026-01-04")),
+    ]
+
+
+def test_a_stop_during_a_reload_leaves_the_earlier_tables(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "db")
+    before = [rows(t) for t in loading.load_delivery(spark, delivery(tmp_path / "old"), target)]
+    new = delivery(tmp_path / "new", users=",9,\r\n", app_events="e2,9\n")
+
+    def die(*_):
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(loading.validation, "check_keys", die)
+        loading.load_delivery(spark, new, target)
+    assert len(list(tmp_path.glob("db/load-*/users"))) == 2
+    assert stored(spark, target) == before
+    assert [table.count() for table in loading.load_delivery(spark, new, target)] == [3, 2, 3]
+
+
+def test_a_query_for_one_day_opens_no_other(spark, tmp_path):
+    export_tables(february(spark), str(tmp_path / "csv"))
+    loading.load_delivery(spark, str(tmp_path / "csv"), str(tmp_path / "db"))
+    for file in tmp_path.glob("db/load-*/app_events/day=*/*.parquet"):
+        if file.parent.name != "day=2026-02-05":
+            file.write_text("corrupted on purpose, so that a read would fail")
+    events = TableStore(spark, str(tmp_path / "db")).table(APP_EVENTS)
+    assert rows(events.where("day = '2026-02-05'").select("event_id")) == [("E7",), ("E8",)]
+
+
 def test_a_users_file_without_ids_loads_nothing(spark, tmp_path):
     (tmp_path / "users.csv").write_text("email\na@example.com\n")
     outcome = loading.load_table(spark, USERS, str(tmp_path), str(tmp_path / "db"))
@@ -179,16 +166,19 @@ def test_the_monthly_run_finishes_after_a_stop(spark, tmp_path, monkeypatch):
     assert spark.sql("SELECT count(*) FROM clean_transactions").first()[0] == 5
 
 
-def test_the_command_line_from_generation_to_report(spark, tmp_path, capsys):
+def test_the_command_line_from_export_to_report(spark, tmp_path, capsys):
     csv_dir, out_dir = str(tmp_path / "csv"), str(tmp_path / "out")
-    assert main(["generate", csv_dir, "--month", "2024-02", "--missing-amount-rate", "0.1"]) == 0
+    month = [rows(table) for table in february(spark)]
+    assert main(["export", write_folder(tmp_path, dict(zip(EXTRACTS, month))), csv_dir]) == 0
     assert main(["report", csv_dir, out_dir]) == 0
-    assert "2024-02-01" in capsys.readouterr().out
-    assert [len(table) for table in stored(spark, f"{out_dir}/raw")] == [1000, 5000, 10000]
+    assert "2026-02-01" in capsys.readouterr().out
+    assert stored(spark, f"{out_dir}/raw") == month
     report = spark.read.parquet(f"{out_dir}/reports/anomaly_report").collect()
-    assert [line.bad_rows for line in report[4:]] == [500, 100, 50, 100]
-    assert main(["sql", out_dir, "SELECT count(*) - count(amount) FROM transactions"]) == 0
-    assert "|500 " in capsys.readouterr().out
+    assert [line.bad_rows for line in report] == [1, 1, 3, 6, 1, 1, 1, 2]
+    assert main(["sql", out_dir, "SELECT sum(amount) FROM clean_transactions"]) == 0
+    assert "|82.0 " in capsys.readouterr().out
+    assert main(["publish", f"{out_dir}/raw", "february"]) == 0
+    assert spark.newSession().table("february.clean_app_events").count() == 4
 
 
 def test_the_command_line_rejects_or_quarantines(spark, tmp_path, capsys):

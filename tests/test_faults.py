@@ -7,11 +7,9 @@ import pytest
 from paysieve.analytics.inputs import CleanData
 from paysieve.functions.draws import Draws
 from paysieve.functions.times import time_literal
-from paysieve.quality import audit, cleaning
-from paysieve.schemas import Tables
+from paysieve.quality import cleaning
 from paysieve.settings import FaultRates
-from paysieve.synthesis import drill, faults, queries, tables
-from paysieve.synthesis.scenario import Scenario
+from paysieve.synthesis import drill, faults, queries
 from tests.comparison import rows
 from tests.made_up import at, february
 
@@ -96,21 +94,3 @@ def test_the_audit_finds_every_planted_fault(spark, request, folder):
 def test_the_drill_holds_when_faults_pile_up_in_few_rows(spark, tmp_path):
     found = drill.inject_then_audit(february(spark), str(tmp_path), FaultRates(*[0.8] * 8))
     assert [line[1:] for line in found.collect()] == [(5, 4, 0, 4)] * 3 + [(4, 3, 0, 3)] * 3
-
-
-def test_a_made_up_month_has_the_planned_faults_and_signals(spark):
-    plan = Scenario(faults=FaultRates(missing_signup=0))
-    users = tables.make_users(spark, 3000, plan)
-    transactions = tables.make_transactions(users, 20_000, plan)
-    month = Tables(users, transactions, tables.make_app_events(users, 4000, plan))
-    counters = audit.anomaly_profile(month, plan.window).first()
-    assert counters.transactions_before_signup_or_unknown_signup == 400
-    assert counters.transactions_missing_amount == 200
-    assert 190 <= counters.transactions_duplicate_extra_rows <= 200
-    assert counters[-3:] == (20, 40, 40)
-
-    paid = cleaning.payments(month.transactions, users, ["country"]).collect()
-    assert all(START <= row.created_at < END for row in paid)
-    assert all(row.sender_user_id != row.receiver_user_id for row in paid)
-    assert sum(row.sender_country == "FR" for row in paid) > 0.8 * len(paid)
-    assert sum(row.sender_country == row.receiver_country for row in paid) > 0.65 * len(paid)

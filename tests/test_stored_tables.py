@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from paysieve.plans import late_data, monthly, queries
-from paysieve.quality import accounting
+from paysieve.quality import accounting, cleaning
 from paysieve.schemas import INTEGER, TEXT, TIME, TRANSACTIONS, struct_of
 from paysieve.sources.folder import DataFolder
 from paysieve.sources.parquet import write_by_day
@@ -114,3 +114,11 @@ def test_publishing_again_replaces_the_views(spark, awkward_dir):
         ("clean_users", 4, 3),
     ]
     assert spark.sql("SELECT sum(amount) FROM clean_transactions").first()[0] == 82
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_another_session_gets_the_clean_rows_from_the_catalog(spark, request, folder):
+    data = DataFolder(spark, request.getfixturevalue(folder))
+    queries.publish_clean_views(spark, data.path, database="payments")
+    for spec, clean in cleaning.clean_tables(data.tables).with_specs():
+        assert rows(spark.newSession().table(f"payments.clean_{spec.name}")) == rows(clean)

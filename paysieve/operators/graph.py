@@ -1,7 +1,8 @@
 """Graph algorithms over a table of edges with integer `src` and `dst` columns.
 
 Every step is a join and an aggregation. A hub's outgoing edges are salted, and its incoming
-messages combine before the shuffle. State is stored every few steps to keep lineage short.
+messages combine before the shuffle. State is stored every few steps to keep lineage short, and
+freed once its successor is stored. Each algorithm leaves only its result behind.
 """
 
 from __future__ import annotations
@@ -19,7 +20,14 @@ from paysieve.operators.joins import lookup
 from paysieve.operators.keys import keep_best
 from paysieve.operators.reshape import as_rows, union_all
 from paysieve.operators.skew import HotKeys
-from paysieve.workspace import is_small, materialize, measured, release, supersede
+from paysieve.workspace import (
+    is_small,
+    leaves_only_its_result,
+    materialize,
+    measured,
+    release,
+    supersede,
+)
 
 # Sends each `node`'s row along the node's links; in the result, `node` is the receiver.
 _Send = Callable[[DataFrame], DataFrame]
@@ -34,6 +42,7 @@ _SHARE_RELABELLED_PER_STEP = 0.75
 _FADE_PER_BLOCK = 0.3
 
 
+@leaves_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with its `component`, named by the lowest node in it, and that one's `size`.
 
@@ -57,6 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(roots, measured(names), ["label"]).drop("label")
 
 
+@leaves_only_its_result
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each `node`'s PageRank `score`, within a relative `tolerance`. Repeated edges weigh more.
 
@@ -79,13 +89,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     score, first, change = F.col("score"), F.col("first"), F.col("score") - F.col("before")
     inflow = F.coalesce(F.sum(score * F.col("share")), F.lit(0.0))
     state = _nodes(counts).withColumns({"score": F.lit(0.0), "first": F.lit(None).cast("double")})
+    stored = state
     with _messenger(links) as send:
         for block in itertools.count(1):
             scores = state.select("node", "score")
             for _ in range(steps):
                 scores = send(scores).groupBy("node").agg((1 + damping * inflow).alias("score"))
             compared = scores.join(state.select("node", score.alias("before"), first), "node")
-            state = materialize(compared.withColumn("first", F.coalesce(first, score)))
+            compared = compared.withColumn("first", F.coalesce(first, score))
+            state = stored = supersede(compared, stored)
             if state.where(F.abs(change) > first * tolerance / 2).isEmpty():
                 return state.select("node", (score / _total(state, "score")).alias("score"))
             if block % 2 == 0:
@@ -93,6 +105,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
                 state = state.withColumn("score", score + change * fade / (1 - fade))
 
 
+@leaves_only_its_result
 def earliest_arrival(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node`'s first `arrival` from the source nodes, along edges in order of their `time`.
 
@@ -110,36 +123,47 @@ def earliest_arrival(edges: DataFrame, sources: DataFrame) -> DataFrame:
     in_time = F.col("arrival").isNull() | (F.col("arrival") <= F.col("time"))
     no_time = F.lit(None).cast(timed.schema["time"].dataType)
     state = sources.distinct().withColumns({"arrival": no_time, "improved": F.lit(True)})
-    with _messenger(_with_self_links(links, timed)) as send:
+    routes = _with_self_links(links, timed).withColumn("onward", F.col("src") != F.col("dst"))
+
+    # Every node keeps its state over its self-link, but only an improved one joins its edges.
+    onward = F.explode(F.array_distinct(F.array(F.lit(False), "improved")))
+    with _messenger(routes, ["onward"]) as send:
         for stores in itertools.count():
-            leaps = []
+            stored, leaps = state, []
             if stores >= _STORES_BEFORE_SHORTCUTS:
-                shortcuts = materialize(_twice_as_far(shortcuts))
+                shortcuts = supersede(_twice_as_far(shortcuts), shortcuts)
                 leaps = [_along(shortcuts, state).where(in_time)]
             for _ in range(_STEPS_PER_STORE):
-                hops = send(state).where(_is_self_link() | (F.col("improved") & in_time))
+                hops = send(state.withColumn("onward", onward)).where(_is_self_link() | in_time)
                 state, leaps = _earliest_offer(union_all([hops, *leaps])), []
-            state = materialize(state)
+            state = supersede(state, stored)
             if state.where("improved").isEmpty():
                 return state.select("node", "arrival").dropna()
 
 
+@leaves_only_its_result
 def communities(edges: DataFrame, merge_share: float = 0.1, merges: int = 2) -> DataFrame:
     """Each `node` with the `label` of its community. Edges run both ways, with integer `weight`.
 
-    Nodes repeatedly adopt the label with the most weight on their incoming edges. That alone
-    leaves communities in tight fragments. So in between, `merges` times, a community joins a
-    larger one that supplies `merge_share` more of its weight than chance would.
+    Nodes adopt the label with the most weight on their incoming edges, until none would move. That
+    alone leaves communities in tight fragments. So `merges` times, a community joins a larger one
+    that supplies `merge_share` more of its weight than chance would, and the nodes settle again.
+    They do settle if an edge weighs the same both ways, apart from a factor for its sender.
     """
     weighted = materialize(without_loops(edges))
-    labels = _nodes(weighted).withColumn("label", F.col("node"))
+    labels = stored = _nodes(weighted).withColumn("label", F.col("node"))
+    seeds = itertools.count()
     with _messenger(_with_self_links(weighted, weighted)) as send:
         for phase in range(merges + 1):
             if phase:
                 labels = _relabel(labels, _fragment_moves(weighted, labels, merge_share))
-            for step in range(_STEPS_PER_STORE):
-                labels = _adopt_heaviest_label(send(labels), seed=phase * _STEPS_PER_STORE + step)
-            labels = materialize(labels)
+            settled = False
+            while not settled:
+                for seed in itertools.islice(seeds, _STEPS_PER_STORE):
+                    state = _adopt_heaviest_label(send(labels), seed)
+                    labels = state.drop("restless")
+                stored = supersede(state, stored)
+                labels, settled = stored.drop("restless"), stored.where("restless").isEmpty()
     return labels
 
 
@@ -184,7 +208,7 @@ def _twice_as_far(shortcuts: DataFrame) -> DataFrame:
 
 
 def _adopt_heaviest_label(messages: DataFrame, seed: int) -> DataFrame:
-    """Ties go to a node's own label, and then to the lowest."""
+    """Ties go to a node's own label, then to the lowest. It is `restless` if another one wins."""
     own = F.max(F.when(F.col("is_own"), F.col("label")))
     heaviest = F.max_by("label", F.struct("votes", "is_own", F.bitwise_not("label")))
     may_move = Draws("node", seed=seed).chance("move", _SHARE_RELABELLED_PER_STEP)
@@ -192,7 +216,10 @@ def _adopt_heaviest_label(messages: DataFrame, seed: int) -> DataFrame:
         messages.groupBy("node", "label")
         .agg(F.sum("weight").alias("votes"), F.bool_or(_is_self_link()).alias("is_own"))
         .groupBy("node")
-        .agg(F.when(may_move, heaviest).otherwise(own).alias("label"))
+        .agg(
+            F.when(may_move, heaviest).otherwise(own).alias("label"),
+            (heaviest != own).alias("restless"),
+        )
     )
 
 
@@ -222,21 +249,22 @@ def _relabel(labels: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _messenger(links: DataFrame) -> Iterator[_Send]:
+def _messenger(links: DataFrame, also_on: Sequence[str] = ()) -> Iterator[_Send]:
     """Prepare stored links for many steps, each of which then shuffles only node rows.
 
     Links too large to broadcast are salted, partitioned, sorted and cached once. Whatever part of
-    the cache an executor loses, Spark rebuilds from the stored table.
+    the cache an executor loses, Spark rebuilds from the stored table. A row takes only the links
+    that agree with it in the columns `also_on`.
     """
     hot = HotKeys.of(links, ["src"])
-    keys = ["src", *hot.salt_columns]
+    keys = ["src", *also_on, *hot.salt_columns]
     if is_small(links):
         links = F.broadcast(links)
     else:
         links = hot.spread(links, ["src"]).repartition(*keys).sortWithinPartitions(*keys).persist()
 
     def send(nodes: DataFrame) -> DataFrame:
-        return _along(links, hot.replicate(nodes, ["node"]), hot.salt_columns)
+        return _along(links, hot.replicate(nodes, ["node"]), keys)
 
     try:
         yield send
@@ -244,9 +272,9 @@ def _messenger(links: DataFrame) -> Iterator[_Send]:
         links.unpersist()
 
 
-def _along(links: DataFrame, nodes: DataFrame, salt_columns: Sequence[str] = ()) -> DataFrame:
+def _along(links: DataFrame, nodes: DataFrame, keys: Sequence[str] = ("src",)) -> DataFrame:
     senders = nodes.withColumnRenamed("node", "src")
-    return links.join(senders, ["src", *salt_columns]).withColumnRenamed("dst", "node")
+    return links.join(senders, list(keys)).withColumnRenamed("dst", "node")
 
 
 def _with_self_links(links: DataFrame, edges: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import itertools
 import math
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ import pytest
 from paysieve.analytics import network, queries
 from paysieve.analytics.inputs import CleanData
 from paysieve.operators import graph
+from paysieve.workspace import new_folder
 from tests.comparison import rows
 from tests.made_up import frame
 
@@ -92,3 +95,24 @@ def test_communities_recover_circles_that_a_shop_connects(spark):
     assert all(size == sizes[name] and name <= user for user, name, size, *_ in found)
     assert sum(all(community[user] == circle[0] for user in circle) for circle in circles) >= 90
     assert rows(network.payment_communities(payments.repartition(5))) == found
+
+
+def test_labels_settle_on_a_chain_that_takes_many_steps(spark):
+    rising = [(*ends, n + 1) for n in range(18) for ends in ((n, n + 1), (n + 1, n))]
+    labels = graph.communities(frame(spark, f"{EDGES}, weight long", rising), merges=0)
+    assert len({label for _, label in rows(labels)}) == 1
+
+
+@pytest.mark.parametrize(
+    "algorithm",
+    [
+        graph.connected_components,
+        graph.pagerank,
+        lambda edges: graph.earliest_arrival(edges, edges.sparkSession.range(1).toDF("node")),
+    ],
+)
+def test_only_the_result_stays_in_shared_storage(spark, algorithm):
+    shared = Path(urlparse(new_folder(spark, "any")).path).parent
+    before = set(shared.iterdir())
+    algorithm(frame(spark, f"{EDGES}, time int", [(n, n + 1, n) for n in range(9)]))
+    assert len(set(shared.iterdir()) - before) == 1

@@ -82,6 +82,14 @@ def _with_profiles(traits: DataFrame) -> DataFrame:
     for trait in ("day_part", "device", "receiver_user_id"):
         own = traits.groupBy(_SENDER, trait).agg(F.count("*").alias(f"own_{trait}"))
         profiled = lookup(profiled, own, [_SENDER, trait], skew_like=traits)
+    ties = traits.groupBy(_SENDER, "receiver_user_id").count()
+    strangers = ties.groupBy(_SENDER).agg(
+        F.count_if(F.col("count") == 1).alias("strangers"), F.sum("count").alias("n")
+    )
+    strangers = materialize(strangers)
+    usual_strangers = strangers.agg(F.sum("strangers") / F.sum("n")).scalar()
+    profiled = lookup(profiled, strangers.drop("n"), [_SENDER], skew_like=traits)
+    profiled = profiled.withColumn("usual_strangers", usual_strangers)
     for trait in ("day_part", "device"):
         counts = materialize(traits.dropna(subset=trait).groupBy(trait).count())
         usual = counts.select(
@@ -112,6 +120,7 @@ def _choice_surprise(trait: str, payments: Column) -> Column:
 
 
 def _receiver_surprise() -> Column:
-    """Null for a receiver paid at other times; for a stranger it grows with the sender's record."""
-    is_stranger = F.col("own_receiver_user_id") == 1
-    return F.when(is_stranger, F.ln((F.col("n") - 1 + _PRIOR_PAYMENTS) / _PRIOR_PAYMENTS))
+    """For a stranger, paid only this once: how rarely the sender's other payments go to one."""
+    others_alike = F.col("strangers") - 1 + _PRIOR_PAYMENTS * F.col("usual_strangers")
+    chance = others_alike / (F.col("n") - 1 + _PRIOR_PAYMENTS)
+    return F.when(F.col("own_receiver_user_id") == 1, -F.ln(chance))

@@ -132,6 +132,8 @@ def test_planted_breaks_of_habit_score_highest_for_their_reason(spark):
     for user in range(40):
         for day in range(25):
             pay(f"usual-{user}-{day}", user, day)
+    for number in range(600):
+        pay(f"payout-{number}", 48, number % 25, receiver=1000 + min(number, 450))
     pay("amount", 0, 26, amount=900.0)
     pay("hour", 1, 26, hour=17)
     pay("receiver", 2, 26, receiver=33)
@@ -145,3 +147,4 @@ def test_planted_breaks_of_habit_score_highest_for_their_reason(spark):
     worst, *next_four = scored.orderBy(F.desc("score")).take(5)
     assert worst.transaction_id == "everything"
     assert all(row.main_reason == row.transaction_id for row in next_four)
+    assert scored.where("sender_user_id = 48").agg(F.max("receiver_surprise")).first()[0] < 0.3

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.reshape import as_rows
-from paysieve.sources.parquet import replace_table
+from paysieve.sources.parquet import replace_partitions
 
 # A user sketch keeps about 2^14 hashes: at most 256 KB a day, for a standard error of 0.8%.
 _SKETCH_SIZE_BITS = 14
@@ -24,11 +24,12 @@ _MERGE_FAN_IN = 64
 def store_user_sketches(user_days: DataFrame, path: str) -> DataFrame:
     """Store one sketch of the distinct `user_id` values per `day`, and return the stored table.
 
+    Days that `user_days` lacks keep their earlier sketch, so a new day can be added on its own.
     A union of Theta sketches depends on the set of users alone. HyperLogLog sketches are smaller,
     but their estimate also moves with the order in which users are seen.
     """
     sketch = F.theta_sketch_agg("user_id", _SKETCH_SIZE_BITS).alias("sketch")
-    return replace_table(user_days.groupBy("day").agg(sketch), path)
+    return replace_partitions(user_days.groupBy("day").agg(sketch), path, ["day"])
 
 
 def approx_active_users(sketches: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.analytics import countries, engagement, estimates, journeys, ledger, metrics, network
 from paysieve.analytics.inputs import CleanData
-from paysieve.quality.cleaning import clean_month, usable_events
+from paysieve.operators.joins import lookup
+from paysieve.quality.cleaning import clean_month, clean_users, usable_events
 from paysieve.sources.parquet import replace_table
 from paysieve.workspace import new_folder
 
@@ -34,7 +36,7 @@ def avg_transaction_size_per_user(spark: SparkSession, data_dir: str) -> DataFra
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users on every day of the clean transactions' month."""
     data = CleanData(spark, data_dir)
-    month = clean_month(data.transactions, data.users, data.window)
+    month = clean_month(data.transactions, data.users)
     return metrics.daily_active_users(data.activity(), data.window, month)
 
 
@@ -100,7 +102,12 @@ def user_activity_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length, activity and first and last page of each session."""
-    return journeys.session_summary(CleanData(spark, data_dir).clean_events())
+    data = CleanData(spark, data_dir)
+    # Users are checked after the aggregation, so that no single event is shuffled.
+    sessions = journeys.session_summary(usable_events(data.app_events, data.window))
+    known = clean_users(data.users).select("user_id")
+    salting = {"skew_like": data.app_events, "spread_by": ["session_id"]}
+    return lookup(sessions, known, ["user_id"], "left_semi", **salting)
 
 
 def payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +156,7 @@ def approx_active_users(
 ) -> DataFrame:
     """Store a sketch of each day's users, and estimate days, weeks and the month from those."""
     data = CleanData(spark, data_dir)
-    user_days = metrics.active_dates(data.activity(), data.window)
+    user_days = data.clean_events().select(F.to_date("event_ts").alias("day"), "user_id")
     path = f"{out_dir or new_folder(spark, 'sketches')}/daily_user_sketches"
     return estimates.approx_active_users(estimates.store_user_sketches(user_days, path))
 

@@ -8,36 +8,38 @@ from pyspark.sql import functions as F
 from paysieve.functions import money
 from paysieve.functions.categories import any_null, first_match
 from paysieve.operators.calendar import MonthWindow
-from paysieve.operators.joins import lookup_roles
-from paysieve.operators.keys import flag_best
+from paysieve.operators.joins import lookup, lookup_roles
+from paysieve.operators.keys import duplicate_keys, flag_best
 from paysieve.operators.reshape import counts_where, stack_labelled
 from paysieve.quality import cleaning
 from paysieve.schemas import ROLES, TRANSACTIONS, Tables
 from paysieve.sources.parquet import replace_table
-from paysieve.workspace import materialize, temporary_tables
+from paysieve.workspace import materialize, measured, temporary_tables
 
 _INVALID_TRANSACTION = ("missing_field", "unknown_user", "unknown_signup", "before_signup")
 _EVENT_OUTCOMES = ("missing_field", "unknown_user", "unknown_signup", "out_of_window", "kept")
 
 
 def with_drop_reason(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """Every raw row with the first `reason` to drop it; null in the clean transactions."""
-    ranked = flag_best(
-        _with_invalid_reason(transactions, users),
-        ["transaction_id"],
-        cleaning.attempt_preference(),
-        eligible=F.col("reason").isNull(),
-        flag="kept",
-    )
-    reason = F.when(~F.col("kept"), F.coalesce("reason", F.lit("superseded")))
-    return ranked.select(*TRANSACTIONS.columns, reason.alias("reason"))
+    """Every raw row with the first `reason` to drop it; null in the clean transactions.
+
+    The result is stored. Only the valid rows of repeated ids are ranked against each other.
+    """
+    repeated = measured(duplicate_keys(transactions, "transaction_id"))
+    checked = _with_invalid_reason(transactions, users)
+    checked = materialize(lookup(checked, repeated, ["transaction_id"], skew_like=transactions))
+    has_rivals = F.col("reason").isNull() & F.col("row_count").isNotNull()
+    order = cleaning.attempt_preference()
+    ranked = flag_best(checked.where(has_rivals), ["transaction_id"], order, F.lit(True), "kept")
+    decided = ranked.withColumn("reason", F.when(~F.col("kept"), "superseded")).drop("kept")
+    return checked.where(~has_rivals).union(materialize(decided)).drop("row_count")
 
 
 def quarantine_transactions(transactions: DataFrame, users: DataFrame, out_dir: str) -> DataFrame:
     """Write the clean transactions, and the dropped rows divided by reason. Returns the latter."""
     kept = F.col("reason").isNull()
     with temporary_tables(transactions.sparkSession):
-        judged = materialize(with_drop_reason(transactions, users))
+        judged = with_drop_reason(transactions, users)
         replace_table(judged.where(kept).drop("reason"), f"{out_dir}/clean_transactions")
         return replace_table(judged.where(~kept), f"{out_dir}/quarantine", ["reason"])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.categories import first_match
+from paysieve.functions.categories import first_match, priority_rank
 from paysieve.functions.times import DAY, HOUR, MINUTE, seconds_between
 from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.joins import lookup
@@ -13,7 +13,7 @@ from paysieve.operators.keys import duplicate_rows
 from paysieve.operators.reshape import counts_where, union_all
 from paysieve.quality.cleaning import each_party
 from paysieve.quality.flags import with_signups
-from paysieve.schemas import APP_EVENTS, ROLES, Tables
+from paysieve.schemas import APP_EVENTS, ROLES, STATUSES, Tables
 from paysieve.workspace import materialize
 
 # The longest lead of a transaction over a signup that each cause can explain, in seconds.
@@ -43,15 +43,18 @@ def early_transaction_causes(transactions: DataFrame, users: DataFrame) -> DataF
 def retry_outcomes(transactions: DataFrame) -> DataFrame:
     """How the status of a repeated id moves from its earliest dated row to its latest.
 
-    Ids that end worse than they began are those where keeping the latest row would lose a payment.
+    Rows of one second rise in status rank, so ids that end worse than they began are those where
+    keeping the latest row would lose a payment. Undated rows count as attempts, but give the
+    statuses only if the id has no dated row.
     """
-    in_order = F.struct("created_at", "status")
+    in_order = ("created_at", priority_rank(F.col("status"), STATUSES), "status")
+    is_dated = F.col("created_at").isNotNull()
     histories = (
-        duplicate_rows(transactions.dropna(subset="created_at"), "transaction_id")
+        duplicate_rows(transactions, "transaction_id")
         .groupBy("transaction_id")
         .agg(
-            F.min(in_order)["status"].alias("first_status"),
-            F.max(in_order)["status"].alias("last_status"),
+            F.min(F.struct(~is_dated, *in_order))["status"].alias("first_status"),
+            F.max(F.struct(is_dated, *in_order))["status"].alias("last_status"),
             F.count("*").alias("attempts"),
             seconds_between(F.min("created_at"), F.max("created_at")).alias("seconds"),
         )

@@ -17,8 +17,8 @@ from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.joins import lookup_roles, matched_rows
 from paysieve.operators.keys import keep_best
 from paysieve.operators.reshape import as_rows
+from paysieve.operators.skew import HotKeys
 from paysieve.schemas import ROLES, STATUSES, TRANSACTIONS, Tables
-from paysieve.workspace import is_small, materialize
 
 REQUIRED_TRANSACTION_FIELDS = (
     "transaction_id",
@@ -29,8 +29,6 @@ REQUIRED_TRANSACTION_FIELDS = (
 )
 REQUIRED_EVENT_FIELDS = ("user_id", "event_type", "event_ts")
 
-_IDS_TRIED_FIRST = 200
-
 
 def clean_users(users: DataFrame) -> DataFrame:
     """Users whose signup time is known; without it their transactions cannot be verified."""
@@ -81,13 +79,13 @@ def valid_transactions(
     users: DataFrame,
     party_columns: Sequence[str] = (),
     *,
-    skew_like: DataFrame | None = None,
+    skew_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Complete rows between two users who had both signed up; repeated ids are still there.
 
     Each of `party_columns` is copied from `users` as `sender_<name>` and `receiver_<name>`, which
     saves later steps another pair of joins. A stream cannot be sampled for its hot accounts, so
-    it needs stored transactions as `skew_like`.
+    it needs them as `skew_like`.
     """
     parties = clean_users(users).select(*dict.fromkeys(["user_id", "signup_at", *party_columns]))
     complete = transactions.where(~any_null(REQUIRED_TRANSACTION_FIELDS))
@@ -127,19 +125,15 @@ def event_window(transactions: DataFrame) -> MonthWindow:
     return MonthWindow.of_earliest(transactions, "created_at")
 
 
-def clean_month(transactions: DataFrame, users: DataFrame, window: MonthWindow) -> MonthWindow:
-    """The month of the earliest clean transaction, given the `event_window` of the raw ones.
+def clean_month(transactions: DataFrame, users: DataFrame) -> MonthWindow:
+    """The month of the earliest clean transaction.
 
-    No clean row can precede the raw month, so one clean row inside it settles the question. On
-    a large table, a few ids are cleaned first to look for one. All are cleaned only if that fails.
+    An id's clean row is its latest of the best status, so only ids and times are shuffled.
     """
-    if not is_small(transactions):
-        ids = transactions.where(window.contains(F.col("created_at"))).select("transaction_id")
-        tried = F.col("transaction_id").isin([name for (name,) in ids.take(_IDS_TRIED_FIRST)])
-        few = clean_transactions(materialize(transactions.where(tried).distinct()), users)
-        if MonthWindow.of_earliest(few, "created_at") == window:
-            return window
-    return MonthWindow.of_earliest(clean_transactions(transactions, users), "created_at")
+    rank = priority_rank(F.col("status"), STATUSES)
+    latest = [F.max(F.when(rank == n, F.col("created_at"))) for n in range(len(STATUSES), -1, -1)]
+    by_id = valid_transactions(transactions, users).groupBy("transaction_id")
+    return MonthWindow.of_earliest(by_id.agg(F.coalesce(*latest).alias("time")), "time")
 
 
 def usable_events(events: DataFrame, window: MonthWindow) -> DataFrame:
@@ -149,7 +143,8 @@ def usable_events(events: DataFrame, window: MonthWindow) -> DataFrame:
 
 def clean_app_events(events: DataFrame, users: DataFrame, window: MonthWindow) -> DataFrame:
     """Complete events of clean users inside the month, even from before the user's signup."""
-    return matched_rows(usable_events(events, window), clean_users(users), "user_id")
+    usable = usable_events(events, window)
+    return matched_rows(usable, clean_users(users), "user_id", spread_by=["event_id"])
 
 
 def clean_tables(raw: Tables, window: MonthWindow | None = None) -> Tables:

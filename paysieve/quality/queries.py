@@ -105,7 +105,7 @@ def reporting_windows(spark: SparkSession, data_dir: str, month: str = DEFAULT_M
     windows = {
         "configured": MonthWindow.parse(month),
         "raw": inferred,
-        "clean": cleaning.clean_month(data.transactions, data.users, inferred),
+        "clean": cleaning.clean_month(data.transactions, data.users),
     }
     return monitoring.reporting_windows(data.app_events, windows)
 

@@ -19,8 +19,12 @@ def impute_missing_amounts(transactions: DataFrame, payments: DataFrame) -> Data
     missing = transactions.where(F.col("amount").isNull()).select("transaction_id", *keys)
 
     # Both kinds of median come from one pass, in which a null sender stands for everybody.
-    scopes = F.explode(F.array(F.col("sender_user_id"), F.lit(None)))
-    scoped = payments.dropna(subset="currency").withColumn("sender_user_id", scopes)
+    # A payment counts for its own sender too only if that sender lacks an amount.
+    wanted = measured(missing.select(*keys, F.lit(2).alias("scopes")).distinct())
+    paid = payments.dropna(subset="currency").select(*keys, "amount")
+    scopes = F.slice(F.array(F.lit(None), "sender_user_id"), 1, F.coalesce("scopes", F.lit(1)))
+    scoped = lookup(paid, wanted, keys, skew_like=transactions)
+    scoped = scoped.withColumn("sender_user_id", F.explode(scopes))
     medians = materialize(exact_median(scoped, keys, "amount", "median"))
     everybody = F.col("sender_user_id").isNull()
     own = medians.where(~everybody).withColumnRenamed("median", "own")

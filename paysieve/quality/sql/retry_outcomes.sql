@@ -1,9 +1,11 @@
-WITH histories AS (
-    SELECT first(status ORDER BY created_at, status NULLS FIRST) AS first_status,
-           last(status ORDER BY created_at, status NULLS FIRST) AS last_status,
-           count(*) AS attempts, epoch(max(created_at) - min(created_at)) AS span
+WITH ranked AS (
+    SELECT *, coalesce(list_position(['failed', 'pending', 'completed'], status), 0) AS rank
     FROM p2p_transactions
-    WHERE created_at IS NOT NULL
+), histories AS (
+    SELECT first(status ORDER BY created_at NULLS LAST, rank, status NULLS FIRST) AS first_status,
+           last(status ORDER BY created_at NULLS FIRST, rank, status NULLS FIRST) AS last_status,
+           count(*) AS attempts, epoch(max(created_at) - min(created_at)) AS span
+    FROM ranked
     GROUP BY transaction_id
     HAVING count(transaction_id) > 1
 )

@@ -86,3 +86,14 @@ def test_heavy_values_at_the_threshold_among_many_rare_ones(spark):
     value = F.when(number % 500 < 20, -(number % 500)).otherwise(number)
     events = spark.range(300_000, numPartitions=3).select(value.alias("ip"))
     assert_finds_heavy_values(events, ["ip"])
+
+
+def test_one_day_can_be_added_or_redone_on_its_own(spark, tmp_path):
+    def store(day, users):
+        user_days = users.toDF("user_id").withColumn("day", F.lit(day).cast("date"))
+        return estimates.store_user_sketches(user_days, str(tmp_path))
+
+    store("2026-01-01", spark.range(10))
+    store("2026-01-02", spark.range(99))
+    estimated = estimates.approx_active_users(store("2026-01-02", spark.range(5, 25)))
+    assert [row[::2] for row in rows(estimated)][:3] == [("day", 10), ("day", 20), ("month", 25)]

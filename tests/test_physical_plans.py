@@ -5,6 +5,7 @@ import re
 import pytest
 
 from paysieve.cli import named_queries
+from paysieve.operators.skew import HotKeys
 
 HEADLINE = [
     "anomaly_report",
@@ -66,3 +67,21 @@ def test_events_are_not_shuffled_when_the_users_outgrow_a_broadcast(plan_of, con
 @pytest.mark.parametrize("name", ["sample_exact", "inject_out_of_window", "draw_category"])
 def test_sampling_is_a_plain_scan(plan_of, as_if_large, name):
     assert "Exchange" not in plan_of(name)
+
+
+def test_a_filter_on_the_salted_clean_events_reaches_the_scan(spark, plan_of, as_if_large, capsys):
+    plan_of("publish_clean_views")
+    spark.sql("SELECT * FROM clean_app_events WHERE event_type = 'login'").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and "EqualTo(event_type,login)" in plan
+
+
+def test_sessions_are_summarized_before_any_shuffle(plan_of, as_if_large):
+    assert not any("page" in columns for columns in shuffled_columns(plan_of("session_summary")))
+
+
+def test_one_scan_finds_the_hot_accounts_of_both_roles(plan_of, as_if_large, monkeypatch):
+    scans, scan = [], HotKeys.of_each
+    monkeypatch.setattr(HotKeys, "of_each", lambda df, keys: scans.append(keys) or scan(df, keys))
+    assert "_salt" in plan_of("clean_transactions")
+    assert scans == [[["sender_user_id"], ["receiver_user_id"]]]

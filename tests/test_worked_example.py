@@ -21,7 +21,7 @@ def raw(spark):
 def daily_active_users(raw):
     window = cleaning.event_window(raw.transactions)
     activity = metrics.clean_activity(raw.app_events, raw.users, window)
-    month = cleaning.clean_month(raw.transactions, raw.users, window)
+    month = cleaning.clean_month(raw.transactions, raw.users)
     return metrics.daily_active_users(activity, window, month)
 
 

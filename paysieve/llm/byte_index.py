@@ -46,10 +46,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, crowded: int = 64) -
     }
     distinct = materialize(fingerprints.select("fingerprint").dropna().distinct())
     entries = _in_shards(distinct, _longs(finer))
-    sizes = entries.groupBy(*_SHARD).count()
-    entries = lookup(
-        entries, materialize(sizes.where(F.col("count") > crowded)), _SHARD, spread_by=["fingerprint"]
-    )
+    too_full = materialize(entries.groupBy(*_SHARD).count().where(F.col("count") > crowded))
+    entries = lookup(entries, too_full, _SHARD, spread_by=["fingerprint"])
 
     splits = F.map_from_arrays(_longs(finer), F.array(*map(_longs, finer.values())))
     masks = F.when(F.col("count").isNull(), F.array("mask")).otherwise(splits[F.col("mask")])

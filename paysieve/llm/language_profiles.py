@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from paysieve.llm.arrays import owners, run_bounds, segment_sums
 from paysieve.llm.scripts import SCRIPTS, script_numbers
-from paysieve.llm.texts import Words
+from paysieve.llm.texts import Words, structs
 from paysieve.llm.viterbi import best_labels
 
 UNDETERMINED = "und"
@@ -109,7 +109,7 @@ class LanguageProfiles:
         main, letters = won.argmax(axis=1), segment_sums(spelling.letters[ids], words.bounds)
         evidence = segment_sums(np.where(labels == main[text], scores, 0).T, words.bounds)
         evidence = evidence.astype(np.float64)
-        log_posterior = evidence[np.arange(len(texts)), main] - np.logaddexp.reduce(evidence, axis=1)
+        log_posterior = evidence[range(len(texts)), main] - np.logaddexp.reduce(evidence, axis=1)
         score = won.max(axis=1) / np.maximum(letters, 1) * np.exp(log_posterior)
 
         names = pa.array([*self.languages, UNDETERMINED])
@@ -117,7 +117,7 @@ class LanguageProfiles:
         openers = run_bounds(text, labels)[:-1]
         openers = openers[letters[text[openers]] > 0]
         spans = _spans(words, openers, names.take(labels[openers]))
-        return pa.StructArray.from_arrays([predicted, score, spans], ["lang_pred", "score", "spans"])
+        return structs(lang_pred=predicted, score=score, spans=spans)
 
     def _score_words(self, spelling: _Spelling) -> tuple[np.ndarray, np.ndarray]:
         """Scores by [language, word], and which words have a candidate; the rest score 0."""
@@ -148,10 +148,8 @@ def _spans(words: Words, openers: np.ndarray, languages: pa.Array) -> pa.Array:
     text_ends = np.append(words.text_starts[1:], len(words.data))[text] - 1
     starts = np.where(openers == words.bounds[text], text_starts, words.starts[openers])
     ends = np.minimum(np.append(starts, len(words.data))[1:], text_ends)
-    fields = [in_characters(starts), in_characters(ends), languages]
-    return pa.ListArray.from_arrays(
-        span_bounds, pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
-    )
+    spans = structs(start=in_characters(starts), end=in_characters(ends), lang=languages)
+    return pa.ListArray.from_arrays(span_bounds, spans)
 
 
 def _row_shares(counts: np.ndarray) -> np.ndarray:

@@ -106,13 +106,11 @@ def _line_hash(line: Column) -> Column:
 
 def _without(lines: Column, places: Column) -> Column:
     """The lines joined again, less those at the sorted places, in time linear in the text."""
-    previous = F.slice(F.array_prepend(places, -1), 1, F.size(places))
-    stretches = F.zip_with(
-        places,
-        previous,
-        lambda place, before: F.array_append(F.array_repeat(F.lit(False), place - before - 1), True),
-    )
-    kept = F.zip_with(
-        lines, F.flatten(stretches), lambda line, cut: F.when(~cut.eqNullSafe(True), line)
-    )
+
+    def flags_up_to(place: Column, previous: Column) -> Column:
+        return F.array_append(F.array_repeat(F.lit(False), place - previous - 1), True)
+
+    previous_places = F.slice(F.array_prepend(places, -1), 1, F.size(places))
+    is_cut = F.flatten(F.zip_with(places, previous_places, flags_up_to))
+    kept = F.zip_with(lines, is_cut, lambda line, cut: F.when(~cut.eqNullSafe(True), line))
     return F.array_join(kept, "\n")

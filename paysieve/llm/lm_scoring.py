@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import segment_sums
 from paysieve.llm.lattice import SubwordLattice
-from paysieve.llm.texts import CHUNK_BYTES, Words, in_chunks, over_texts, utf8
+from paysieve.llm.texts import CHUNK_BYTES, Words, in_chunks, over_texts, structs, utf8
 from paysieve.operators.joins import lookup
 from paysieve.workspace import materialize
 
@@ -28,6 +28,9 @@ _PSEUDO_COUNT = 0.5
 # Only words of up to this many bytes are sent to every task, which bounds what is sent.
 _LONGEST_COMMON_WORD = 32
 
+# A lattice has several edges per byte, so it takes less text at once than other steps.
+_LATTICE_BYTES = CHUNK_BYTES // 8
+
 _TALLY = "words long, known long, gain double, lattice double, rare array<binary>"
 
 
@@ -71,7 +74,7 @@ class LanguageModel:
             return pa.array(lattice.log10_chances(words))
 
         common = counts.where((band > too_low) & (F.length("word") <= _LONGEST_COMMON_WORD))
-        common = common.withColumn("lattice", over_texts(chances, "double", "word", CHUNK_BYTES // 4))
+        common = common.withColumn("lattice", over_texts(chances, "double", "word", _LATTICE_BYTES))
         return cls(
             lattice,
             counts,
@@ -142,19 +145,18 @@ def _tally(texts: list[bytes], lattice: SubwordLattice, common: pa.Table) -> pa.
     counts = common["count"].take(places).fill_null(0).to_numpy()
     chances = common["lattice"].take(places).to_numpy().copy()
     is_rare = counts == 0
-    parts = map(lattice.log10_chances, in_chunks(vocabulary, np.flatnonzero(is_rare), CHUNK_BYTES // 8))
-    chances[is_rare] = np.concatenate([[], *parts])
+    chunks = in_chunks(vocabulary, np.flatnonzero(is_rare), _LATTICE_BYTES)
+    chances[is_rare] = np.concatenate([[], *map(lattice.log10_chances, chunks)])
 
     rare_uses = np.flatnonzero(is_rare[ids])
     rare_bounds = rare_uses.searchsorted(words.bounds)
-    fields = {
-        "words": np.diff(words.bounds),
-        "known": np.diff(words.bounds - rare_bounds),
-        "gain": segment_sums(_gain(counts)[ids], words.bounds),
-        "lattice": segment_sums(chances[ids], words.bounds),
-        "rare": pa.ListArray.from_arrays(rare_bounds, vocabulary.take(ids[rare_uses])),
-    }
-    return pa.StructArray.from_arrays(fields.values(), fields)
+    return structs(
+        words=np.diff(words.bounds),
+        known=np.diff(words.bounds - rare_bounds),
+        gain=segment_sums(_gain(counts)[ids], words.bounds),
+        lattice=segment_sums(chances[ids], words.bounds),
+        rare=pa.ListArray.from_arrays(rare_bounds, vocabulary.take(ids[rare_uses])),
+    )
 
 
 def _gain(counts: np.ndarray | int) -> np.ndarray:

@@ -67,7 +67,7 @@ class Recipe:
             weight = {child: self.weight(child) for child in children[parent]}
             left, weight_left = quota[parent], sum(weight.values())
             # Those that run short come first, so that the others share what they leave.
-            for child in sorted(weight, key=lambda node: (capacity[node] / weight[node], str(node))):
+            for child in sorted(weight, key=lambda c: (capacity[c] / weight[c], str(c))):
                 quota[child] = min(capacity[child], left * weight[child] // weight_left)
                 left, weight_left = left - quota[child], weight_left - weight[child]
         return {leaf: quota.get(leaf, 0) for leaf in supply}

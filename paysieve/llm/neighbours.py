@@ -10,11 +10,11 @@ component, or has another length than most.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,6 @@ from paysieve.workspace import materialize
 _ENTRIES_PER_CELL = 8
 _MAX_CENTROIDS = 1024
 _CALIBRATION_QUERIES = 300
-_QUERIES_AT_ONCE = 64
 
 _PROBES = "shard long, id long, vector array<double>, cells array<long>"
 _MATCHES = "query_id long, neighbour_id long, distance double"
@@ -63,9 +62,7 @@ class MultiIndex:
         length, count = by_length.orderBy(F.desc("count"), "length").first() or (2, 0)
         rows = rows.where(F.size("vector") == length)
 
-        draw = Draws("id", "vector", seed=seed).uniform("codebooks")
-        drawn = rows.where(draw * count < 1.1 * sample_rows).orderBy(draw).limit(sample_rows)
-        sample = _matrix(drawn.toArrow()["vector"].combine_chunks()) if count else np.ones((1, 2))
+        sample = _draw_sample(rows, count, sample_rows, seed) if count else np.ones((1, length))
         centroids = min(_MAX_CENTROIDS, math.isqrt(count // _ENTRIES_PER_CELL) + 1)
         codebooks = Codebooks.fit(sample, centroids, seed)
 
@@ -117,14 +114,14 @@ class MultiIndex:
         """
         asked = _usable(queries, id_column, vector_column)
         asked = asked.where(F.size("vector") == self.sample.shape[1])
-        route = functools.partial(_route, self.codebooks, self.cell_sizes, self.shard_rows, k, cells)
+        route = partial(_route, self.codebooks, self.cell_sizes, self.shard_rows, k, cells)
         probes = keep_best(asked, ["id"], [F.asc("vector")]).mapInArrow(route, _PROBES)
         shards = int(self.cell_sizes.sum()) // self.shard_rows + 1
         matches = (
             self.entries.unionByName(probes, allowMissingColumns=True)
             .repartitionById(shards, F.col("shard").cast("int"))
             .sortWithinPartitions("shard", F.asc_nulls_last("cell"))
-            .mapInArrow(functools.partial(_search_shards, k=k), _MATCHES)
+            .mapInArrow(partial(_search_shards, k=k), _MATCHES)
         )
         nearest_first = [F.asc("distance"), F.asc("neighbour_id")]
         ranked = top_rows(matches, ["query_id"], nearest_first, k, "rank")
@@ -148,6 +145,13 @@ def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda c: c != 0))
 
 
+def _draw_sample(rows: DataFrame, count: int, size: int, seed: int) -> np.ndarray:
+    """Repeated rows are drawn together, so a table of little else may need any row instead."""
+    draw = Draws("id", "vector", seed=seed).uniform("codebooks")
+    drawn = rows.where(draw * count < size).orderBy(draw).limit(size).toArrow()
+    return _matrix((drawn or rows.limit(1).toArrow())["vector"].combine_chunks())
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 

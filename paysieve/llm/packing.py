@@ -91,7 +91,7 @@ def form_batches(
     Boundaries are optimal for the histogram of all rows. In a bucket, sequences stand in a seeded
     order of their `key`, and every batch but the last has as many as fit `batch_tokens` when
     padded. Batches are numbered from 0 without gaps. Repeated rows get slots of their own, and a
-    null or negative length counts as 0. A sequence longer than `batch_tokens` is refused.
+    length that is null or under 1 counts as 1. One longer than `batch_tokens` is refused.
 
     The histogram has at most `batch_tokens` rows, and a large bucket is numbered by many tasks.
     """
@@ -114,7 +114,8 @@ def form_batches(
         return F.get(F.lit(values).cast("array<long>"), F.col("bucket"))
 
     bucket = sum(((F.col("length") > limit).cast("int") for limit in boundaries), F.lit(0))
-    numbered = number_rows(sized.withColumn("bucket", bucket), ["bucket"], ["draw", "length"], "place")
+    bucketed = sized.withColumn("bucket", bucket)
+    numbered = number_rows(bucketed, ["bucket"], ["draw", "length"], "place")
     release(sized)
     place, batch_size = F.col("place"), of_bucket(batch_sizes)
     results = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import string
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 
@@ -10,7 +10,7 @@ from paysieve.llm.arrays import bounds_of, owners, ranges
 from paysieve.llm.texts import WHITE_SPACE, Words
 
 # Kinds of ASCII bytes. One more kind holds the other ASCII symbols, and one everything else.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", ".", ",;:", "!?")
+_KINDS = (ascii_lowercase, ascii_uppercase, digits, " ", "\n", ".", ",;:", "!?")
 _KIND_COUNT = len(_KINDS) + 2
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_KINDS) if chr(byte) in members), len(_KINDS))

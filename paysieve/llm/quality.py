@@ -16,10 +16,11 @@ from paysieve.llm import attention
 from paysieve.llm.arrays import bounds_of
 from paysieve.llm.passages import FEATURES, describe_passages
 from paysieve.llm.rows import pack, unpack
-from paysieve.llm.texts import over_texts
+from paysieve.llm.texts import over_texts, structs
 from paysieve.workspace import materialize, temporary_tables
 
 _PASSAGE_BYTES = 512
+_RATING = "score double, weights array<float>"
 
 
 @dataclass(frozen=True)
@@ -76,9 +77,9 @@ class QualityClassifier:
             seen = network.forward(features.astype(np.float64), bounds)
             weights = pa.ListArray.from_arrays(bounds, seen.attention.astype(np.float32))
             # The last digits of a matrix product depend on which other texts share the chunk.
-            return pa.StructArray.from_arrays([seen.scores.round(10), weights], ["score", "weights"])
+            return structs(score=seen.scores.round(10), weights=weights)
 
-        rated = pack(docs, rating=over_texts(compute, "score double, weights array<float>", text_column))
+        rated = pack(docs, rating=over_texts(compute, _RATING, text_column))
         return unpack(rated, {"score": F.col("rating.score"), "attention": F.col("rating.weights")})
 
 
@@ -95,7 +96,8 @@ def _collect_bags(sample: DataFrame, max_passages: int) -> pa.Table:
             room -= size
         else:
             skipped.append(draw)
-    unwanted = sample.sparkSession.createDataFrame(pa.table({"draw": pa.array(skipped, pa.int64())}))
+    draws = pa.table({"draw": pa.array(skipped, pa.int64())})
+    unwanted = sample.sparkSession.createDataFrame(draws)
     fitting = bags.join(F.broadcast(unwanted), "draw", "left_anti").toArrow()
     return fitting.take(pc.sort_indices(fitting["draw"]))
 

@@ -57,12 +57,13 @@ class SimHash:
         prints = materialize(docs.select(F.col(self.id_column).alias("id"), fingerprint))
         links = close_pairs(prints.select("fingerprint"), self.max_distance)
         components = connected_components(links)
-        linked = materialize(components.select(F.col("node").alias("fingerprint"), "component"))
+        linked = components.select(F.col("node").alias("fingerprint"), "component")
 
         label = F.coalesce("component", "fingerprint").alias("label")
         labelled = lookup(prints, linked, ["fingerprint"], spread_by=["id"])
-        labelled = supersede(labelled.select("id", "fingerprint", label), prints, linked)
-        sizes = labelled.groupBy("label").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+        labelled = supersede(labelled.select("id", "fingerprint", label), prints, components)
+        by_label = labelled.groupBy("label")
+        sizes = by_label.agg(F.min("id").alias("first"), F.count("*").alias("size"))
         shared = materialize(sizes.where("size > 1"))
         return lookup(labelled, shared, ["label"], spread_by=["id"]).select(
             F.col("id").alias(self.id_column),

@@ -56,6 +56,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(column.cast("binary"), F.lit(b""))
 
 
+def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """Equally long arrays as one array of structs."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def in_chunks(
     texts: pa.Array, rows: np.ndarray, chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[list[bytes]]:

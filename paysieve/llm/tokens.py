@@ -32,8 +32,8 @@ class Tokenizer:
         """Read a `.tiktoken` file. It is read here once, so executors need no copy of it."""
         lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        name = Path(rank_file).stem
-        return cls(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}))
+        vocabulary = {"pat_str": pattern, "mergeable_ranks": ranks, "special_tokens": {}}
+        return cls(tiktoken.Encoding(rank_file, **vocabulary))
 
     @property
     def end_of_text(self) -> int:

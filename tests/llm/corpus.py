@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paysieve.llm.queries import read_table
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 SYLLABLES = {
@@ -40,10 +42,16 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return table(spark, enumerate(texts), "doc_id long, text string")
 
 
+def by_doc_id(spark: SparkSession, data_dir: str, name: str, column: str) -> dict:
+    """One column of a sample table."""
+    return dict(read_table(spark, data_dir, name).select("doc_id", column).collect())
+
+
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """Words strung together from one language's syllables."""
     rng = random.Random(f"{seed}{lang}")
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4))) for _ in range(words))
+    syllables = (rng.choices(SYLLABLES[lang], k=rng.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def words_of(text: str | None) -> list[str]:

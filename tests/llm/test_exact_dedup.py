@@ -49,7 +49,7 @@ def test_odd_rows_keep_exactly_one_row_per_text(odd_docs, keep, pick):
 
 def test_a_group_that_holds_a_third_of_all_rows(spark, as_if_large):
     text = F.when(F.col("id") % 3 == 1, "copy").otherwise(F.col("id").cast("string"))
-    marked = mark_exact_duplicates(spark.range(9_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    marked = mark_exact_duplicates(spark.range(9_000).withColumn("text", text), id_column="id")
     assert rows(marked.groupBy("group_size", "kept").count()) == [
         (1, True, 6_000),
         (3_000, False, 2_999),

@@ -65,7 +65,7 @@ def test_texts_without_letters_or_in_an_unlearned_script(spark, profiles):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    truth = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "lang").collect())
+    truth = corpus.by_doc_id(spark, data_dir, "documents", "lang")
     found = queries.language_predictions(spark, data_dir).collect()
     assert len(found) == len(truth) and all(0 <= row.score <= 1 for row in found)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)

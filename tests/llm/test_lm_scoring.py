@@ -12,7 +12,7 @@ from paysieve.llm.lm_scoring import LanguageModel
 from tests.comparison import assert_same_rows, rows
 from tests.llm import corpus
 
-PIECES = {b" ": -2.0, b" a": -1.0, b"a": -2.5, b"b": -3.0, b"ab": -1.5, b"aba": -4.0, b"\xc3\xa9": -3.5}
+PIECES = {b" ": -2, b" a": -1, b"a": -2.5, b"b": -3, b"ab": -1.5, b"aba": -4, "é".encode(): -3.5}
 LATTICE = SubwordLattice.of({**PIECES, b"a a": -1.0})
 
 
@@ -56,7 +56,8 @@ def test_the_query_matches_plain_counting(spark, data_dir):
     docs = queries.read_table(spark, data_dir, "documents").collect()
     held_out = {row.doc_id: zlib.crc32(str(row.doc_id).encode()) % 5 == 1 for row in docs}
     training = [row.text for row in docs if not held_out[row.doc_id]]
-    expected = [(i, held_out[i], *rest) for i, *rest in plain_scores(training, docs, settings.lattice())]
+    scores = plain_scores(training, docs, settings.lattice())
+    expected = [(doc_id, held_out[doc_id], *rest) for doc_id, *rest in scores]
     assert_same_rows(rows(queries.likelihood_scores(spark, data_dir)), expected)
 
 

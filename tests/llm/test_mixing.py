@@ -30,7 +30,7 @@ A, B, C, D = ("web", "en", "a"), ("web", "en", "b"), ("web", "de", "c"), ("books
 )
 def test_shortages_go_to_siblings_before_ancestors(supply, quotas):
     leaves = (A, B, C, D)
-    assert Recipe(WEIGHTS, tokens=800).quotas(dict(zip(leaves, supply))) == dict(zip(leaves, quotas))
+    assert list(Recipe(WEIGHTS, tokens=800).quotas(dict(zip(leaves, supply))).values()) == quotas
 
 
 def test_epochs_raise_capacity_and_a_path_can_be_switched_off():
@@ -59,7 +59,7 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark, as_if_large):
     for _, source, size in sized:
         supply[(source,)] += size
 
-    draws = [F.xxhash64(F.lit(9), F.lit(epoch).cast("long"), F.xxhash64("doc_id")) for epoch in range(4)]
+    draws = [F.expr(f"xxhash64(9, {epoch}L, xxhash64(doc_id))") for epoch in range(4)]
     drawn = docs.withColumn("draws", F.array(*draws)).collect()
     left, expected = recipe.quotas(supply), []
     for epoch in range(4):
@@ -80,7 +80,8 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark, as_if_large):
 def test_the_query_meets_its_budget_and_domain_weights(spark, data_dir):
     docs = queries.read_table(spark, data_dir, "documents")
     total = sum(row[0] for row in docs.select(settings.tokenizer().count("text")).collect())
-    taken = dict(queries.source_mix(spark, data_dir).groupBy("domain").sum("tokens_taken").collect())
+    mix = queries.source_mix(spark, data_dir)
+    taken = dict(mix.groupBy("domain").sum("tokens_taken").collect())
     assert sum(taken.values()) == int(0.8 * total)
     shares = {domain: tokens / sum(taken.values()) for domain, tokens in taken.items()}
     assert shares == pytest.approx(settings.MIX.weights["domain"], abs=1e-4)

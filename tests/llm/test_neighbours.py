@@ -36,7 +36,7 @@ def test_the_query_reaches_its_recall_with_exact_distances(spark, large_data_dir
     query_ids = [row.vec_id for row in vectors.where("vec_id % 100 = 0").collect()]
     exact = {(q, i): (rank, d) for q, rank, i, d in brute_force(vectors, query_ids, None)}
     found = sorted(queries.nearest_neighbours(spark, large_data_dir).collect())
-    assert [row[:2] for row in found] == [(q, rank) for q in sorted(query_ids) for rank in range(1, 11)]
+    assert [row[:2] for row in found] == [(q, n + 1) for q in sorted(query_ids) for n in range(10)]
     assert found == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))
     assert all(math.isclose(row.score, exact[row.query_id, row.vec_id][1]) for row in found)
     assert np.mean([exact[row.query_id, row.vec_id][0] <= 10 for row in found]) >= 0.9
@@ -45,7 +45,7 @@ def test_the_query_reaches_its_recall_with_exact_distances(spark, large_data_dir
 def test_clustered_vectors_of_which_a_third_are_copies(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     rng = np.random.default_rng(4)
-    points = rng.normal(size=(40, 9))[rng.integers(40, size=3_000)] + 0.2 * rng.normal(size=(3_000, 9))
+    points = rng.normal(size=(40, 9))[rng.integers(40, size=3_000)] + rng.normal(0, 0.2, (3_000, 9))
     points[::3] = points[0]
     vectors = corpus.table(spark, enumerate(points.tolist()), VECTORS)
     index = MultiIndex.build(vectors, sample_rows=1_500, shard_rows=250)

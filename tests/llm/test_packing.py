@@ -15,7 +15,8 @@ from tests.llm import corpus
 
 
 def padding(histogram, boundaries):
-    return sum(n * (boundaries[bisect.bisect_left(boundaries, size)] - size) for size, n in histogram.items())
+    padded = {size: boundaries[bisect.bisect_left(boundaries, size)] for size in histogram}
+    return sum(count * (padded[size] - size) for size, count in histogram.items())
 
 
 def assert_well_formed(sequences, batch_tokens, buckets):
@@ -36,7 +37,10 @@ def assert_well_formed(sequences, batch_tokens, buckets):
     assert max(unfilled.values()) <= 1
 
 
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**12), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 10**12), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = (choice for n in range(buckets) for choice in itertools.combinations(shorter, n))
@@ -59,7 +63,8 @@ def test_the_query_places_every_token(spark, data_dir):
 def test_collated_batches_decode_back_to_the_texts(spark, as_if_large):
     texts = [None, "", "<|endoftext|> 😀", *(corpus.prose(i, 7 * i, "de") for i in range(30))]
     tokenizer = settings.tokenizer()
-    sequences = packing.split_tokens(corpus.numbered(spark, texts).coalesce(2), tokenizer.ids("text"), 64)
+    docs = corpus.numbered(spark, texts).coalesce(2)
+    sequences = packing.split_tokens(docs, tokenizer.ids("text"), 64)
     batched = packing.form_batches(sequences, 256, 3)
     batches = {row.batch_id: row for row in packing.collate(batched, pad_id=-1).collect()}
 

@@ -5,7 +5,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from paysieve.llm import queries
 from paysieve.workspace import materialize
 from tests.llm import corpus
 
@@ -19,7 +18,7 @@ def stage_results(spark, docs):
 
 
 def test_each_stage_decides_on_odd_rows_and_leaves_their_columns_alone(spark, odd_docs):
-    more = [(30, corpus.prose(53, 70_000) + " then", "en", "src2", 1), (31, "1 2 3", "en", "src2", 5)]
+    more = [(30, corpus.prose(53, 70_000) + " then", "en", "src2"), (31, "1 2 3", "en", "src2")]
     docs = odd_docs.union(corpus.with_clashing_columns(corpus.table(spark, more, corpus.DOCUMENTS)))
     docs = docs.withColumns({name: F.lit(name) for name in ("score", "kept", "epoch", "n_tokens")})
     *filtered, sequences = stage_results(spark, docs).values()
@@ -40,6 +39,6 @@ def test_an_empty_table(spark, no_docs):
 
 
 def test_the_run_packs_most_documents_and_no_two_copies(spark, data_dir):
-    texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    texts = corpus.by_doc_id(spark, data_dir, "documents", "text")
     packed = {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()}
     assert len(texts) / 2 < len(packed) == len({texts[doc_id] for doc_id in packed})

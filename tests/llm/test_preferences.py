@@ -12,7 +12,8 @@ BRIEF = ChatTemplate(opener="<", separator=">", closer="</>", joiner=" ")
 
 
 def formatted(spark, chosen, rejected, template=BRIEF, **options):
-    sides = (corpus.with_clashing_columns(corpus.table(spark, s, TURNS)) for s in (chosen, rejected))
+    tables = (corpus.table(spark, turns, TURNS) for turns in (chosen, rejected))
+    sides = map(corpus.with_clashing_columns, tables)
     return format_preferences(*sides, template, **options).orderBy("conv_id", "part").collect()
 
 
@@ -22,7 +23,8 @@ def trained(row, side):
 
 def test_the_shared_turns_are_rendered_once_and_only_answers_carry_loss(spark):
     shared = [(1, 0, "system", "Be kind"), (1, 1, "user", "Hi 😀")]
-    chosen = [*shared, (1, 2, "assistant", "Hé 😀"), (1, 3, "user", "Bye"), (1, 4, "assistant", "Ciao")]
+    chosen = [*shared, (1, 2, "assistant", "Hé 😀"), (1, 3, "user", "Bye")]
+    chosen += [(1, 4, "assistant", "Ciao")]
     rejected = [*shared, (1, 2, "assistant", "No"), (1, 3, "user", "Bye")]
     (row,) = formatted(spark, chosen, rejected, ChatTemplate())
     assert row.prompt == "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user\nHi 😀<|im_end|>\n"
@@ -57,7 +59,8 @@ def test_random_pairs_against_a_plain_loop(spark, as_if_large, turns_per_row):
     rng = random.Random(7)
 
     def talk(most):
-        return [(rng.choice(["user", "assistant"]), rng.choice("ab")) for _ in range(rng.randint(0, most))]
+        roles = rng.choices(["user", "assistant"], k=rng.randint(0, most))
+        return [(role, rng.choice("ab")) for role in roles]
 
     def render(turns):
         return "".join(f"<{role}>{text}</> " for role, text in turns)

@@ -21,7 +21,8 @@ def test_gradients_match_finite_differences():
     rng = np.random.default_rng(1)
     start = attention.GatedAttention.random(5, 6, rng)
     network = attention.GatedAttention(*(weights.astype(float) for weights in start))
-    instances, bounds, labels = rng.normal(size=(9, 5)), np.array([0, 1, 5, 9]), np.array([1, 0, 0.5])
+    instances, bounds = rng.normal(size=(9, 5)), np.array([0, 1, 5, 9])
+    labels = np.array([1, 0, 0.5])
 
     def loss():
         scores = network.forward(instances, bounds).scores
@@ -45,12 +46,14 @@ def test_a_passage_is_described_alike_whatever_texts_are_beside_it():
 
 
 def test_attention_finds_the_one_passage_that_spoils_a_long_text(spark):
-    texts = [corpus.prose(i, 20 * (i % 19)) + SPAM * (i % 2) + corpus.prose(-i, 300) for i in range(200)]
+    openings = (corpus.prose(i, 20 * (i % 19)) + SPAM * (i % 2) for i in range(200))
+    texts = [opening + corpus.prose(-i, 300) for i, opening in enumerate(openings)]
     labels = corpus.table(spark, [(i, 1 - i % 2) for i in range(200)], LABELS)
     classifier = QualityClassifier.fit(corpus.numbered(spark, texts), labels)
 
     unseen = corpus.prose(999, 1_000)
-    clean, spoiled = sorted(classifier.score(corpus.numbered(spark, [unseen, unseen + SPAM])).collect())
+    scored = classifier.score(corpus.numbered(spark, [unseen, unseen + SPAM]))
+    clean, spoiled = sorted(scored.collect())
     assert clean.score > 0.9 and spoiled.score < 0.1
     assert len(spoiled.attention) > 10 and sum(spoiled.attention) == pytest.approx(1, abs=1e-5)
     assert spoiled.attention[-1] > 0.5
@@ -58,7 +61,7 @@ def test_attention_finds_the_one_passage_that_spoils_a_long_text(spark):
 
 def test_held_out_accuracy(spark, large_data_dir):
     scores = queries.quality_scores(spark, large_data_dir).collect()
-    labels = dict(queries.read_table(spark, large_data_dir, "labels").select("doc_id", "quality").collect())
+    labels = corpus.by_doc_id(spark, large_data_dir, "labels", "quality")
     assert len(scores) == queries.read_table(spark, large_data_dir, "documents").count()
     for row in scores:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2)
@@ -70,15 +73,22 @@ def test_held_out_accuracy(spark, large_data_dir):
 
 def test_odd_rows_and_labels_within_a_passage_budget(spark, odd_docs, monkeypatch):
     seen, train = [], attention.train
-    monkeypatch.setattr(attention, "train", lambda *bags, seed: seen.extend(bags) or train(*bags, seed=seed))
+
+    def watched(*bags, seed):
+        seen.extend(bags)
+        return train(*bags, seed=seed)
+
+    monkeypatch.setattr(attention, "train", watched)
     labels = [(0, 1), (0, 0), (1, 1), (2, None), (None, 0), (20, 0), (21, 0), (23, 1), (99, 1)]
-    classifier = QualityClassifier.fit(odd_docs, corpus.table(spark, labels, LABELS), max_passages=50)
+    labels = corpus.table(spark, labels, LABELS)
+    classifier = QualityClassifier.fit(odd_docs, labels, max_passages=50)
     assert len(seen[0]) <= 50 and sorted(seen[2]) == [0, 0, 0.5, 1]
 
     scored = classifier.score(odd_docs.withColumn("score", F.lit("stale"))).collect()
     corpus.assert_clashing_columns_survive(scored)
     assert len(scored) == len(corpus.odd_rows()) and all(0 <= row.score <= 1 for row in scored)
-    assert len({(row.text or "", row.score) for row in scored}) == len({row.text or "" for row in scored})
+    score_of = {row.text or "": row.score for row in scored}
+    assert all(row.score == score_of[row.text or ""] for row in scored)
 
 
 def test_without_labels_every_score_is_one_half(spark, no_docs):

@@ -55,7 +55,7 @@ def test_shingles_are_hashed_as_spark_hashes_them(spark):
 
 
 @pytest.mark.parametrize(("distance", "crowded"), [(0, 64), (1, 4), (2, 4), (2, 5_000), (3, 16)])
-def test_the_index_finds_every_close_pair_around_a_hot_fingerprint(spark, configure, distance, crowded):
+def test_every_close_pair_is_found_around_a_hot_fingerprint(spark, configure, distance, crowded):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     rng = random.Random(distance)
     centres = [rng.getrandbits(64) for _ in range(60)] + [2**64 - 1] * 30 + [0] * 5

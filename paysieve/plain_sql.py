@@ -34,8 +34,10 @@ _SHARED = {
 
 def plain_sql(query: Callable) -> str | None:
     """The self-contained statement of a query function, or None if it has none."""
-    file = _file(query.__module__.rpartition(".")[0], query.__name__)
-    return with_shared_tables(file.read_text("utf-8")) if file.is_file() else None
+    package = query.__module__.rpartition(".")[0]
+    if not package or not (file := _file(package, query.__name__)).is_file():
+        return None
+    return with_shared_tables(file.read_text("utf-8"))
 
 
 def with_shared_tables(statement: str) -> str:

@@ -15,8 +15,8 @@ from paysieve.llm.tokens import Tokenizer
 
 QUALITY_THRESHOLD = 0.7
 
-# A text is kept unless its main language is a small or doubtful part of it.
-MIN_LANGUAGE_SCORE = 0.25
+# A text is kept if one language clearly has at least half of its letters.
+MIN_LANGUAGE_SCORE = 0.5
 
 NEAR_DUPLICATES = SimHash(shingle_words=3, max_distance=2)
 BOILERPLATE_SITES = 8

@@ -87,7 +87,8 @@ def _with_profiles(traits: DataFrame) -> DataFrame:
         F.count_if(F.col("count") == 1).alias("strangers"), F.sum("count").alias("n")
     )
     strangers = materialize(strangers)
-    usual_strangers = strangers.agg(F.sum("strangers") / F.sum("n")).scalar()
+    # Senders weigh equally here, or one payout account would set what is usual for all.
+    usual_strangers = strangers.agg(F.avg(F.col("strangers") / F.col("n"))).scalar()
     profiled = lookup(profiled, strangers.drop("n"), [_SENDER], skew_like=traits)
     profiled = profiled.withColumn("usual_strangers", usual_strangers)
     for trait in ("day_part", "device"):

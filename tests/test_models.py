@@ -133,7 +133,7 @@ def test_planted_breaks_of_habit_score_highest_for_their_reason(spark):
         for day in range(25):
             pay(f"usual-{user}-{day}", user, day)
     for number in range(600):
-        pay(f"payout-{number}", 48, number % 25, receiver=1000 + min(number, 450))
+        pay(f"payout-{number}", 48, number % 25, amount=20.0, receiver=1000 + min(number, 450))
     pay("amount", 0, 26, amount=900.0)
     pay("hour", 1, 26, hour=17)
     pay("receiver", 2, 26, receiver=33)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.workspace import is_small, new_folder, refresh_files
+from paysieve.workspace import append_to, is_small, materialize
 
 SALT = "_salt"
 
@@ -98,10 +98,8 @@ class LiveHotKeys(HotKeys):
 
     def __init__(self, spark: SparkSession):
         super().__init__({})
-        self._spark, self._folder = spark, new_folder(spark, "hot-keys")
-        self._revisions = itertools.count()
-        self._store()
-        self._table = spark.read.parquet(self._folder)
+        self._spark, self._revisions = spark, itertools.count()
+        self._table = materialize(self._as_row())
 
     @property
     def salt_columns(self) -> list[str]:
@@ -114,14 +112,12 @@ class LiveHotKeys(HotKeys):
             found |= hot.pieces
         if any(pieces >= 2 * self.pieces.get(key, 1) for key, pieces in found.items()):
             self.pieces = dict(found)
-            self._store()
-            refresh_files(self._table)
+            append_to(self._table, self._as_row())
 
-    def _store(self) -> None:
+    def _as_row(self) -> DataFrame:
         pieces = self._as_map().cast("map<bigint,int>").alias("pieces")
         revision = F.lit(next(self._revisions)).alias("revision")
-        row = self._spark.range(1, numPartitions=1).select(revision, pieces)
-        row.write.mode("append").parquet(self._folder)
+        return self._spark.range(1, numPartitions=1).select(revision, pieces)
 
     def _piece_count(self, keys: Sequence[str]) -> Column:
         newest = self._table.agg(F.max_by("pieces", "revision")).scalar()

@@ -43,6 +43,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def append_to(table: DataFrame, rows: DataFrame) -> None:
+    """Add rows to a table that `materialize` returned. Plans already built on it see them too."""
+    rows.write.mode("append").parquet(_folder_of[table])
+    table._jdf.queryExecution().analyzed().refresh()
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that `materialize` returned. Any other table is left alone."""
     for table in tables:
@@ -128,11 +134,6 @@ def pin_partitions(df: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)
 
 
-def refresh_files(scan: DataFrame) -> None:
-    """Let a scan, and every plan built on it, see the files that its folder has gained."""
-    scan._jdf.queryExecution().analyzed().refresh()
-
-
 @contextmanager
 def draft_folder(spark: SparkSession, prefix: str, marker: str) -> Iterator[str]:
     """A new path to fill. It gets an empty `marker` file if the block ends well, or is removed."""

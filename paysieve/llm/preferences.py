@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from paysieve.operators.joins import lookup
 from paysieve.operators.keys import key_counts
 from paysieve.operators.ordered import number_rows
-from paysieve.operators.reshape import stack_labelled
 from paysieve.workspace import materialize
 
 _SIDES = ("chosen", "rejected")
@@ -54,14 +53,13 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    conversations: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     *,
     id_column: str = "conv_id",
     turns_per_row: int = 1024,
 ) -> DataFrame:
-    """Pair the conversations of two tables of (id, `turn`, `role`, `text`) by id, and render them.
+    """Render the pairs in a table of (id, `side`, `turn`, `role`, `text`).
 
     `prompt` is the longest run of `prompt_turns` opening turns that have the same role and text on
     both sides. `chosen` and `rejected` are the remaining turns. `chosen_mask` and `rejected_mask`
@@ -69,21 +67,20 @@ def format_preferences(
     says that both have such a span, so it is false for equal or one-sided conversations.
 
     Turns are ordered by number, null last, and then by role and text; an exact repeat counts once.
-    A null role is 'unknown', and the rows with a null id form one conversation.
+    A null role is 'unknown', and the rows with a null id form one pair. A turn whose side is not
+    'chosen' or 'rejected', or is null, belongs to neither conversation.
 
     A pair is one row, with `part` 0. Only a conversation of more than `turns_per_row` turns goes on
     in further parts, so that no task holds it whole; joined in order, they give the full texts.
     """
-    columns = [
+    turns = conversations.where(F.col("side").isin(*_SIDES)).select(
         F.col(id_column).alias("id"),
+        "side",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ]
-    sides = {side: df.select(*columns) for side, df in zip(_SIDES, (chosen, rejected))}
-    turns = stack_labelled("side", sides)
-
+    )
     long_ids = materialize(key_counts(turns, "id").where(F.col("row_count") > turns_per_row))
     short = lookup(turns, long_ids, ["id"], "left_anti", null_safe=True, spread_by=["turn"])
     parts = _gather(short.withColumn("part", F.lit(0).cast("long")))

@@ -25,7 +25,7 @@ SYLLABLES = {
 # Names that the operators use for their own purposes, and one that needs quoting.
 CLASHING = (
     "row hash content serial size keeper id label first count found rating leaf identity tokens"
-    " draw length place line lines cuts site text_key total side part shared vector cell shard"
+    " draw length place line lines cuts site text_key total fork part shared vector cell shard"
     " domain aside_0 _salt _block _bits _slice a.b"
 ).split()
 

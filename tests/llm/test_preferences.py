@@ -7,14 +7,15 @@ import pytest
 from paysieve.llm.preferences import ChatTemplate, format_preferences
 from tests.llm import corpus
 
-TURNS = "conv_id long, turn long, role string, text string"
+TURNS = "side string, conv_id long, turn long, role string, text string"
 BRIEF = ChatTemplate(opener="<", separator=">", closer="</>", joiner=" ")
 
 
 def formatted(spark, chosen, rejected, template=BRIEF, **options):
-    tables = (corpus.table(spark, turns, TURNS) for turns in (chosen, rejected))
-    sides = map(corpus.with_clashing_columns, tables)
-    return format_preferences(*sides, template, **options).orderBy("conv_id", "part").collect()
+    sides = {"chosen": chosen, "rejected": rejected, None: [(-1, 0, "user", "on neither side")]}
+    turns = corpus.table(spark, [(side, *turn) for side in sides for turn in sides[side]], TURNS)
+    pairs = format_preferences(corpus.with_clashing_columns(turns), template, **options)
+    return pairs.orderBy("conv_id", "part").collect()
 
 
 def trained(row, side):
@@ -83,5 +84,5 @@ def test_random_pairs_against_a_plain_loop(spark, as_if_large, turns_per_row):
             assert [text for row in parts for text in trained(row, side)] == answers
 
 
-def test_empty_tables(spark):
-    assert formatted(spark, [], []) == []
+def test_an_empty_table(spark):
+    assert format_preferences(corpus.table(spark, [], TURNS)).collect() == []

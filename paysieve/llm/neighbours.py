@@ -31,6 +31,9 @@ _ENTRIES_PER_CELL = 8
 _MAX_CENTROIDS = 1024
 _CALIBRATION_QUERIES = 300
 
+# Bounds the relative error of a dot product of up to a million doubles.
+_ROUNDING = 1e-9
+
 _PROBES = "shard long, id long, vector array<double>, cells array<long>"
 _MATCHES = "query_id long, neighbour_id long, distance double"
 
@@ -211,11 +214,17 @@ def _rerank(entries: pa.RecordBatch, probes: pa.RecordBatch, k: int) -> pa.Recor
     """For each probe, the `k` nearest entries of its cells."""
     cells, ids = entries["cell"].to_numpy(), entries["id"].to_numpy()
     vectors, found = _matrix(entries["vector"]), []
+    norms = squared_norms(vectors)
     asked = zip(probes["id"].to_numpy(), _matrix(probes["vector"]), probes["cells"])
     for query_id, query, wanted in asked:
         starts, ends = (cells.searchsorted(wanted.values, side) for side in ("left", "right"))
         rows = ranges(starts, ends - starts)
         rows = rows[ids[rows] != query_id]
+        if len(rows) > k:
+            # Dot products rule out all but the nearest, and those within rounding of them.
+            rough = norms[rows] - 2 * (vectors.take(rows, axis=0) @ query)
+            rounding = _ROUNDING * (norms[rows] + query @ query)
+            rows = rows[rough - rounding <= np.partition(rough + rounding, k - 1)[k - 1]]
         distances = np.sqrt(squared_norms(vectors[rows] - query))
         best = np.lexsort((ids[rows], distances))[:k]
         found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))

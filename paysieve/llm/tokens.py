@@ -6,16 +6,15 @@ import base64
 from dataclasses import dataclass
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 
-from paysieve.llm.arrays import bounds_of
 from paysieve.llm.texts import over_texts
 
-# How GPT-2 style vocabularies split a text before any pairs are merged.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How GPT-2 style vocabularies split a text before any pairs are merged. The choices that need no
+# look-ahead form one group, which is then matched without backtracking.
+SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 # The pattern matcher runs out of stack on a run of a million like characters.
 _CHARACTERS_AT_ONCE = 250_000
@@ -51,19 +50,18 @@ class Tokenizer:
         """The token ids."""
 
         def compute(texts: list[bytes]) -> pa.Array:
-            encoded = [self._encode(text) for text in texts]
-            bounds = bounds_of([len(ids) for ids in encoded])
-            return pa.ListArray.from_arrays(bounds, np.concatenate(encoded).astype(np.int32))
+            return pa.array([self._encode(text) for text in texts], pa.list_(pa.int32()))
 
         return over_texts(compute, "array<int>", text)
 
-    def _encode(self, content: bytes) -> np.ndarray:
+    def _encode(self, content: bytes) -> list[int]:
         """Encode in stretches that end with a word, where a token ends anyway, if there is one."""
-        text, parts, start = content.decode(errors="replace"), [], 0
+        text, ids, start = content.decode(errors="replace"), [], 0
         while start < len(text):
             stretch = text[start : start + _CHARACTERS_AT_ONCE]
             if start + len(stretch) < len(text):
                 stretch = stretch.rpartition(" ")[0].rstrip() or stretch
-            parts.append(self.encoding.encode_to_numpy(stretch, disallowed_special=()))
+            ids += self.encoding.encode_ordinary(stretch)
             start += len(stretch)
-        return np.concatenate([*parts, np.array([self.end_of_text], np.uint32)])
+        ids.append(self.end_of_text)
+        return ids

@@ -133,17 +133,19 @@ class VersionedTable:
 
     def _live_folders(self, before: int | None) -> list[str]:
         """The last snapshot and the changes since, oldest first."""
-        recent = []
-        if before:
-            numbers = ",".join(map(str, range(max(0, before - _RECENT_VERSIONS), before)))
-            recent = self._complete(f"{{{numbers}}}")
-        has_snapshot = any(kind == _SNAPSHOT for _, kind, _ in recent)
         live = []
-        for version, kind, folder in recent if has_snapshot else self._complete():
+        for version, kind, folder in self._recent(before) if before else self._complete():
             if before is None or version < before:
                 live = [folder] if kind == _SNAPSHOT else [*live, folder]
         return live
 
+    def _recent(self, before: int) -> list[tuple[int, str, str]]:
+        """The complete folders just before a version if they hold the whole table, or else all."""
+        window = range(max(0, before - _RECENT_VERSIONS), before)
+        recent = self._complete("{" + ",".join(map(str, window)) + "}")
+        is_enough = window.start == 0 or any(kind == _SNAPSHOT for _, kind, _ in recent)
+        return recent if is_enough else self._complete()
+
     def _complete(self, versions: str = "*") -> list[tuple[int, str, str]]:
         """Complete folders by version; a snapshot follows the changes of the same version."""
         markers = matching_paths(self.spark, f"{self.path}/kind=*/version={versions}/_SUCCESS")

@@ -73,7 +73,8 @@ class StreamingJob(ABC):
     # A job that reads each batch only once can turn this off.
     caches_batch = True
 
-    # A table is compacted as soon as a read would have to merge more versions than this.
+    # A table is compacted once a read would merge more versions than this, and more than a quarter
+    # of all so far. The latter keeps all rewriting within four times what the batches wrote.
     max_live_versions = 50
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -120,7 +121,7 @@ class StreamingJob(ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         for table in self._tables:
-            table.compact(before=batch_id, beyond=self.max_live_versions)
+            table.compact(before=batch_id, beyond=max(self.max_live_versions, batch_id // 4))
         if self.caches_batch:
             batch.persist()
         try:

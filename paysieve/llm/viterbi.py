@@ -6,40 +6,76 @@ import itertools
 
 import numpy as np
 
-from paysieve.llm.arrays import bounds_of, owners, ranges
+from paysieve.llm.arrays import bounds_of, owners, ranges, run_bounds
 
 
-def best_labels(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) -> np.ndarray:
+def best_labels(
+    scores: np.ndarray, bounds: np.ndarray, switch_penalty: float, block: int = 2048
+) -> np.ndarray:
     """For each item, the label that maximises its sequence's scores less the penalties.
 
     `scores[label, item]` needs a finite entry for every item, and sequence `i` has the items
     `bounds[i]:bounds[i + 1]`. Ties go to not switching, and then to the lower label.
+
+    A long sequence is cut into blocks that advance side by side. Each begins from a guess, and is
+    run again until it begins just as its predecessor ends, so `block` never changes the result.
+    The recursion soon forgets how it began, which makes a third run rare.
     """
-    # Items are laid out step by step, longest sequence first, so that each step is one slice.
-    lengths = np.diff(bounds)
+    counts = -(-np.diff(bounds) // block)
+    sequence = owners(bounds_of(counts))
+    starts = bounds[sequence] + block * ranges(np.zeros_like(counts), counts)
+    lengths = np.minimum(bounds[sequence + 1] - starts, block)
+    later = np.flatnonzero(starts > bounds[sequence])
+
+    behind, entry = np.empty_like(scores), np.zeros((len(scores), len(starts)), scores.dtype)
+    due = np.arange(len(starts))
+    for runs in itertools.count(1):
+        _advance(scores, starts[due], lengths[due], entry[:, due], switch_penalty, out=behind)
+        handed_on = np.maximum(behind[:, starts[later] - 1], -switch_penalty)
+        wrong = np.flatnonzero((handed_on != entry[:, later]).any(axis=0))
+        if not len(wrong):
+            return _trace_back(behind, bounds, switch_penalty)
+        if runs > 1:
+            # Only a sequence's first wrong block is sure to come right, which bounds the work.
+            wrong = wrong[run_bounds(sequence[later[wrong]])[:-1]]
+        due = later[wrong]
+        entry[:, due] = handed_on[:, wrong]
+
+
+def _advance(
+    scores: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    entry: np.ndarray,
+    switch_penalty: float,
+    out: np.ndarray,
+) -> None:
+    """For the blocks' items, how far the best path that ends in each label lies behind the best."""
+    # Items are laid out step by step, longest block first, so that each step is one slice.
     longest_first = np.argsort(-lengths, kind="stable")
     running = len(lengths) - np.bincount(lengths).cumsum()[:-1]
     step_bounds = bounds_of(running)
-    items = bounds[longest_first][ranges(np.zeros_like(running), running)] + owners(step_bounds)
-    steps = list(itertools.pairwise(step_bounds.tolist()))
+    items = starts[longest_first][ranges(np.zeros_like(running), running)] + owners(step_bounds)
 
-    # How far the best path that ends in each label lies behind the best of all.
-    behind = scores.take(items, axis=1)
-    carried = np.zeros((len(scores), len(lengths)), scores.dtype)
-    for start, end in steps:
+    behind, carried = scores.take(items, axis=1), entry[:, longest_first]
+    for start, end in itertools.pairwise(step_bounds.tolist()):
         step = behind[:, start:end]
         step += carried[:, : end - start]
         step -= step.max(axis=0)
         carried = np.maximum(step, -switch_penalty)
+    out[:, items] = behind
+
+
+def _trace_back(behind: np.ndarray, bounds: np.ndarray, switch_penalty: float) -> np.ndarray:
+    """From each sequence's end, a label holds back to where it lay more than a switch behind."""
+    places = np.arange(behind.shape[1], dtype=np.int32)
+    last_lost = np.maximum.accumulate(np.where(behind < -switch_penalty, places, -1), axis=1)
 
-    chosen, places = behind.argmax(axis=0), np.arange(len(items))
-    following = chosen[:0]
-    for start, end in reversed(steps):
-        continued = slice(start, start + len(following))
-        stays = behind[following, places[continued]] >= -switch_penalty
-        np.copyto(chosen[continued], following, where=stays)
-        following = chosen[start:end]
-
-    labels = np.empty_like(chosen)
-    labels[items] = chosen
-    return labels
+    label_at_end = np.full(len(places), -1)
+    firsts, ends = bounds[:-1], bounds[1:] - 1
+    while (going := ends >= firsts).any():
+        firsts, ends = firsts[going], ends[going]
+        label_at_end[ends] = behind[:, ends].argmax(axis=0)
+        ends = last_lost[label_at_end[ends], ends]
+    span_ends = np.flatnonzero(label_at_end >= 0)
+    return np.repeat(label_at_end[span_ends], np.diff(span_ends, prepend=-1))

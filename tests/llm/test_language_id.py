@@ -42,6 +42,14 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
         assert worth(labels[start:end], start) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("penalty", [3.0, 1e9])
+def test_blocks_change_no_label(penalty):
+    bounds = bounds_of([900, 0, 16, 17, 333])
+    scores = np.random.default_rng(5).normal(size=(4, bounds[-1])).round()
+    whole, in_blocks = (best_labels(scores, bounds, penalty, block) for block in (1_000, 16))
+    assert whole.tolist() == in_blocks.tolist()
+
+
 def test_spans_follow_the_languages_of_a_mixed_text(spark, profiles):
     plan = [("de", 15), ("ru", 1), ("en", 60), ("de", 12)]
     parts = [(corpus.prose(90 + size, size, lang) + "\n", lang) for lang, size in plan]

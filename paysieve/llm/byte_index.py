@@ -31,11 +31,16 @@ _SHARD = ["mask", "anchor"]
 _TALLIES_AT_ONCE = 1 << 20
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int, crowded: int = 64) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int, crowded: int = 64, *, as_stars: bool = False
+) -> DataFrame:
     """Links (`src`, `dst`) between the different values of `fingerprint` that are close enough.
 
     A link can come more than once. Shards of over `crowded` fingerprints are split, after which
     they vary in `max_distance` bytes only; that changes the cost and never the links.
+
+    With `as_stars`, each block of pairs leaves its task as one link per fingerprint, to the least
+    that the block connects it with. Components stay the same, and dense ones cost far fewer rows.
     """
     if not 0 <= max_distance < len(_POSITIONS):
         raise ValueError("max_distance must be between 0 and 7")
@@ -53,7 +58,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, crowded: int = 64) -
     masks = F.when(F.col("count").isNull(), F.array("mask")).otherwise(splits[F.col("mask")])
     shards = _in_shards(entries, masks).repartition(*_SHARD)
     return shards.sortWithinPartitions(*_SHARD, "fingerprint").mapInArrow(
-        functools.partial(_search, max_distance=max_distance), "src long, dst long"
+        functools.partial(_search, max_distance, as_stars), "src long, dst long"
     )
 
 
@@ -85,17 +90,25 @@ def _in_shards(df: DataFrame, masks: Column) -> DataFrame:
     return entries.select("mask", anchor.alias("anchor"), "fingerprint")
 
 
-def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Search sorted entries, holding back the shard that may go on in the next batch."""
+def _search(
+    max_distance: int, as_stars: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for entries in _whole_shards(batches):
+        for links in _verified_links(entries, max_distance):
+            yield pa.record_batch(list(_stars(links) if as_stars else links), ["src", "dst"])
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Sorted entries, holding back the shard that may go on in the next batch."""
     held = np.empty((3, 0), np.int64)
     for batch in batches:
         entries = np.hstack([held, np.stack([column.to_numpy() for column in batch.columns])])
         complete, held = np.hsplit(entries, [run_bounds(*entries[:2])[-2]])
-        yield from _verified_links(complete, max_distance)
-    yield from _verified_links(held, max_distance)
+        yield complete
+    yield held
 
 
-def _verified_links(entries: np.ndarray, max_distance: int) -> Iterator[pa.RecordBatch]:
+def _verified_links(entries: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
     """The close pairs within whole shards, given as sorted masks, anchors and fingerprints."""
     entries = entries[:, run_bounds(*entries)[:-1]]
     bounds = run_bounds(*entries[:2])
@@ -111,9 +124,8 @@ def _verified_links(entries: np.ndarray, max_distance: int) -> Iterator[pa.Recor
 
     for first, second, tally in _tally_shared_bytes(shard, _bytes(prints), posted):
         enough = taken_as_shared[first] + tally >= len(_POSITIONS) - max_distance
-        src, dst = prints[first[enough]], prints[second[enough]]
-        close = np.bitwise_count((src ^ dst).view(np.uint64)) <= max_distance
-        yield pa.record_batch({"src": src[close], "dst": dst[close]})
+        pairs = prints[np.stack([first[enough], second[enough]])]
+        yield pairs[:, np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64)) <= max_distance]
 
 
 def _tally_shared_bytes(
@@ -140,5 +152,18 @@ def _tally_shared_bytes(
         yield pairs // size, pairs % size, tally
 
 
+def _stars(links: np.ndarray) -> np.ndarray:
+    """Union-find over all links at once: hook greater roots under lesser ones, then flatten."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(links.shape)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
+
+
 def _bytes(longs: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(longs, "<i8").view(np.uint8).reshape(-1, len(_POSITIONS))

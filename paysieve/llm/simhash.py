@@ -55,7 +55,7 @@ class SimHash:
         """
         fingerprint = self.fingerprint(self.text_column).alias("fingerprint")
         prints = materialize(docs.select(F.col(self.id_column).alias("id"), fingerprint))
-        links = close_pairs(prints.select("fingerprint"), self.max_distance)
+        links = close_pairs(prints.select("fingerprint"), self.max_distance, as_stars=True)
         components = connected_components(links)
         linked = components.select(F.col("node").alias("fingerprint"), "component")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paysieve.llm import queries
 from paysieve.llm.byte_index import close_pairs
 from paysieve.llm.simhash import SimHash
+from paysieve.operators.graph import connected_components
 from tests.llm import corpus
 from tests.llm.corpus import words_of
 
@@ -69,6 +70,16 @@ def test_every_close_pair_is_found_around_a_hot_fingerprint(spark, configure, di
     assert found == plain_links(prints, distance)
 
 
+def test_stars_connect_dense_clusters_with_few_links(spark):
+    weak_bits = [0, 1, 2, 3, 8, 9, 10, 11, 12, 40]
+    cube = [sum(bits) for bits in itertools.product(*((0, 1 << bit) for bit in weak_bits))]
+    prints = [(centre + offset,) for centre in (0, 7 << 50) for offset in cube]
+    stars = close_pairs(corpus.table(spark, prints, "fingerprint long"), 2, as_stars=True)
+    assert stars.count() < len(plain_links((value for (value,) in prints), 2)) / 3
+    sizes = connected_components(stars).groupBy("component").count()
+    assert sorted(sizes.collect()) == [(0, 1024), (7 << 50, 1024)]
+
+
 def test_odd_rows_are_grouped_like_any_others(odd_docs, as_if_large):
     groups = SimHash().groups(odd_docs).collect()
     found = [(row.doc_id, f"{row.fingerprint % 2**64:016x}", row.component_id) for row in groups]

@@ -17,6 +17,7 @@ from paysieve.operators.reshape import as_rows, stack_labelled
 from paysieve.plans import loading, monthly
 from paysieve.plans import queries as plan_queries
 from paysieve.plans.catalog import publish_to_catalog
+from paysieve.plans.warehouse import Warehouse
 from paysieve.quality import queries as quality_queries
 from paysieve.schemas import SPECS, Tables
 from paysieve.session import build_session
@@ -60,7 +61,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.quarantine:
-        return table_sizes(loading.load_delivery(spark, args.csv_dir, args.out_dir)._asdict())
+        return table_sizes(Warehouse(spark, args.out_dir).load(args.csv_dir)._asdict())
     faults = {
         spec.name: loading.load_table(spark, spec, args.csv_dir, args.out_dir).select("fault")
         for spec in SPECS
@@ -68,6 +69,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stack_labelled("table_name", faults).groupBy("table_name", "fault").count()
 
 
+def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return Warehouse(spark, args.tables_dir).sql(args.statement)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     locations = TableStore(spark, args.tables_dir).locations(*Tables._fields)
     views = publish_to_catalog(spark, locations, args.database)
@@ -106,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
         "--quarantine", action="store_true", help="set faulty rows aside instead of rejecting all"
     )
 
+    command("select", _select, "query the newest load and its views", "tables_dir", "statement")
+
     command("publish", _publish, "make catalog views of a load", "tables_dir", "database")
 
     report = command("report", _report, "load, audit, clean and measure", "csv_dir", "out_dir")

@@ -14,7 +14,7 @@ from paysieve.schemas import SPECS, STATUSES, TableSpec
 from paysieve.sources.store import DAY
 
 _CLEAN_RULES = {
-    "users": "SELECT {columns} FROM {database}.users WHERE signup_at IS NOT NULL",
+    "users": "SELECT {columns} FROM {prefix}users WHERE signup_at IS NOT NULL",
     "transactions": """
         SELECT {columns} FROM (
             SELECT attempt.*, row_number() OVER (
@@ -23,22 +23,32 @@ _CLEAN_RULES = {
                     created_at DESC, amount DESC, sender_user_id, receiver_user_id,
                     currency NULLS LAST, status NULLS LAST
             ) AS place
-            FROM {database}.transactions attempt
-            JOIN {database}.clean_users sender ON sender.user_id = sender_user_id
-            JOIN {database}.clean_users receiver ON receiver.user_id = receiver_user_id
+            FROM {prefix}transactions attempt
+            JOIN {prefix}clean_users sender ON sender.user_id = sender_user_id
+            JOIN {prefix}clean_users receiver ON receiver.user_id = receiver_user_id
             WHERE transaction_id IS NOT NULL AND amount IS NOT NULL
                 AND created_at >= sender.signup_at AND created_at >= receiver.signup_at
         ) WHERE place = 1""",
     "app_events": """
-        SELECT {columns} FROM {database}.app_events
+        SELECT {columns} FROM {prefix}app_events
         WHERE event_type IS NOT NULL
-            AND user_id IN (SELECT user_id FROM {database}.clean_users)
+            AND user_id IN (SELECT user_id FROM {prefix}clean_users)
             AND trunc(to_date(event_ts), 'month') = (
-                SELECT trunc(to_date(min(created_at)), 'month') FROM {database}.transactions
+                SELECT trunc(to_date(min(created_at)), 'month') FROM {prefix}transactions
             )""",
 }
 
 
+def clean_view_statements(prefix: str = "") -> dict[str, str]:
+    """The clean views' SQL by name, each after those it uses. `prefix` qualifies their tables."""
+    return {
+        f"clean_{spec.name}": _CLEAN_RULES[spec.name].format(
+            columns=", ".join(spec.columns), prefix=prefix, statuses=STATUSES
+        )
+        for spec in SPECS
+    }
+
+
 def publish_to_catalog(spark: SparkSession, locations: Sequence[str], database: str) -> list[str]:
     """Create or replace views over the three Parquet tables at `locations`, and their clean ones.
 
@@ -47,9 +57,7 @@ def publish_to_catalog(spark: SparkSession, locations: Sequence[str], database:
     quoted = _quoted(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted}")
     views = {spec.name: _raw_view(spark, spec, path) for spec, path in zip(SPECS, locations)}
-    for spec in SPECS:
-        parts = {"columns": ", ".join(spec.columns), "database": quoted, "statuses": STATUSES}
-        views[f"clean_{spec.name}"] = _CLEAN_RULES[spec.name].format(**parts)
+    views |= clean_view_statements(f"{quoted}.")
     for name, statement in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {quoted}.{name} AS {statement}")
     return [f"{database}.{name}" for name in views]

@@ -56,8 +56,11 @@ class TableStore:
 
     def tables(self) -> Tables:
         """The three tables in their declared columns."""
-        scans = map(self._scan, SPECS, self.locations(*Tables._fields))
-        return Tables(*(scan.drop(DAY) for scan in scans))
+        return Tables(*(scan.drop(DAY) for scan in self.tables_by_day()))
+
+    def tables_by_day(self) -> Tables:
+        """The three tables as `table` gives them, all as of one moment."""
+        return Tables(*map(self._scan, SPECS, self.locations(*Tables._fields)))
 
     def _scan(self, spec: TableSpec, location: str) -> DataFrame:
         schema = spec.schema if spec is USERS else spec.schema.add(DAY, DateType())

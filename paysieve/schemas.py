@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DoubleType,
     LongType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 INTEGER, AMOUNT, TEXT, TIME = LongType(), DoubleType(), StringType(), TimestampNTZType()
+TEXTS = ArrayType(TEXT)
 
 
 def struct_of(**types: DataType) -> StructType:

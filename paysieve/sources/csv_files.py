@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.text import to_field
-from paysieve.schemas import TEXT, Tables, TableSpec
+from paysieve.operators.reshape import stack_labelled
+from paysieve.schemas import SPECS, TEXT, Tables, TableSpec
 from paysieve.session import run_together
 from paysieve.sources.csv_scan import DIALECT, scan_csv
 
@@ -23,6 +24,20 @@ def scan_table(spark: SparkSession, csv_dir: str, spec: TableSpec) -> DataFrame:
     return scan_csv(spark, table_path(csv_dir, spec), spec.columns)
 
 
+def delivery_records(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Every record of a delivery as written: its `table_name`, and its `fields` in declared order.
+
+    Systems that append to one file may each use their own line end. An empty field is ''.
+    """
+
+    def records(spec: TableSpec) -> DataFrame:
+        text = scan_table(spark, csv_dir, spec).fillna("")
+        return text.select(F.array(*spec.columns).alias("fields"))
+
+    tables = Tables(*run_together(spark, (partial(records, spec) for spec in SPECS)))
+    return stack_labelled("table_name", tables._asdict())
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write `df` as a folder of CSV parts, in place of an earlier one, losing no precision."""
     text = df.select(*(F.col(name).cast(TEXT) for name in df.columns))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.reshape import empty_table, union_all
-from paysieve.schemas import TEXT, text_struct
+from paysieve.schemas import TEXT, TEXTS, text_struct
 from paysieve.sources.csv_records import CLOSED_TEXT, MalformedCsv, read_records
 from paysieve.workspace import first_bytes
 
@@ -34,6 +34,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+ABSENT_COLUMNS = "absent_columns"
+
 _FIELD = r'(?:(?:"[^"\x00]*+")++|[^",]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
@@ -54,9 +56,16 @@ def scan_csv(spark: SparkSession, path: str | list[str], columns: Sequence[str])
     Unknown columns are ignored; absent columns and empty fields are null. Nothing is stripped.
     Raises `MalformedCsv` if a file or its header line ends inside quotes.
     """
+    return scan_drifting_csv(spark, path, columns).drop(ABSENT_COLUMNS)
+
+
+def scan_drifting_csv(
+    spark: SparkSession, path: str | list[str], columns: Sequence[str]
+) -> DataFrame:
+    """Like `scan_csv`, with `ABSENT_COLUMNS`: those of `columns` that a record's file lacks."""
     layouts = _find_layouts(spark, path)
     if not layouts:
-        return empty_table(spark, text_struct(columns))
+        return empty_table(spark, text_struct(columns).add(ABSENT_COLUMNS, TEXTS))
     if len(layouts) == 1:
         layouts = dict.fromkeys(layouts, path)
     return union_all(_scan(spark, layout, paths, columns) for layout, paths in layouts.items())
@@ -108,5 +117,6 @@ def _scan(
         records = spark.read.schema(schema).options(**DIALECT).csv(paths)
         fields = [F.col(name) for name in schema.names]
     named = dict(zip(header, fields))
-    absent = F.lit(None).cast(TEXT)
-    return records.select(*(named.get(name, absent).alias(name) for name in columns))
+    bound = (named.get(name, F.lit(None).cast(TEXT)).alias(name) for name in columns)
+    absent = F.lit([name for name in columns if name not in named]).cast(TEXTS)
+    return records.select(*bound, absent.alias(ABSENT_COLUMNS))

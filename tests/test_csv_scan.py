@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from paysieve.sources.csv_files import write_csv
+from paysieve.sources.csv_files import delivery_records, write_csv
 from paysieve.sources.csv_records import MalformedCsv
 from paysieve.sources.csv_scan import scan_csv
 from tests.comparison import assert_same_rows, rows
@@ -124,3 +124,18 @@ def test_an_unclosed_quote_is_refused(spark, tmp_path, content):
     (tmp_path / "open.csv").write_text(content)
     with pytest.raises(MalformedCsv, match="open.csv ends inside"):
         scan_csv(spark, str(tmp_path), ["a", "b"])
+
+
+def test_a_delivery_that_several_systems_appended_to_keeps_every_record(spark, tmp_path):
+    contents = {
+        "users": 'user_id,first_name\r\n1,"a\nb"\n2,"a\rb"\r 3 ,"a\r\nb"\r\n\r\n4,',
+        "transactions": "amount,transaction_id\r\n1,t\r1,t\n",
+        "app_events": "event_id\r\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    users = [[" 3 ", "a\r\nb"], ["1", "a\nb"], ["2", "a\rb"], ["4", ""]]
+    assert rows(delivery_records(spark, str(tmp_path))) == [
+        *[("transactions", ["t", "", "", "1", "", "", ""])] * 2,
+        *(("users", [*fields, "", "", "", ""]) for fields in users),
+    ]

@@ -84,6 +84,10 @@ class VersionedTable:
         """
         return self._current(before, where, matching).select(*self.schema.names)
 
+    def read_unmerged(self, before: int) -> DataFrame:
+        """Every row that `read` would merge, with its `version`, so as to merge only a few keys."""
+        return self._scan(self._live_folders(before)).select(*self.schema.names, CHANGE, "version")
+
     def read_changes(self, version: int) -> DataFrame:
         """The keyed table just after `version`, with what that version did to each row."""
         change = F.coalesce(F.when(F.col("version") == version, F.col(CHANGE)), F.lit(UNCHANGED))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from paysieve.functions.text import parse
 from paysieve.functions.times import add_seconds, hour_start, time_literal
 from paysieve.operators.calendar import MonthWindow
 from paysieve.operators.joins import prefilter
@@ -18,7 +19,8 @@ from paysieve.operators.sessions import activity_spans, merge_spans
 from paysieve.plans.validation import check_fields, split_by_fault
 from paysieve.quality.audit import event_tallies
 from paysieve.quality.cleaning import clean_app_events, clean_users, usable_events
-from paysieve.schemas import APP_EVENTS, INTEGER, TEXT, TIME, struct_of
+from paysieve.schemas import APP_EVENTS, INTEGER, TEXT, TEXTS, TIME, struct_of
+from paysieve.sources.csv_scan import ABSENT_COLUMNS
 from paysieve.sources.versioned import CHANGE, DELETED, STORED_DAY, UPDATED, days_touched
 from paysieve.streaming.job import Feed, StreamingJob, add_to_totals
 from paysieve.workspace import materialize, measured
@@ -43,7 +45,7 @@ class LoadAppEvents(StreamingJob):
         return self.feed.arrivals()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        text = materialize(self.feed.read_csv(batch))
+        text = materialize(self.feed.read_csv(batch).drop(ABSENT_COLUMNS))
         records, faulty = split_by_fault(check_fields(text, APP_EVENTS), APP_EVENTS)
         self.quarantine.append(batch_id, faulty)
         stored = self.events.read(before=batch_id, where=days_touched(records, "event_ts"))
@@ -59,6 +61,32 @@ class LoadAppEvents(StreamingJob):
         return self.events.read()
 
 
+class LoadDriftingEvents(StreamingJob):
+    """Appends every record of event CSV files whose headers drift, with its `absent_columns`.
+
+    Those tell a field that a client left empty from one that it no longer sends. Unknown columns
+    are ignored, and a value that cannot be read is null. No record is set aside or merged.
+    """
+
+    caches_batch = False
+
+    def __init__(self, events: Feed, out_dir: str):
+        super().__init__(events.spark, out_dir)
+        self.feed = events
+        schema = APP_EVENTS.schema.add(ABSENT_COLUMNS, TEXTS)
+        self.events = self._table("app_events", schema, day_of="event_ts")
+
+    def rows(self) -> DataFrame:
+        return self.feed.arrivals()
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        typed = {name: parse(F.col(name), kind) for name, kind in APP_EVENTS.types.items()}
+        self.events.append(batch_id, self.feed.read_csv(batch).withColumns(typed))
+
+    def result(self) -> DataFrame:
+        return self.events.read()
+
+
 class _EventJob(StreamingJob):
     """A job over a feed of typed events, a static table of users and a month."""
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from paysieve.operators.reshape import sums, union_all
 from paysieve.schemas import TableSpec
-from paysieve.sources.csv_scan import literal_path, scan_csv
+from paysieve.sources.csv_scan import literal_path, scan_drifting_csv
 from paysieve.sources.versioned import VersionedTable
 from paysieve.workspace import temporary_tables
 
@@ -48,9 +48,9 @@ class Feed:
         return listing.select("path")
 
     def read_csv(self, arrivals: DataFrame) -> DataFrame:
-        """A batch of `arrivals` as text, read exactly as a delivery's files are."""
+        """A batch of `arrivals` as text, read as a delivery's files are, with `absent_columns`."""
         files = [literal_path(path) for (path,) in arrivals.collect()]
-        return scan_csv(arrivals.sparkSession, files, self.spec.columns)
+        return scan_drifting_csv(arrivals.sparkSession, files, self.spec.columns)
 
     def so_far(self) -> DataFrame:
         """The Parquet files that have arrived by now, as a table."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paysieve.analytics.inputs import CleanData
 from paysieve.plain_sql import with_shared_tables
-from paysieve.schemas import APP_EVENTS, TRANSACTIONS
+from paysieve.schemas import APP_EVENTS, TRANSACTIONS, USERS
 from paysieve.sources.csv_scan import DIALECT
 from paysieve.streaming.clicks import ClickToTransfer
 from paysieve.streaming.events import (
@@ -26,11 +26,13 @@ from paysieve.streaming.events import (
     DailyActiveUsers,
     EventAnomalies,
     LoadAppEvents,
+    LoadDriftingEvents,
 )
+from paysieve.streaming.holds import HoldForAccounts
 from paysieve.streaming.job import Feed
 from paysieve.streaming.transactions import CleanTransactions, DailyVolume
 from tests.comparison import assert_same_rows, connect, rows
-from tests.made_up import arrow_table, at, awkward_extracts, frame
+from tests.made_up import account, arrow_table, at, awkward_extracts, frame, on, transfer
 
 EXTRACTS = awkward_extracts()
 
@@ -266,3 +268,67 @@ def test_load_app_events(spark, select, events, tmp_path):
     quarantined = rows(LoadAppEvents(events, str(tmp_path)).quarantine.read())
     assert len(quarantined) == len(parsed) - len(accepted)
     assert (" ", "1", *itertools.repeat(None, 8), "missing_key") in quarantined
+
+
+def test_late_accounts_release_transfers_and_withdraw_them(
+    spark, transactions, tmp_path, tmp_path_factory, as_if_large
+):
+    accounts, corrections = (
+        Feed(spark, str(tmp_path_factory.mktemp(name)), USERS) for name in ("stated", "corrected")
+    )
+    twice, withdrawn, undated = transfer("a", 1, 2), transfer("b", 3, 1), transfer("c", 1, 4)
+    stranded, broken, kept = transfer("d", 9, 4), transfer("e", 1, None), transfer("f", 5, 5)
+    arrivals = {
+        transactions: [[twice, twice, withdrawn, undated, stranded, broken, kept], [twice], []],
+        accounts: [
+            [account(1), account(3), account(4, signup_at=None)],
+            [account(2, signup_at=on(1))],
+            [account(5, signup_at=on(2))],
+        ],
+        corrections: [[account(5)], [account(1, signup_at=None)], [account(3, signup_at=on(1, 1))]],
+    }
+
+    def make_job():
+        return HoldForAccounts(*arrivals, str(tmp_path))
+
+    def deliver(part):
+        for feed, batches in arrivals.items():
+            arrive(feed, part, batches[part])
+
+    assert run_with_a_stop(make_job, deliver) == [
+        *[(*twice, "released")] * 3,
+        (*withdrawn, "before_signup"),
+        (*undated, "awaiting_signup"),
+        (*stranded, "awaiting_account"),
+        (*broken, "missing_field"),
+        (*kept, "released"),
+    ]
+    changes = spark.read.parquet(f"{tmp_path}/transfers/kind=changes")
+    written = changes.select("version", "transaction_id", "state")
+    assert {(0, "a", "awaiting_account"), (0, "b", "released")} <= set(rows(written))
+    later = rows(written.where("version > 0"))
+    assert later == [*[(1, "a", "released")] * 3, (2, "b", "before_signup")]
+
+
+def test_drifting_headers_are_bound_by_name_and_their_gaps_recorded(events, tmp_path):
+    declared = ",".join(APP_EVENTS.columns)
+    batches = [
+        [f"{declared}\na, 7 ,login,2026-01-01 12:00:00,,,,,,\n", "user_id,event_id\n8,b\n8,b\n"],
+        ['note,page,event_id\r\n"two\nlines","/a,""b""\r\nc",c\r\n'],
+        [f"{declared}\n", "event_id,user_id\nd,unreadable\n"],
+    ]
+
+    def deliver(part):
+        for number, content in enumerate(batches[part]):
+            Path(events.path, f"{part}-{number}.csv").write_bytes(content.encode())
+
+    def event(**sent):
+        absent = [name for name in APP_EVENTS.columns if name not in sent]
+        return *map(sent.get, APP_EVENTS.columns), absent
+
+    assert run_with_a_stop(lambda: LoadDriftingEvents(events, str(tmp_path)), deliver) == [
+        ("a", 7, "login", on(1), *[None] * 6, []),
+        *[event(event_id="b", user_id=8)] * 2,
+        event(event_id="c", page='/a,"b"\r\nc'),
+        event(event_id="d", user_id=None),
+    ]

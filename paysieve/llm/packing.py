@@ -13,7 +13,7 @@ from paysieve.functions.draws import DEFAULT_SEED
 from paysieve.llm.arrays import bounds_of
 from paysieve.llm.rows import pack, unpack
 from paysieve.operators.ordered import number_rows
-from paysieve.workspace import materialize, release
+from paysieve.workspace import leaves_only_its_result, materialize
 
 
 def split_lengths(
@@ -23,14 +23,8 @@ def split_lengths(
 
     Nothing is truncated. A document whose count is null or not positive has no sequence.
     """
-    counted = docs.select(F.col(id_column).alias("id"), tokens.cast("long").alias("total"))
-    total, first = F.col("total"), F.col("first_token")
-    firsts = F.when(total > 0, F.sequence(F.lit(0), total - 1, F.lit(max_length)))
-    return counted.withColumn("first_token", F.explode(firsts)).select(
-        F.col("id").alias(id_column),
-        first,
-        F.least(total - first, F.lit(max_length)).cast("int").alias("n_tokens"),
-    )
+    counted = docs.select(F.col(id_column).alias("id"), tokens.alias("total"))
+    return _cut(counted, F.col("total"), max_length, id_column)
 
 
 def split_tokens(
@@ -38,17 +32,9 @@ def split_tokens(
 ) -> DataFrame:
     """The same sequences as `split_lengths` gives, each with its `token_ids`."""
     encoded = docs.select(F.col(id_column).alias("id"), token_ids.alias("ids"))
-    total = F.array_size("ids")
-
-    def sequence_at(first: Column) -> Column:
-        return F.struct(
-            first.cast("long").alias("first_token"),
-            F.least(total - first, F.lit(max_length)).alias("n_tokens"),
-            F.slice("ids", first + 1, max_length).alias("token_ids"),
-        )
-
-    firsts = F.when(total > 0, F.sequence(F.lit(0), total - 1, F.lit(max_length)))
-    return encoded.select(F.col("id").alias(id_column), F.inline(F.transform(firsts, sequence_at)))
+    # Inside `transform`, every slice would convert all of a long document's tokens again.
+    own_ids = F.slice("ids", F.col("first_token").cast("int") + 1, max_length).alias("token_ids")
+    return _cut(encoded, F.array_size("ids"), max_length, id_column, own_ids)
 
 
 def best_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -90,13 +76,17 @@ def form_batches(
 
     Boundaries are optimal for the histogram of all rows. In a bucket, sequences stand in a seeded
     order of their `key`, and every batch but the last has as many as fit `batch_tokens` when
-    padded. Batches are numbered from 0 without gaps. Repeated rows get slots of their own, and a
-    length that is null or under 1 counts as 1. One longer than `batch_tokens` is refused.
+    padded. Batches are numbered from 0 without gaps. Repeated rows, such as a second epoch's, are
+    scattered like any others. A length that is null or under 1 counts as 1, and one over
+    `batch_tokens` is refused.
 
     The histogram has at most `batch_tokens` rows, and a large bucket is numbered by many tasks.
+    Places are found from narrow rows, so tokens and other columns are shuffled once at most.
     """
     length = F.greatest(F.col(length_column), F.lit(1))
-    sized = materialize(pack(sequences, length=length, draw=F.xxhash64(F.lit(seed), *key)))
+    # Storing the rows pins their serial numbers.
+    draw, serial = F.xxhash64(F.lit(seed), *key), F.monotonically_increasing_id()
+    sized = materialize(pack(sequences, length=length, draw=draw, serial=serial))
     capped = F.least("length", F.lit(batch_tokens + 1))
     histogram = dict(sized.groupBy(capped).count().collect())
     if batch_tokens + 1 in histogram:
@@ -114,9 +104,8 @@ def form_batches(
         return F.get(F.lit(values).cast("array<long>"), F.col("bucket"))
 
     bucket = sum(((F.col("length") > limit).cast("int") for limit in boundaries), F.lit(0))
-    bucketed = sized.withColumn("bucket", bucket)
-    numbered = number_rows(bucketed, ["bucket"], ["draw", "length"], "place")
-    release(sized)
+    tickets = sized.select("serial", "draw", "length", bucket.alias("bucket"))
+    numbered = sized.join(_places_in_buckets(tickets), "serial")
     place, batch_size = F.col("place"), of_bucket(batch_sizes)
     results = {
         "bucket": F.col("bucket"),
@@ -142,3 +131,21 @@ def collate(batched: DataFrame, pad_id: int) -> DataFrame:
         F.transform("rows", F.size).alias("lengths"),
         F.transform("rows", padded).alias("input_ids"),
     )
+
+
+def _cut(
+    docs: DataFrame, total: Column, max_length: int, id_column: str, *more: Column
+) -> DataFrame:
+    firsts = F.when(total > 0, F.sequence(F.lit(0), total.cast("long") - 1, F.lit(max_length)))
+    length = F.least(total - F.col("first_token"), F.lit(max_length)).cast("int")
+    return docs.withColumn("first_token", F.explode(firsts)).select(
+        F.col("id").alias(id_column), "first_token", length.alias("n_tokens"), *more
+    )
+
+
+@leaves_only_its_result
+def _places_in_buckets(tickets: DataFrame) -> DataFrame:
+    """Each `serial` with its `bucket` and `place` there. Every copy of a `draw` draws anew."""
+    copies = number_rows(tickets, ["draw"], ["length", "serial"], "copy")
+    turns = copies.select("serial", "bucket", F.xxhash64("draw", "copy").alias("turn"))
+    return number_rows(materialize(turns), ["bucket"], ["turn", "serial"], "place").drop("turn")

@@ -83,10 +83,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_batches(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """For every sequence of every document's tokens, its length bucket, batch and slot."""
-    tokens = settings.tokenizer(tokenizer_dir).count("text")
+    """Every sequence of every document: its token ids, length bucket, batch and slot."""
+    tokens = settings.tokenizer(tokenizer_dir).ids("text")
     docs = read_table(spark, data_dir, "documents")
-    sequences = packing.split_lengths(docs, tokens, settings.SEQUENCE_TOKENS)
+    sequences = packing.split_tokens(docs, tokens, settings.SEQUENCE_TOKENS)
     return packing.form_batches(sequences, settings.BATCH_TOKENS, settings.LENGTH_BUCKETS)
 
 

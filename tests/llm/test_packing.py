@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paysieve.llm import packing, queries, settings
+from paysieve.workspace import materialize
 from tests.comparison import rows
 from tests.llm import corpus
 
@@ -59,6 +60,27 @@ def test_the_query_places_every_token(spark, data_dir):
     assert placed == {row.doc_id: len(encode(row.text)) + 1 for row in docs}
     assert sum(row.padded_length for row in sequences) < 1.08 * placed.total()
 
+    joined, end = defaultdict(list), settings.tokenizer().end_of_text
+    for row in sorted(sequences, key=lambda row: row.first_token):
+        joined[row.doc_id] += row.token_ids
+    assert joined == {row.doc_id: [*encode(row.text), end] for row in docs}
+
+
+def test_a_second_epoch_is_scattered_alike_under_any_partitioning(spark):
+    epoch = spark.range(500).selectExpr("id AS doc_id", "0 AS first_token", "8 AS n_tokens")
+    twice = epoch.union(epoch)
+    batched = packing.form_batches(twice, 80, 1)
+    assert batched.select("doc_id", "batch_id").distinct().count() > 980
+    assert rows(packing.form_batches(twice.repartition(3), 80, 1)) == rows(batched)
+
+
+def test_a_document_of_millions_of_tokens_is_cut_whole(spark):
+    doc = spark.range(1).withColumnRenamed("id", "doc_id")
+    ids = F.sequence(F.col("doc_id").cast("int"), F.lit(2_999_999))
+    sequences = packing.split_tokens(materialize(doc.withColumn("own", ids)), F.col("own"), 64)
+    intact = sequences.where("token_ids[0] = first_token AND token_ids[63] = first_token + 63")
+    assert intact.count() == 3_000_000 // 64
+
 
 def test_collated_batches_decode_back_to_the_texts(spark, as_if_large):
     texts = [None, "", "<|endoftext|> 😀", *(corpus.prose(i, 7 * i, "de") for i in range(30))]

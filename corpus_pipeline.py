@@ -55,8 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's sequences, with token ids, batch and slot. A null text is one end token."""
-    tokens = settings.tokenizer().ids("text")
-    sequences = packing.split_tokens(docs, tokens, settings.SEQUENCE_TOKENS)
+    sequences = packing.split_tokens(docs, settings.tokenizer(), settings.SEQUENCE_TOKENS)
     return packing.form_batches(sequences, settings.BATCH_TOKENS, settings.LENGTH_BUCKETS)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.draws import DEFAULT_SEED
 from paysieve.llm.arrays import bounds_of
 from paysieve.llm.rows import pack, unpack
+from paysieve.llm.tokens import Tokenizer
 from paysieve.operators.ordered import number_rows
 from paysieve.workspace import leaves_only_its_result, materialize
 
@@ -28,13 +29,21 @@ def split_lengths(
 
 
 def split_tokens(
-    docs: DataFrame, token_ids: Column, max_length: int, id_column: str = "doc_id"
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    max_length: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
-    """The same sequences as `split_lengths` gives, each with its `token_ids`."""
-    encoded = docs.select(F.col(id_column).alias("id"), token_ids.alias("ids"))
-    # Inside `transform`, every slice would convert all of a long document's tokens again.
-    own_ids = F.slice("ids", F.col("first_token").cast("int") + 1, max_length).alias("token_ids")
-    return _cut(encoded, F.array_size("ids"), max_length, id_column, own_ids)
+    """The same sequences as `split_lengths` gives, each with its `token_ids`.
+
+    Those are binary, in the tokenizer's `id_type`. A null or empty text is one end token.
+    """
+    encoded = docs.select(F.col(id_column).alias("id"), tokenizer.ids(text_column).alias("ids"))
+    width = tokenizer.id_type.itemsize
+    total = (F.octet_length("ids") / width).cast("long")
+    own_ids = F.substring("ids", F.col("first_token").cast("int") * width + 1, max_length * width)
+    return _cut(encoded, total, max_length, id_column, own_ids.alias("token_ids"))
 
 
 def best_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -116,20 +125,17 @@ def form_batches(
     return unpack(numbered, results)
 
 
-def collate(batched: DataFrame, pad_id: int) -> DataFrame:
+def collate(batched: DataFrame, tokenizer: Tokenizer, pad_id: int) -> DataFrame:
     """One row per batch of sequences with `token_ids`: their `lengths` and padded `input_ids`."""
-    entry = F.struct("slot", "token_ids")
+    size = F.col("padded_length") * tokenizer.id_type.itemsize
+    padded = F.rpad("token_ids", size, F.lit(tokenizer.to_bytes([pad_id])))
+    entry = F.struct("slot", "n_tokens", padded.alias("ids"))
     grouped = batched.groupBy("batch_id", "padded_length")
-    rows = grouped.agg(F.sort_array(F.collect_list(entry))["token_ids"].alias("rows"))
-
-    def padded(ids: Column) -> Column:
-        return F.concat(ids, F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.size(ids)))
-
-    return rows.select(
+    return grouped.agg(F.sort_array(F.collect_list(entry)).alias("rows")).select(
         "batch_id",
         "padded_length",
-        F.transform("rows", F.size).alias("lengths"),
-        F.transform("rows", padded).alias("input_ids"),
+        F.col("rows.n_tokens").alias("lengths"),
+        F.col("rows.ids").alias("input_ids"),
     )
 
 

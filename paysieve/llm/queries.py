@@ -84,9 +84,8 @@ def training_batches(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every sequence of every document: its token ids, length bucket, batch and slot."""
-    tokens = settings.tokenizer(tokenizer_dir).ids("text")
-    docs = read_table(spark, data_dir, "documents")
-    sequences = packing.split_tokens(docs, tokens, settings.SEQUENCE_TOKENS)
+    docs, tokenizer = read_table(spark, data_dir, "documents"), settings.tokenizer(tokenizer_dir)
+    sequences = packing.split_tokens(docs, tokenizer, settings.SEQUENCE_TOKENS)
     return packing.form_batches(sequences, settings.BATCH_TOKENS, settings.LENGTH_BUCKETS)
 
 

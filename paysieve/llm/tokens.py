@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -38,30 +40,40 @@ class Tokenizer:
     def end_of_text(self) -> int:
         return self.encoding.n_vocab
 
+    @property
+    def id_type(self) -> np.dtype:
+        """How an id is stored: unsigned and little-endian, in two bytes if all ids fit."""
+        return np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
+
     def count(self, text: Column | str) -> Column:
         """The number of tokens."""
 
         def compute(texts: list[bytes]) -> pa.Array:
-            return pa.array([len(self._encode(text)) for text in texts], pa.int64())
+            return pa.array([sum(map(len, self._encode(text))) for text in texts], pa.int64())
 
         return over_texts(compute, "long", text)
 
     def ids(self, text: Column | str) -> Column:
-        """The token ids."""
+        """The token ids as one binary value, which a data loader can use without decoding it."""
 
         def compute(texts: list[bytes]) -> pa.Array:
-            return pa.array([self._encode(text) for text in texts], pa.list_(pa.int32()))
+            return pa.array([b"".join(map(self.to_bytes, self._encode(text))) for text in texts])
+
+        return over_texts(compute, "binary", text)
+
+    def to_bytes(self, ids: list[int]) -> bytes:
+        return np.fromiter(ids, self.id_type, len(ids)).tobytes()
 
-        return over_texts(compute, "array<int>", text)
+    def from_bytes(self, ids: bytes) -> list[int]:
+        return np.frombuffer(ids, self.id_type).tolist()
 
-    def _encode(self, content: bytes) -> list[int]:
+    def _encode(self, content: bytes) -> Iterator[list[int]]:
         """Encode in stretches that end with a word, where a token ends anyway, if there is one."""
-        text, ids, start = content.decode(errors="replace"), [], 0
+        text, start = content.decode(errors="replace"), 0
         while start < len(text):
             stretch = text[start : start + _CHARACTERS_AT_ONCE]
             if start + len(stretch) < len(text):
                 stretch = stretch.rpartition(" ")[0].rstrip() or stretch
-            ids += self.encoding.encode_ordinary(stretch)
+            yield self.encoding.encode_ordinary(stretch)
             start += len(stretch)
-        ids.append(self.end_of_text)
-        return ids
+        yield [self.end_of_text]

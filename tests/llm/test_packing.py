@@ -5,12 +5,13 @@ import itertools
 from collections import Counter, defaultdict
 
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paysieve.llm import packing, queries, settings
-from paysieve.workspace import materialize
+from paysieve.llm.tokens import SPLIT_PATTERN, Tokenizer
 from tests.comparison import rows
 from tests.llm import corpus
 
@@ -60,10 +61,10 @@ def test_the_query_places_every_token(spark, data_dir):
     assert placed == {row.doc_id: len(encode(row.text)) + 1 for row in docs}
     assert sum(row.padded_length for row in sequences) < 1.08 * placed.total()
 
-    joined, end = defaultdict(list), settings.tokenizer().end_of_text
+    joined, tokenizer = defaultdict(list), settings.tokenizer()
     for row in sorted(sequences, key=lambda row: row.first_token):
-        joined[row.doc_id] += row.token_ids
-    assert joined == {row.doc_id: [*encode(row.text), end] for row in docs}
+        joined[row.doc_id] += tokenizer.from_bytes(row.token_ids)
+    assert joined == {row.doc_id: [*encode(row.text), tokenizer.end_of_text] for row in docs}
 
 
 def test_a_second_epoch_is_scattered_alike_under_any_partitioning(spark):
@@ -75,26 +76,34 @@ def test_a_second_epoch_is_scattered_alike_under_any_partitioning(spark):
 
 
 def test_a_document_of_millions_of_tokens_is_cut_whole(spark):
-    doc = spark.range(1).withColumnRenamed("id", "doc_id")
-    ids = F.sequence(F.col("doc_id").cast("int"), F.lit(2_999_999))
-    sequences = packing.split_tokens(materialize(doc.withColumn("own", ids)), F.col("own"), 64)
-    intact = sequences.where("token_ids[0] = first_token AND token_ids[63] = first_token + 63")
-    assert intact.count() == 3_000_000 // 64
+    tokenizer = settings.tokenizer()
+    sequences = packing.split_tokens(corpus.numbered(spark, [" a b c" * 10**6]), tokenizer, 64)
+    joined = b"".join(row.token_ids for row in sorted(sequences.collect()))
+    expected = [*tokenizer.encoding.encode_ordinary(" a b c") * 10**6, tokenizer.end_of_text]
+    assert joined == tokenizer.to_bytes(expected)
+
+
+def test_ids_beyond_two_bytes_take_four(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"ab": 70_000}
+    vocabulary = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    tokenizer = Tokenizer(tiktoken.Encoding("wide", **vocabulary))
+    sequences = rows(packing.split_tokens(corpus.numbered(spark, ["abc", None]), tokenizer, 2))
+    assert [tokenizer.from_bytes(row[-1]) for row in sequences] == [[70_000, 99], *[[70_001]] * 2]
 
 
 def test_collated_batches_decode_back_to_the_texts(spark, as_if_large):
     texts = [None, "", "<|endoftext|> 😀", *(corpus.prose(i, 7 * i, "de") for i in range(30))]
     tokenizer = settings.tokenizer()
     docs = corpus.numbered(spark, texts).coalesce(2)
-    sequences = packing.split_tokens(docs, tokenizer.ids("text"), 64)
+    sequences = packing.split_tokens(docs, tokenizer, 64)
     batched = packing.form_batches(sequences, 256, 3)
-    batches = {row.batch_id: row for row in packing.collate(batched, pad_id=-1).collect()}
+    batches = {row.batch_id: row for row in packing.collate(batched, tokenizer, 65_535).collect()}
 
     restored = defaultdict(list)
     for row in batched.orderBy("doc_id", "first_token").collect():
         batch = batches[row.batch_id]
-        padded, length = batch.input_ids[row.slot], batch.lengths[row.slot]
-        assert padded[length:] == [-1] * (batch.padded_length - length)
+        padded, length = tokenizer.from_bytes(batch.input_ids[row.slot]), batch.lengths[row.slot]
+        assert padded[length:] == [65_535] * (batch.padded_length - length)
         restored[row.doc_id] += padded[:length]
     assert {ids.pop() for ids in restored.values()} == {tokenizer.end_of_text}
     assert [tokenizer.encoding.decode(ids) for ids in restored.values()] == [t or "" for t in texts]

@@ -6,6 +6,7 @@ import itertools
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import sentencepiece
@@ -20,6 +21,11 @@ _FALLBACK_PENALTY = 2.0
 # The offset of the Zipf-Mandelbrot law, by which the chance of rank r is as 1 / (r + offset).
 _RANK_OFFSET = 2.7
 
+# When chances are learned, the given ones count for as much as this many uses of pieces.
+_PRIOR_USES = 1000
+
+_USE_UNIT = 2.0**-16
+
 
 @dataclass(frozen=True)
 class SubwordLattice:
@@ -64,41 +70,80 @@ class SubwordLattice:
             np.array([pieces.get(prefix, -np.inf) for prefix in in_order[1:]]) - total,
         )
 
+    def reweighted(self, uses: np.ndarray) -> SubwordLattice:
+        """The same pieces, as likely as their `uses`; the present chances serve as a weak prior."""
+        log_uses = np.log(uses, out=np.full(len(uses), -np.inf), where=uses > 0)
+        weights = np.logaddexp(log_uses, self.log_chances + math.log(_PRIOR_USES))
+        return SubwordLattice(self.branches, weights - math.log(uses.sum() + _PRIOR_USES))
+
     def log10_chances(self, words: Sequence[bytes]) -> np.ndarray:
-        """Each word's marginal log10 chance, by the forward recursion in log space.
+        """Each word's marginal log10 chance, by the forward recursion in log space."""
+        edges = self._edges(words)
+        return edges.forward()[edges.bounds[1:] - 1] / math.log(10)
 
-        The forward value at a position is the chance of all segmentations of the word up to there.
-        All words advance together, one starting position at a time.
+    def expected_uses(self, words: Sequence[bytes]) -> np.ndarray:
+        """How often the words use each branch's piece, averaged over all their segmentations.
+
+        Each use is rounded to a binary fraction, so that sums are the same in any order.
         """
+        edges = self._edges(words)
+        forward, lasts = edges.forward(), edges.bounds[1:] - 1
+        backward = np.full(len(forward), -np.inf)
+        backward[lasts] = -forward[lasts]
+        for step in reversed(edges.steps):
+            onward = edges.weights[step] + backward[edges.ends[step]]
+            np.logaddexp.at(backward, edges.starts[step], onward)
+        uses = np.exp(forward[edges.starts] + edges.weights + backward[edges.ends])
+        return np.bincount(edges.pieces, np.rint(uses / _USE_UNIT), len(self.branches)) * _USE_UNIT
+
+    def _edges(self, words: Sequence[bytes]) -> _Edges:
         bounds = bounds_of([len(word) + 1 for word in words])
         spelled = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
-        starts, ends, weights = map(np.concatenate, zip(*self._matches(spelled)))
+        starts, ends, pieces = map(np.concatenate, zip(*self._matches(spelled)))
 
         word = owners(bounds).astype(np.int32)[starts]
         offsets = starts - bounds[word]
         offsets = offsets.astype(np.min_scalar_type(offsets.max(initial=0)))
         order = np.argsort(offsets, kind="stable")
+        steps = list(itertools.starmap(slice, itertools.pairwise(run_bounds(offsets[order]))))
 
-        # Each word has one more forward value than bytes, which shifts all later words by one.
-        starts, ends, weights = (starts + word)[order], (ends + word)[order], weights[order]
-        firsts = bounds + np.arange(len(bounds))
-        forward = np.full(firsts[-1], -np.inf)
-        forward[firsts[:-1]] = 0.0
-        for step in itertools.starmap(slice, itertools.pairwise(run_bounds(offsets[order]))):
-            np.logaddexp.at(forward, ends[step], forward[starts[step]] + weights[step])
-        return forward[firsts[1:] - 1] / math.log(10)
+        # Each word has one more position than bytes, which shifts all later words by one.
+        starts, ends, pieces = (starts + word)[order], (ends + word)[order], pieces[order]
+        bounds = bounds + np.arange(len(bounds))
+        return _Edges(starts, ends, pieces, self.log_chances[pieces], steps, bounds)
 
     def _matches(self, spelled: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Starts, ends and log chances of all pieces in bytes that end with a space, by length."""
+        """Starts, ends and branches of all pieces in bytes that end with a space, by length."""
         starts = np.arange(len(spelled) - 1, dtype=np.int32)
         taken = spelled[:-1].astype(np.int32)  # The root's branches are the 256 bytes.
         for length in itertools.count(1):
-            weights = self.log_chances[taken]
-            is_piece = np.isfinite(weights)
-            yield starts[is_piece], starts[is_piece] + length, weights[is_piece]
+            is_piece = np.isfinite(self.log_chances[taken])
+            yield starts[is_piece], starts[is_piece] + length, taken[is_piece]
             if not len(starts):
                 return
             wanted = 256 * (taken + 1) + spelled[starts + length]
             taken = self.branches.searchsorted(wanted).astype(np.int32)
             goes_on = self.branches.take(taken, mode="clip") == wanted
             starts, taken = starts[goes_on], taken[goes_on]
+
+
+class _Edges(NamedTuple):
+    """Every piece within several words. Word `i` has the positions `bounds[i]:bounds[i + 1]`."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+    weights: np.ndarray
+    steps: list[slice]  # The edges that start equally far into their words.
+    bounds: np.ndarray
+
+    def forward(self) -> np.ndarray:
+        """At each position, the log chance of all segmentations of its word up to there.
+
+        All words advance together, one starting position at a time.
+        """
+        values = np.full(self.bounds[-1], -np.inf)
+        values[self.bounds[:-1]] = 0.0
+        for step in self.steps:
+            np.logaddexp.at(values, self.ends[step], values[self.starts[step]] + self.weights[step])
+        return values

@@ -1,4 +1,4 @@
-"""Document likelihood under a subword lattice, beside a word-count baseline from the corpus.
+"""Document likelihood under a subword lattice fitted to a corpus, beside a word-count baseline.
 
 A text's tokens are its words, with A-Z lower-cased and ended by ASCII white space, and one end.
 """
@@ -20,31 +20,39 @@ from paysieve.llm.arrays import segment_sums
 from paysieve.llm.lattice import SubwordLattice
 from paysieve.llm.texts import CHUNK_BYTES, Words, in_chunks, over_texts, structs, utf8
 from paysieve.operators.joins import lookup
-from paysieve.workspace import materialize
+from paysieve.workspace import materialize, supersede
 
 _END = b""  # The end of a text is counted as the empty word.
 _PSEUDO_COUNT = 0.5
 
+# Each training word gives this much of its count to the words that are spelled from pieces.
+_DISCOUNT = 0.75
+
+_TRAINING_PASSES = 3
+
 # Only words of up to this many bytes are sent to every task, which bounds what is sent.
 _LONGEST_COMMON_WORD = 32
 
 # A lattice has several edges per byte, so it takes less text at once than other steps.
 _LATTICE_BYTES = CHUNK_BYTES // 8
 
-_TALLY = "words long, known long, gain double, lattice double, rare array<binary>"
+_TALLY = "words long, known long, gain double, weight double, rare array<binary>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A lattice, and the count of every token of a training corpus.
+    """A lattice fitted to a training corpus, and the count of every token of that corpus.
+
+    A word is either recalled whole, by its discounted count, or spelled from the lattice's pieces.
+    Its log10 weight is its lattice score plus the `bonus` that recalling it adds.
 
     The counts grow with the corpus and stay in a table. The most frequent words are also sent to
-    every task, with their lattice scores, so that no hot word is ever shuffled.
+    every task, with their weights, so that no hot word is ever shuffled.
     """
 
     lattice: SubwordLattice
-    counts: DataFrame  # word, count
-    common: pa.Table  # word, count, lattice
+    counts: DataFrame  # word, count, lattice, bonus
+    common: pa.Table  # word, count, weight
     tokens: int
     distinct_tokens: int
     documents: int
@@ -58,7 +66,7 @@ class LanguageModel:
         text_column: str = "text",
         common_words: int = 1 << 18,
     ) -> LanguageModel:
-        """Count all tokens of all rows. `common_words` changes the cost and never a score."""
+        """Learn from all tokens of all rows. `common_words` changes the cost and never a score."""
         tallies = docs.select(utf8(text_column)).mapInArrow(_count_words, "word binary, count long")
         counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
 
@@ -70,18 +78,26 @@ class LanguageModel:
         through = np.cumsum([row.words for row in bands])
         too_low = max((row.band for row, n in zip(bands, through) if n > common_words), default=-1)
 
+        distinct_tokens, documents = sum(row.words for row in bands), sum(row.ends for row in bands)
+        fitted = _fit_pieces(lattice, counts.select("word").where(F.col("word") != _END))
+
         def chances(words: list[bytes]) -> pa.Array:
-            return pa.array(lattice.log10_chances(words))
+            return pa.array(fitted.log10_chances(words))
+
+        scored = counts.withColumn("lattice", over_texts(chances, "double", "word", _LATTICE_BYTES))
+        recalled = (F.col("count") - _DISCOUNT) / _spelling_count(distinct_tokens, documents)
+        bonus = _log10_one_plus_power(F.log10(recalled) - F.col("lattice"))
+        counts = supersede(scored.withColumn("bonus", bonus), counts)
 
         common = counts.where((band > too_low) & (F.length("word") <= _LONGEST_COMMON_WORD))
-        common = common.withColumn("lattice", over_texts(chances, "double", "word", _LATTICE_BYTES))
+        common = common.select("word", "count", (F.col("lattice") + F.col("bonus")).alias("weight"))
         return cls(
-            lattice,
+            fitted,
             counts,
             common.toArrow().combine_chunks(),
             tokens=sum(row.tokens for row in bands),
-            distinct_tokens=sum(row.words for row in bands),
-            documents=sum(row.ends for row in bands),
+            distinct_tokens=distinct_tokens,
+            documents=documents,
         )
 
     def score(
@@ -89,10 +105,11 @@ class LanguageModel:
     ) -> DataFrame:
         """For each row its id, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
-        `score` is the text's log10 probability, marginal over all segmentations into pieces. No
-        piece spans two words, so it is a sum over words, plus the chances of going on before each
-        and of ending after the last, which come from the corpus. `base_score` is the log10
-        probability under token counts with half a count added, and room for one unknown token.
+        `score` is the text's log10 probability, marginal over all segmentations into whole words
+        and pieces. No piece spans two words, so it is a sum over words, plus the chances of going
+        on before each and of ending after the last. `base_score` is the log10 probability under
+        token counts with half a count added, and room for one unknown token. Only `score` pays for
+        spelling an unknown word, so it is the lower one for a text that has many.
 
         A null or empty text is just an end. Rows with null or repeated ids are scored one by one.
         """
@@ -105,11 +122,14 @@ class LanguageModel:
 
         rare = tallied.select("serial", F.explode("rare").alias("word"))
         gain = F.log10(1 + F.col("count") / _PSEUDO_COUNT)
-        rare_sums = (
-            lookup(rare, self.counts, ["word"], "inner", spread_by=["serial"])
-            .groupBy("serial")
-            .agg(F.count("*").alias("rare_known"), _sum_in_any_order(gain).alias("rare_gain"))
-        )
+        sums = [
+            F.count("*").alias("rare_known"),
+            _sum_in_any_order(gain).alias("rare_gain"),
+            _sum_in_any_order(F.col("bonus")).alias("rare_weight"),
+        ]
+        counts = self.counts.drop("lattice")
+        known = lookup(rare, counts, ["word"], "inner", spread_by=["serial"])
+        rare_sums = known.groupBy("serial").agg(*sums)
 
         def both(name: str) -> Column:
             return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
@@ -118,13 +138,15 @@ class LanguageModel:
         unseen = _PSEUDO_COUNT / (self.tokens + _PSEUDO_COUNT * (self.distinct_tokens + 1))
         base = (words + 1) * math.log10(unseen) + both("gain") + float(_gain(self.documents))
         ending = (self.documents + _PSEUDO_COUNT) / (self.tokens + 2 * _PSEUDO_COUNT)
+        spelling = _spelling_count(self.distinct_tokens, self.documents)
+        going_on = (1 - ending) * spelling / (self.tokens - self.documents + 1)
         return tallied.join(rare_sums, "serial", "left").select(
             F.col("id").alias(id_column),
             (words + 1).alias("n_tokens"),
             (both("known") + int(self.documents > 0)).alias("n_known"),
             F.lit(self.tokens).cast("long").alias("train_tokens"),
             base.alias("base_score"),
-            (F.col("lattice") + words * math.log10(1 - ending) + math.log10(ending)).alias("score"),
+            (both("weight") + words * math.log10(going_on) + math.log10(ending)).alias("score"),
         )
 
 
@@ -136,17 +158,47 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": vocabulary.cast(pa.binary()), "count": np.bincount(ids)})
 
 
+def _fit_pieces(given: SubwordLattice, words: DataFrame) -> SubwordLattice:
+    """Learn the chances of the given pieces by expectation maximization over distinct words.
+
+    Each word counts once, because new words look like the rare ones and not like the frequent.
+    """
+    fitted = given
+    for _ in range(_TRAINING_PASSES):
+        parts = words.mapInArrow(functools.partial(_count_uses, fitted), "piece long, uses double")
+        totals = parts.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+        uses = np.zeros(len(given.branches))
+        uses[totals["piece"].to_numpy()] = totals["uses"].to_numpy()
+        fitted = given.reweighted(uses)
+    return fitted
+
+
+def _count_uses(
+    lattice: SubwordLattice, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    uses = np.zeros(len(lattice.branches))
+    for batch in batches:
+        for words in in_chunks(batch[0], np.arange(len(batch)), _LATTICE_BYTES):
+            uses += lattice.expected_uses(words)
+    yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
+
+
+def _spelling_count(distinct_tokens: int, documents: int) -> float:
+    """The count that spelled words share: all discounts, and one more for an empty corpus."""
+    return 1 + _DISCOUNT * (distinct_tokens - (documents > 0))
+
+
 def _tally(texts: list[bytes], lattice: SubwordLattice, common: pa.Table) -> pa.Array:
-    """Per text: its lattice score, the baseline over its common words, and its other words."""
+    """Per text: its weight and baseline, short of what its rare words add, and those words."""
     words = Words.of([text.lower() for text in texts])
     vocabulary, ids = words.distinct()
     vocabulary = vocabulary.cast(pa.binary())
     places = pc.index_in(vocabulary, value_set=common["word"])
     counts = common["count"].take(places).fill_null(0).to_numpy()
-    chances = common["lattice"].take(places).to_numpy().copy()
+    weights = common["weight"].take(places).to_numpy().copy()
     is_rare = counts == 0
     chunks = in_chunks(vocabulary, np.flatnonzero(is_rare), _LATTICE_BYTES)
-    chances[is_rare] = np.concatenate([[], *map(lattice.log10_chances, chunks)])
+    weights[is_rare] = np.concatenate([[], *map(lattice.log10_chances, chunks)])
 
     rare_uses = np.flatnonzero(is_rare[ids])
     rare_bounds = rare_uses.searchsorted(words.bounds)
@@ -154,7 +206,7 @@ def _tally(texts: list[bytes], lattice: SubwordLattice, common: pa.Table) -> pa.
         words=np.diff(words.bounds),
         known=np.diff(words.bounds - rare_bounds),
         gain=segment_sums(_gain(counts)[ids], words.bounds),
-        lattice=segment_sums(chances[ids], words.bounds),
+        weight=segment_sums(weights[ids], words.bounds),
         rare=pa.ListArray.from_arrays(rare_bounds, vocabulary.take(ids[rare_uses])),
     )
 
@@ -164,6 +216,11 @@ def _gain(counts: np.ndarray | int) -> np.ndarray:
     return np.log10(1 + counts / _PSEUDO_COUNT)
 
 
+def _log10_one_plus_power(exponent: Column) -> Column:
+    """log10(1 + 10 ** exponent), also where the power would overflow."""
+    return F.greatest(exponent, F.lit(0.0)) + F.log10(1 + F.pow(10.0, -F.abs(exponent)))
+
+
 def _sum_in_any_order(value: Column) -> Column:
     """A sum that, unlike one of doubles, is the same to the last digit for equal texts."""
     scale = 2.0**32

@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from paysieve.llm import queries, settings
@@ -19,12 +20,18 @@ LATTICE = SubwordLattice.of({**PIECES, b"a a": -1.0})
 def plain_scores(training_texts, docs, lattice):
     counts = Counter(token for text in training_texts for token in [*corpus.words_of(text), None])
     total, ending = counts.total(), (counts[None] + 0.5) / (counts.total() + 1)
+    vocabulary, given = [word.encode() for word in counts if word], lattice
+    for _ in range(3 if vocabulary else 0):
+        lattice = given.reweighted(lattice.expected_uses(vocabulary))
     for doc_id, text, *_ in docs:
         words = corpus.words_of(text)
         seen = [counts[token] for token in [*words, None]]
         base = sum(math.log10((n + 0.5) / (total + 0.5 * (len(counts) + 1))) for n in seen)
-        spelled = float(lattice.log10_chances([word.encode() for word in words]).sum())
-        score = spelled + len(words) * math.log10(1 - ending) + math.log10(ending)
+        spelled = lattice.log10_chances([word.encode() for word in words]) * math.log(10)
+        recalled = [math.log(n - 0.75) if n else -math.inf for n in seen[:-1]]
+        either = np.logaddexp(recalled, spelled + math.log(1 + 0.75 * len(vocabulary)))
+        chances = either / math.log(10) - math.log10(total - counts[None] + 1)
+        score = float(chances.sum()) + len(words) * math.log10(1 - ending) + math.log10(ending)
         yield doc_id, len(seen), sum(map(bool, seen)), total, base, score
 
 
@@ -42,6 +49,42 @@ def test_the_forward_recursion_sums_all_segmentations():
     assert LATTICE.log10_chances(words) == pytest.approx(expected, rel=1e-12)
 
 
+def test_training_weighs_pieces_by_their_uses_in_all_segmentations():
+    weights = {bytes([byte]): math.exp(-6) for byte in range(256)}
+    weights.update((piece, math.exp(score)) for piece, score in PIECES.items())
+    given = {piece: weight / sum(weights.values()) for piece, weight in weights.items()}
+
+    def segmentations(rest):
+        heads = [rest[:end] for end in range(1, len(rest) + 1) if rest[:end] in given]
+        cuts = [(head, *tail) for head in heads for tail in segmentations(rest[len(head) :])]
+        return cuts if rest else [()]
+
+    def paths(word, chances):
+        return {cut: math.prod(map(chances.get, cut)) for cut in segmentations(b" " + word)}
+
+    words, uses = [b"a", b"abab", b"babababa", "aé😀b".encode()], Counter()
+    for chances in (paths(word, given) for word in words):
+        for cut, chance in chances.items():
+            for piece in cut:
+                uses[piece] += 500 * chance / sum(chances.values())
+    uses.update({piece: 1000 * chance for piece, chance in given.items()})
+    learned = {piece: count / uses.total() for piece, count in uses.items()}
+    expected = [math.log10(sum(paths(word, learned).values())) for word in [*words, b"new"]]
+    fitted = LATTICE.reweighted(LATTICE.expected_uses(words * 500))
+    assert fitted.log10_chances([*words, b"new"]) == pytest.approx(expected, rel=1e-5)
+    assert np.exp(fitted.log_chances).sum() == pytest.approx(1, abs=1e-12)
+
+
+def test_unseen_texts_of_the_training_language_score_near_the_baseline(spark):
+    training = corpus.numbered(spark, [corpus.prose(seed, 100, "de") for seed in range(100)])
+    unseen = [corpus.prose(1000, 500, "de"), corpus.prose(1000, 500, "en")]
+    model = LanguageModel.fit(training, settings.lattice())
+    alike, foreign = sorted(model.score(corpus.numbered(spark, unseen)).collect())
+    assert alike.n_known < alike.n_tokens
+    assert 1.2 * alike.base_score < alike.score < 0
+    assert -math.inf < foreign.score < 2 * alike.score
+
+
 def test_a_very_long_word_does_not_underflow():
     short, long = LATTICE.log10_chances([b"ab" * 20_000, b"ab" * 40_000])
     assert short < -1_000 and long == pytest.approx(2 * short, rel=1e-3)

@@ -1,8 +1,8 @@
 """Graph algorithms over a table of edges with integer `src` and `dst` columns.
 
-Every step is a join and an aggregation. A hub's outgoing edges are salted, and its incoming
-messages combine before the shuffle. State is stored every few steps to keep lineage short, and
-freed once its successor is stored. Each algorithm leaves only its result behind.
+Every step is a join and an aggregation, or for PageRank a cogroup. A hub's outgoing edges are
+spread, and its incoming messages combine before the shuffle. State is stored every few steps to keep
+lineage short, and freed once its successor is stored. Each algorithm leaves only its result behind.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import Draws
+from paysieve.operators.flow import Flow
 from paysieve.operators.joins import lookup
 from paysieve.operators.keys import keep_best
 from paysieve.operators.reshape import as_rows, union_all
@@ -80,29 +81,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
     counts = materialize(without_loops(edges).groupBy("src", "dst").count())
-    sent = counts.groupBy("src").agg(F.sum("count").alias("sent"))
-    share = (F.col("count") / F.col("sent")).alias("share")
-    links = _with_self_links(lookup(counts, sent, ["src"]).select("src", "dst", share), counts)
+    node = F.col("node").cast(_nodes(counts).schema["node"].dataType)
 
     steps = math.ceil(math.log(_FADE_PER_BLOCK, damping))
     fade = damping**steps
-    score, first, change = F.col("score"), F.col("first"), F.col("score") - F.col("before")
-    inflow = F.coalesce(F.sum(score * F.col("share")), F.lit(0.0))
-    state = _nodes(counts).withColumns({"score": F.lit(0.0), "first": F.lit(None).cast("double")})
-    stored = state
-    with _messenger(links) as send:
+    changes = F.zip_with("scores", "before", lambda score, before: score - before)
+    too_far = F.zip_with(changes, "first", lambda move, first: F.abs(move) > first * tolerance / 2)
+    limits = F.zip_with("scores", changes, lambda score, move: score + move * fade / (1 - fade))
+    with Flow.over(counts) as flow:
+        state = stored = materialize(flow.zeros())
         for block in itertools.count(1):
-            scores = state.select("node", "score")
-            for _ in range(steps):
-                scores = send(scores).groupBy("node").agg((1 + damping * inflow).alias("score"))
-            compared = scores.join(state.select("node", score.alias("before"), first), "node")
-            compared = compared.withColumn("first", F.coalesce(first, score))
+            # Stored arrays can look far smaller than they are, and must not be broadcast.
+            before = state.drop("before").withColumnRenamed("scores", "before").hint("merge")
+            compared = flow.advance(state, damping, steps).join(before, "shard")
+            if block == 1:
+                compared = compared.withColumn("first", F.col("scores"))
             state = stored = supersede(compared, stored)
-            if state.where(F.abs(change) > first * tolerance / 2).isEmpty():
-                return state.select("node", (score / _total(state, "score")).alias("score"))
+            if not state.where(F.array_contains(too_far, True)).count():
+                ranks = materialize(flow.by_node(state))
+                return ranks.select(node, (F.col("score") / _total(ranks, "score")).alias("score"))
             if block % 2 == 0:
                 # Error trapped in closed circles fades by exactly `fade`; skip to where it ends.
-                state = state.withColumn("score", score + change * fade / (1 - fade))
+                state = state.withColumn("scores", limits)
 
 
 @leaves_only_its_result

@@ -16,6 +16,7 @@ from paysieve.operators import graph
 from paysieve.workspace import new_folder
 from tests.comparison import rows
 from tests.made_up import frame
+from tests.traffic import traffic
 
 EDGES = "src bigint, dst bigint"
 
@@ -53,6 +54,17 @@ def test_pagerank_with_hubs_dead_ends_and_closed_cycles(spark, as_if_large):
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
 
 
+def test_pagerank_shuffles_links_to_set_up_and_not_in_every_step(spark, as_if_large):
+    rng = random.Random(6)
+    edges = [(n, n - n % 5 + rng.randrange(5)) for n in range(1000) for _ in range(3)]
+    edges += [(-1, n) for n in range(0, 1000, 2)] + [(n, 2**62) for n in range(0, 1000, 3)]
+    edges += [(2**62, n) for n in range(-1, 1000, 4)]
+    with traffic(spark) as moved:
+        scores = dict(rows(graph.pagerank(frame(spark, EDGES, edges))))
+    assert scores == pytest.approx(solved_pagerank(edges), rel=1e-3)
+    assert 0 < moved["shuffled_rows"] < 8 * len(edges)
+
+
 def test_pagerank_of_the_sample_payments(spark, data_dir):
     edges = rows(CleanData(spark, data_dir).payments().select("sender_user_id", "receiver_user_id"))
     scores = dict(rows(queries.payment_pagerank(spark, data_dir)))

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from paysieve.operators.joins import lookup
+from paysieve.operators.joins import lookup, prefilter
 from paysieve.workspace import measured
 
 
@@ -36,12 +37,17 @@ def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
     return lookup(df, measured(duplicate_keys(df, key).select(key)), [key], "left_semi")
 
 
-def flag_duplicates(df: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_duplicates(df: DataFrame, key: str, flag: str, *, rare: bool = False) -> DataFrame:
     """Add `flag`: true in every row whose non-null key occurs more than once.
 
     Only the key column is shuffled, as long as the repeated keys are few enough to broadcast.
+    Where repeats are `rare`, text keys are shuffled as hashes, and in full only if a hash repeats.
     """
-    repeated = measured(duplicate_keys(df, key).select(key, F.lit(True).alias(flag)))
+    suspects = df.select(key)
+    if rare and df.schema[key].dataType == StringType():
+        hashed = suspects.dropna().withColumn("_hash", F.xxhash64(key))
+        suspects = prefilter(hashed, measured(duplicate_keys(hashed, "_hash").select("_hash")))
+    repeated = measured(duplicate_keys(suspects, key).select(key, F.lit(True).alias(flag)))
     return lookup(df, repeated, [key]).withColumn(flag, F.col(flag).isNotNull())
 
 

@@ -44,7 +44,9 @@ def check_fields(text: DataFrame, spec: TableSpec) -> DataFrame:
 
 def check_keys(rows: DataFrame, spec: TableSpec, users: DataFrame | None) -> DataFrame:
     """Add the checks that compare parsed rows. Only a table with foreign keys needs `users`."""
-    checked = flag_duplicates(rows, spec.primary_key, "repeated_key") if spec.primary_key else rows
+    checked = rows
+    if spec.primary_key:
+        checked = flag_duplicates(rows, spec.primary_key, "repeated_key", rare=True)
     if not spec.foreign_keys:
         return checked
     mentions = rows.select(F.explode(F.array(*spec.foreign_keys)).alias("user_id"))

@@ -13,6 +13,9 @@ from paysieve.schemas import SPECS, TEXT, Tables, TableSpec
 from paysieve.session import run_together
 from paysieve.sources.csv_scan import DIALECT, scan_csv
 
+# A gzip file cannot be split between tasks, so the parts are kept small.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "50000"}
+
 
 def table_path(csv_dir: str, spec: TableSpec) -> str:
     """Where a delivery keeps a table, be it one file or a folder of parts."""
@@ -38,10 +41,10 @@ def delivery_records(spark: SparkSession, csv_dir: str) -> DataFrame:
     return stack_labelled("table_name", tables._asdict())
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, *, gzip: bool = False) -> None:
     """Write `df` as a folder of CSV parts, in place of an earlier one, losing no precision."""
     text = df.select(*(F.col(name).cast(TEXT) for name in df.columns))
-    text.write.mode("overwrite").options(**DIALECT).csv(path)
+    text.write.mode("overwrite").options(**DIALECT, **(_GZIP if gzip else {})).csv(path)
 
 
 def export_tables(tables: Tables, csv_dir: str) -> None:

@@ -80,5 +80,5 @@ def write_table(rows: DataFrame, spec: TableSpec, load: str) -> DataFrame:
     if days:
         rows = rows.withColumn(DAY, F.to_date(spec.time_column)).hint("rebalance", DAY)
     in_order = rows.sortWithinPartitions(*days, *spec.cluster_by, spec.time_column)
-    in_order.write.partitionBy(*days).parquet(f"{load}/{spec.name}")
+    in_order.write.partitionBy(*days).parquet(f"{load}/{spec.name}", compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{load}/{spec.name}").drop(DAY)

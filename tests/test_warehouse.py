@@ -2,12 +2,17 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from paysieve.cli import main
+from paysieve.plans import validation
 from paysieve.plans.loading import DeliveryRejected
 from paysieve.plans.warehouse import Warehouse, daily_view_sizes
+from paysieve.schemas import APP_EVENTS, SPECS
+from paysieve.sources.csv_files import scan_table, table_path, write_csv
 from tests.comparison import rows
+from tests.traffic import traffic
 
 FILES = {
     "users": "user_id,signup_at\n1,2026-01-01\n2,2026-01-01\n3,\n",
@@ -55,3 +60,26 @@ def test_views_are_published_once_and_follow_each_accepted_load(spark, tmp_path,
     one_day.explain("formatted")
     assert "PartitionFilters: [isnotnull(day" in capsys.readouterr().out
     assert rows(one_day) == [("pending",)]
+
+
+def test_a_gzip_delivery_loads_like_a_plain_one_and_is_stored_compactly(spark, tmp_path):
+    plain = delivery(tmp_path / "plain", app_events='g,2,"two\nlines, ""quoted""",2026-01-05\n')
+    packed = tmp_path / "packed"
+    for spec in SPECS:
+        write_csv(scan_table(spark, plain, spec), table_path(str(packed), spec), gzip=True)
+    assert {part.suffix for part in packed.rglob("part-*")} == {".gz"}
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    expected = [rows(table) for table in warehouse.load(plain)]
+    assert [rows(table) for table in warehouse.load(str(packed))] == expected
+    stored = map(pq.read_metadata, tmp_path.glob("warehouse/load-*/**/part-*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
+def test_the_key_check_shuffles_hashes_and_flags_exactly_the_repeats(spark):
+    key = "CASE WHEN id < 20002 THEN sha2(string(id % 20000), 512) END AS event_id"
+    events = spark.range(20_005).selectExpr("id", key)
+    with traffic(spark) as moved:
+        repeated = validation.check_keys(events, APP_EVENTS, None).where("repeated_key").collect()
+    assert sorted(row.id for row in repeated) == [0, 1, 20_000, 20_001]
+    assert 0 < moved["shuffled_bytes"] < 30 * 20_000

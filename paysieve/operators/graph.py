@@ -19,7 +19,7 @@ from paysieve.functions.draws import Draws
 from paysieve.operators.flow import Flow
 from paysieve.operators.joins import lookup
 from paysieve.operators.keys import keep_best
-from paysieve.operators.reshape import as_rows, union_all
+from paysieve.operators.reshape import as_rows, sums, union_all
 from paysieve.operators.skew import HotKeys
 from paysieve.workspace import (
     is_small,
@@ -39,6 +39,13 @@ _STORES_BEFORE_SHORTCUTS = 4
 # If all nodes changed labels at once, neighbours could swap theirs for ever.
 _SHARE_RELABELLED_PER_STEP = 0.75
 
+# What a node adds up per label: the edges' weights, the edges, 1 for its own label now, 1 for that
+# at the last full count, and the corrections that it has sent to itself.
+_BALLOT = ("votes", "voters", "is_own", "was_own", "reminders")
+
+# Correcting an edge's vote shuffles about this many times as much as counting it afresh.
+_CORRECTION_COST = 6
+
 # A block of PageRank steps shrinks the error at least this much. Extrapolation needs under 0.5.
 _FADE_PER_BLOCK = 0.3
 
@@ -149,21 +156,26 @@ def communities(edges: DataFrame, merge_share: float = 0.1, merges: int = 2) ->
     alone leaves communities in tight fragments. So `merges` times, a community joins a larger one
     that supplies `merge_share` more of its weight than chance would, and the nodes settle again.
     They do settle if an edge weighs the same both ways, apart from a factor for its sender.
+
+    Most steps move few nodes. So all votes are counted only now and then, and in between just the
+    nodes that have moved send corrections.
     """
     weighted = materialize(without_loops(edges))
-    labels = stored = _nodes(weighted).withColumn("label", F.col("node"))
-    seeds = itertools.count()
-    with _messenger(_with_self_links(weighted, weighted)) as send:
+    links = _with_self_links(weighted, weighted)
+    labels = links.where("src = dst").select("src", "dst").toDF("node", "label")
+    hot, size, seeds = HotKeys.of(links, ["dst"]), links.count(), itertools.count()
+    with _messenger(links) as send:
         for phase in range(merges + 1):
             if phase:
-                labels = _relabel(labels, _fragment_moves(weighted, labels, merge_share))
+                moves = _fragment_moves(weighted, labels, merge_share)
+                labels = supersede(_relabel(labels, moves), labels)
             settled = False
             while not settled:
-                for seed in itertools.islice(seeds, _STEPS_PER_STORE):
-                    state = _adopt_heaviest_label(send(labels), seed)
-                    labels = state.drop("restless")
-                stored = supersede(state, stored)
-                labels, settled = stored.drop("restless"), stored.where("restless").isEmpty()
+                changes, settled = _propagate(labels, send, hot, seeds, size)
+                moved = changes.select("node", F.col("label").alias("new_label"))
+                joined = lookup(labels, moved, ["node"], skew_like=HotKeys({}))
+                latest = joined.select("node", F.coalesce("new_label", "label").alias("label"))
+                labels = supersede(latest, labels, changes)
     return labels
 
 
@@ -207,19 +219,85 @@ def _twice_as_far(shortcuts: DataFrame) -> DataFrame:
     return without_loops(joined.select("src", "onward.dst", "time", "onward.lands"))
 
 
-def _adopt_heaviest_label(messages: DataFrame, seed: int) -> DataFrame:
-    """Ties go to a node's own label, then to the lowest. It is `restless` if another one wins."""
-    own = F.max(F.when(F.col("is_own"), F.col("label")))
-    heaviest = F.max_by("label", F.struct("votes", "is_own", F.bitwise_not("label")))
+def _propagate(
+    labels: DataFrame, send: _Send, hot: HotKeys, seeds: Iterator[int], links: int
+) -> tuple[DataFrame, bool]:
+    """Count all votes, then take steps until labels settle or corrections have cost as much again.
+
+    Returns the nodes that have moved or would, and whether the labels have settled.
+    """
+    keys = ["node", *hot.salt_columns]
+    ballots = send(labels).select("node", as_rows([_ballot("label", 1, is_counted=True)]))
+    piles = hot.replicate(labels.where(hot.includes(["node"])), ["node"])
+    counted = _tallies(ballots, hot, piles).sortWithinPartitions(*keys).persist()
+
+    has_news = _is_self_link() | (F.col("label") != F.col("counted_as"))
+    swap = as_rows([_ballot("counted_as", -1), _ballot("label", 1)])
+    is_reached = F.col("swaps").isNotNull() | hot.includes(["node"])
+
+    def corrected(changes: DataFrame) -> DataFrame:
+        messages = send(changes.select("node", "label", "counted_as")).where(has_news)
+        swaps = _tallies(messages.select("node", swap), hot).toDF(*keys, "swaps")
+        reached = counted.join(swaps, keys, "left").where(is_reached)
+        return reached.withColumn("ballots", F.coalesce(F.concat("ballots", "swaps"), "ballots"))
+
+    try:
+        counted.count()
+        changes, spent, cost = None, [], 0
+        while True:
+            for seed in itertools.islice(seeds, _STEPS_PER_STORE):
+                tallies = counted if changes is None else corrected(changes)
+                changes = _adopt_heaviest_label(tallies, keys, seed)
+            changes = supersede(changes, *spent)
+            spent = [changes]
+            restless, degrees = changes.agg(F.count_if("restless"), *sums(["degree"])).first()
+            cost += _CORRECTION_COST * _STEPS_PER_STORE * degrees
+            if not restless or cost > links:
+                return changes, not restless
+    finally:
+        counted.unpersist()
+
+
+def _ballot(label: str, sign: int, is_counted: bool = False) -> dict[str, Column]:
+    """What a message adds to its receiver's tally for a label, or takes back from it."""
+    weight, is_own = F.col("weight").cast("long"), _is_self_link().cast("int")
+    signed = [sign * term for term in (weight, weight.isNotNull().cast("int"), is_own)]
+    origin = [is_own, F.lit(0)] if is_counted else [F.lit(0), is_own]
+    return {"label": F.col(label), **dict(zip(_BALLOT, signed + origin))}
+
+
+def _tallies(ballots: DataFrame, hot: HotKeys, *empty_piles: DataFrame) -> DataFrame:
+    """Each node's summed `ballots` as an array. Those of a hub are divided into piles by label."""
+    keys = ["node", *hot.salt_columns]
+    summed = hot.spread(ballots.groupBy("node", "label").agg(*sums(_BALLOT)), ["node"], ["label"])
+    piles = union_all([summed, *empty_piles]).repartition(*keys).groupBy(*keys)
+    return piles.agg(F.collect_list(F.struct("label", *_BALLOT)).alias("ballots"))
+
+
+def _adopt_heaviest_label(tallies: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """Ties go to a node's own label, then to the lowest. It is `restless` if another one wins.
+
+    Returns just the nodes that have been restless since the full count, with the label they were
+    `counted_as`. One that has calmed down stays listed, as its neighbours may yet move back.
+    """
+    own = F.max(F.when(F.col("is_own") > 0, F.col("label")))
+    counted_as = F.max(F.when(F.col("was_own") > 0, F.col("label")))
+    votes = F.when(F.col("voters") > 0, F.col("votes"))
+    heaviest = F.max_by("label", F.struct(votes, "is_own", F.bitwise_not("label")))
     may_move = Draws("node", seed=seed).chance("move", _SHARE_RELABELLED_PER_STEP)
     return (
-        messages.groupBy("node", "label")
-        .agg(F.sum("weight").alias("votes"), F.bool_or(_is_self_link()).alias("is_own"))
+        tallies.select(*keys, F.inline("ballots"))
+        .groupBy(*keys, "label")
+        .agg(*sums(_BALLOT))
         .groupBy("node")
         .agg(
             F.when(may_move, heaviest).otherwise(own).alias("label"),
             (heaviest != own).alias("restless"),
+            counted_as.alias("counted_as"),
+            F.sum("voters").alias("degree"),
+            F.sum("reminders").alias("reminders"),
         )
+        .where("restless OR reminders > 0")
     )
 
 
@@ -262,6 +340,7 @@ def _messenger(links: DataFrame, also_on: Sequence[str] = ()) -> Iterator[_Send]
         links = F.broadcast(links)
     else:
         links = hot.spread(links, ["src"]).repartition(*keys).sortWithinPartitions(*keys).persist()
+        links.count()  # Spark relies on the layout of a cache only once it is filled.
 
     def send(nodes: DataFrame) -> DataFrame:
         return _along(links, hot.replicate(nodes, ["node"]), keys)

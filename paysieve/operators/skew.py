@@ -64,6 +64,10 @@ class HotKeys:
         """What to add to the join or window keys after `spread` and `replicate`."""
         return [SALT] if self.pieces else []
 
+    def includes(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is cut into pieces."""
+        return self._piece_count(keys) > 1 if self.salt_columns else F.lit(False)
+
     def spread(self, df: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Give each row of a hot key one of the key's salts, the same again if a task is rerun.
 

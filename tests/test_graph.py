@@ -12,6 +12,7 @@ import pytest
 
 from paysieve.analytics import network, queries
 from paysieve.analytics.inputs import CleanData
+from paysieve.functions.draws import Draws
 from paysieve.operators import graph
 from paysieve.workspace import new_folder
 from tests.comparison import rows
@@ -115,6 +116,37 @@ def test_labels_settle_on_a_chain_that_takes_many_steps(spark):
     assert len({label for _, label in rows(labels)}) == 1
 
 
+def test_late_label_steps_shuffle_only_corrections_and_agree_with_full_counts(spark, as_if_large):
+    rng = random.Random(3)
+    circles = [range(first, first + 16) for first in range(100, 2500, 16)]
+    ties = [(*pair, rng.randint(1, 3)) for c in circles for pair in itertools.combinations(c, 2)]
+    ties += [(-1, node, 1) for circle in circles for node in circle]
+    ties += [(n, n + 1, n + 1) for n in range(18)]
+    ties += [(*rng.sample(range(3000, 3400), 2), rng.randint(1, 3)) for _ in range(600)]
+    edges = [*ties, *((dst, src, weight) for src, dst, weight in ties)]
+    weighted = frame(spark, f"{EDGES}, weight long", edges)
+    with traffic(spark) as moved:
+        found = dict(rows(graph.communities(weighted, merges=0)))
+
+    labels = {src: src for src, *_ in edges}
+    draws = [Draws("node", seed=seed).chance("move", 0.75) for seed in range(60)]
+    nodes = frame(spark, "node bigint", [(node,) for node in labels])
+    may_move = {node: turns for node, *turns in nodes.select("node", *draws).collect()}
+    for step in itertools.count():
+        votes = {node: Counter() for node in labels}
+        for src, dst, weight in edges:
+            votes[dst][labels[src]] += weight
+        wanted = {
+            node: min((-n, label != labels[node], label) for label, n in tally.items())[2]
+            for node, tally in votes.items()
+        }
+        if wanted == labels:
+            break
+        labels |= {node: label for node, label in wanted.items() if may_move[node][step]}
+    assert found == labels
+    assert 0 < moved["shuffled_rows"] < 18 * len(edges)
+
+
 @pytest.mark.parametrize(
     "algorithm",
     [
